@@ -1,0 +1,16 @@
+"""Turning one wide row into several narrow ones."""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
+    """A generator for `select` that emits one row per mapping; values are columns or constants.
+
+    Reports aggregate to a wide row first and unfold it afterwards, so that only results are
+    multiplied, never input rows.
+    """
+    structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
+    return F.inline(F.array(*structs))

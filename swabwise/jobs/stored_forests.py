@@ -1,0 +1,69 @@
+"""Jobs that store fitted forests, and answer requests from a stored one."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swabwise.models.forest import DEEP_FOREST, Forest, ForestSpec, fit_forest
+from swabwise.models.scoring import answer_requests
+from swabwise.models.selection import fit_per_district, search_depth
+from swabwise.operators.splits import TRAIN, part, random_split
+from swabwise.parallel import map_concurrently
+from swabwise.sources.tables import read_table_at
+from swabwise.sources.versions import current_version, new_version, publish, write_tables
+
+
+def store_forest(forest: Forest, model_dir: str, **tables: DataFrame) -> None:
+    """Make a forest the current one of `model_dir`, along with any tables that describe it."""
+    with new_version(forest.spark, model_dir) as version:
+        forest.save(f"{version}/forest")
+        write_tables(forest.spark, version, tables)
+
+
+def load_forest(spark: SparkSession, model_dir: str) -> Forest:
+    """The current forest of `model_dir`."""
+    return Forest.load(spark, f"{current_version(spark, model_dir)}/forest")
+
+
+def train_forest(cases: DataFrame, model_dir: str, spec: ForestSpec = DEEP_FOREST) -> None:
+    """Fit a forest on the training part of the random 80/20 split and store it."""
+    store_forest(fit_forest(part(random_split(cases), TRAIN), spec), model_dir)
+
+
+def tune_forest(cases: DataFrame, model_dir: str) -> None:
+    """Store a forest of the depth that cross-validates best, and the `depths` that were tried."""
+    depths, forest = search_depth(cases)
+    store_forest(forest, model_dir, depths=depths)
+
+
+def train_district_forests(cases: DataFrame, sites: DataFrame, model_dir: str) -> None:
+    """Store one forest per district, and the table `districts` with their tests and folders.
+
+    Folders are numbered, because a district's name may be null or unfit for a path.
+    """
+    spark = cases.sparkSession
+    report, forests = fit_per_district(cases, sites)
+    names = {district: f"forests/{number}" for number, district in enumerate(forests)}
+    folder = F.coalesce(
+        *[F.when(F.col("district").eqNullSafe(district), name) for district, name in names.items()],
+        F.lit(None).cast("string"),
+    )
+    with new_version(spark, model_dir) as version:
+        map_concurrently(spark, lambda key: forests[key].save(f"{version}/{names[key]}"), forests)
+        write_tables(spark, version, {"districts": report.withColumn("folder", folder)})
+
+
+def load_district_forest(spark: SparkSession, model_dir: str, district: str | None) -> Forest:
+    """The current forest of one district."""
+    version = current_version(spark, model_dir)
+    districts = spark.read.parquet(f"{version}/districts")
+    found = districts.filter(F.col("district").eqNullSafe(district)).first()
+    if found is None:
+        raise KeyError(f"no forest is stored for district {district!r}")
+    return Forest.load(spark, f"{version}/{found['folder']}")
+
+
+def score_requests(spark: SparkSession, model_dir: str, request_dir: str, output_dir: str) -> None:
+    """Answer each request once with the stored forest, replacing the table `answers`."""
+    requests = read_table_at(spark, request_dir, "score_requests")
+    answers = answer_requests(requests, load_forest(spark, model_dir).risk_table)
+    publish(spark, output_dir, answers=answers)
