@@ -35,7 +35,7 @@ _MIN_BUNDLES = 8
 _BUNDLE_BUDGET = 2_000
 
 # Fixed, because MLlib seeds its bootstrap per partition: any cluster grows the same trees.
-_TRAINING_PARTITIONS = 4
+_TRAINING_PARTITIONS = 2
 
 
 @dataclass(frozen=True)
@@ -109,6 +109,8 @@ def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest:
             maxDepth=spec.max_depth,
             weightCol="weight",
             bootstrap=has_cases,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
             seed=spec.seed,
         ),
     ]

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
+from tests import yardsticks
 from tests.awkward_tables import write_awkward_tables
 from tests.support import write_tables
 
@@ -44,3 +45,15 @@ def awkward_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """All tables, without a single row."""
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def sample_cases(sample_dir):
+    """The coded cases of the sample's register, in pandas."""
+    return yardsticks.register_cases(sample_dir)
+
+
+@pytest.fixture
+def sample_requests(sample_dir):
+    """The coded requests of the sample, in pandas."""
+    return yardsticks.coded_requests(sample_dir)
