@@ -1,10 +1,7 @@
 """How typed answers and form fields become the small integers that everything else reads."""
 
-import re
-from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 from math import prod
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -39,48 +36,51 @@ def is_case() -> Column:
     return F.col(OUTCOME).isin(*OUTCOME_CODES)
 
 
-def outcome_code(outcome: Column) -> Column:
+def outcome_code(column: str = OUTCOME) -> Column:
     """The label of a result: 1, 0, or null if it is not definite."""
-    return F.coalesce(*[F.when(outcome == name, code) for name, code in OUTCOME_CODES.items()])
+    return _first_match({f"{column} = '{name}'": code for name, code in OUTCOME_CODES.items()})
 
 
-def outcome_name(label: Column) -> Column:
-    """The result that a label stands for."""
-    return F.coalesce(*[F.when(label == code, name) for name, code in OUTCOME_CODES.items()])
+def outcome_name() -> Column:
+    """The result that `label` stands for."""
+    return _first_match({f"label = {code}": f"'{name}'" for name, code in OUTCOME_CODES.items()})
 
 
-def spells(value: Column, word: str) -> Column:
-    """Whether `value` is the ASCII `word` in any letter case, with nothing trimmed.
+def spells(column: str, word: str) -> str:
+    """The SQL condition that a column holds the ASCII `word` in any letter case, untrimmed.
 
-    The length test settles most rows without looking at their text.
+    Booleans count as the words they print as. The length test settles most rows without looking
+    at their text, and leaves no room for letters that only resemble ASCII ones.
     """
-    text = value.cast("string")
-    return (F.octet_length(text) == len(word)) & text.rlike(f"(?i)^{re.escape(word)}")
+    return f"(octet_length(string({column})) = {len(word)} AND lower(string({column})) = '{word}')"
 
 
-def answer_code(feature: str, value: Column) -> Column:
-    """The code of a typed answer. Unknown and missing answers count as 0."""
-    return _code(ANSWER_CODES[feature], lambda word: spells(value, word))
+def answer_code(feature: str, column: str | None = None) -> Column:
+    """The code of a typed answer, by default in the feature's own column; 0 if it is unknown."""
+    codes = {spells(column or feature, word): code for word, code in ANSWER_CODES[feature].items()}
+    return _first_match(codes, otherwise=0)
 
 
-def is_recognised(feature: str, value: Column) -> Column:
+def is_recognised(feature: str, column: str | None = None) -> Column:
     """Whether an answer has a code of its own rather than falling back to 0. Never null."""
-    return value.isNotNull() & reduce(or_, [spells(value, word) for word in ANSWER_CODES[feature]])
+    known = {spells(column or feature, word): True for word in ANSWER_CODES[feature]}
+    return _first_match(known, otherwise=False)
 
 
 def choice_code(field: str) -> Column:
     """The code of a form choice. Unlike in test records, letter case matters."""
-    return _code(FORM_CHOICES[field], lambda choice: F.col(field) == choice)
+    codes = {f"{field} = '{choice}'": code for choice, code in FORM_CHOICES[field].items()}
+    return _first_match(codes, otherwise=0)
 
 
 def record_codes(features: Sequence[str] = FEATURES) -> dict[str, Column]:
     """The code of each feature, over the columns of a test record."""
-    return {feature: answer_code(feature, F.col(feature)) for feature in features}
+    return {feature: answer_code(feature) for feature in features}
 
 
 def request_codes() -> dict[str, Column]:
     """The code of each feature, over the columns of a form request."""
-    boxes = {feature: F.when(F.col(box), 1).otherwise(0) for box, feature in FORM_BOXES.items()}
+    boxes = {feature: _first_match({box: 1}, otherwise=0) for box, feature in FORM_BOXES.items()}
     return {**boxes, "sex": choice_code("sex"), "known_contact": choice_code("contact")}
 
 
@@ -91,20 +91,22 @@ def profile_count(features: Sequence[str] = FEATURES) -> int:
 
 def profile_number(features: Sequence[str] = FEATURES) -> Column:
     """A row's codes packed into one integer below `profile_count(features)`."""
-    return sum(F.col(feature) * profile_count(features[:i]) for i, feature in enumerate(features))
+    return F.expr(" + ".join(f"{name} * {step}" for name, step in _steps(features).items()))
 
 
-def profile_codes(number: Column, features: Sequence[str] = FEATURES) -> dict[str, Column]:
-    """The codes that `profile_number` packed."""
+def profile_codes(column: str, features: Sequence[str] = FEATURES) -> dict[str, Column]:
+    """The codes that `profile_number` packed into a column."""
     return {
-        feature: (F.floor(number / profile_count(features[:i])) % LEVELS[feature]).cast("int")
-        for i, feature in enumerate(features)
+        name: F.expr(f"int(({column} DIV {step}) % {LEVELS[name]})")
+        for name, step in _steps(features).items()
     }
 
 
-def _code(codes: Mapping[str, int], matches: Callable[[str], Column]) -> Column:
-    result = F.lit(0)
-    for word, code in codes.items():
-        if code:
-            result = F.when(matches(word), code).otherwise(result)
-    return result
+def _steps(features: Sequence[str]) -> dict[str, int]:
+    return {feature: profile_count(features[:index]) for index, feature in enumerate(features)}
+
+
+def _first_match(values: Mapping[str, object], otherwise: object = "NULL") -> Column:
+    """The value of the first SQL condition that holds. Those that change nothing are not tested."""
+    branches = [f"WHEN {when} THEN {value}" for when, value in values.items() if value != otherwise]
+    return F.expr(f"CASE {' '.join(branches)} ELSE {otherwise} END")

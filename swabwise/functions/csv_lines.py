@@ -1,9 +1,12 @@
-"""Expressions over single lines of a delivered CSV file."""
+"""Expressions over single lines of a delivered CSV file.
+
+Most lines hold no quote at all. Those are cut at their commas, and only the others meet a parser.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from swabwise.schema import CASE_FILE
+from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS
 
 # Quotes are doubled inside a field, so a backslash is plain text. The parser gives up on a line
 # with more fields than `maxColumns`, which a long remark that lost its quotes could reach.
@@ -17,6 +20,12 @@ def parse_line(line: Column) -> Column:
     return F.from_csv(line, CASE_FILE, CSV_DIALECT)
 
 
+def line_field(line: Column, name: str) -> Column:
+    """One field of `parse_line`, except that an empty one may be empty text instead of null."""
+    plain = F.get(F.split(line, ","), CASE_FILE_FIELDS.index(name))
+    return F.when(line.contains('"'), parse_line(line)[name]).otherwise(plain)
+
+
 def field_count(line: Column) -> Column:
     """How many fields a line has, empty ones included."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)

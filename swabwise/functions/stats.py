@@ -1,4 +1,8 @@
-"""Statistical formulas that give null, not an error, where they are undefined."""
+"""Statistical formulas that give null, not an error, where they are undefined.
+
+Counts are passed as column names or SQL expressions. They are multiplied as decimals, because
+products of 64-bit integers overflow from three billion rows and doubles lose small differences.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -7,26 +11,27 @@ from pyspark.sql import functions as F
 PROBABILITY_MARGIN = 1e-7
 
 
-def exact_product(left: Column, right: Column) -> Column:
-    """The product of two counts as a decimal; 64-bit integers overflow at three billion rows."""
-    return left.cast("decimal(18,0)") * right.cast("decimal(18,0)")
+def exact_product(left: str, right: str) -> Column:
+    """The product of two counts, without overflow or rounding."""
+    return F.expr(f"CAST({left} AS DECIMAL(18)) * CAST({right} AS DECIMAL(18))")
 
 
-def determinant(a: Column, b: Column, c: Column, d: Column) -> Column:
+def determinant(a: str, b: str, c: str, d: str) -> Column:
     """`a*d - b*c` for counts, converted to a double only after the subtraction."""
     return (exact_product(a, d) - exact_product(b, c)).cast("double")
 
 
-def pearson(n: Column, x: Column, y: Column, xx: Column, yy: Column, xy: Column) -> Column:
+def pearson(n: str, x: str, y: str, xx: str, yy: str, xy: str) -> Column:
     """Pearson's correlation from a row count and integer sums; null if a side is constant."""
     spread = F.sqrt(determinant(n, x, x, xx) * determinant(n, y, y, yy))
     return F.try_divide(determinant(n, x, y, xy), spread)
 
 
-def chi_square(a: Column, b: Column, c: Column, d: Column) -> Column:
+def chi_square(a: str, b: str, c: str, d: str) -> Column:
     """The chi-square statistic of the 2x2 table with rows (a, b) and (c, d)."""
-    margins = exact_product(a + b, c + d).cast("double") * exact_product(a + c, b + d)
-    return F.try_divide((a + b + c + d) * F.pow(determinant(a, b, c, d), 2), margins)
+    total = F.expr(f"{a} + {b} + {c} + {d}")
+    margins = F.expr(f"double({a} + {b}) * ({c} + {d}) * ({a} + {c}) * ({b} + {d})")
+    return F.try_divide(total * F.pow(determinant(a, b, c, d), 2), margins)
 
 
 def log_loss(label: Column, probability: Column) -> Column:

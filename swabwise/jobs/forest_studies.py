@@ -1,91 +1,98 @@
 """End-to-end studies with a random forest: from delivered CSV files to answered requests.
 
 Each study parses the files once. Insights, split, training and evaluation all work on the tally
-from that one scan, and all outputs of a run appear together as one version of `output_dir`.
+from that one scan. All tables of a run and its forest appear together as one version of
+`output_dir`, which can then serve as a model folder.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from swabwise.functions.verdicts import SHORT, WITH_ADVICE, Wording
-from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, SHALLOW_FOREST, Forest, fit_forest
+from swabwise.functions.verdicts import SHORT, WITH_ADVICE
+from swabwise.jobs.inputs import delivered_cases
+from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, SHALLOW_FOREST, fit_forest
 from swabwise.models.scoring import answer_requests, predict
+from swabwise.models.store import publish_model
 from swabwise.operators.correlation import ranked_label_correlations
 from swabwise.operators.draws import exact_split_tally, random_split_tally
-from swabwise.operators.encode import encode_cases
-from swabwise.operators.evaluation import accuracy_and_loss, confusion, is_right
-from swabwise.operators.insights import headline_columns, standard_insights
-from swabwise.operators.splits import TEST, THREE_WAY, TRAIN, part
-from swabwise.operators.tally import Counts, pin, tally
-from swabwise.sources.case_files import read_case_files
+from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
+from swabwise.operators.insights import PREVIEW_ROWS, headline_columns, standard_insights
+from swabwise.operators.splits import IS_TEST, TEST, THREE_WAY, TRAIN, part
+from swabwise.operators.tally import Counts, tally
+from swabwise.sources.small_frames import from_rows, pin
 from swabwise.sources.tables import read_table_at
-from swabwise.sources.versions import publish
 
-PREVIEW_ROWS = 5
 
-
-def forest_study(spark: SparkSession, case_dir: str, request_dir: str, output_dir: str) -> None:
+def forest_study(
+    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
+) -> None:
     """Report the insights, test a depth-10 forest on a random fifth, and answer the requests.
 
     Writes `total`, `outcome_counts`, `symptom_prevalence`, `age_by_outcome`, `contact_by_outcome`,
     `answers`, and a one-row `summary` of the insights and the test.
     """
-    counts = pin(random_split_tally(tally(encode_cases(read_case_files(spark, case_dir)))))
+    requests = read_table_at(spark, request_dir, "score_requests")
+    counts = pin(random_split_tally(tally(delivered_cases(spark, case_dir, by_name))))
     forest = fit_forest(part(counts, TRAIN), DEEP_FOREST)
+    risks = forest.risk_table(spark)
 
-    measure, tested = Counts(counts), F.col("split") == TEST
-    test_cases = measure.where(tested)
-    summary = predict(counts, forest.risk_table).agg(
+    measure = Counts(counts)
+    summary = predict(counts, risks).agg(
         *headline_columns(measure),
-        test_cases.alias("test_cases"),
-        F.try_divide(measure.where(tested & is_right()), test_cases).alias("test_accuracy"),
+        measure.where(IS_TEST).alias("test_cases"),
+        measure.share(IS_RIGHT, among=IS_TEST).alias("test_accuracy"),
+    )
+    publish_model(
+        spark,
+        forest,
+        output_dir,
+        answers=answer_requests(requests, risks, WITH_ADVICE),
+        summary=summary,
+        **standard_insights(counts),
     )
-    answers = _answers(forest, request_dir, WITH_ADVICE)
-    publish(spark, output_dir, answers=answers, summary=summary, **standard_insights(counts))
 
 
 def shallow_forest_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str
+    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
 ) -> None:
     """Take a quick look: preview the cases, test a depth-5 forest, and give short verdicts.
 
     Writes `preview`, the insight tables of `forest_study`, `test_scores` and `answers`.
     """
-    cases = encode_cases(read_case_files(spark, case_dir))
+    requests = read_table_at(spark, request_dir, "score_requests")
+    cases = delivered_cases(spark, case_dir, by_name)
     counts = pin(random_split_tally(tally(cases)))
     forest = fit_forest(part(counts, TRAIN), SHALLOW_FOREST)
-    publish(
+    risks = forest.risk_table(spark)
+    publish_model(
         spark,
+        forest,
         output_dir,
-        answers=_answers(forest, request_dir, SHORT),
+        answers=answer_requests(requests, risks, SHORT),
         # `take` stops at the first file that has enough cases; `limit` would open every file.
-        preview=spark.createDataFrame(cases.take(PREVIEW_ROWS), cases.schema),
-        test_scores=accuracy_and_loss(predict(part(counts, TEST), forest.risk_table)),
+        preview=from_rows(spark, cases.take(PREVIEW_ROWS), cases.schema),
+        test_scores=accuracy_and_loss(predict(part(counts, TEST), risks)),
         **standard_insights(counts),
     )
 
 
 def balanced_forest_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str
+    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
 ) -> None:
     """Split 60/20/20 by label, fit a forest that weighs both labels alike, and answer the requests.
 
     Class weights and `correlations` come from the training part alone. Also writes the confusion
     counts of each part as `evaluation`, and `answers`.
     """
-    cases = encode_cases(read_case_files(spark, case_dir))
-    counts = pin(exact_split_tally(tally(cases), THREE_WAY))
-    forest = fit_forest(part(counts, TRAIN), BALANCED_FOREST)
-    correlations = ranked_label_correlations(part(counts, TRAIN))
-    publish(
+    requests = read_table_at(spark, request_dir, "score_requests")
+    counts = pin(exact_split_tally(tally(delivered_cases(spark, case_dir, by_name)), THREE_WAY))
+    train = part(counts, TRAIN)
+    forest = fit_forest(train, BALANCED_FOREST)
+    risks = forest.risk_table(spark)
+    publish_model(
         spark,
+        forest,
         output_dir,
-        answers=_answers(forest, request_dir, WITH_ADVICE),
-        correlations=correlations.sortWithinPartitions("place"),
-        evaluation=confusion(predict(counts, forest.risk_table), ["split"]),
+        answers=answer_requests(requests, risks, WITH_ADVICE),
+        correlations=ranked_label_correlations(train).orderBy("place"),
+        evaluation=confusion(predict(counts, risks), ["split"]),
     )
-
-
-def _answers(forest: Forest, request_dir: str, wording: Wording) -> DataFrame:
-    requests = read_table_at(forest.spark, request_dir, "score_requests")
-    return answer_requests(requests, forest.risk_table, wording)

@@ -5,13 +5,12 @@ The first stage turns delivered CSV files into a `train_val` and a `final_test`
 files, and opens the latter only once training has ended.
 """
 
-from collections.abc import Sequence
-from fractions import Fraction
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swabwise.functions.verdicts import WITH_ADVICE
+from swabwise.jobs.inputs import delivered_cases
+from swabwise.jobs.preparation import save_holdout
 from swabwise.models.network import (
     FULL_NETWORK,
     NETWORK_WITHOUT_SEX,
@@ -20,76 +19,63 @@ from swabwise.models.network import (
     risk_tables,
 )
 from swabwise.models.scoring import answer_requests, predict
+from swabwise.models.store import publish_model
 from swabwise.operators.draws import exact_split_tally
-from swabwise.operators.encode import encode_cases
 from swabwise.operators.evaluation import accuracy_and_loss
-from swabwise.operators.splits import HOLDOUT, SEED, TEST, TRAIN, VALIDATION, Cut, part
-from swabwise.operators.tally import expand, pin, tally
-from swabwise.schema import FEATURES
-from swabwise.sources.case_files import read_case_files
-from swabwise.sources.split_files import FINAL_TEST, TRAIN_VAL, read_split_part, write_split_pair
+from swabwise.operators.splits import PLAIN_VALIDATION, TEST, TRAIN, part
+from swabwise.operators.tally import tally
+from swabwise.sources.small_frames import pin
+from swabwise.sources.split_files import FINAL_TEST, TRAIN_VAL, read_split_part
 from swabwise.sources.tables import read_table_at
-from swabwise.sources.versions import current_version, new_version, write_tables
-
-_VALIDATION_CUT = (Cut(VALIDATION, Fraction(1, 5), stratified=False),)
+from swabwise.sources.versions import current_version
 
 
-def network_study(spark: SparkSession, case_dir: str, output_dir: str) -> None:
-    """Save the split folders, train on all eight features, and test once at the end."""
-    save_splits(spark, case_dir, output_dir, FULL_NETWORK.features)
-    train_from_splits(spark, output_dir, FULL_NETWORK)
+def network_study(
+    spark: SparkSession, case_dir: str, output_dir: str, by_name: bool = False
+) -> None:
+    """Save the split folders, train a network on all eight features, and test it once."""
+    split_dir = f"{output_dir}/splits"
+    save_holdout(delivered_cases(spark, case_dir, by_name), split_dir, FULL_NETWORK.features)
+    train_from_splits(spark, split_dir, output_dir, spec=FULL_NETWORK)
 
 
 def reduced_network_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str
+    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
 ) -> None:
     """Run the network study without the feature `sex`, and answer the requests."""
-    save_splits(spark, case_dir, output_dir, NETWORK_WITHOUT_SEX.features)
-    train_from_splits(spark, output_dir, NETWORK_WITHOUT_SEX, request_dir)
-
-
-def save_splits(
-    spark: SparkSession, case_dir: str, output_dir: str, features: Sequence[str] = FEATURES
-) -> None:
-    """Hold out a stratified fifth of the delivered cases and save both parts.
-
-    The folders hold only codes and labels, so they are written from the split tally. That takes
-    one pass over the files and works although their lines have no key.
-    """
-    cases = encode_cases(read_case_files(spark, case_dir), features)
-    counts = pin(exact_split_tally(tally(cases, features), HOLDOUT))
-    train_val, final_test = expand(part(counts, TRAIN)), expand(part(counts, TEST))
-    write_split_pair(train_val, final_test, f"{output_dir}/splits", features)
+    split_dir = f"{output_dir}/splits"
+    save_holdout(delivered_cases(spark, case_dir, by_name), split_dir, NETWORK_WITHOUT_SEX.features)
+    train_from_splits(spark, split_dir, output_dir, request_dir, NETWORK_WITHOUT_SEX)
 
 
 def train_from_splits(
     spark: SparkSession,
+    split_dir: str,
     output_dir: str,
-    spec: NetworkSpec = FULL_NETWORK,
     request_dir: str | None = None,
+    spec: NetworkSpec = FULL_NETWORK,
 ) -> None:
-    """Train from the saved folders, keeping a fifth of `train_val` for validation.
+    """Train a network from saved split folders, keeping a fifth of `train_val` for validation.
 
-    Writes accuracy and loss per epoch and part as `history`, the same on the final test as
-    `test_scores`, the model as `network.json` and, given requests, their `answers`.
+    Writes the network, accuracy and loss per epoch and part as `history`, the same on the final
+    test as `test_scores` and, given requests, their `answers`.
     """
-    splits = current_version(spark, f"{output_dir}/splits")
-    train_val = tally(read_split_part(spark, splits, TRAIN_VAL, spec.features), spec.features)
-    counts = pin(exact_split_tally(train_val, _VALIDATION_CUT, seed=SEED))
+    splits = current_version(spark, split_dir)
+
+    def read_tally(folder: str) -> DataFrame:
+        return tally(read_split_part(spark, splits, folder, spec.features), spec.features)
+
+    counts = pin(exact_split_tally(read_tally(TRAIN_VAL), PLAIN_VALIDATION))
     networks = fit_network(part(counts, TRAIN), spec)
     risks = networks[-1].risk_table(spark)
 
-    final_test = tally(read_split_part(spark, splits, FINAL_TEST, spec.features), spec.features)
     per_epoch = predict(counts, risk_tables(spark, networks))
+    test_scores = accuracy_and_loss(predict(read_tally(FINAL_TEST), risks))
     tables = {
         "history": accuracy_and_loss(per_epoch, ["epoch", "split"]),
-        "test_scores": accuracy_and_loss(predict(final_test, risks)).select(
-            F.lit(spec.epochs).alias("epoch"), F.lit(TEST).alias("split"), "*"
-        ),
+        "test_scores": test_scores.withColumns({"epoch": F.lit(spec.epochs), "split": F.lit(TEST)}),
     }
     if request_dir is not None:
         requests = read_table_at(spark, request_dir, "score_requests")
         tables["answers"] = answer_requests(requests, risks, WITH_ADVICE)
-    with new_version(spark, output_dir) as version:
-        networks[-1].save(spark, f"{version}/network.json")
-        write_tables(spark, version, tables)
+    publish_model(spark, networks[-1], output_dir, **tables)

@@ -4,48 +4,72 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swabwise.operators.encode import encode_cases
+from swabwise.jobs.inputs import delivered_cases, registered_cases
+from swabwise.operators.draws import exact_split_tally
 from swabwise.operators.feature_selection import MIN_CORRELATION, screen_by_correlation
 from swabwise.operators.file_audit import dropped_lines, line_accounts
+from swabwise.operators.insights import high_risk_cases
 from swabwise.operators.quality import sort_requests
-from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, exact_split, part
-from swabwise.operators.tally import pin
+from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, part
+from swabwise.operators.tally import expand, tally
 from swabwise.schema import FEATURES, OUTCOME
-from swabwise.sources.case_files import read_case_files
+from swabwise.sources.small_frames import pin
 from swabwise.sources.split_files import write_split_pair
+from swabwise.sources.tables import read_table_at
 from swabwise.sources.versions import publish
 
 
-def load_case_files(spark: SparkSession, case_dir: str, output_dir: str) -> None:
+def load_case_files(
+    spark: SparkSession, case_dir: str, output_dir: str, by_name: bool = False
+) -> None:
     """Code the CSV files below `case_dir` and replace the table `cases` with the result."""
-    cases = encode_cases(read_case_files(spark, case_dir)).select(
+    cases = delivered_cases(spark, case_dir, by_name).select(
         "file_name", "record_ref", "test_date", OUTCOME, "label", *FEATURES, "remark"
     )
     publish(spark, output_dir, cases=cases)
 
 
-def audit_lines(lines: DataFrame, output_dir: str) -> None:
+def audit_lines(spark: SparkSession, line_dir: str, output_dir: str) -> None:
     """Write the `accounts` of each delivered file, and the lines a load drops to `quarantine`."""
-    spark = lines.sparkSession
+    lines = read_table_at(spark, line_dir, "case_file_lines")
     publish(spark, output_dir, accounts=line_accounts(lines), quarantine=dropped_lines(lines))
 
 
-def validate_requests(requests: DataFrame, output_dir: str) -> None:
+def validate_requests(spark: SparkSession, request_dir: str, output_dir: str) -> None:
     """Write sound `requests` once each, and the others with their bad fields to `quarantine`."""
-    good, bad = sort_requests(requests)
-    publish(requests.sparkSession, output_dir, requests=good, quarantine=bad)
+    good, bad = sort_requests(read_table_at(spark, request_dir, "score_requests"))
+    publish(spark, output_dir, requests=good, quarantine=bad)
 
 
-def select_features(cases: DataFrame, output_dir: str, threshold: float = MIN_CORRELATION) -> None:
+def extract_high_risk(spark: SparkSession, register_dir: str, output_dir: str) -> None:
+    """Write the coded `cases` of people aged 60 or more."""
+    cases = registered_cases(spark, register_dir)
+    segment = high_risk_cases(cases.select("case_id", "site_id", "test_date", "label", *FEATURES))
+    publish(spark, output_dir, cases=segment)
+
+
+def select_features(
+    spark: SparkSession, register_dir: str, output_dir: str, threshold: float = MIN_CORRELATION
+) -> None:
     """Write the `screening` of all features, and the `cases` with only those that passed it."""
+    cases = registered_cases(spark, register_dir)
     screening = pin(screen_by_correlation(cases, threshold))
     passed = {row["feature"] for row in screening.filter("kept").collect()}
-    kept = [feature for feature in FEATURES if feature in passed]
-    reduced = cases.select("case_id", "label", *kept)
-    publish(cases.sparkSession, output_dir, screening=screening, cases=reduced)
+    reduced = cases.select("case_id", "label", *[name for name in FEATURES if name in passed])
+    publish(spark, output_dir, screening=screening, cases=reduced)
+
+
+def write_split_files(spark: SparkSession, register_dir: str, split_dir: str) -> None:
+    """Save the register's cases as a stratified 80/20 pair of CSV folders."""
+    save_holdout(registered_cases(spark, register_dir), split_dir)
+
 
+def save_holdout(cases: DataFrame, split_dir: str, features: Sequence[str] = FEATURES) -> None:
+    """Hold out a stratified fifth of the cases and save both parts as CSV folders.
 
-def write_split_files(cases: DataFrame, output_dir: str, features: Sequence[str] = FEATURES) -> str:
-    """Save cases as a stratified 80/20 pair of CSV folders; returns the version with both."""
-    split = exact_split(cases, HOLDOUT)
-    return write_split_pair(part(split, TRAIN), part(split, TEST), output_dir, features)
+    The folders hold only codes and labels, so they are written from the split tally. That takes
+    one pass over the cases and works although delivered lines have no key. Equal rows end up next
+    to each other.
+    """
+    counts = pin(exact_split_tally(tally(cases, features), HOLDOUT))
+    write_split_pair(expand(part(counts, TRAIN)), expand(part(counts, TEST)), split_dir, features)

@@ -4,14 +4,15 @@ Updates may come in any order and any grouping, and more than once: the outcome
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from swabwise.jobs.inputs import registered_cases
 from swabwise.operators import updates as changes
-from swabwise.operators.encode import encode_cases
-from swabwise.operators.tally import pin, tally
+from swabwise.operators.tally import tally
 from swabwise.schema import FEATURES, TABLES, typed
 from swabwise.sources import folders
 from swabwise.sources.keyed_table import KeyedTable
+from swabwise.sources.small_frames import pin
+from swabwise.sources.tables import read_table_at
 from swabwise.sources.versions import (
     complete_versions,
     new_version,
@@ -25,23 +26,28 @@ COUNTED_FEATURES = ("age_60_above", "known_contact")
 _STAMPED_CASE = "case_id bigint, changed_at timestamp_ntz, update_id bigint, label int"
 
 
-def store_cases(records: DataFrame, table_dir: str) -> None:
+def store_cases(spark: SparkSession, register_dir: str, table_dir: str) -> None:
     """Store the register as a coded table that updates can be merged into."""
-    _case_table(records.sparkSession, table_dir).replace(changes.coded_register(records))
+    _case_table(spark, table_dir).replace(changes.unchanged(registered_cases(spark, register_dir)))
 
 
-def merge_updates(updates: DataFrame, table_dir: str) -> None:
+def merge_updates(spark: SparkSession, update_dir: str, table_dir: str) -> None:
     """Merge updates into the stored table; only the tests that change are written."""
-    spark = updates.sparkSession
+    updates = read_table_at(spark, update_dir, "case_updates")
     quarantine(spark, table_dir).upsert(changes.without_case(updates))
     table = _case_table(spark, table_dir)
     table.upsert(changes.newer_changes(changes.coded_changes(updates), table.read()))
 
 
+def compact_cases(spark: SparkSession, table_dir: str) -> None:
+    """Write the stored table anew with all merges worked in, so that reading it needs no join."""
+    table = _case_table(spark, table_dir)
+    table.replace(table.read())
+
+
 def current_cases(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored cases after all merges; `update_id` is null where none applied."""
-    rows = _case_table(spark, table_dir).read()
-    return rows.filter(F.col("label").isNotNull()).drop("changed_at")
+    return _case_table(spark, table_dir).read().filter("label IS NOT NULL").drop("changed_at")
 
 
 def quarantine(spark: SparkSession, table_dir: str) -> KeyedTable:
@@ -49,23 +55,25 @@ def quarantine(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{table_dir}/quarantine", "update_id", TABLES["case_updates"])
 
 
-def store_counts(records: DataFrame, counts_dir: str) -> None:
+def store_counts(spark: SparkSession, register_dir: str, counts_dir: str) -> None:
     """Store the register's `counts` by age, exposure and label."""
-    cases = encode_cases(records, COUNTED_FEATURES)
-    publish(records.sparkSession, counts_dir, counts=tally(cases, COUNTED_FEATURES))
+    cases = registered_cases(spark, register_dir, COUNTED_FEATURES)
+    publish(spark, counts_dir, counts=tally(cases, COUNTED_FEATURES))
 
 
-def refresh_counts(records: DataFrame, updates: DataFrame, counts_dir: str) -> None:
+def refresh_counts(
+    spark: SparkSession, register_dir: str, update_dir: str, counts_dir: str
+) -> None:
     """Move the updated tests between the stored counts, without counting the others again.
 
-    `records` is the register that the counts were stored from. The new `counts`, the `movement`
+    The register is the one that the counts were stored from. The new `counts`, the `movement`
     that led to them and the changes now `applied` are stored as one version, so no stop can make
     a change count twice.
     """
-    spark = records.sparkSession
     group = [*COUNTED_FEATURES, "label"]
     counts = read_current(spark, counts_dir, "counts")
-    history = changes.coded_register(records, COUNTED_FEATURES)
+    updates = read_table_at(spark, update_dir, "case_updates")
+    history = changes.unchanged(registered_cases(spark, register_dir), COUNTED_FEATURES)
     if applied := _applied_since_counting(spark, counts_dir):
         history = history.unionByName(spark.read.schema(history.schema).parquet(*applied))
 
@@ -74,9 +82,8 @@ def refresh_counts(records: DataFrame, updates: DataFrame, counts_dir: str) -> N
         winners = spark.read.schema(history.schema).parquet(f"{version}/applied")
         moves = changes.group_moves(winners, history, group)
         movement = pin(changes.apply_moves(counts, moves, group))
-        after = movement.select(*group, F.col("cases_after").alias("cases"))
-        tables = {"movement": movement, "counts": after.filter(F.col("cases") > 0)}
-        write_tables(spark, version, tables)
+        after = movement.selectExpr(*group, "cases_after AS cases").filter("cases > 0")
+        write_tables(spark, version, {"movement": movement, "counts": after})
 
 
 def _case_table(spark: SparkSession, table_dir: str) -> KeyedTable:

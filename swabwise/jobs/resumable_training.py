@@ -9,40 +9,54 @@ from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-from swabwise.models.network import Network
+from swabwise.jobs.inputs import registered_cases
+from swabwise.models.network import FULL_NETWORK, Network, NetworkSpec
+from swabwise.models.store import publish_model
+from swabwise.operators.draws import exact_split_tally
+from swabwise.operators.splits import HOLDOUT_THEN_PLAIN, TRAIN, part
+from swabwise.operators.tally import tally
 from swabwise.sources import folders
 from swabwise.sources.versions import complete_versions, current_version, new_version
 
 
 class StoredEpoch(NamedTuple):
-    """A stored network, and which call of `continue_training` produced it, counted from 1."""
+    """A stored network, and which call of `continue_training` produced it; 0 if it is untrained."""
 
     attempt: int
     network: Network
 
 
-def begin_training(spark: SparkSession, network: Network, state_dir: str) -> None:
-    """Store an untrained network as the start of a new run."""
-    _store(spark, state_dir, StoredEpoch(0, network))
+def begin_training(
+    spark: SparkSession, register_dir: str, state_dir: str, spec: NetworkSpec = FULL_NETWORK
+) -> None:
+    """Start a new run: store an untrained network with a random 64% of the cases to learn from."""
+    counts = exact_split_tally(tally(registered_cases(spark, register_dir)), HOLDOUT_THEN_PLAIN)
+    _store(spark, state_dir, StoredEpoch(0, Network.untrained(part(counts, TRAIN), spec)))
 
 
-def continue_training(spark: SparkSession, state_dir: str, epochs: int | None = None) -> Network:
-    """Train on from the last complete epoch: to the end, or for at most `epochs` more."""
+def continue_training(
+    spark: SparkSession, state_dir: str, epochs: int | None = None, model_dir: str | None = None
+) -> None:
+    """Train on from the last complete epoch: to the end, or for at most `epochs` more.
+
+    If training is then finished, the network becomes the current model of `model_dir`, if given.
+    """
     last = _load(spark, current_version(spark, state_dir))
-    network = last.network
+    attempt = last.attempt + 1
     for network in islice(last.network.remaining_epochs(), epochs):
-        _store(spark, state_dir, StoredEpoch(last.attempt + 1, network))
-    return network
+        last = StoredEpoch(attempt, network)
+        _store(spark, state_dir, last)
+    if model_dir is not None and last.network.epoch == last.network.spec.epochs:
+        publish_model(spark, last.network, model_dir)
 
 
 def stored_epochs(spark: SparkSession, state_dir: str) -> list[StoredEpoch]:
-    """The finished epochs of the latest run, in order."""
+    """The latest run in order: the untrained network, then every finished epoch."""
     epochs = []
     for version in complete_versions(spark, state_dir):
-        stored = _load(spark, version)
-        if stored.attempt == 0:
+        epochs.append(_load(spark, version))
+        if epochs[-1].attempt == 0:
             break
-        epochs.append(stored)
     return epochs[::-1]
 
 

@@ -1,7 +1,7 @@
 """MLlib random forests, fitted on a tally.
 
 Fitting on raw rows costs a pass over all cases for each level of the trees, and a hundred bootstrap
-counts per row in memory. Here the cases are scanned once, and MLlib gets a few thousand weighted
+counts per row in memory. Here the cases are scanned once, and MLlib gets fewer than 9,000 weighted
 rows however many cases there are.
 
 One row per combination of codes would not do: a tree's bootstrap would take or leave all of its
@@ -11,22 +11,21 @@ commoner it is. A rare one gets a bundle per case, and so is resampled exactly a
 
 import logging
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import LEVELS, OUTCOME_CODES
-from swabwise.functions.rows import as_rows
 from swabwise.functions.verdicts import THRESHOLD
 from swabwise.models.inputs import all_profiles, with_class_weights
 from swabwise.operators.splits import SEED
-from swabwise.operators.tally import pin, tally
+from swabwise.operators.tally import tally
 from swabwise.schema import FEATURES
+from swabwise.sources.small_frames import from_rows, pin
 
 _log = logging.getLogger(__name__)
 
@@ -35,7 +34,7 @@ _MIN_BUNDLES = 8
 _BUNDLE_BUDGET = 2_000
 
 # Fixed, because MLlib seeds its bootstrap per partition: any cluster grows the same trees.
-_TRAINING_PARTITIONS = 2
+_TRAINING_PARTITIONS = 4
 
 
 @dataclass(frozen=True)
@@ -55,44 +54,39 @@ SHALLOW_FOREST = ForestSpec(max_depth=5)
 BALANCED_FOREST = ForestSpec(max_depth=30, balanced=True)
 
 
-@dataclass
+@dataclass(frozen=True)
 class Forest:
     """A fitted forest together with the order of its features."""
 
-    spark: SparkSession
     pipeline: PipelineModel
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a forest that `save` stored."""
-        return cls(spark, PipelineModel.load(path))
+        return cls(PipelineModel.read().session(spark).load(path))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest as an ordinary MLlib pipeline model."""
-        self.pipeline.save(path)
+        self.pipeline.write().session(spark).save(path)
 
     @property
     def features(self) -> tuple[str, ...]:
         """The coded columns that the forest reads, in order."""
         return tuple(self.pipeline.stages[0].getInputCols())
 
-    @cached_property
-    def risk_table(self) -> DataFrame:
+    def risk_table(self, spark: SparkSession) -> DataFrame:
         """`p_positive` and `prediction` for every profile; an even vote says negative."""
         risk = vector_to_array(F.col("probability"))[1]
-        scored = self.pipeline.transform(all_profiles(self.spark, self.features))
-        risks = pin(scored.select(*self.features, risk.alias("p_positive")))
-        return risks.withColumn("prediction", (F.col("p_positive") > THRESHOLD).cast("int"))
+        scored = self.pipeline.transform(all_profiles(spark, self.features))
+        risks = scored.select(*self.features, risk.alias("p_positive"))
+        return pin(risks.withColumn("prediction", (F.col("p_positive") > THRESHOLD).cast("int")))
 
-    def importances(self) -> DataFrame:
+    def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the decrease in Gini impurity, and its `place` by that share."""
-        shares = self.pipeline.stages[1].featureImportances.toArray().tolist()
-        rows = as_rows(
-            {"feature": feature, "importance": share}
-            for feature, share in zip(self.features, shares)
-        )
-        place = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
-        return self.spark.range(1, numPartitions=1).select(rows).withColumn("place", place)
+        shares = zip(self.features, self.pipeline.stages[1].featureImportances.toArray().tolist())
+        table = from_rows(spark, shares, "feature string, importance double")
+        most_first = Window.orderBy(F.desc("importance"), "feature")
+        return table.withColumn("place", F.row_number().over(most_first))
 
 
 def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest:
@@ -101,20 +95,19 @@ def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest:
     has_cases = not counts.isEmpty()
     if not has_cases:
         _log.warning("No training cases: the forest will give every profile a risk of 50%.")
-        counts = _even_odds(cases.sparkSession, spec)
-    stages = [
-        VectorAssembler(inputCols=list(spec.features), outputCol="features"),
-        RandomForestClassifier(
-            numTrees=spec.trees,
-            maxDepth=spec.max_depth,
-            weightCol="weight",
-            bootstrap=has_cases,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=spec.seed,
-        ),
-    ]
-    return Forest(cases.sparkSession, Pipeline(stages=stages).fit(training_rows(counts, spec)))
+        even_odds = [[0] * len(spec.features) + [label, 1] for label in OUTCOME_CODES.values()]
+        counts = from_rows(cases.sparkSession, even_odds, counts.schema)
+    assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features")
+    classifier = _Classifier(
+        numTrees=spec.trees,
+        maxDepth=spec.max_depth,
+        weightCol="weight",
+        bootstrap=has_cases,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
+        seed=spec.seed,
+    )
+    return Forest(Pipeline(stages=[assembler, classifier]).fit(training_rows(counts, spec)))
 
 
 def training_rows(counts: DataFrame, spec: ForestSpec) -> DataFrame:
@@ -126,14 +119,14 @@ def training_rows(counts: DataFrame, spec: ForestSpec) -> DataFrame:
     bundles = F.least("cases", F.greatest(F.lit(_MIN_BUNDLES), F.ceil(share * _BUNDLE_BUDGET)))
     order = [*spec.features, "label", "bundle"]
     return (
-        counts.withColumn("bundles", bundles.cast("int"))
-        .withColumn("bundle", F.explode(F.sequence(F.lit(1), "bundles")))
+        pin(counts.withColumns({"bundles": bundles, "weight": weight / bundles}))
+        .selectExpr("*", "explode(sequence(1, bundles)) AS bundle")
         .repartition(_TRAINING_PARTITIONS, *order)
         .sortWithinPartitions(*order)
         .select(
             *[_categorical(feature, LEVELS[feature]) for feature in spec.features],
             _categorical("label", len(OUTCOME_CODES)),
-            (weight / F.col("bundles")).alias("weight"),
+            "weight",
         )
     )
 
@@ -141,10 +134,17 @@ def training_rows(counts: DataFrame, spec: ForestSpec) -> DataFrame:
 def _categorical(name: str, levels: int) -> Column:
     """Declare a column's levels, so that MLlib need not look for them and none can be missing."""
     attribute = {"type": "nominal", "num_vals": levels}
-    return F.col(name).cast("double").alias(name, metadata={"ml_attr": attribute})
+    return F.expr(f"double({name})").alias(name, metadata={"ml_attr": attribute})
+
+
+class _Model(RandomForestClassificationModel):
+    """MLlib's model, with its trees fetched into Python on demand and not after every fit."""
+
+    @property
+    def trees(self):
+        return super().trees
 
 
-def _even_odds(spark: SparkSession, spec: ForestSpec) -> DataFrame:
-    blank = dict.fromkeys(spec.features, 0)
-    rows = as_rows({**blank, "label": label, "cases": 1} for label in OUTCOME_CODES.values())
-    return spark.range(1, numPartitions=1).select(rows)
+class _Classifier(RandomForestClassifier):
+    def _create_model(self, java_model) -> _Model:
+        return _Model(java_model)

@@ -2,23 +2,30 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.coding import profile_codes, profile_count
+from swabwise.functions.coding import LEVELS
 from swabwise.operators.tally import tally
-from swabwise.schema import FEATURES
+from swabwise.schema import FEATURES, typed
+from swabwise.sources.small_frames import from_rows
+
+
+def profile_grid(features: Sequence[str]) -> np.ndarray:
+    """All profiles as rows of codes, with the last feature changing fastest."""
+    levels = [LEVELS[feature] for feature in features]
+    return np.indices(levels, dtype=np.int32).reshape(len(levels), -1).T
 
 
 def all_profiles(spark: SparkSession, features: Sequence[str] = FEATURES) -> DataFrame:
     """One row for every possible combination of the features' codes."""
-    numbers = spark.range(profile_count(features), numPartitions=1)
-    return numbers.withColumns(profile_codes(F.col("id"), features)).drop("id")
+    return from_rows(spark, profile_grid(features).tolist(), typed(features, "int"))
 
 
 def with_feature_vectors(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add `features`: the codes as an array of doubles, in the given order."""
-    return cases.withColumn("features", F.array(*[F.col(name).cast("double") for name in features]))
+    return cases.withColumn("features", F.array(*features).cast("array<double>"))
 
 
 def class_weights(cases: DataFrame) -> DataFrame:

@@ -22,14 +22,18 @@ from pyspark.sql import functions as F
 
 from swabwise.functions.coding import LEVELS
 from swabwise.functions.verdicts import decision
+from swabwise.models.inputs import profile_grid
 from swabwise.operators.splits import SEED
 from swabwise.operators.tally import tally
-from swabwise.schema import FEATURES, FEATURES_WITHOUT_SEX
+from swabwise.schema import FEATURES, FEATURES_WITHOUT_SEX, typed
 from swabwise.sources import folders
+from swabwise.sources.small_frames import from_rows
 
 # Adam's decay rates for the mean and the square of the gradient, and its guard against zero.
 _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.999, 1e-7
 
+Layer = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class NetworkSpec:
@@ -77,7 +81,7 @@ class Network:
 
         rng = np.random.default_rng([spec.seed, 0])
         parameters = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in spec.layer_shapes))
-        for weights, _ in _layers(parameters, spec):
+        for weights, _ in layer_views(parameters, spec):
             limit = np.sqrt(6 / sum(weights.shape))
             weights[:] = rng.uniform(-limit, limit, weights.shape)
         return cls(spec, 0, counts.reshape(2, -1), parameters, np.zeros((2, parameters.size)))
@@ -105,9 +109,21 @@ class Network:
             network = network._next_epoch()
             yield network
 
+    def training_tally(self, spark: SparkSession) -> DataFrame:
+        """The tally of the cases that the network learns from."""
+        grid = profile_grid(self.spec.features).tolist()
+        rows = [
+            [*grid[profile], label, int(cases)]
+            for (label, profile), cases in np.ndenumerate(self.counts)
+            if cases
+        ]
+        codes = typed([*self.spec.features, "label"], "int")
+        return from_rows(spark, rows, f"{codes}, cases bigint")
+
     def risks(self) -> np.ndarray:
         """The chance of a positive result for each row of `profile_grid`."""
-        return _activations(self.parameters, self.spec, profile_grid(self.spec.features))[-1][:, 0]
+        layers = layer_views(self.parameters, self.spec)
+        return _activations(layers, profile_grid(self.spec.features))[-1][:, 0]
 
     def risk_table(self, spark: SparkSession) -> DataFrame:
         """`p_positive` and `prediction` for every profile; 0.5 itself says positive."""
@@ -121,14 +137,15 @@ class Network:
         dealt = rng.multinomial(self.counts, np.full(batches, 1 / batches))
 
         grid = profile_grid(spec.features).astype(float)
-        parameters, (mean, square) = self.parameters, self.moments
+        parameters, (mean, square) = self.parameters.copy(), self.moments
+        layers = layer_views(parameters, spec)
         for step, batch in enumerate(np.moveaxis(dealt, -1, 0), start=self.epoch * batches + 1):
             present = batch.any(axis=0)
-            slope = loss_gradient(parameters, spec, grid[present], batch[:, present])
+            slope = loss_gradient(layers, grid[present], batch[:, present])
             mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * slope
             square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * slope**2
             rate = spec.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
-            parameters = parameters - rate * mean / (np.sqrt(square) + _EPSILON)
+            parameters -= rate * mean / (np.sqrt(square) + _EPSILON)
         moments = np.stack([mean, square])
         return replace(self, epoch=self.epoch + 1, parameters=parameters, moments=moments)
 
@@ -151,39 +168,31 @@ def risk_tables(spark: SparkSession, networks: Iterable[Network]) -> DataFrame:
     return risks.withColumn("prediction", decision(F.col("p_positive")))
 
 
-def profile_grid(features: Sequence[str]) -> np.ndarray:
-    """All profiles as rows of codes, in the order of `Network.counts`."""
-    levels = [LEVELS[feature] for feature in features]
-    return np.indices(levels, dtype=np.int32).reshape(len(levels), -1).T
+def layer_views(parameters: np.ndarray, spec: NetworkSpec) -> list[Layer]:
+    """Each layer's (weights, bias) as views into the parameter vector."""
+    layers, start = [], 0
+    for inputs, outputs in spec.layer_shapes:
+        block = parameters[start : start + (inputs + 1) * outputs].reshape(inputs + 1, outputs)
+        layers.append((block[:-1], block[-1]))
+        start += block.size
+    return layers
 
 
-def loss_gradient(
-    parameters: np.ndarray, spec: NetworkSpec, profiles: np.ndarray, counts: np.ndarray
-) -> np.ndarray:
+def loss_gradient(layers: Sequence[Layer], profiles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The gradient of the mean log loss over `counts[label, i]` cases of each `profiles[i]`."""
-    *inputs, risks = _activations(parameters, spec, profiles)
+    *inputs, risks = _activations(layers, profiles)
     error = (risks * counts.sum(axis=0)[:, None] - counts[1][:, None]) / max(counts.sum(), 1)
     slopes = []
-    for (weights, _), layer_input in zip(_layers(parameters, spec)[::-1], inputs[::-1]):
+    for (weights, _), layer_input in zip(layers[::-1], inputs[::-1]):
         slopes = [(layer_input.T @ error).ravel(), error.sum(axis=0), *slopes]
         error = (error @ weights.T) * (layer_input > 0)
     return np.concatenate(slopes)
 
 
-def _activations(parameters: np.ndarray, spec: NetworkSpec, inputs: np.ndarray) -> list[np.ndarray]:
-    *hidden, (last_weights, last_bias) = _layers(parameters, spec)
+def _activations(layers: Sequence[Layer], inputs: np.ndarray) -> list[np.ndarray]:
+    *hidden, (last_weights, last_bias) = layers
     values = [inputs]
     for weights, bias in hidden:
         values.append(np.maximum(values[-1] @ weights + bias, 0))
     logits = values[-1] @ last_weights + last_bias
     return [*values, np.exp(-np.logaddexp(0, -logits))]
-
-
-def _layers(parameters: np.ndarray, spec: NetworkSpec) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Each layer's (weights, bias) as views into the parameter vector."""
-    layers, start = [], 0
-    for inputs, outputs in spec.layer_shapes:
-        block = parameters[start : start + (inputs + 1) * outputs].reshape(inputs + 1, outputs)
-        layers.append((block[:-1], block[-1]))
-        start += block.size
-    return layers

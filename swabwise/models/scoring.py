@@ -11,6 +11,7 @@ from swabwise.functions.coding import profile_number
 from swabwise.functions.stats import is_probability
 from swabwise.functions.verdicts import SHORT, Wording, decision, percent, verdict
 from swabwise.operators.encode import encode_requests
+from swabwise.operators.tally import Counts
 from swabwise.schema import FEATURES
 
 
@@ -32,6 +33,19 @@ def answer_requests(
     return _look_up(numbered.distinct() if distinct else numbered, answers)
 
 
+def with_evidence(risks: DataFrame, cases: DataFrame) -> DataFrame:
+    """A risk table with the `positives` and `negatives` that were seen for each profile."""
+    features, counts = _features(risks), Counts(cases)
+    evidence = cases.groupBy(*features).agg(
+        counts.positives().alias("positives"), counts.negatives().alias("negatives")
+    )
+    return (
+        risks.join(evidence, features, "left")
+        .fillna(0, ["positives", "negatives"])
+        .select(*features, "positives", "negatives", "p_positive", "prediction")
+    )
+
+
 def render_verdicts(scores: DataFrame, wording: Wording = SHORT) -> DataFrame:
     """Add the decision, percentage and text for a stated `risk`; null if it is no probability."""
     risk = F.when(is_probability(F.col("risk")), F.col("risk"))

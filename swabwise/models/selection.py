@@ -1,8 +1,10 @@
-"""Studies that fit several models. Each scans the cases once and works on their tally from there."""
+"""Studies that fit several models. Each scans the cases once and works on from their tally."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,15 +20,18 @@ from swabwise.models.forest import (
 from swabwise.models.network import FULL_NETWORK, NETWORK_WITHOUT_SEX, NetworkSpec, fit_network
 from swabwise.models.scoring import predict
 from swabwise.operators.draws import exact_split_tally
-from swabwise.operators.evaluation import accuracy_and_loss, confusion, is_right
-from swabwise.operators.insights import positive_rates
-from swabwise.operators.regions import district_tally
+from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
 from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, assign_folds, part
-from swabwise.operators.tally import Counts, pin, tally
+from swabwise.operators.tally import Counts, tally
 from swabwise.parallel import map_concurrently
 from swabwise.schema import FEATURES
+from swabwise.sources.small_frames import pin
+
+Spec = ForestSpec | NetworkSpec
 
 MIN_CASES_FOR_A_MODEL = 100
+DEPTHS = (5, 10)
+FOLDS = 3
 
 CANDIDATES = {
     "forest_depth10": DEEP_FOREST,
@@ -37,29 +42,30 @@ CANDIDATES = {
 }
 
 
-def fit_risk_table(cases: DataFrame, spec: ForestSpec | NetworkSpec) -> DataFrame:
-    """Fit a model of either kind and return its risk table."""
-    if isinstance(spec, ForestSpec):
-        return fit_forest(cases, spec).risk_table
-    return fit_network(cases, spec)[-1].risk_table(cases.sparkSession)
+def fit_and_predict(train: DataFrame, test: DataFrame, spec: Spec) -> DataFrame:
+    """Fit a model of either kind on `train`, and add its predictions to `test`."""
+    is_forest = isinstance(spec, ForestSpec)
+    model = fit_forest(train, spec) if is_forest else fit_network(train, spec)[-1]
+    return predict(test, model.risk_table(train.sparkSession))
 
 
-def compare_models(
-    cases: DataFrame, candidates: Mapping[str, ForestSpec | NetworkSpec] = CANDIDATES
-) -> DataFrame:
+def compare_models(cases: DataFrame, candidates: Mapping[str, Spec] = CANDIDATES) -> DataFrame:
     """The confusion counts of every candidate on one stratified fifth that none has seen."""
     counts = pin(exact_split_tally(tally(cases), HOLDOUT))
 
     def try_out(name: str) -> DataFrame:
-        risks = fit_risk_table(part(counts, TRAIN), candidates[name])
-        return predict(part(counts, TEST), risks).withColumn("model_name", F.lit(name))
+        predicted = fit_and_predict(part(counts, TRAIN), part(counts, TEST), candidates[name])
+        return predicted.withColumn("model_name", F.lit(name))
 
     predictions = _union(map_concurrently(cases.sparkSession, try_out, candidates))
     return confusion(predictions, ["model_name"])
 
 
 def search_depth(
-    cases: DataFrame, depths: Sequence[int] = (5, 10), folds: int = 3, spec: ForestSpec = DEEP_FOREST
+    cases: DataFrame,
+    depths: Sequence[int] = DEPTHS,
+    folds: int = FOLDS,
+    spec: ForestSpec = DEEP_FOREST,
 ) -> tuple[DataFrame, Forest]:
     """Cross-validate the depths on shared folds, and refit the one with the lowest log loss.
 
@@ -69,92 +75,53 @@ def search_depth(
 
     def try_out(trial: tuple[int, int]) -> DataFrame:
         depth, fold = trial
-        held_out = F.col("fold") == fold
-        forest = fit_forest(counts.filter(~held_out), replace(spec, max_depth=depth))
-        predicted = predict(counts.filter(held_out), forest.risk_table)
+        train, test = counts.filter(f"fold != {fold}"), counts.filter(f"fold = {fold}")
+        predicted = fit_and_predict(train, test, replace(spec, max_depth=depth))
         return predicted.withColumn("max_depth", F.lit(depth))
 
-    trials = [(depth, fold) for depth in depths for fold in range(folds)]
-    predictions = _union(map_concurrently(cases.sparkSession, try_out, trials))
+    trials = map_concurrently(cases.sparkSession, try_out, product(depths, range(folds)))
     is_best = F.row_number().over(Window.orderBy("loss", "max_depth")) == 1
-    scores = pin(accuracy_and_loss(predictions, ["max_depth"]).withColumn("chosen", is_best))
+    scores = pin(accuracy_and_loss(_union(trials), ["max_depth"]).withColumn("chosen", is_best))
     best = scores.filter("chosen").first()
     depth = best["max_depth"] if best else min(depths)
     return scores, fit_forest(counts, replace(spec, max_depth=depth))
 
 
-def backtest_monthly(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> DataFrame:
-    """Test, on each month of `reported_at`, a forest that learnt from all months before it.
+def backtest_monthly(cases: DataFrame, spec: Spec = DEEP_FOREST) -> DataFrame:
+    """Test, on each month of `reported_at`, a model that learnt from all months before it.
 
     `lookup_accuracy` is the yardstick: each profile predicting its commoner earlier label.
     """
-    month = F.trunc(F.col("reported_at").cast("date"), "month")
-    counts = pin(tally(cases.withColumn("month_start", month), by=["month_start"]))
-
-    earlier = Window.orderBy(F.unix_date("month_start")).rangeBetween(Window.unboundedPreceding, -1)
-    lead = F.sum((2 * F.col("label") - 1) * F.col("cases")).over(earlier.partitionBy(*FEATURES))
-    history = {
-        "train_cases": F.sum("cases").over(earlier),
-        "lookup": F.when(lead > 0, 1).otherwise(0),
-    }
-    tested = pin(counts.withColumns(history).filter(F.col("train_cases") >= MIN_CASES_FOR_A_MODEL))
-
-    def risks_for(start: object) -> DataFrame:
-        return fit_forest(counts.filter(F.col("month_start") < start), spec).risk_table
-
-    starts = _distinct_values(tested, "month_start")
-    risks = map_concurrently(cases.sparkSession, risks_for, starts)
-    predictions = _predict_per_group(tested, "month_start", dict(zip(starts, risks)))
-    measure = Counts(predictions)
-    return predictions.groupBy("month_start", "train_cases").agg(
-        measure.total().alias("cases"),
-        measure.positives().alias("positives"),
-        measure.mean((F.col("lookup") == F.col("label")).cast("int")).alias("lookup_accuracy"),
-        measure.mean(is_right().cast("int")).alias("accuracy"),
+    dated = cases.withColumn("month_start", F.trunc(F.to_date("reported_at"), "month"))
+    counts = pin(_with_history(tally(dated, by=["month_start"])))
+    month = F.col("month_start")
+
+    def try_out(start: date) -> DataFrame:
+        return fit_and_predict(counts.filter(month < start), counts.filter(month == start), spec)
+
+    months = counts.filter(F.col("train_cases") >= MIN_CASES_FOR_A_MODEL).select(month).distinct()
+    trials = map_concurrently(cases.sparkSession, try_out, [start for [start] in months.collect()])
+    no_trial = counts.limit(0).withColumns({"p_positive": F.lit(0.0), "prediction": F.lit(0)})
+    measure = Counts(counts)
+    return (
+        _union([no_trial, *trials])
+        .groupBy("month_start", "train_cases")
+        .agg(
+            measure.total().alias("cases"),
+            measure.positives().alias("positives"),
+            measure.share("lookup = label").alias("lookup_accuracy"),
+            measure.share(IS_RIGHT).alias("accuracy"),
+        )
     )
 
 
-def fit_per_district(
-    cases: DataFrame, sites: DataFrame, spec: ForestSpec = DEEP_FOREST
-) -> tuple[DataFrame, dict[str | None, Forest]]:
-    """Fit a forest for each district with enough cases, and test it on a stratified fifth of them.
-
-    Returns a row per district and the forests by district.
-    """
-    counts = pin(exact_split_tally(district_tally(cases, sites), HOLDOUT, by=["district"]))
-    sizes = positive_rates(counts, ["district"])
-    districts = _distinct_values(sizes.filter(F.col("cases") >= MIN_CASES_FOR_A_MODEL), "district")
-
-    def fit(district: str | None) -> Forest:
-        return fit_forest(part(counts, TRAIN).filter(F.col("district").eqNullSafe(district)), spec)
-
-    forests = dict(zip(districts, map_concurrently(cases.sparkSession, fit, districts)))
-    risks = {district: forest.risk_table for district, forest in forests.items()}
-    predictions = _predict_per_group(counts, "district", risks)
-    measure, tested = Counts(predictions), F.col("split") == TEST
-    report = predictions.groupBy("district").agg(
-        measure.total().alias("cases"),
-        measure.positives().alias("positives"),
-        measure.where(tested).alias("test_cases"),
-        (measure.where(tested & is_right()) / measure.where(tested)).alias("accuracy"),
+def _with_history(counts: DataFrame) -> DataFrame:
+    """Add the `train_cases` of all earlier months, and as `lookup` the profile's label in them."""
+    earlier = Window.orderBy(F.unix_date("month_start")).rangeBetween(Window.unboundedPreceding, -1)
+    lead = F.expr("sum(if(label = 1, cases, -cases))").over(earlier.partitionBy(*FEATURES))
+    return counts.withColumns(
+        {"train_cases": F.sum("cases").over(earlier), "lookup": F.when(lead > 0, 1).otherwise(0)}
     )
-    return report, forests
-
-
-def _predict_per_group(
-    counts: DataFrame, column: str, risks: Mapping[object, DataFrame]
-) -> DataFrame:
-    """Score each group's rows with that group's risk table; other groups are left out."""
-    blank = {"p_positive": F.lit(0.0), "prediction": F.lit(0)}
-    scored = [
-        predict(counts.filter(F.col(column).eqNullSafe(group)), table)
-        for group, table in risks.items()
-    ]
-    return _union([counts.limit(0).withColumns(blank), *scored])
-
-
-def _distinct_values(counts: DataFrame, column: str) -> list:
-    return [row[column] for row in counts.select(column).distinct().collect()]
 
 
 def _union(frames: Iterable[DataFrame]) -> DataFrame:

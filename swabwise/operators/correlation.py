@@ -1,4 +1,4 @@
-"""Pearson correlations between coded columns, from integer sums taken in one aggregation.
+"""Pearson correlations between coded columns, from integer sums taken in one scan.
 
 The sums are exact, so results do not depend on partitioning and independent columns give exactly
 zero. A constant column gives null, where Spark's own `corr` fails under ANSI rules.
@@ -9,29 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.rows import as_rows
+from swabwise.functions.columns import name_and_value, named
 from swabwise.functions.stats import pearson
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES
 
-CODED_COLUMNS = (*FEATURES, "label")
-
 
 def correlation_matrix(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """(column_a, column_b, correlation) for every ordered pair of the features and the label."""
     columns = [*features, "label"]
-    # A row that stands for no case keeps all pairs in the result when there are no cases.
-    blank = cases.sparkSession.range(0, 1, 1, 1).select(
-        *[F.lit(0).alias(column) for column in (*columns, "cases")]
+    cells = tally(cases, features)
+    # A row that stands for no case keeps the whole matrix in the result when there are no cases.
+    blank = cases.sparkSession.range(1, numPartitions=1).selectExpr(
+        *[f"0 AS {column}" for column in cells.columns]
     )
     paired = (
-        tally(cases, features)
-        .unionByName(blank)
-        .select("*", as_rows({"column_a": name, "x": F.col(name)} for name in columns))
-        .select("*", as_rows({"column_b": name, "y": F.col(name)} for name in columns))
+        cells.unionByName(blank)
+        .select("*", name_and_value(columns).alias("column_a", "x"))
+        .select("*", name_and_value(columns).alias("column_b", "y"))
+    )
+    counts = Counts(paired)
+    terms = {"n": "1", "x": "x", "y": "y", "xx": "x * x", "yy": "y * y", "xy": "x * y"}
+    return (
+        paired.groupBy("column_a", "column_b")
+        .agg(*named({name: counts.sum(term) for name, term in terms.items()}))
+        .select("column_a", "column_b", pearson(*terms).alias("correlation"))
     )
-    sums = _sums(Counts(paired), F.col("x"), F.col("y"))
-    return paired.groupBy("column_a", "column_b").agg(pearson(**sums).alias("correlation"))
 
 
 def label_correlations(
@@ -39,17 +42,22 @@ def label_correlations(
 ) -> DataFrame:
     """(feature, cases, correlation) of each column with the label, within each `by` group."""
     counts = Counts(cases)
-    sums = {column: _sums(counts, F.col(column), F.col("label")) for column in columns}
-    wide = cases.groupBy(*by).agg(
-        *[
-            F.struct(*[total.alias(name) for name, total in sums[column].items()]).alias(column)
-            for column in columns
-        ]
-    )
-    rows = as_rows({"feature": column, "sums": F.col(column)} for column in columns)
-    correlation = pearson(**{name: F.col("sums")[name] for name in sums[columns[0]]})
-    return wide.select(*by, rows).select(
-        *by, "feature", F.col("sums.n").alias("cases"), correlation.alias("correlation")
+
+    def sums(column: str) -> Column:
+        terms = {"x": column, "xx": f"{column} * {column}", "xy": f"{column} * label"}
+        return F.struct(*named({name: counts.sum(term) for name, term in terms.items()}))
+
+    # The label is 0 or 1, so its sum and its sum of squares are both the number of positives.
+    correlation = pearson("cases", "sums.x", "positives", "sums.xx", "positives", "sums.xy")
+    return (
+        cases.groupBy(*by)
+        .agg(
+            counts.total().alias("cases"),
+            counts.positives().alias("positives"),
+            *named({column: sums(column) for column in columns}),
+        )
+        .unpivot([*by, "cases", "positives"], None, "feature", "sums")
+        .select(*by, "feature", "cases", correlation.alias("correlation"))
     )
 
 
@@ -57,12 +65,7 @@ def ranked_label_correlations(cases: DataFrame) -> DataFrame:
     """The features and the label itself by correlation with the label, highest first."""
     highest_first = Window.orderBy(F.desc_nulls_last("correlation"), "column_name")
     return (
-        label_correlations(cases, CODED_COLUMNS)
+        label_correlations(cases, [*FEATURES, "label"])
         .withColumnRenamed("feature", "column_name")
         .withColumn("place", F.row_number().over(highest_first))
     )
-
-
-def _sums(counts: Counts, x: Column, y: Column) -> dict[str, Column]:
-    terms = {"x": x, "y": y, "xx": x * x, "yy": y * y, "xy": x * y}
-    return {"n": counts.total(), **{name: counts.sum(term) for name, term in terms.items()}}

@@ -6,25 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import LEVELS, profile_codes, profile_number
-from swabwise.functions.rows import as_rows
+from swabwise.functions.columns import named
 from swabwise.operators.encode import encode_requests
 from swabwise.operators.tally import Counts
 
-_CODES = [(feature, code) for feature, levels in LEVELS.items() for code in range(levels)]
-
 
 def code_shares(coded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the `rows` with each possible code of each feature and their `share`."""
+    """Per group, the `rows` with each possible `code` of each `feature`, and their `share`."""
     counts = Counts(coded)
-    wide = coded.groupBy(*by).agg(
-        counts.total().alias("total"),
-        *[counts.where(F.col(name) == code).alias(f"{name}_{code}") for name, code in _CODES],
-    )
-    rows = as_rows(
-        {"feature": name, "code": code, "rows": F.col(f"{name}_{code}")} for name, code in _CODES
-    )
-    return wide.select(*by, "total", rows).select(
-        *by, "feature", "code", "rows", F.try_divide("rows", "total").alias("share")
+    by_code = {
+        feature: F.array(*[counts.where(f"{feature} = {code}") for code in range(levels)])
+        for feature, levels in LEVELS.items()
+    }
+    return (
+        coded.groupBy(*by)
+        .agg(counts.total().alias("total"), *named(by_code))
+        .unpivot([*by, "total"], None, "feature", "by_code")
+        .select(*by, "total", "feature", F.posexplode("by_code").alias("code", "rows"))
+        .select(*by, "feature", "code", "rows", F.try_divide("rows", "total").alias("share"))
     )
 
 
@@ -38,28 +37,26 @@ def monthly_request_drift(requests: DataFrame, cases: DataFrame) -> DataFrame:
         encode_requests(requests, keep=["request_id", "received_at"])
         .select(
             "request_id",
-            F.trunc(F.col("received_at").cast("date"), "month").alias("month_start"),
+            F.trunc(F.to_date("received_at"), "month").alias("month_start"),
             profile_number().alias("profile"),
         )
         .distinct()
         .groupBy("month_start", "profile")
         .agg(F.count("*").alias("cases"))
-        .withColumns(profile_codes(F.col("profile")))
+        .withColumns(profile_codes("profile"))
     )
     # One row per feature and code: 17.
-    expected = code_shares(cases).select("feature", "code", F.col("share").alias("case_share"))
-    share, case_share = F.col("share"), F.col("case_share")
-    drift = (share - case_share) * F.log(F.try_divide(share, case_share))
+    expected = code_shares(cases).selectExpr("feature", "code", "share AS case_share")
     return (
         code_shares(monthly, ["month_start"])
         .join(F.broadcast(expected), ["feature", "code"])
-        .select(
+        .selectExpr(
             "month_start",
             "feature",
             "code",
-            F.col("rows").alias("requests"),
-            share.alias("request_share"),
+            "rows AS requests",
+            "share AS request_share",
             "case_share",
-            drift.alias("drift"),
+            "(share - case_share) * ln(try_divide(share, case_share)) AS drift",
         )
     )

@@ -14,7 +14,7 @@ def encode_cases(records: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
     Features that are not asked for are left out. All other columns pass through.
     """
-    label = F.when(F.col(OUTCOME) == "positive", 1).otherwise(0)
+    label = F.expr(f"if({OUTCOME} = 'positive', 1, 0)")
     unused = [feature for feature in FEATURES if feature not in features]
     cases = records.filter(is_case()).drop(*unused)
     return cases.withColumns({"label": label, **record_codes(features)})
@@ -22,5 +22,4 @@ def encode_cases(records: DataFrame, features: Sequence[str] = FEATURES) -> Data
 
 def encode_requests(requests: DataFrame, keep: Sequence[str] = ("request_id",)) -> DataFrame:
     """The `keep` columns and the eight codes of each form request, by the form's own spelling."""
-    codes = [code.alias(feature) for feature, code in request_codes().items()]
-    return requests.select(*keep, *codes)
+    return requests.withColumns(request_codes()).select(*keep, *FEATURES)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import NO_EXPOSURE
-from swabwise.functions.rows import as_rows
 from swabwise.operators.draws import resample_tally
 from swabwise.operators.insights import contact_lift
 from swabwise.operators.splits import SEED
@@ -34,15 +33,11 @@ def people_tested(cases: DataFrame) -> DataFrame:
         F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
         *[F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in people],
     )
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in people]
     return (
         per_site.withColumn("scope", F.lit("site"))
         .unionByName(overall.withColumn("scope", F.lit("all")), allowMissingColumns=True)
-        .select(
-            "scope",
-            "site_id",
-            "cases",
-            *[F.hll_sketch_estimate(name).alias(name) for name in people],
-        )
+        .select("scope", "site_id", "cases", *estimates)
     )
 
 
@@ -51,15 +46,16 @@ def risk_quantiles(
 ) -> DataFrame:
     """Approximate quantiles of each group's stated risk; each is one of the group's own values."""
     shares = [point / 100 for point in percent_points]
-    wide = predictions.groupBy(*by).agg(
-        F.count("*").alias("predictions"),
-        F.percentile_approx("p_positive", shares, _QUANTILE_ACCURACY).alias("risks"),
-    )
-    rows = as_rows(
-        {"percent_point": point, "predictions": F.col("predictions"), "risk": F.col("risks")[index]}
-        for index, point in enumerate(percent_points)
+    by_point = F.map_from_arrays(F.lit(list(percent_points)), "risks")
+    return (
+        predictions.groupBy(*by)
+        .agg(
+            F.count("*").alias("predictions"),
+            F.percentile_approx("p_positive", shares, _QUANTILE_ACCURACY).alias("risks"),
+        )
+        .select(*by, "predictions", F.explode(by_point).alias("percent_point", "risk"))
+        .select(*by, "percent_point", "predictions", "risk")
     )
-    return wide.select(*by, rows)
 
 
 def contact_lift_interval(cases: DataFrame, resamples: int = 1000, seed: int = SEED) -> DataFrame:

@@ -6,38 +6,32 @@ measures serve the library's own models and the logged scores of outside tools.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.rows import as_rows
 from swabwise.functions.stats import is_probability, log_loss
 from swabwise.functions.verdicts import decision
+from swabwise.operators.skew import salted_join
 from swabwise.operators.tally import Counts
 
+IS_RIGHT = "prediction = label"
 CALIBRATION_BANDS = 10
 
 
 def usable_scores(scores: DataFrame) -> DataFrame:
     """The logged scores whose risk is a probability, with `p_positive` and `prediction`."""
+    risk = F.col("risk")
     return (
-        scores.filter(is_probability(F.col("risk")) & F.col("case_id").isNotNull())
-        .withColumn("prediction", decision(F.col("risk")))
+        scores.filter("case_id IS NOT NULL")
+        .filter(is_probability(risk))
+        .withColumn("prediction", decision(risk))
         .withColumnRenamed("risk", "p_positive")
     )
 
 
 def match_scores(scores: DataFrame, cases: DataFrame) -> DataFrame:
-    """Predictions from a score log: each usable score beside the coded case it was given for.
-
-    Nothing downstream depends on this join's partitioning, so adaptive execution is free to split
-    the partition of a case that was scored very often.
-    """
-    return usable_scores(scores).join(cases, "case_id")
-
-
-def is_right() -> Column:
-    """Whether a prediction equals the label."""
-    return F.col("prediction") == F.col("label")
+    """Predictions from a score log: each usable score beside the coded case it was given for."""
+    return salted_join(usable_scores(scores), cases, "case_id", row_id="score_id")
 
 
 def accuracy_and_loss(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -45,8 +39,8 @@ def accuracy_and_loss(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     counts = Counts(predictions)
     return predictions.groupBy(*by).agg(
         counts.total().alias("cases"),
-        counts.where(is_right()).alias("correct"),
-        counts.mean(is_right().cast("int")).alias("accuracy"),
+        counts.where(IS_RIGHT).alias("correct"),
+        counts.share(IS_RIGHT).alias("accuracy"),
         counts.mean(log_loss(F.col("label"), F.col("p_positive"))).alias("loss"),
     )
 
@@ -54,52 +48,52 @@ def accuracy_and_loss(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
 def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`cases`, `positives`, the four confusion counts and `accuracy` of each group."""
     counts = Counts(predictions)
-    positive, alarm = F.col("label") == 1, F.col("prediction") == 1
     return predictions.groupBy(*by).agg(
         counts.total().alias("cases"),
         counts.positives().alias("positives"),
-        counts.where(positive & alarm).alias("true_positives"),
-        counts.where(~positive & alarm).alias("false_positives"),
-        counts.where(positive & ~alarm).alias("false_negatives"),
-        counts.where(~positive & ~alarm).alias("true_negatives"),
-        counts.mean(is_right().cast("int")).alias("accuracy"),
+        counts.positives("prediction = 1").alias("true_positives"),
+        counts.negatives("prediction = 1").alias("false_positives"),
+        counts.positives("prediction = 0").alias("false_negatives"),
+        counts.negatives("prediction = 0").alias("true_negatives"),
+        counts.share(IS_RIGHT).alias("accuracy"),
     )
 
 
 def error_rates(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each group's accuracy, share of positives missed and share of negatives alarmed."""
-    negatives = F.col("cases") - F.col("positives")
-    return confusion(predictions, by).select(
-        *by,
-        F.col("cases").alias("predictions"),
-        "positives",
-        "accuracy",
-        F.try_divide("false_negatives", "positives").alias("miss_rate"),
-        F.try_divide("false_positives", negatives).alias("false_alarm_rate"),
+    counts = Counts(predictions)
+    return predictions.groupBy(*by).agg(
+        counts.total().alias("predictions"),
+        counts.positives().alias("positives"),
+        counts.share(IS_RIGHT).alias("accuracy"),
+        counts.share("prediction = 0", among="label = 1").alias("miss_rate"),
+        counts.share("prediction = 1", among="label = 0").alias("false_alarm_rate"),
     )
 
 
 def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of each group for both labels, even one that never occurs."""
-
-    def row(label: int, hits: str, missed: str, mistaken: str) -> dict:
-        return {
-            "label": label,
-            "support": F.col(hits) + F.col(missed),
-            "predicted": F.col(hits) + F.col(mistaken),
-            "hits": F.col(hits),
-        }
-
-    rows = [
-        row(0, hits="true_negatives", missed="false_positives", mistaken="false_negatives"),
-        row(1, hits="true_positives", missed="false_negatives", mistaken="false_positives"),
+    counts = Counts(predictions)
+    classes = [
+        F.struct(
+            F.lit(label).alias("label"),
+            counts.where(f"label = {label}").alias("support"),
+            counts.where(f"prediction = {label}").alias("predicted"),
+            counts.where(f"label = {label} AND prediction = {label}").alias("hits"),
+        )
+        for label in (0, 1)
     ]
-    scores = {
-        "precision_score": F.try_divide("hits", "predicted"),
-        "recall_score": F.try_divide("hits", "support"),
-        "f1_score": F.try_divide(2 * F.col("hits"), F.col("support") + F.col("predicted")),
-    }
-    return confusion(predictions, by).select(*by, as_rows(rows)).withColumns(scores)
+    return (
+        predictions.groupBy(*by)
+        .agg(F.array(*classes).alias("classes"))
+        .select(*by, F.inline("classes"))
+        .selectExpr(
+            "*",
+            "try_divide(hits, predicted) AS precision_score",
+            "try_divide(hits, support) AS recall_score",
+            "try_divide(2 * hits, support + predicted) AS f1_score",
+        )
+    )
 
 
 def calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -110,7 +104,7 @@ def calibration(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         counts.total().alias("predictions"),
         counts.positives().alias("positives"),
         counts.mean(risk).alias("mean_risk"),
-        counts.mean(F.col("label")).alias("positive_rate"),
+        counts.share("label = 1").alias("positive_rate"),
         counts.mean(F.pow(risk - F.col("label"), 2)).alias("brier_score"),
     )
 
@@ -119,46 +113,23 @@ def threshold_sweep(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame
     """The confusion counts of each group at every threshold from 0% to 100%.
 
     `best` marks the lowest threshold with the most right predictions. A prediction is counted
-    once, under the highest threshold it reaches; running sums over 101 rows do the rest.
+    once, under the highest threshold it reaches, and only those 202 counts per group are then
+    held against each threshold.
     """
-    counts, risk = Counts(predictions), F.col("p_positive")
+    risk = F.col("p_positive")
     # `floor(risk * 100)` would put 0.29 under 28%, so the nearest threshold is tested directly.
     nearest = F.rint(risk * 100).cast("int")
     reached = nearest - (risk < nearest / 100).cast("int")
-    labels = F.struct(
-        counts.positives().alias("positives"), counts.where(F.col("label") == 0).alias("negatives")
+    decided = (
+        predictions.groupBy(*by, reached.alias("reached"), "label")
+        .agg(Counts(predictions).total().alias("cases"))
+        .selectExpr("*", "explode(sequence(0, 100)) AS threshold_percent")
+        .selectExpr("*", "int(reached >= threshold_percent) AS prediction")
     )
-    steps = (
-        predictions.groupBy(*by, reached.alias("reached"))
-        .agg(labels.alias("labels"))
-        .groupBy(*by)
-        .agg(F.map_from_entries(F.collect_list(F.struct("reached", "labels"))).alias("histogram"))
-        .withColumn("threshold_percent", F.explode(F.sequence(F.lit(0), F.lit(100))))
-        .withColumn("labels", F.try_element_at("histogram", "threshold_percent"))
-    )
-
-    rising = Window.partitionBy(*by).orderBy("threshold_percent")
-    from_here = rising.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    below = rising.rowsBetween(Window.unboundedPreceding, -1)
-    frames = {
-        "true_positives": ("labels.positives", from_here),
-        "false_positives": ("labels.negatives", from_here),
-        "false_negatives": ("labels.positives", below),
-        "true_negatives": ("labels.negatives", below),
-    }
-    swept = steps.select(
-        *by,
-        "threshold_percent",
-        *[
-            F.coalesce(F.sum(column).over(frame), F.lit(0)).alias(name)
-            for name, (column, frame) in frames.items()
-        ],
-    )
-    right = F.col("true_positives") + F.col("true_negatives")
+    right = F.expr("true_positives + true_negatives")
     most_right = Window.partitionBy(*by).orderBy(right.desc(), "threshold_percent")
-    return swept.withColumns(
-        {
-            "accuracy": F.try_divide(right, sum(F.col(name) for name in frames)),
-            "best": F.row_number().over(most_right) == 1,
-        }
+    return (
+        confusion(decided, [*by, "threshold_percent"])
+        .drop("cases", "positives")
+        .withColumn("best", F.row_number().over(most_right) == 1)
     )

@@ -2,19 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import profile_number
 from swabwise.operators.correlation import label_correlations
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES
+from swabwise.sources.small_frames import from_rows
 
 MIN_CORRELATION = 0.05
 
 # Errors this close to the lowest count as equal to it.
 _TIE_MARGIN = 1e-12
-_STEPS = "array<struct<dropped string, subset int>>"
+_ELIMINATION = "round_no int, dropped string, squared_error double, best_accuracy double"
 
 
 def screen_by_correlation(cases: DataFrame, threshold: float = MIN_CORRELATION) -> DataFrame:
@@ -30,64 +31,40 @@ def subset_errors(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataF
     group's positive share, and `best_accuracy` from predicting its commoner label.
     """
     in_subset = {
-        feature: F.col(feature) * F.bit_get("subset", F.lit(bit))
+        feature: F.expr(f"{feature} * bit_get(subset, {bit})")
         for bit, feature in enumerate(features)
     }
     masked = (
         tally(cases, features)
-        .withColumn("subset", F.explode(F.sequence(F.lit(0), F.lit(2 ** len(features) - 1))))
+        .selectExpr("*", f"explode(sequence(0, {2 ** len(features) - 1})) AS subset")
         .withColumns(in_subset)
     )
     counts = Counts(masked)
-    groups = masked.groupBy("subset", profile_number(features)).agg(
-        counts.total().alias("size"), counts.positives().alias("positives")
-    )
-    size, positives = F.col("size"), F.col("positives")
-    return groups.groupBy("subset").agg(
-        (F.sum(positives / size * (size - positives)) / F.sum(size)).alias("squared_error"),
-        (F.sum(F.greatest(positives, size - positives)) / F.sum(size)).alias("best_accuracy"),
+    return (
+        masked.groupBy("subset", profile_number(features))
+        .agg(counts.total().alias("cases"), counts.positives().alias("positives"))
+        .groupBy("subset")
+        .agg(
+            F.expr("sum(positives / cases * (cases - positives)) / sum(cases) AS squared_error"),
+            F.expr("sum(greatest(positives, cases - positives)) / sum(cases) AS best_accuracy"),
+        )
     )
 
 
 def eliminate_backward(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Drop features one at a time, always the one whose loss raises the error least.
 
-    Ties go to the first name. All subsets (256 for eight features) are scored from one scan, and
-    the greedy path is then a fold over their scores. Without cases there are no rows.
+    Ties go to the first name. One scan scores all subsets, 256 at most, and the path is read off
+    those scores. Without cases there are no rows.
     """
-    score = F.struct("squared_error", "best_accuracy")
-    scores = subset_errors(cases, features).agg(
-        F.map_from_entries(F.collect_list(F.struct("subset", score))).alias("scores")
-    )
-    by_name = F.array(
-        *[
-            F.struct(F.lit(name).alias("name"), F.lit(1 << features.index(name)).alias("bit"))
-            for name in sorted(features)
-        ]
-    )
-
-    def drop_next(steps: Column, _: Column) -> Column:
-        everything = F.lit(2 ** len(features) - 1)
-        subset = F.coalesce(F.try_element_at(steps, F.lit(-1))["subset"], everything)
-
-        def error_without(feature: Column) -> Column:
-            return F.element_at("scores", subset - feature["bit"])["squared_error"]
-
-        left = F.filter(by_name, lambda feature: subset.bitwiseAND(feature["bit"]) != 0)
-        lowest = F.array_min(F.transform(left, error_without))
-        weakest = F.filter(left, lambda feature: error_without(feature) <= lowest + _TIE_MARGIN)[0]
-        step = F.struct(weakest["name"].alias("dropped"), (subset - weakest["bit"]).alias("subset"))
-        return F.array_append(steps, step)
-
-    path = F.aggregate(by_name, F.array().cast(_STEPS), drop_next)
-    reached = F.element_at("scores", F.col("step.subset"))
-    return (
-        scores.filter(F.size("scores") > 0)
-        .select("scores", F.posexplode(path).alias("index", "step"))
-        .select(
-            (F.col("index") + 1).alias("round_no"),
-            F.col("step.dropped").alias("dropped"),
-            reached["squared_error"].alias("squared_error"),
-            reached["best_accuracy"].alias("best_accuracy"),
-        )
-    )
+    scores = {row["subset"]: row for row in subset_errors(cases, features).collect()}
+    left = {feature: 1 << bit for bit, feature in enumerate(features)}
+    steps = []
+    while left and scores:
+        without = {feature: scores[sum(left.values()) - bit] for feature, bit in left.items()}
+        limit = min(score["squared_error"] for score in without.values()) + _TIE_MARGIN
+        dropped = min(name for name, score in without.items() if score["squared_error"] <= limit)
+        reached = without[dropped]
+        steps.append((len(steps) + 1, dropped, reached["squared_error"], reached["best_accuracy"]))
+        del left[dropped]
+    return from_rows(cases.sparkSession, steps, _ELIMINATION)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import OUTCOME_CODES, spells
-from swabwise.functions.csv_lines import field_count, parse_line
-from swabwise.functions.rows import as_rows
-from swabwise.schema import ANSWERS, OUTCOME
+from swabwise.functions.columns import named
+from swabwise.functions.csv_lines import field_count, line_field, parse_line
+from swabwise.schema import ANSWERS, CASE_FILE_FIELDS, OUTCOME
 
 # What a header line has in the result field, wherever in a file it stands.
 _HEADER_MARK = "Corona"
@@ -26,20 +26,17 @@ _BOOLEAN, _INTEGER, _TEXT = 1, 2, 4
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add `kind`: 'blank', 'header', 'positive', 'negative' or, for all else, 'dropped'."""
-    outcome = F.col(OUTCOME)
-    kind = (
-        F.when(F.col("line_text") == "", "blank")
-        .when(outcome == _HEADER_MARK, "header")
-        .when(outcome.isin(*OUTCOME_CODES), outcome)
-        .otherwise("dropped")
-    )
-    parsed = lines.withColumn(OUTCOME, parse_line(F.col("line_text"))[OUTCOME])
-    return parsed.withColumn("kind", kind).drop(OUTCOME)
+    text = F.col("line_text")
+    kinds = {_HEADER_MARK: "header", **{outcome: outcome for outcome in OUTCOME_CODES}}
+    # A lookup names the field once, so a line is parsed once even where Spark inlines `kind`.
+    by_result = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
+    kind = F.coalesce(F.try_element_at(by_result, line_field(text, OUTCOME)), F.lit("dropped"))
+    return lines.withColumn("kind", F.when(text == "", "blank").otherwise(kind))
 
 
 def dropped_lines(lines: DataFrame) -> DataFrame:
     """The lines that hold something but give no case."""
-    dropped = classify_lines(lines).filter(F.col("kind") == "dropped")
+    dropped = classify_lines(lines).filter("kind = 'dropped'")
     return dropped.select("file_name", "line_no", "line_text")
 
 
@@ -51,10 +48,11 @@ def line_accounts(lines: DataFrame) -> DataFrame:
     """
     classified = classify_lines(lines)
     kind, text = F.col("kind"), F.col("line_text")
+    is_ragged = (kind != "blank") & (field_count(text) != len(CASE_FILE_FIELDS))
     accounts = classified.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
-        *[F.count_if(kind == name).alias(column) for name, column in _KIND_COLUMNS.items()],
-        F.count_if((kind != "blank") & (field_count(text) != 12)).alias("ragged"),
+        *named({column: F.count_if(kind == name) for name, column in _KIND_COLUMNS.items()}),
+        F.count_if(is_ragged).alias("ragged"),
     )
     # The hash only speeds up sorting, as lines tend to start alike; the whole text is compared.
     originals = (
@@ -64,45 +62,48 @@ def line_accounts(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.count("*").alias("originals"))
     )
-    repeats = F.col("positives") + F.col("negatives") - F.coalesce("originals", F.lit(0))
-    joined = accounts.join(originals, "file_name", "left")
-    return joined.withColumn("repeats", repeats).drop("originals")
+    return (
+        accounts.join(originals, "file_name", "left")
+        .withColumn("repeats", F.expr("positives + negatives - coalesce(originals, 0)"))
+        .drop("originals")
+    )
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The type that each answer column would be given in each file, and in all files together."""
-    parsed = lines.select("file_name", parse_line(F.col("line_text")).alias("record"))
-    is_data = ~F.col("record")[OUTCOME].eqNullSafe(_HEADER_MARK)
-    shapes = parsed.select(
-        "file_name",
-        *[F.when(is_data, _shape(F.col("record")[answer])).alias(answer) for answer in ANSWERS],
-    )
-    per_file = shapes.groupBy("file_name").agg(
-        *[
-            F.struct(F.count(answer).alias("filled"), F.bit_or(answer).alias("seen")).alias(answer)
-            for answer in ANSWERS
-        ]
-    )
-    rows = as_rows({"column_name": answer, "found": F.col(answer)} for answer in ANSWERS)
-    per_column = per_file.select("file_name", rows).select("file_name", "column_name", "found.*")
-    overall = per_column.groupBy("column_name").agg(
-        _type_name(F.bit_or("seen")).alias("overall_type")
+    found = {
+        answer: F.expr(f"struct(count({answer}) AS filled, bit_or({answer}) AS seen)")
+        for answer in ANSWERS
+    }
+    per_file = (
+        lines.select("file_name", parse_line(F.col("line_text")).alias("record"))
+        .select("file_name", "record.*")
+        .withColumns({answer: _shape(answer) for answer in ANSWERS})
+        .groupBy("file_name")
+        .agg(*named(found))
+        .unpivot("file_name", None, "column_name", "found")
+        .select("file_name", "column_name", "found.*")
     )
+    overall = per_file.groupBy("column_name").agg(_type_name(F.bit_or("seen")).alias("overall"))
     # `overall` has one row per answer column: nine.
-    return per_column.join(F.broadcast(overall), "column_name").select(
+    return per_file.join(F.broadcast(overall), "column_name").select(
         "file_name",
         "column_name",
         "filled",
         _type_name(F.col("seen")).alias("inferred_type"),
-        "overall_type",
+        F.col("overall").alias("overall_type"),
     )
 
 
-def _shape(value: Column) -> Column:
-    return (
-        F.when(spells(value, "true") | spells(value, "false"), _BOOLEAN)
-        .when(value.rlike(r"\A[+-]?[0-9]+\z"), _INTEGER)
-        .when(value != "", _TEXT)
+def _shape(field: str) -> Column:
+    """The shape bit of a field; null if it is empty or belongs to a header."""
+    return F.expr(
+        rf"""CASE
+            WHEN {OUTCOME} = '{_HEADER_MARK}' THEN NULL
+            WHEN {spells(field, "true")} OR {spells(field, "false")} THEN {_BOOLEAN}
+            WHEN {field} RLIKE r'\A[+-]?[0-9]+\z' THEN {_INTEGER}
+            WHEN {field} != '' THEN {_TEXT}
+        END"""
     )
 
 

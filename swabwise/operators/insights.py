@@ -1,7 +1,7 @@
 """What the cases say about outcomes, symptoms, age and exposure.
 
-Each report is one aggregation with a handful of groups, over coded cases or a tally. Windows only
-ever run over those few result rows.
+Each report is one aggregation with a handful of groups, over coded cases or a tally. Unpivots and
+windows come after it, so they only ever see those few result rows.
 """
 
 from collections.abc import Sequence
@@ -18,25 +18,35 @@ from swabwise.functions.coding import (
     OUTCOME_CODES,
     outcome_name,
 )
-from swabwise.functions.rows import as_rows
+from swabwise.functions.columns import named
 from swabwise.functions.stats import chi_square, exact_product
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES, OUTCOME, SYMPTOMS
 
 SEGMENT = ("age_60_above", "sex", "known_contact")
+PREVIEW_ROWS = 5
+
+# The groups that reports single out, as SQL conditions on coded cases.
+RISK_GROUPS = {
+    "age60": "age_60_above = 1",
+    "abroad": f"known_contact = {ABROAD}",
+    "confirmed": f"known_contact = {CONFIRMED_CONTACT}",
+}
 
 # An exposure is flagged if it raises the positive rate by more than 70%.
 NOTABLE_LIFT = Fraction(17, 10)
 
 
-def preview(cases: DataFrame, order: Sequence[str] = ("case_id",), rows: int = 5) -> DataFrame:
+def preview(
+    cases: DataFrame, order: Sequence[str] = ("case_id",), rows: int = PREVIEW_ROWS
+) -> DataFrame:
     """The first few cases in the given order; each task keeps only its own first few."""
     return cases.orderBy(*[F.asc_nulls_last(column) for column in order]).limit(rows)
 
 
 def high_risk_cases(cases: DataFrame) -> DataFrame:
     """The cases of people aged 60 or more, whatever their result."""
-    return cases.filter(F.col("age_60_above") == 1).drop("age_60_above")
+    return cases.filter(RISK_GROUPS["age60"]).drop("age_60_above")
 
 
 def total_cases(cases: DataFrame) -> DataFrame:
@@ -46,20 +56,46 @@ def total_cases(cases: DataFrame) -> DataFrame:
 
 def outcome_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The number of cases per result, within each combination of the `by` columns."""
-    return tally(cases, by).select(*by, outcome_name(F.col("label")).alias(OUTCOME), "cases")
+    return tally(cases, by).select(*by, outcome_name().alias(OUTCOME), "cases")
+
+
+def rate_columns(counts: Counts) -> list[Column]:
+    """Aggregates `cases`, `positives` and `positive_rate`."""
+    return [
+        counts.total().alias("cases"),
+        counts.positives().alias("positives"),
+        counts.share("label = 1").alias("positive_rate"),
+    ]
 
 
 def prevalence_columns(counts: Counts) -> list[Column]:
     """Aggregates `avg_<symptom>`: the share of positive cases that have each symptom."""
-    return [
-        F.try_divide(counts.positives_with(symptom), counts.positives()).alias(f"avg_{symptom}")
-        for symptom in SYMPTOMS
+    return named({f"avg_{name}": counts.share(f"{name} = 1", "label = 1") for name in SYMPTOMS})
+
+
+def headline_columns(counts: Counts) -> list[Column]:
+    """Aggregates that put the standard insights into a single row."""
+    columns = [
+        counts.total().alias("total"),
+        counts.positives().alias("positives"),
+        counts.negatives().alias("negatives"),
+        *prevalence_columns(counts),
     ]
+    for group, condition in RISK_GROUPS.items():
+        columns.append(counts.positives(condition).alias(f"{group}_positives"))
+        columns.append(counts.negatives(condition).alias(f"{group}_negatives"))
+    return columns
+
+
+def positive_rates(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`cases`, `positives` and `positive_rate` for each combination of the `by` columns."""
+    return cases.groupBy(*by).agg(*rate_columns(Counts(cases)))
 
 
 def symptom_prevalence(cases: DataFrame) -> DataFrame:
     """One row with each symptom's share among positive cases, null without any."""
-    return cases.agg(*prevalence_columns(Counts(cases)))
+    positives = cases.filter("label = 1")
+    return positives.agg(*prevalence_columns(Counts(positives)))
 
 
 def standard_insights(counts: DataFrame) -> dict[str, DataFrame]:
@@ -79,63 +115,42 @@ def insight_report(cases: DataFrame) -> DataFrame:
     The total and the five symptom rows are always there; other rows only if they have cases.
     """
     counts = Counts(cases)
-    counted = {("total", "all", "all"): counts.total()}
+    counted = {"total/all/all": counts.total()}
     for outcome, label in OUTCOME_CODES.items():
-        has_outcome = F.col("label") == label
-        counted["outcome", "all", outcome] = counts.where(has_outcome)
+        counted[f"outcome/all/{outcome}"] = counts.where(f"label = {label}")
         for insight, feature in (("age", "age_60_above"), ("contact", "known_contact")):
             for code in range(LEVELS[feature]):
-                in_group = has_outcome & (F.col(feature) == code)
-                counted[insight, str(code), outcome] = counts.where(in_group)
+                in_group = f"label = {label} AND {feature} = {code}"
+                counted[f"{insight}/{code}/{outcome}"] = counts.where(in_group)
     for symptom in SYMPTOMS:
-        counted["symptom", symptom, "positive"] = counts.positives_with(symptom)
+        counted[f"symptom/{symptom}/positive"] = counts.positives(f"{symptom} = 1")
 
-    wide = cases.agg(
-        counts.positives().alias("positives"),
-        *[count.alias("_".join(key)) for key, count in counted.items()],
-    )
-    rows = as_rows(
-        dict(zip(("insight", "item", "outcome"), key), cases=F.col("_".join(key)))
-        for key in counted
-    )
-    prevalence = F.when(F.col("insight") == "symptom", F.try_divide("cases", "positives"))
     return (
-        wide.select(rows, "positives")
-        .filter(F.col("insight").isin("total", "symptom") | (F.col("cases") > 0))
-        .select("insight", "item", "outcome", "cases", prevalence.alias("prevalence"))
+        cases.agg(counts.positives().alias("positives"), *named(counted))
+        .unpivot("positives", None, "key", "cases")
+        .selectExpr(
+            "split_part(key, '/', 1) AS insight",
+            "split_part(key, '/', 2) AS item",
+            "split_part(key, '/', 3) AS outcome",
+            "cases",
+            "if(key LIKE 'symptom/%', try_divide(cases, positives), NULL) AS prevalence",
+        )
+        .filter("cases > 0 OR insight IN ('total', 'symptom')")
     )
 
 
-def headline_columns(counts: Counts) -> list[Column]:
-    """Aggregates that put the standard insights into a single row."""
-    labels = {"positives": F.col("label") == 1, "negatives": F.col("label") == 0}
-    groups = {
-        "age60": F.col("age_60_above") == 1,
-        "abroad": F.col("known_contact") == ABROAD,
-        "confirmed": F.col("known_contact") == CONFIRMED_CONTACT,
-    }
-    return [
-        counts.total().alias("total"),
-        *[counts.where(has_label).alias(name) for name, has_label in labels.items()],
-        *prevalence_columns(counts),
-        *[
-            counts.where(in_group & has_label).alias(f"{group}_{name}")
-            for group, in_group in groups.items()
-            for name, has_label in labels.items()
-        ],
-    ]
-
-
 def symptom_ranking(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Rank the five symptoms by how many positive cases have them; ties go by name."""
-    counts = Counts(cases)
-    wide = cases.groupBy(*by).agg(
-        counts.positives().alias("positives"),
-        *[counts.positives_with(symptom).alias(symptom) for symptom in SYMPTOMS],
+    """Rank the five symptoms by how many positive cases have them; ties go by name.
+
+    With `by`, there is a ranking for each group that has positive cases.
+    """
+    positives = cases.filter("label = 1")
+    counts = Counts(positives)
+    wide = positives.groupBy(*by).agg(
+        counts.total().alias("positives"), *named({name: counts.sum(name) for name in SYMPTOMS})
     )
-    rows = as_rows({"symptom": symptom, "positives_with": F.col(symptom)} for symptom in SYMPTOMS)
     most_first = Window.partitionBy(*by).orderBy(F.desc("positives_with"), "symptom")
-    return wide.select(*by, "positives", rows).select(
+    return wide.unpivot([*by, "positives"], None, "symptom", "positives_with").select(
         *by,
         "symptom",
         "positives_with",
@@ -144,59 +159,56 @@ def symptom_ranking(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def positive_rates(cases: DataFrame, by: Sequence[str]) -> DataFrame:
-    """`cases`, `positives` and `positive_rate` for each combination of the `by` columns."""
-    counts = Counts(cases)
-    return cases.groupBy(*by).agg(
-        counts.total().alias("cases"),
-        counts.positives().alias("positives"),
-        counts.mean(F.col("label")).alias("positive_rate"),
-    )
-
-
 def contact_lift(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Each exposure's positive rate, and its `lift` over that of cases without known exposure.
 
     The 70% mark is tested on the counts, so that a lift of exactly 1.7 never passes by rounding.
     """
-
-    def unexposed(column: str) -> Column:
-        value = F.when(F.col("known_contact") == NO_EXPOSURE, F.col(column))
-        return F.max(value).over(Window.partitionBy(*by))
-
-    lift = F.try_divide("positive_rate", unexposed("positive_rate"))
-    observed = exact_product(F.col("positives") * NOTABLE_LIFT.denominator, unexposed("cases"))
-    mark = exact_product(F.col("cases") * NOTABLE_LIFT.numerator, unexposed("positives"))
-    return positive_rates(cases, [*by, "known_contact"]).withColumns(
-        {"lift": lift, "over_70_percent": F.when(lift.isNotNull(), observed > mark)}
+    unexposed = F.when(
+        F.expr(f"known_contact = {NO_EXPOSURE} AND positives > 0"),
+        F.struct("cases", "positives", "positive_rate"),
+    )
+    observed = exact_product(f"positives * {NOTABLE_LIFT.denominator}", "base.cases")
+    mark = exact_product(f"cases * {NOTABLE_LIFT.numerator}", "base.positives")
+    return (
+        positive_rates(cases, [*by, "known_contact"])
+        .withColumn("base", F.max(unexposed).over(Window.partitionBy(*by)))
+        .withColumn("lift", F.expr("positive_rate / base.positive_rate"))
+        .withColumn("over_70_percent", observed > mark)
+        .drop("base")
     )
 
 
 def indicator_strength(cases: DataFrame) -> DataFrame:
     """Each yes/no indicator against the result: 2x2 counts, risk and odds ratio, chi-square."""
     indicators = {
-        **{feature: F.col(feature) == 1 for feature in FEATURES if LEVELS[feature] == 2},
-        "abroad": F.col("known_contact") == ABROAD,
-        "confirmed_contact": F.col("known_contact") == CONFIRMED_CONTACT,
+        **{feature: f"{feature} = 1" for feature in FEATURES if LEVELS[feature] == 2},
+        "abroad": RISK_GROUPS["abroad"],
+        "confirmed_contact": RISK_GROUPS["confirmed"],
     }
-    counts, positive = Counts(cases), F.col("label") == 1
-
-    def two_by_two(present: Column) -> Column:
-        return F.struct(
-            counts.where(present & positive).alias("with_positive"),
-            counts.where(present & ~positive).alias("with_negative"),
-            counts.where(~present & positive).alias("without_positive"),
-            counts.where(~present & ~positive).alias("without_negative"),
-        )
+    counts = Counts(cases)
 
-    wide = cases.agg(*[two_by_two(present).alias(name) for name, present in indicators.items()])
-    rows = as_rows({"indicator": name, "counts": F.col(name)} for name in indicators)
-    table = wide.select(rows).select("indicator", "counts.*")
-    a, b, c, d = (F.col(column) for column in table.columns[1:])
+    def by_label(condition: str) -> Column:
+        return F.array(counts.negatives(condition), counts.positives(condition))
+
+    present = {name: by_label(condition) for name, condition in indicators.items()}
+    table = (
+        cases.agg(by_label("true").alias("everyone"), *named(present))
+        .unpivot("everyone", None, "indicator", "present")
+        .selectExpr(
+            "indicator",
+            "present[1] AS with_positive",
+            "present[0] AS with_negative",
+            "everyone[1] - present[1] AS without_positive",
+            "everyone[0] - present[0] AS without_negative",
+        )
+    )
+    a, b, c, d = table.columns[1:]
+    rate_with, rate_without = (F.expr(f"try_divide({x}, {x} + {y})") for x, y in ((a, b), (c, d)))
     return table.withColumns(
         {
-            "risk_ratio": F.try_divide(F.try_divide(a, a + b), F.try_divide(c, c + d)),
-            "odds_ratio": F.try_divide(a.cast("double") * d, b.cast("double") * c),
+            "risk_ratio": F.try_divide(rate_with, rate_without),
+            "odds_ratio": F.expr(f"try_divide(double({a}) * {d}, double({b}) * {c})"),
             "chi_square": chi_square(a, b, c, d),
         }
     )
@@ -220,9 +232,4 @@ def segment_totals(cases: DataFrame) -> DataFrame:
     """
     cells = tally(cases)
     counts = Counts(cells)
-    return cells.cube(*SEGMENT).agg(
-        counts.total().alias("cases"),
-        counts.positives().alias("positives"),
-        counts.mean(F.col("label")).alias("positive_rate"),
-        *prevalence_columns(counts),
-    )
+    return cells.cube(*SEGMENT).agg(*rate_columns(counts), *prevalence_columns(counts))

@@ -1,5 +1,7 @@
 """Checks on answers and requests that show what coding would drop or silently read as no."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,54 +13,47 @@ from swabwise.functions.coding import (
     is_recognised,
     outcome_code,
 )
-from swabwise.functions.rows import as_rows
+from swabwise.functions.columns import named
 from swabwise.schema import ANSWERS, FEATURES, FORM_BOXES, OUTCOME
 
 
 def spellings(records: DataFrame) -> DataFrame:
     """Every distinct value of the nine answers, with its count and the code it is given."""
-    counted = (
+    recognised = {feature: is_recognised(feature, "raw_value") for feature in FEATURES}
+    codes = {feature: answer_code(feature, "raw_value") for feature in FEATURES}
+    label = outcome_code("raw_value")
+    return (
         records.unpivot([], list(ANSWERS), "column_name", "raw_value")
         .groupBy("column_name", "raw_value")
         .agg(F.count("*").alias("records"))
-    )
-    value = F.col("raw_value")
-    recognised = {feature: is_recognised(feature, value) for feature in FEATURES}
-    codes = {feature: answer_code(feature, value) for feature in FEATURES}
-    return counted.withColumns(
-        {
-            "recognised": _by_column({**recognised, OUTCOME: outcome_code(value).isNotNull()}),
-            "code": _by_column({**codes, OUTCOME: outcome_code(value)}),
-        }
+        .withColumn("recognised", _by_column_name({**recognised, OUTCOME: label.isNotNull()}))
+        .withColumn("code", _by_column_name({**codes, OUTCOME: label}))
     )
 
 
 def unknown_rates(records: DataFrame, by: str = "site_id") -> DataFrame:
     """Per group and feature, the cases whose answer is `missing` or `unreadable`."""
-
-    def counts(feature: str) -> Column:
-        value = F.col(feature)
-        return F.struct(
-            F.count_if(value != "").alias("filled"),
-            F.count_if(is_recognised(feature, value)).alias("recognised"),
+    answers = {
+        feature: F.struct(
+            F.expr(f"count_if({feature} != '')").alias("filled"),
+            F.count_if(is_recognised(feature)).alias("recognised"),
         )
-
-    wide = (
+        for feature in FEATURES
+    }
+    return (
         records.filter(is_case())
         .groupBy(by)
-        .agg(F.count("*").alias("cases"), *[counts(feature).alias(feature) for feature in FEATURES])
-    )
-    rows = as_rows(
-        {
-            "feature": feature,
-            "cases": F.col("cases"),
-            "missing": F.col("cases") - F.col(feature)["filled"],
-            "unreadable": F.col(feature)["filled"] - F.col(feature)["recognised"],
-        }
-        for feature in FEATURES
+        .agg(F.count("*").alias("cases"), *named(answers))
+        .unpivot([by, "cases"], None, "feature", "answers")
+        .selectExpr(
+            by,
+            "feature",
+            "cases",
+            "cases - answers.filled AS missing",
+            "answers.filled - answers.recognised AS unreadable",
+            "(cases - answers.recognised) / cases AS unknown_share",
+        )
     )
-    unknown = F.col("missing") + F.col("unreadable")
-    return wide.select(by, rows).withColumn("unknown_share", unknown / F.col("cases"))
 
 
 def sort_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -68,12 +63,12 @@ def sort_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     with the same text would be coded differently.
     """
     faults = {
-        **{box: F.col(box).isNull() for box in FORM_BOXES},
+        **{box: F.isnull(box) for box in FORM_BOXES},
         **{field: ~F.col(field).isin(*choices) for field, choices in FORM_CHOICES.items()},
     }
     bad_fields = F.concat_ws(",", *[F.when(fault, field) for field, fault in faults.items()])
-    sex_differs = answer_code("sex", F.col("sex")) != choice_code("sex")
-    contact_differs = answer_code("known_contact", F.col("contact")) != choice_code("contact")
+    sex_differs = answer_code("sex") != choice_code("sex")
+    contact_differs = answer_code("known_contact", "contact") != choice_code("contact")
     good = requests.filter(bad_fields == "").distinct()
     bad = requests.filter(bad_fields != "").distinct()
     return good, bad.withColumns(
@@ -81,6 +76,6 @@ def sort_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _by_column(values: dict[str, Column]) -> Column:
+def _by_column_name(values: Mapping[str, Column]) -> Column:
     name = F.col("column_name")
     return F.coalesce(*[F.when(name == column, value) for column, value in values.items()])

@@ -7,16 +7,13 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from swabwise.operators.skew import piece_count
 from swabwise.operators.tally import Counts
 
-_SLICES_PER_PARTITION = 4
-
 
 def slice_edges(scores: DataFrame, slices: int | None = None) -> list[float]:
     """Values that cut `p_positive` into slices of about equal size, a few per shuffle partition."""
-    if slices is None:
-        partitions = int(scores.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = partitions * _SLICES_PER_PARTITION
+    slices = slices or piece_count(scores.sparkSession)
     points = [index / slices for index in range(1, slices + 1)]
     return scores.approxQuantile("p_positive", points, 0.25 / slices)
 
@@ -26,61 +23,66 @@ def ranking_quality(
 ) -> DataFrame:
     """`positives`, `negatives`, `roc_auc` and `average_precision` of each group.
 
-    Both measures need, for each distinct risk, the counts at all higher risks. Equal risks are
-    folded into one row, the range of risks is cut into slices, and a running sum within each
-    slice is added to the totals of the slices above it. `edges` only spread the work and never
-    change the result; they may come from a cheaper frame than `predictions`.
+    `edges` only spread the work and never change the result; they may come from a cheaper frame
+    than `predictions`.
     """
-    counts = Counts(predictions)
     if edges is None:
         edges = slice_edges(predictions)
+    hits, alarms = "positives_above + positives", "negatives_above + negatives"
+    sums = (
+        _with_counts_above(_counts_per_risk(predictions, by, edges))
+        .groupBy("group")
+        .agg(
+            F.sum("positives").alias("positives"),
+            F.sum("negatives").alias("negatives"),
+            F.expr("sum(negatives * (positives_above + positives / 2))").alias("ordered_pairs"),
+            F.expr(f"sum(({hits}) / ({hits} + {alarms}) * positives)").alias("precisions"),
+        )
+    )
+    return sums.selectExpr(
+        *[f"`group`.{column}" for column in by],
+        "positives",
+        "negatives",
+        "try_divide(ordered_pairs, double(positives) * negatives) AS roc_auc",
+        "try_divide(precisions, positives) AS average_precision",
+    )
+
+
+def _counts_per_risk(
+    predictions: DataFrame, by: Sequence[str], edges: Sequence[float]
+) -> DataFrame:
+    """One row per `group` and distinct risk, with its counts by label and its `slice`."""
+    counts = Counts(predictions)
+    steps = predictions.groupBy(*by, "p_positive").agg(
+        counts.positives().alias("positives"), counts.negatives().alias("negatives")
+    )
     slicer = Bucketizer(
         splits=sorted({-inf, 0.0, *edges, inf}), inputCol="p_positive", outputCol="slice"
     )
     # A struct is never null, so groups with a null in `by` join like any other.
     group = F.struct(F.lit(True).alias("_any"), *by).alias("group")
-    steps = slicer.transform(
-        predictions.groupBy(*by, "p_positive").agg(
-            counts.positives().alias("positives"),
-            counts.where(F.col("label") == 0).alias("negatives"),
-        )
-    ).select(group, "slice", "p_positive", "positives", "negatives")
+    return slicer.transform(steps).select(group, "slice", "p_positive", "positives", "negatives")
+
+
+def _with_counts_above(steps: DataFrame) -> DataFrame:
+    """Add the group's `positives_above` and `negatives_above` each risk.
 
+    They are a running sum within the risk's slice, plus the totals of all higher slices.
+    """
+    labels = ("positives", "negatives")
     among_slices = Window.partitionBy("group").orderBy(F.desc("slice"))
+    within_slice = Window.partitionBy("group", "slice").orderBy(F.desc("p_positive"))
     offsets = (
         steps.groupBy("group", "slice")
-        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-        .select(
-            "group",
-            "slice",
-            _sum_before("positives", among_slices).alias("positives_offset"),
-            _sum_before("negatives", among_slices).alias("negatives_offset"),
-        )
-    )
-    within_slice = Window.partitionBy("group", "slice").orderBy(F.desc("p_positive"))
-    ranked = steps.join(offsets, ["group", "slice"]).withColumns(
-        {
-            f"{name}_above": F.col(f"{name}_offset") + _sum_before(name, within_slice)
-            for name in ("positives", "negatives")
-        }
+        .agg(*[F.sum(name).alias(name) for name in labels])
+        .withColumns({f"{name}_offset": _sum_before(name, among_slices) for name in labels})
+        .drop(*labels)
     )
-
-    positives, negatives = F.col("positives"), F.col("negatives")
-    ordered_pairs = negatives * (F.col("positives_above") + positives / 2)
-    all_pairs = F.sum(positives).cast("double") * F.sum(negatives)
-    hits = F.col("positives_above") + positives
-    precision = hits / (hits + F.col("negatives_above") + negatives)
-    measures = {
-        "positives": F.sum(positives),
-        "negatives": F.sum(negatives),
-        "roc_auc": F.try_divide(F.sum(ordered_pairs), all_pairs),
-        "average_precision": F.try_divide(F.sum(positives * precision), F.sum(positives)),
+    above = {
+        f"{name}_above": F.col(f"{name}_offset") + _sum_before(name, within_slice)
+        for name in labels
     }
-    return (
-        ranked.groupBy("group")
-        .agg(*[measure.alias(name) for name, measure in measures.items()])
-        .select(*[f"group.{column}" for column in by], *measures)
-    )
+    return steps.join(offsets, ["group", "slice"]).withColumns(above)
 
 
 def _sum_before(column: str, order: WindowSpec) -> Column:

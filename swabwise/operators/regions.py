@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.coding import CONFIRMED_CONTACT
-from swabwise.operators.insights import prevalence_columns, symptom_ranking
+from swabwise.functions.columns import named
+from swabwise.operators.insights import RISK_GROUPS, prevalence_columns, symptom_ranking
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES, SYMPTOMS
 
@@ -28,25 +28,19 @@ def site_insights(cases: DataFrame, sites: DataFrame) -> DataFrame:
     `rate_ratio` is the site's positive rate over that of all cases.
     """
     counts = Counts(cases)
-    positive, confirmed = F.col("label") == 1, F.col("known_contact") == CONFIRMED_CONTACT
-    counted = {
-        "cases": counts.total(),
-        "positives": counts.positives(),
-        "age60_cases": counts.sum(F.col("age_60_above")),
-        "age60_positives": counts.positives_with("age_60_above"),
-        "confirmed_cases": counts.where(confirmed),
-        "confirmed_positives": counts.where(confirmed & positive),
-    }
-    per_site = cases.groupBy("site_id").agg(
-        *[count.alias(name) for name, count in counted.items()], *prevalence_columns(counts)
-    )
+    counted = {"cases": counts.total(), "positives": counts.positives()}
+    for group in ("age60", "confirmed"):
+        counted[f"{group}_cases"] = counts.where(RISK_GROUPS[group])
+        counted[f"{group}_positives"] = counts.positives(RISK_GROUPS[group])
+    per_site = cases.groupBy("site_id").agg(*named(counted), *prevalence_columns(counts))
+
     rate = F.try_divide("positives", "cases")
-    overall_rate = cases.agg(counts.mean(F.col("label"))).scalar()
+    overall_rate = cases.agg(counts.share("label = 1")).scalar()
     return per_site.join(sites, "site_id", "full").select(
         "site_id",
         "site_name",
         "district",
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in counted],
+        *[F.expr(f"coalesce({name}, 0) AS {name}") for name in counted],
         rate.alias("positive_rate"),
         F.try_divide(rate, overall_rate).alias("rate_ratio"),
         *[f"avg_{symptom}" for symptom in SYMPTOMS],
@@ -55,8 +49,7 @@ def site_insights(cases: DataFrame, sites: DataFrame) -> DataFrame:
 
 def top_symptoms(cases: DataFrame, sites: DataFrame, places: int = 2) -> DataFrame:
     """The most frequent symptoms among the positives of each district and age group."""
-    positives = cases.filter(F.col("label") == 1)
-    located = _with_district(positives, sites, ["age_60_above", *SYMPTOMS])
+    located = _with_district(cases.filter("label = 1"), sites, ["age_60_above", *SYMPTOMS])
     return (
         symptom_ranking(located, by=["district", "age_60_above"])
         .filter((F.col("place") <= places) & (F.col("positives_with") > 0))
@@ -66,15 +59,15 @@ def top_symptoms(cases: DataFrame, sites: DataFrame, places: int = 2) -> DataFra
 
 def positivity_trend(cases: DataFrame, sites: DataFrame) -> DataFrame:
     """Cases and positives per district and test day, and over the seven days that end on it."""
-    located = _with_district(cases.filter(F.col("test_date").isNotNull()), sites, ["test_date"])
+    located = _with_district(cases.filter("test_date IS NOT NULL"), sites, ["test_date"])
     counts = Counts(located)
-    daily = located.groupBy("district", "test_date").agg(
-        counts.total().alias("cases"), counts.positives().alias("positives")
-    )
     week = Window.partitionBy("district").orderBy(F.unix_date("test_date")).rangeBetween(-6, 0)
-    return daily.withColumns(
-        {"cases_7d": F.sum("cases").over(week), "positives_7d": F.sum("positives").over(week)}
-    ).withColumn("positive_rate_7d", F.col("positives_7d") / F.col("cases_7d"))
+    return (
+        located.groupBy("district", "test_date")
+        .agg(counts.total().alias("cases"), counts.positives().alias("positives"))
+        .withColumns({f"{name}_7d": F.sum(name).over(week) for name in ("cases", "positives")})
+        .withColumn("positive_rate_7d", F.expr("positives_7d / cases_7d"))
+    )
 
 
 def _with_district(cases: DataFrame, sites: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 SEED = 42
 TEST_SHARE = 0.2
 TRAIN, VALIDATION, TEST = "train", "validation", "test"
+IS_TEST = f"split = '{TEST}'"
 
 
 class Cut(NamedTuple):
@@ -31,10 +32,11 @@ class Cut(NamedTuple):
     stratified: bool = True
 
 
-# 80/20, 60/20/20 and 64/16/20; whatever the cuts leave is the training part.
+# Whatever the cuts leave is the training part: 80%, 80%, 60% and 64%.
 HOLDOUT = (Cut(TEST, Fraction(1, 5)),)
+PLAIN_VALIDATION = (Cut(VALIDATION, Fraction(1, 5), stratified=False),)
 THREE_WAY = (*HOLDOUT, Cut(VALIDATION, Fraction(1, 4)))
-HOLDOUT_THEN_PLAIN = (*HOLDOUT, Cut(VALIDATION, Fraction(1, 5), stratified=False))
+HOLDOUT_THEN_PLAIN = (*HOLDOUT, *PLAIN_VALIDATION)
 
 # Tickets are binned by their top 12 bits, and a bin is refined by 16 more bits at a time.
 _BIN_SHIFTS = (52, 36, 20, 4, 0)

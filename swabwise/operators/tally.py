@@ -15,42 +15,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.schema import FEATURES
-from swabwise.sources.folders import work_folder
 
-MAX_LOCAL_ROWS = 100_000
 ROWS_PER_PARTITION = 10_000_000
 _ROWS_PER_CHUNK = 100_000
 
 
 class Counts:
-    """Aggregate expressions that count the cases in `frame`, be it coded cases or a tally."""
+    """Aggregates that count the cases in `frame`, be it coded cases or a tally.
+
+    Conditions are SQL expressions over the frame's columns. Without any case a count or sum is 0,
+    and a share or mean is null.
+    """
 
     def __init__(self, frame: DataFrame):
-        self.weight = F.col("cases") if "cases" in frame.columns else F.lit(1)
+        self._weight = "cases" if "cases" in frame.columns else "1"
 
-    def sum(self, value: Column) -> Column:
-        """The sum of `value` over all cases; 0 without any."""
-        return F.coalesce(F.sum(value * self.weight), F.lit(0))
+    def sum(self, value: str) -> Column:
+        """The sum of an integer SQL expression over all cases."""
+        return F.expr(f"coalesce(sum(({value}) * {self._weight}), 0)")
 
     def total(self) -> Column:
         """The number of cases."""
-        return F.coalesce(F.sum(self.weight), F.lit(0))
+        return self.sum("1")
 
-    def where(self, condition: Column) -> Column:
+    def where(self, condition: str) -> Column:
         """The number of cases that meet a condition."""
-        return self.sum(condition.cast("int"))
+        return self.sum(f"if({condition}, 1, 0)")
 
-    def positives(self) -> Column:
-        """The number of positive cases."""
-        return self.sum(F.col("label"))
+    def positives(self, condition: str = "true") -> Column:
+        """The number of positive cases that meet a condition."""
+        return self.where(f"label = 1 AND ({condition})")
 
-    def positives_with(self, flag: str) -> Column:
-        """The number of positive cases in which a 0/1 column is 1."""
-        return self.sum(F.col("label") * F.col(flag))
+    def negatives(self, condition: str = "true") -> Column:
+        """The number of negative cases that meet a condition."""
+        return self.where(f"label = 0 AND ({condition})")
+
+    def share(self, condition: str, among: str = "true") -> Column:
+        """The share of cases that meet `condition`, among those that meet `among`."""
+        return F.try_divide(self.where(f"({among}) AND ({condition})"), self.where(among))
 
     def mean(self, value: Column) -> Column:
-        """The mean of `value` over all cases; null without any."""
-        return F.try_divide(self.sum(value), self.total())
+        """The mean of a column over all cases."""
+        return F.try_divide(F.sum(value * F.expr(self._weight)), self.total())
 
 
 def tally(
@@ -60,21 +66,6 @@ def tally(
     return cases.groupBy(*by, *features, "label").agg(Counts(cases).total().alias("cases"))
 
 
-def pin(frame: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """Compute a small aggregate now, so that using it again does not scan its input again.
-
-    Up to `max_local_rows` rows become part of the plan itself; anything larger is written to the
-    shared checkpoint folder. Either way the loss of an executor loses nothing.
-    """
-    spark = frame.sparkSession
-    head = frame.limit(max_local_rows + 1).toArrow()
-    if head.num_rows <= max_local_rows:
-        return spark.createDataFrame(head.combine_chunks(), frame.schema)
-    path = f"{work_folder(spark, 'pinned')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
-
-
 def expand(counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Turn a pinned tally back into one row per case.
 
@@ -86,12 +77,10 @@ def expand(counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> D
     total = counts.agg(Counts(counts).total()).first()[0]
     cores = counts.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, ceil(total / rows_per_partition), min(cores, ceil(total / chunk)))
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("cases") - 1, F.lit(chunk))
-    size = F.least(F.col("cases") - F.col("start"), F.lit(chunk)).cast("int")
     return (
-        counts.filter(F.col("cases") > 0)
-        .withColumn("start", F.explode(starts))
+        counts.filter("cases > 0")
+        .selectExpr("*", f"explode(sequence(0L, cases - 1, {chunk})) AS start")
         .repartition(partitions, *keys, "start")
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), size)))
-        .select(*keys)
+        .selectExpr(*keys, f"explode(sequence(1, int(least(cases - start, {chunk})))) AS copy")
+        .drop("copy")
     )

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import is_case, outcome_code, record_codes
-from swabwise.functions.rows import as_rows
-from swabwise.operators.encode import encode_cases
+from swabwise.functions.columns import named
 from swabwise.schema import FEATURES, OUTCOME
 
 _STAMP = ("changed_at", "update_id")
@@ -24,9 +23,9 @@ def without_case(updates: DataFrame) -> DataFrame:
     return updates.filter(F.col("case_id").isNull()).distinct()
 
 
-def coded_register(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The cases of the register in the shape of `coded_changes`, as yet untouched."""
-    return encode_cases(records, features).select(
+def unchanged(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """Coded cases in the shape of `coded_changes`, as yet untouched by any."""
+    return cases.select(
         "case_id",
         F.lit(None).cast("timestamp_ntz").alias("changed_at"),
         F.lit(None).cast("bigint").alias("update_id"),
@@ -37,7 +36,7 @@ def coded_register(records: DataFrame, features: Sequence[str] = FEATURES) -> Da
 
 def coded_changes(updates: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The winning change of each test, coded; `label` is null if the test is no case after it."""
-    label = F.when(~_is_withdrawn(), outcome_code(F.col(OUTCOME)))
+    label = F.when(~_is_withdrawn(), outcome_code())
     coded = updates.withColumns({"label": label, **record_codes(features)})
     return latest_per_case(coded.select("case_id", *_STAMP, "label", *features))
 
@@ -81,9 +80,10 @@ def group_moves(changes: DataFrame, history: DataFrame, group: Sequence[str]) ->
     before = {column: F.col("before")[column] for column in group}
     after = {column: F.col(column) for column in group}
     stays = F.array(*before.values()).eqNullSafe(F.array(*after.values()))
-    moves = [{**before, "entered": 0, "departed": 1}, {**after, "entered": 1, "departed": 0}]
+    departure = F.struct(*named({**before, "entered": F.lit(0), "departed": F.lit(1)}))
+    arrival = F.struct(*named({**after, "entered": F.lit(1), "departed": F.lit(0)}))
     moved = _beating(changes, standing).filter(~stays)
-    return moved.select(as_rows(moves)).filter(F.col("label").isNotNull())
+    return moved.select(F.inline(F.array(departure, arrival))).filter("label IS NOT NULL")
 
 
 def apply_moves(counts: DataFrame, moves: DataFrame, group: Sequence[str]) -> DataFrame:

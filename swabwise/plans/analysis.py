@@ -4,102 +4,102 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.operators import drift, estimates, insights, regions
 from swabwise.operators.tally import tally
-from swabwise.plans.inputs import register_cases
+from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES_WITHOUT_SEX, SYMPTOMS
 from swabwise.sources.tables import read_table
 
 
 def total_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many tests have a definite result."""
-    return insights.total_cases(register_cases(spark, data_dir, features=()))
+    return insights.total_cases(coded_cases(spark, data_dir, features=()))
 
 
 def outcome_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cases are positive and how many negative."""
-    return insights.outcome_counts(register_cases(spark, data_dir, features=()))
+    return insights.outcome_counts(coded_cases(spark, data_dir, features=()))
 
 
 def symptom_prevalence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of positive cases that have each symptom."""
-    return insights.symptom_prevalence(register_cases(spark, data_dir, SYMPTOMS))
+    return insights.symptom_prevalence(coded_cases(spark, data_dir, SYMPTOMS))
 
 
 def age_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results among people aged 60 or more, and among the others."""
     by = ["age_60_above"]
-    return insights.outcome_counts(register_cases(spark, data_dir, by), by)
+    return insights.outcome_counts(coded_cases(spark, data_dir, by), by)
 
 
 def contact_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results for each kind of exposure."""
     by = ["known_contact"]
-    return insights.outcome_counts(register_cases(spark, data_dir, by), by)
+    return insights.outcome_counts(coded_cases(spark, data_dir, by), by)
 
 
 def case_tally(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases counted by profile and label: all that the insights and the models need."""
-    return tally(register_cases(spark, data_dir))
+    return tally(coded_cases(spark, data_dir))
 
 
 def insight_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, results, symptom prevalence, and results by age and exposure, from one scan."""
-    return insights.insight_report(register_cases(spark, data_dir, FEATURES_WITHOUT_SEX))
+    return insights.insight_report(coded_cases(spark, data_dir, FEATURES_WITHOUT_SEX))
 
 
 def symptom_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symptoms in order of how often positive cases have them."""
-    return insights.symptom_ranking(register_cases(spark, data_dir, SYMPTOMS))
+    return insights.symptom_ranking(coded_cases(spark, data_dir, SYMPTOMS))
 
 
 def contact_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each exposure raises the positive rate, and whether by more than 70%."""
-    return insights.contact_lift(register_cases(spark, data_dir, ["known_contact"]))
+    return insights.contact_lift(coded_cases(spark, data_dir, ["known_contact"]))
 
 
 def bootstrap_contact_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 95% interval around the lift of travel and of confirmed contact."""
-    return estimates.contact_lift_interval(register_cases(spark, data_dir, ["known_contact"]))
+    return estimates.contact_lift_interval(coded_cases(spark, data_dir, ["known_contact"]))
 
 
 def indicator_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which yes/no indicators point to infection: risk ratio, odds ratio and chi-square."""
-    return insights.indicator_strength(register_cases(spark, data_dir))
+    return insights.indicator_strength(coded_cases(spark, data_dir))
 
 
 def symptom_combination_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which whole sets of symptoms point to infection, and which account for most positives."""
-    return insights.symptom_combination_rates(register_cases(spark, data_dir, SYMPTOMS))
+    return insights.symptom_combination_rates(coded_cases(spark, data_dir, SYMPTOMS))
 
 
 def risk_segment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, positive rate and prevalence by age, sex and exposure, with all subtotals."""
-    return insights.segment_totals(register_cases(spark, data_dir))
+    return insights.segment_totals(coded_cases(spark, data_dir))
 
 
 def top_symptoms_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most frequent symptoms among the positives of each district and age group."""
-    cases = register_cases(spark, data_dir, [*SYMPTOMS, "age_60_above"])
+    cases = coded_cases(spark, data_dir, [*SYMPTOMS, "age_60_above"])
     return regions.top_symptoms(cases, read_table(spark, data_dir, "test_sites"))
 
 
 def site_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard insights for every test site, beside the overall positive rate."""
-    cases = register_cases(spark, data_dir, FEATURES_WITHOUT_SEX)
+    cases = coded_cases(spark, data_dir, FEATURES_WITHOUT_SEX)
     return regions.site_insights(cases, read_table(spark, data_dir, "test_sites"))
 
 
 def district_positivity_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results day by day in each district, with a seven-day positive rate."""
-    cases = register_cases(spark, data_dir, features=())
+    cases = coded_cases(spark, data_dir, features=())
     return regions.positivity_trend(cases, read_table(spark, data_dir, "test_sites"))
 
 
 def approx_people_tested(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different people were tested and found positive, per site and overall."""
-    return estimates.people_tested(register_cases(spark, data_dir, features=()))
+    return estimates.people_tested(coded_cases(spark, data_dir, features=()))
 
 
 def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, how the form's users differ from the people that models learn from."""
     requests = read_table(spark, data_dir, "score_requests")
-    return drift.monthly_request_drift(requests, register_cases(spark, data_dir))
+    return drift.monthly_request_drift(requests, coded_cases(spark, data_dir))

@@ -6,41 +6,45 @@ from pyspark.sql import functions as F
 from swabwise.jobs import preparation
 from swabwise.models import inputs
 from swabwise.operators import correlation, feature_selection, splits
-from swabwise.operators.tally import tally
-from swabwise.plans.inputs import register_cases
+from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES
 from swabwise.sources.folders import work_folder
 from swabwise.sources.split_files import FINAL_TEST, TRAIN_VAL, read_split_part
-from swabwise.sources.versions import read_current
+from swabwise.sources.tables import table_path
+from swabwise.sources.versions import current_version, read_current
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the eight features and the label."""
-    return correlation.correlation_matrix(register_cases(spark, data_dir))
+    return correlation.correlation_matrix(coded_cases(spark, data_dir))
+
+
+def train_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The correlation matrix of the training part of `split_three_way`, which leaks no test."""
+    return correlation.correlation_matrix(_training_cases(spark, data_dir))
 
 
 def train_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features by correlation with the result, on the training part of `split_three_way`."""
-    split = splits.exact_split(register_cases(spark, data_dir), splits.THREE_WAY)
-    ranked = correlation.ranked_label_correlations(tally(splits.part(split, splits.TRAIN)))
+    ranked = correlation.ranked_label_correlations(_training_cases(spark, data_dir))
     return ranked.withColumnRenamed("cases", "train_cases")
 
 
 def site_label_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's correlation with the result at each site, to see if it holds everywhere."""
-    return correlation.label_correlations(register_cases(spark, data_dir), by=["site_id"])
+    return correlation.label_correlations(coded_cases(spark, data_dir), by=["site_id"])
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cases without the features that barely correlate, and show which were kept."""
     output_dir = work_folder(spark, "select_features")
-    preparation.select_features(register_cases(spark, data_dir), output_dir)
+    preparation.select_features(spark, table_path(data_dir, "case_records"), output_dir)
     return read_current(spark, output_dir, "screening")
 
 
 def backward_feature_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shorten the form question by question, always dropping the one that is missed least."""
-    return feature_selection.eliminate_backward(register_cases(spark, data_dir))
+    return feature_selection.eliminate_backward(coded_cases(spark, data_dir))
 
 
 def split_random(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +69,9 @@ def split_holdout_then_plain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a stratified 80/20 pair of CSV folders, and tally what is read back from each."""
-    output_dir = work_folder(spark, "write_split_files")
-    version = preparation.write_split_files(register_cases(spark, data_dir), output_dir)
+    split_dir = work_folder(spark, "write_split_files")
+    preparation.write_split_files(spark, table_path(data_dir, "case_records"), split_dir)
+    version = current_version(spark, split_dir)
     parts = (TRAIN_VAL, FINAL_TEST)
     train_val, final_test = (
         read_split_part(spark, version, part).withColumn("part", F.lit(part)) for part in parts
@@ -83,14 +88,19 @@ def write_split_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weight per label under which positives and negatives count equally."""
-    return inputs.class_weights(register_cases(spark, data_dir, features=()))
+    return inputs.class_weights(coded_cases(spark, data_dir, features=()))
 
 
 def weighted_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each case's feature vector, label and balanced class weight."""
-    vectors = inputs.with_feature_vectors(register_cases(spark, data_dir))
+    vectors = inputs.with_feature_vectors(coded_cases(spark, data_dir))
     return inputs.with_class_weights(vectors).select("case_id", "features", "label", "weight")
 
 
+def _training_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    split = splits.exact_split(coded_cases(spark, data_dir), splits.THREE_WAY)
+    return splits.part(split, splits.TRAIN)
+
+
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return register_cases(spark, data_dir, features=()).select("case_id", "label")
+    return coded_cases(spark, data_dir, features=()).select("case_id", "label")

@@ -5,18 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swabwise.operators.encode import encode_cases
+from swabwise.jobs.inputs import registered_cases
 from swabwise.schema import FEATURES
 from swabwise.sources.case_files import export_lines
 from swabwise.sources.folders import staging_folder
-from swabwise.sources.tables import read_table
+from swabwise.sources.tables import read_table, table_path
 
 
-def register_cases(
+def coded_cases(
     spark: SparkSession, data_dir: str, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """The coded cases of the register."""
-    return encode_cases(read_table(spark, data_dir, "case_records"), features)
+    """The coded cases of a data folder's register."""
+    return registered_cases(spark, table_path(data_dir, "case_records"), features)
 
 
 @contextmanager

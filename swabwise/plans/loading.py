@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from swabwise.functions.coding import outcome_name
 from swabwise.jobs import preparation, register_updates
 from swabwise.operators import encode, file_audit, insights, quality
-from swabwise.plans.inputs import register_cases
+from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES, OUTCOME
 from swabwise.sources.case_files import restore_files
 from swabwise.sources.folders import staging_folder, work_folder
-from swabwise.sources.tables import read_table
-from swabwise.sources.versions import publish, read_current
+from swabwise.sources.tables import read_table, table_path
+from swabwise.sources.versions import read_current
 
 
 def load_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,30 +31,26 @@ def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every delivered line, and quarantine those that a load drops unannounced."""
     output_dir = work_folder(spark, "file_load_audit")
-    preparation.audit_lines(read_table(spark, data_dir, "case_file_lines"), output_dir)
+    preparation.audit_lines(spark, table_path(data_dir, "case_file_lines"), output_dir)
     return read_current(spark, output_dir, "accounts")
 
 
 def encode_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register as analyses read it: definite results only, answers as codes."""
     identity = ("case_id", "person_id", "site_id", "test_date", "reported_at")
-    return register_cases(spark, data_dir).select(*identity, OUTCOME, "label", *FEATURES, "remark")
+    return coded_cases(spark, data_dir).select(*identity, OUTCOME, "label", *FEATURES, "remark")
 
 
 def preview_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five coded cases of the register."""
-    cases = register_cases(spark, data_dir).select("case_id", OUTCOME, "label", *FEATURES)
+    cases = coded_cases(spark, data_dir).select("case_id", OUTCOME, "label", *FEATURES)
     return insights.preview(cases)
 
 
 def high_risk_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cases of people aged 60 or more as a coded table of their own."""
-    cases = register_cases(spark, data_dir)
-    segment = insights.high_risk_cases(
-        cases.select("case_id", "site_id", "test_date", "label", *FEATURES)
-    )
     output_dir = work_folder(spark, "high_risk_segment")
-    publish(spark, output_dir, cases=segment)
+    preparation.extract_high_risk(spark, table_path(data_dir, "case_records"), output_dir)
     return read_current(spark, output_dir, "cases")
 
 
@@ -77,7 +73,7 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the sound requests, and list those that the form could not have sent."""
     output_dir = work_folder(spark, "validate_requests")
-    preparation.validate_requests(read_table(spark, data_dir, "score_requests"), output_dir)
+    preparation.validate_requests(spark, table_path(data_dir, "score_requests"), output_dir)
     quarantined = read_current(spark, output_dir, "quarantine")
     return quarantined.select("request_id", "bad_fields", "case_matters")
 
@@ -85,18 +81,17 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_case_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the coded register and merge corrections, new tests and withdrawals into it."""
     table_dir = work_folder(spark, "upsert_case_updates")
-    register_updates.store_cases(read_table(spark, data_dir, "case_records"), table_dir)
-    register_updates.merge_updates(read_table(spark, data_dir, "case_updates"), table_dir)
+    register_updates.store_cases(spark, table_path(data_dir, "case_records"), table_dir)
+    register_updates.merge_updates(spark, table_path(data_dir, "case_updates"), table_dir)
     return register_updates.current_cases(spark, table_dir)
 
 
 def refresh_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store counts by age, exposure and result, apply the corrections, and show what moved."""
-    records = read_table(spark, data_dir, "case_records")
-    updates = read_table(spark, data_dir, "case_updates")
+    register_dir = table_path(data_dir, "case_records")
+    update_dir = table_path(data_dir, "case_updates")
     counts_dir = work_folder(spark, "refresh_insights")
-    register_updates.store_counts(records, counts_dir)
-    register_updates.refresh_counts(records, updates, counts_dir)
+    register_updates.store_counts(spark, register_dir, counts_dir)
+    register_updates.refresh_counts(spark, register_dir, update_dir, counts_dir)
     movement = read_current(spark, counts_dir, "movement")
-    named = movement.withColumn("label", outcome_name(F.col("label")))
-    return named.withColumnRenamed("label", OUTCOME)
+    return movement.withColumn("label", outcome_name()).withColumnRenamed("label", OUTCOME)

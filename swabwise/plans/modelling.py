@@ -1,13 +1,14 @@
 """Queries that train models on the register."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from swabwise.jobs import resumable_training, stored_forests
+from swabwise.jobs import forest_training, resumable_training, serving
 from swabwise.models import selection
-from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, ForestSpec, fit_forest
-from swabwise.models.network import FULL_NETWORK, Network, NetworkSpec, risk_tables
-from swabwise.models.scoring import predict
+from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, fit_forest
+from swabwise.models.network import FULL_NETWORK, Network, risk_tables
+from swabwise.models.scoring import predict, with_evidence
 from swabwise.operators.draws import exact_split_tally
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import (
@@ -18,106 +19,95 @@ from swabwise.operators.splits import (
     part,
     random_split,
 )
-from swabwise.operators.tally import Counts, pin, tally
-from swabwise.plans.inputs import register_cases
-from swabwise.schema import FEATURES
+from swabwise.operators.tally import tally
+from swabwise.plans.inputs import coded_cases
 from swabwise.sources.folders import work_folder
-from swabwise.sources.tables import read_table, table_path
+from swabwise.sources.small_frames import from_rows, pin
+from swabwise.sources.tables import table_path
 from swabwise.sources.versions import read_current
 
 
 def forest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main forest's prediction for every case, marked train or test as in `split_random`."""
-    return _case_predictions(random_split(register_cases(spark, data_dir)), DEEP_FOREST)
+    return _case_predictions(random_split(coded_cases(spark, data_dir)), DEEP_FOREST)
 
 
 def net_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network's prediction for every case, with its part in `split_holdout_then_plain`."""
-    split = exact_split(register_cases(spark, data_dir), HOLDOUT_THEN_PLAIN)
+    split = exact_split(coded_cases(spark, data_dir), HOLDOUT_THEN_PLAIN)
     return _case_predictions(split, FULL_NETWORK)
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the main forest relies on most."""
-    return fit_forest(part(random_split(register_cases(spark, data_dir)), TRAIN)).importances()
+    train = part(random_split(coded_cases(spark, data_dir)), TRAIN)
+    return fit_forest(train, DEEP_FOREST).importances(spark)
 
 
 def balanced_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced forest's answer to every possible form, with the cases behind each answer."""
-    counts = pin(exact_split_tally(tally(register_cases(spark, data_dir)), THREE_WAY))
-    risks = fit_forest(part(counts, TRAIN), BALANCED_FOREST).risk_table
-    measure = Counts(counts)
-    evidence = counts.groupBy(*FEATURES).agg(
-        measure.positives().alias("positives"),
-        measure.where(F.col("label") == 0).alias("negatives"),
-    )
-    return (
-        risks.join(evidence, list(FEATURES), "left")
-        .fillna(0, ["positives", "negatives"])
-        .select(*FEATURES, "positives", "negatives", "p_positive", "prediction")
-    )
+    counts = pin(exact_split_tally(tally(coded_cases(spark, data_dir)), THREE_WAY))
+    forest = fit_forest(part(counts, TRAIN), BALANCED_FOREST)
+    return with_evidence(forest.risk_table(spark), counts)
 
 
 def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the main forest, then answer every request once with the forest as read back."""
     folder = work_folder(spark, "batch_score_requests")
     model_dir, output_dir = f"{folder}/model", f"{folder}/output"
-    stored_forests.train_forest(register_cases(spark, data_dir), model_dir)
-    request_dir = table_path(data_dir, "score_requests")
-    stored_forests.score_requests(spark, model_dir, request_dir, output_dir)
+    forest_training.train_forest(spark, table_path(data_dir, "case_records"), model_dir)
+    serving.score_requests(spark, model_dir, table_path(data_dir, "score_requests"), output_dir)
     return read_current(spark, output_dir, "answers")
 
 
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate forests of depth 5 and 10, and store the better one refitted on all cases."""
     model_dir = work_folder(spark, "forest_depth_search")
-    stored_forests.tune_forest(register_cases(spark, data_dir), model_dir)
+    forest_training.tune_forest(spark, table_path(data_dir, "case_records"), model_dir)
     return read_current(spark, model_dir, "depths").drop("correct")
 
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three forests and the two networks on one common test set."""
-    compared = selection.compare_models(register_cases(spark, data_dir))
+    compared = selection.compare_models(coded_cases(spark, data_dir))
     return compared.withColumnRenamed("cases", "test_cases").drop("positives")
 
 
 def monthly_retrain_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a forest retrained at the start of each month would have done in that month."""
-    return selection.backtest_monthly(register_cases(spark, data_dir))
+    return selection.backtest_monthly(coded_cases(spark, data_dir))
 
 
 def district_forests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, test and store a forest of its own for each district with enough cases."""
-    model_dir = work_folder(spark, "district_forests")
-    sites = read_table(spark, data_dir, "test_sites")
-    stored_forests.train_district_forests(register_cases(spark, data_dir), sites, model_dir)
-    return read_current(spark, model_dir, "districts").drop("folder")
+    output_dir = work_folder(spark, "district_forests")
+    forest_training.train_district_forests(
+        spark, table_path(data_dir, "case_records"), table_path(data_dir, "test_sites"), output_dir
+    )
+    return read_current(spark, output_dir, "districts").drop("folder")
 
 
 def net_training_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loss per epoch of training that stops halfway and resumes, beside an unbroken run's."""
-    counts = exact_split_tally(tally(register_cases(spark, data_dir)), HOLDOUT_THEN_PLAIN)
-    training = pin(part(counts, TRAIN))
-    untrained = Network.untrained(training, FULL_NETWORK)
-
     state_dir = work_folder(spark, "net_training_resume")
-    resumable_training.begin_training(spark, untrained, state_dir)
+    resumable_training.begin_training(spark, table_path(data_dir, "case_records"), state_dir)
     resumable_training.continue_training(spark, state_dir, epochs=FULL_NETWORK.epochs // 2)
     resumable_training.continue_training(spark, state_dir)
-    attempts, resumed = zip(*resumable_training.stored_epochs(spark, state_dir))
+    start, *resumed = resumable_training.stored_epochs(spark, state_dir)
+    training = start.network.training_tally(spark)
 
-    def losses(networks: list[Network], name: str) -> DataFrame:
+    def losses(networks: Iterable[Network], name: str) -> DataFrame:
         scores = accuracy_and_loss(predict(training, risk_tables(spark, networks)), ["epoch"])
-        return scores.select("epoch", F.col("loss").alias(name))
+        return scores.selectExpr("epoch", f"loss AS {name}")
 
-    attempt = F.element_at(F.lit(list(attempts)), F.col("epoch"))
+    attempts = [(network.epoch, attempt) for attempt, network in resumed]
     return (
-        losses(list(resumed), "loss")
-        .join(losses(list(untrained.remaining_epochs()), "unbroken_loss"), "epoch")
-        .select("epoch", attempt.alias("attempt"), "loss", "unbroken_loss")
+        from_rows(spark, attempts, "epoch int, attempt int")
+        .join(losses([stored.network for stored in resumed], "loss"), "epoch", "left")
+        .join(losses(start.network.remaining_epochs(), "unbroken_loss"), "epoch", "left")
     )
 
 
-def _case_predictions(split: DataFrame, spec: ForestSpec | NetworkSpec) -> DataFrame:
-    risks = selection.fit_risk_table(part(split, TRAIN), spec)
-    return predict(split, risks).select("case_id", "label", "split", "p_positive", "prediction")
+def _case_predictions(split: DataFrame, spec: selection.Spec) -> DataFrame:
+    predictions = selection.fit_and_predict(part(split, TRAIN), split, spec)
+    return predictions.select("case_id", "label", "split", "p_positive", "prediction")

@@ -11,8 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from swabwise.jobs.stored_forests import train_forest
-from swabwise.plans.inputs import register_cases
+from swabwise.jobs.forest_training import train_forest
 from swabwise.sources.folders import staging_folder, work_folder
 from swabwise.sources.tables import read_table, table_path
 from swabwise.streaming import cases, live_accuracy, requests, retraining
@@ -62,7 +61,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer requests as they stream in, redeliveries too, with one stored forest."""
     output_dir = work_folder(spark, "stream_score_requests")
     model_dir = f"{output_dir}/model"
-    train_forest(register_cases(spark, data_dir), model_dir)
+    train_forest(spark, table_path(data_dir, "case_records"), model_dir)
     with staging_folder(spark, "replay") as folder:
         [forms] = _replays(spark, data_dir, folder, "score_requests")
         start = partial(requests.start_scoring, spark, forms.inbox, model_dir, output_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.models import scoring
 from swabwise.operators import disagreement, estimates, evaluation, ranking
 from swabwise.operators.insights import SEGMENT
-from swabwise.plans.inputs import register_cases
+from swabwise.plans.inputs import coded_cases
 from swabwise.sources.tables import read_table
 
 _BY_TOOL = ("model_name",)
@@ -54,7 +54,7 @@ def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two tools differ on the cases that both scored, and which is right then."""
     scores = read_table(spark, data_dir, "triage_scores")
-    return disagreement.model_disagreement(scores, register_cases(spark, data_dir, features=()))
+    return disagreement.model_disagreement(scores, coded_cases(spark, data_dir, features=()))
 
 
 def render_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +65,4 @@ def render_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, data_dir: str, features: Sequence[str] = ()) -> DataFrame:
     scores = read_table(spark, data_dir, "triage_scores")
-    return evaluation.match_scores(scores, register_cases(spark, data_dir, features))
+    return evaluation.match_scores(scores, coded_cases(spark, data_dir, features))

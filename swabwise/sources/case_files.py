@@ -1,7 +1,7 @@
 """The CSV files in which test sites deliver their records.
 
-Every field is read as text under a declared schema. Inferring types would cost a second pass, and
-one stray word would turn a boolean column into a string column from one delivery to the next.
+Every field is read as text. Inferring types would cost a second pass, and one stray word would
+turn a boolean column into a string column from one delivery to the next.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from swabwise.functions.csv_lines import CSV_DIALECT
-from swabwise.schema import CASE_FILE, CASE_FILE_HEADER
+from swabwise.schema import ANSWERS, CASE_FILE, CASE_FILE_FIELDS, CASE_FILE_HEADER
+from swabwise.sources.tables import INBOX_OPTIONS
 
 _READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
 
@@ -29,16 +30,29 @@ _PARTS_COLUMN = "delivery"
 _PARTS_SUFFIX = ".parts"
 
 
-def read_case_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV file, or all files below a folder: `file_name` and the twelve fields."""
-    records = spark.read.schema(CASE_FILE).options(**_READ_OPTIONS).csv(path)
-    return records.select(_file_name().alias("file_name"), "*")
+def read_case_files(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
+    """Read a CSV file, or all files below a folder: `file_name` and the twelve fields.
+
+    Fields are taken by position under a declared schema. With `by_name` they are taken by the
+    names in the header instead, in any order and letter case; all files must then have the same
+    header, and it must name at least the nine answers.
+    """
+    reader = spark.read.options(**_READ_OPTIONS)
+    records = reader.csv(path, enforceSchema=False) if by_name else reader.csv(path, CASE_FILE)
+    present = {column.lower() for column in records.columns}
+    if lacking := [answer for answer in ANSWERS if answer not in present]:
+        raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
+    fields = [
+        field if field in present else F.lit(None).cast("string").alias(field)
+        for field in CASE_FILE_FIELDS
+    ]
+    return records.select(_file_name(), *fields)
 
 
 def watch_case_files(spark: SparkSession, inbox: str) -> DataFrame:
     """Stream the CSV files that arrive below `inbox`, with the columns of `read_case_files`."""
-    records = spark.readStream.schema(CASE_FILE).options(**_READ_OPTIONS).csv(inbox)
-    return records.select(_file_name().alias("file_name"), "*")
+    reader = spark.readStream.options(**_READ_OPTIONS).options(**INBOX_OPTIONS)
+    return reader.csv(inbox, CASE_FILE).select(_file_name(), *CASE_FILE_FIELDS)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
@@ -51,11 +65,9 @@ def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = (
 
     Each file becomes a folder of parts, so that a huge one is written by many tasks.
     """
-    named = lines.select(
-        *partition_by, F.concat("file_name", F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN), "line_text"
-    )
-    writer = _verbatim_writer(named.hint("rebalance", _PARTS_COLUMN))
-    writer.partitionBy(*partition_by, _PARTS_COLUMN).csv(folder)
+    delivery = F.concat("file_name", F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN)
+    labelled = lines.select(*partition_by, delivery, "line_text").hint("rebalance", _PARTS_COLUMN)
+    _verbatim_writer(labelled).partitionBy(*partition_by, _PARTS_COLUMN).csv(folder)
 
 
 def _verbatim_writer(lines: DataFrame) -> DataFrameWriter:
@@ -71,7 +83,7 @@ def _file_name() -> Column:
     is_restored = parent.startswith(prefix) & parent.endswith(_PARTS_SUFFIX)
     # Paths are escaped as URIs, and a partition value once more by the writer.
     name = F.when(is_restored, _unescape(value)).otherwise(F.substring_index(path, "/", -1))
-    return _unescape(name)
+    return _unescape(name).alias("file_name")
 
 
 def _unescape(text: Column) -> Column:

@@ -79,5 +79,6 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    """Hadoop's (FileSystem, Path) for a path, which PySpark offers only through its JVM view."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -1,22 +1,25 @@
 """Upserts into plain Parquet, for clusters without a table format that offers MERGE."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swabwise.sources import folders
-from swabwise.sources.versions import complete_versions, new_version
+from swabwise.sources.small_frames import from_rows
+from swabwise.sources.versions import find_current_version, new_version
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A versioned table with one row per value of `key`, which is never null.
 
-    A version holds either all rows or only those that an upsert changed, so an upsert costs as
-    much as its own rows, not as much as the table. Once `max_change_sets` have piled up, the next
-    upsert writes all rows again; versions before that one are no longer read.
+    A version holds only the rows that it changed, and a file `layers` that names the versions
+    which together make up the table: a base, then its change sets. An upsert therefore never
+    rewrites the base. Once `max_change_sets` have piled up, the next upsert folds them into one.
     """
 
     spark: SparkSession
@@ -27,52 +30,45 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, "rows")
+        self._write(rows, on_top_of=[])
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, at most one per key, in place of any stored rows with the same keys."""
-        base, change_sets = self._layers()
-        if base is None:
-            self.replace(rows)
-        elif len(change_sets) < self.max_change_sets:
-            self._write(rows, "changes")
-        else:
-            self.replace(self._overlay(self.read(), rows))
+        layers = self.layers()
+        if len(layers) > self.max_change_sets:
+            rows, layers = self._overlay(self._newest(layers[1:]), rows), layers[:1]
+        self._write(rows, on_top_of=layers)
 
     def read(self) -> DataFrame:
         """The table as of now; empty before the first write. Later writes do not affect it."""
-        base, change_sets = self._layers()
-        if base is None:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        table = self._read(base)
-        return self._overlay(table, self._newest(change_sets)) if change_sets else table
+        layers = self.layers()
+        if not layers:
+            return from_rows(self.spark, [], self.schema)
+        base = self._read(layers[0])
+        return self._overlay(base, self._newest(layers[1:])) if layers[1:] else base
 
-    def _layers(self) -> tuple[str | None, list[str]]:
-        """The newest full copy, and the change sets after it, newest first."""
-        change_sets = []
-        for version in complete_versions(self.spark, self.folder):
-            if folders.exists(self.spark, f"{version}/rows"):
-                return f"{version}/rows", change_sets
-            change_sets.append(f"{version}/changes")
-        if change_sets:
-            raise FileNotFoundError(f"{self.folder} has lost the rows that its changes apply to")
-        return None, []
+    def layers(self) -> list[str]:
+        """The names of the versions in use, oldest first. All others may be expired."""
+        version = find_current_version(self.spark, self.folder)
+        return folders.read_text(self.spark, f"{version}/layers").split() if version else []
 
-    def _newest(self, change_sets: list[str]) -> DataFrame:
-        if len(change_sets) == 1:
-            return self._read(change_sets[0])
-        aged = [self._read(path).withColumn("_age", F.lit(i)) for i, path in enumerate(change_sets)]
-        place = F.row_number().over(Window.partitionBy(self.key).orderBy("_age"))
-        ranked = reduce(DataFrame.unionByName, aged).withColumn("_place", place)
-        return ranked.filter(F.col("_place") == 1).drop("_age", "_place")
+    def _newest(self, layers: Sequence[str]) -> DataFrame:
+        if len(layers) == 1:
+            return self._read(layers[0])
+        marked = [self._read(layer).withColumn("_layer", F.lit(layer)) for layer in layers]
+        place = F.row_number().over(Window.partitionBy(self.key).orderBy(F.desc("_layer")))
+        ranked = reduce(DataFrame.unionByName, marked).withColumn("_place", place)
+        return ranked.filter("_place = 1").drop("_layer", "_place")
 
     def _overlay(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = table.join(changes.select(self.key), self.key, "left_anti")
         return untouched.select(*table.columns).unionByName(changes)
 
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(path)
+    def _read(self, layer: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{layer}/rows")
 
-    def _write(self, rows: DataFrame, layer: str) -> None:
+    def _write(self, rows: DataFrame, on_top_of: Sequence[str]) -> None:
         with new_version(self.spark, self.folder) as version:
-            rows.write.parquet(f"{version}/{layer}")
+            rows.write.parquet(f"{version}/rows")
+            layers = "\n".join([*on_top_of, basename(version)])
+            folders.write_text(self.spark, f"{version}/layers", layers)

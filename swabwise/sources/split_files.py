@@ -14,8 +14,8 @@ FINAL_TEST = "final_test"
 
 def write_split_pair(
     train_val: DataFrame, final_test: DataFrame, folder: str, features: Sequence[str] = FEATURES
-) -> str:
-    """Replace both folders at once and return the version that holds them.
+) -> None:
+    """Replace both folders at once, as a new version of `folder`.
 
     The files have a header, the codes and the label, and no id. Because the two change together,
     the test cases of one run never meet the training cases of another.
@@ -28,7 +28,6 @@ def write_split_pair(
             parts[part].select(*features, "label").write.csv(f"{version}/{part}", header=True)
 
         map_concurrently(spark, write, parts)
-    return version
 
 
 def read_split_part(

@@ -4,6 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.schema import TABLES
 
+# By default Spark skips, without a word, a file whose timestamp is a week behind the newest one.
+# A backlog is worked off a terabyte at a time, so that a failure repeats only a part of it.
+INBOX_OPTIONS = {
+    "recursiveFileLookup": "true",
+    "maxFileAge": "36500d",
+    "maxBytesPerTrigger": str(2**40),
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, be it one file or a folder of files."""
@@ -22,4 +30,4 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below `inbox` as rows of the table `name`."""
-    return spark.readStream.schema(TABLES[name]).option("recursiveFileLookup", True).parquet(inbox)
+    return spark.readStream.schema(TABLES[name]).options(**INBOX_OPTIONS).parquet(inbox)

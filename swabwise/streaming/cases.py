@@ -81,9 +81,14 @@ def start_case_updates(
 
     def merge(updates: DataFrame, _batch_id: int) -> None:
         quarantine(spark, output_dir).upsert(without_case(updates))
-        records = read_table_at(spark, register_dir, "case_records")
-        changes = with_earlier_status(status_changes(updates), records)
-        statuses.upsert(newer_changes(changes, statuses.read()))
+        changes = newer_changes(status_changes(updates), statuses.read()).persist()
+        try:
+            # Counting also tells Spark their true size: for a few, the register is not shuffled.
+            if changes.count():
+                records = read_table_at(spark, register_dir, "case_records")
+                statuses.upsert(with_earlier_status(changes, records))
+        finally:
+            changes.unpersist()
 
     writer = watch_table(spark, inbox, "case_updates").writeStream.foreachBatch(merge)
     return start(writer, output_dir, interval)

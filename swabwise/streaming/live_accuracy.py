@@ -37,7 +37,8 @@ def start_live_accuracy(
     def add_to_tally(matches: DataFrame) -> DataFrame:
         matches = matches.drop("case_id")
         if last := find_current_version(spark, output_dir):
-            matches = matches.unionByName(spark.read.schema(matches.schema).parquet(f"{last}/tally"))
+            so_far = spark.read.schema(matches.schema).parquet(f"{last}/tally")
+            matches = matches.unionByName(so_far)
         return tally(matches, ["prediction"], by=_GROUP)
 
     sink = one_version_per_batch(output_dir, "tally", add_to_tally)

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swabwise.functions.coding import CONFIRMED_CONTACT
-from swabwise.jobs.stored_forests import load_forest
 from swabwise.models.scoring import answer_requests
+from swabwise.models.store import stored_risk_table
 from swabwise.operators.encode import encode_requests
 from swabwise.schema import SYMPTOMS, typed
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.tables import watch_table
+from swabwise.sources.versions import current_version, find_current_version, publish
 from swabwise.streaming.combine import fold_copies
 from swabwise.streaming.runner import start, state_on_disk
 
@@ -25,9 +26,17 @@ _SIGNALS = ("with_symptoms", "age_60", "confirmed_contact")
 def start_scoring(
     spark: SparkSession, inbox: str, model_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append an answer for every request that arrives, from the forest stored in `model_dir`."""
-    requests = watch_table(spark, inbox, "score_requests")
-    answers = answer_requests(requests, load_forest(spark, model_dir).risk_table, distinct=False)
+    """Append an answer for every request that arrives, all from one stored model.
+
+    That is the model which is current in `model_dir` at the first start. Its risk table is kept
+    with the output, so a restart answers as before even if the folder has a newer model by then.
+    """
+    own_copy = f"{output_dir}/risks"
+    if find_current_version(spark, own_copy) is None:
+        risks = stored_risk_table(spark, current_version(spark, model_dir))
+        publish(spark, own_copy, risk_table=risks)
+    risks = stored_risk_table(spark, current_version(spark, own_copy))
+    answers = answer_requests(watch_table(spark, inbox, "score_requests"), risks, distinct=False)
     writer = answers.writeStream.format("parquet").option("path", f"{output_dir}/answers")
     return start(writer, output_dir, interval)
 

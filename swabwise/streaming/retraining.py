@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swabwise.jobs.stored_forests import store_forest
 from swabwise.models.forest import DEEP_FOREST, ForestSpec, fit_forest
 from swabwise.models.scoring import answer_requests, predict
+from swabwise.models.store import publish_model, stored_risk_table
 from swabwise.operators.encode import encode_cases
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import TEST, TRAIN, part, random_split
-from swabwise.operators.tally import pin, tally
+from swabwise.operators.tally import tally
+from swabwise.sources.small_frames import pin
 from swabwise.sources.tables import watch_table
 from swabwise.sources.versions import (
     complete_versions,
@@ -60,26 +61,26 @@ def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP
         return pin(accuracy_and_loss(predict(part(counts, TEST), risks)))
 
     challenger = fit_forest(part(counts, TRAIN), spec)
-    scores = test(challenger.risk_table)
+    scores = test(challenger.risk_table(spark))
     if champion := find_current_version(spark, model_dir):
-        loss_to_beat = test(_risk_table(spark, champion)).first()["loss"]
+        loss_to_beat = test(stored_risk_table(spark, champion)).first()["loss"]
         if loss_to_beat is None or scores.first()["loss"] > loss_to_beat - _MIN_GAIN:
             return False
-    store_forest(challenger, model_dir, risk_table=challenger.risk_table, test_scores=scores)
+    publish_model(spark, challenger, model_dir, test_scores=scores)
     return True
 
 
 def start_live_scoring(
     spark: SparkSession, inbox: str, model_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer every request with the forest that is current when its batch starts.
+    """Answer every request with the model that is current when its batch starts.
 
     A request that comes before the first promotion fails the query, and is answered on restart.
     """
 
     def answer(requests: DataFrame) -> DataFrame:
         version = current_version(spark, model_dir)
-        answers = answer_requests(requests, _risk_table(spark, version), distinct=False)
+        answers = answer_requests(requests, stored_risk_table(spark, version), distinct=False)
         return answers.withColumn("model_version", F.lit(version_number(version)))
 
     sink = one_version_per_batch(output_dir, "answers", answer)
@@ -91,7 +92,3 @@ def read_live_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The answers of all batches of `start_live_scoring`, each with its `model_version`."""
     batches = [f"{version}/answers" for version in complete_versions(spark, output_dir)]
     return spark.read.schema(f"{ANSWER}, model_version int").parquet(*batches)
-
-
-def _risk_table(spark: SparkSession, version: str) -> DataFrame:
-    return spark.read.parquet(f"{version}/risk_table")
