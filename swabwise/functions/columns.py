@@ -6,12 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(columns: Mapping[str, Column]) -> list[Column]:
-    """Each column under its name, ready for `select` or `agg`."""
-    return [column.alias(name) for name, column in columns.items()]
+def named(columns: Mapping[str, Column | str | int]) -> list[Column]:
+    """Each column or constant under its name, ready for `select` or `agg`."""
+    return [F.lit(column).alias(name) for name, column in columns.items()]
+
+
+def rows_of(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
+    """A generator for `select` or `agg` that emits one row for each mapping of names to values.
+
+    In `agg` it unfolds the finished aggregates, so a long report costs no more than a wide one.
+    """
+    return F.inline(F.array(*[F.struct(*named(row)) for row in rows]))
 
 
 def name_and_value(columns: Iterable[str]) -> Column:
     """A generator for `select` that emits one (name, value) row for each of the columns."""
-    entries = ", ".join(f"'{column}', {column}" for column in columns)
-    return F.explode(F.expr(f"map({entries})"))
+    return rows_of({"name": column, "value": F.col(column)} for column in columns)

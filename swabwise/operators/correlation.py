@@ -6,10 +6,10 @@ zero. A constant column gives null, where Spark's own `corr` fails under ANSI ru
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.columns import name_and_value, named
+from swabwise.functions.columns import name_and_value, named, rows_of
 from swabwise.functions.stats import pearson
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES
@@ -42,21 +42,20 @@ def label_correlations(
 ) -> DataFrame:
     """(feature, cases, correlation) of each column with the label, within each `by` group."""
     counts = Counts(cases)
-
-    def sums(column: str) -> Column:
-        terms = {"x": column, "xx": f"{column} * {column}", "xy": f"{column} * label"}
-        return F.struct(*named({name: counts.sum(term) for name, term in terms.items()}))
-
+    sums = rows_of(
+        {
+            "feature": column,
+            "x": counts.sum(column),
+            "xx": counts.sum(f"{column} * {column}"),
+            "xy": counts.sum(f"{column} * label"),
+        }
+        for column in columns
+    )
     # The label is 0 or 1, so its sum and its sum of squares are both the number of positives.
-    correlation = pearson("cases", "sums.x", "positives", "sums.xx", "positives", "sums.xy")
+    correlation = pearson("cases", "x", "positives", "xx", "positives", "xy")
     return (
         cases.groupBy(*by)
-        .agg(
-            counts.total().alias("cases"),
-            counts.positives().alias("positives"),
-            *named({column: sums(column) for column in columns}),
-        )
-        .unpivot([*by, "cases", "positives"], None, "feature", "sums")
+        .agg(counts.total().alias("cases"), counts.positives().alias("positives"), sums)
         .select(*by, "feature", "cases", correlation.alias("correlation"))
     )
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from swabwise.functions.verdicts import decision
 from swabwise.operators.evaluation import usable_scores
+from swabwise.operators.skew import shuffled
 
 
 def model_disagreement(scores: DataFrame, cases: DataFrame) -> DataFrame:
@@ -15,7 +16,7 @@ def model_disagreement(scores: DataFrame, cases: DataFrame) -> DataFrame:
     gaps between two tools add up to the difference of their summed risks, so the pairs are read
     off those sums.
     """
-    sums = _sum_by_line_up(_latest_scores_per_case(scores).join(cases, "case_id"))
+    sums = _sum_by_line_up(_latest_scores_per_case(scores).join(shuffled(cases), "case_id"))
     seats = sums.select(
         "cases",
         "seat",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import LEVELS, profile_codes, profile_number
-from swabwise.functions.columns import named
+from swabwise.functions.columns import rows_of
 from swabwise.operators.encode import encode_requests
 from swabwise.operators.tally import Counts
 
@@ -14,15 +14,14 @@ from swabwise.operators.tally import Counts
 def code_shares(coded: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the `rows` with each possible `code` of each `feature`, and their `share`."""
     counts = Counts(coded)
-    by_code = {
-        feature: F.array(*[counts.where(f"{feature} = {code}") for code in range(levels)])
+    codes = rows_of(
+        {"feature": feature, "code": code, "rows": counts.where(f"{feature} = {code}")}
         for feature, levels in LEVELS.items()
-    }
+        for code in range(levels)
+    )
     return (
         coded.groupBy(*by)
-        .agg(counts.total().alias("total"), *named(by_code))
-        .unpivot([*by, "total"], None, "feature", "by_code")
-        .select(*by, "total", "feature", F.posexplode("by_code").alias("code", "rows"))
+        .agg(counts.total().alias("total"), codes)
         .select(*by, "feature", "code", "rows", F.try_divide("rows", "total").alias("share"))
     )
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swabwise.functions.columns import rows_of
 from swabwise.functions.stats import is_probability, log_loss
 from swabwise.functions.verdicts import decision
 from swabwise.operators.skew import salted_join
@@ -74,19 +75,18 @@ def error_rates(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def class_report(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision, recall and F1 of each group for both labels, even one that never occurs."""
     counts = Counts(predictions)
-    classes = [
-        F.struct(
-            F.lit(label).alias("label"),
-            counts.where(f"label = {label}").alias("support"),
-            counts.where(f"prediction = {label}").alias("predicted"),
-            counts.where(f"label = {label} AND prediction = {label}").alias("hits"),
-        )
+    classes = rows_of(
+        {
+            "label": label,
+            "support": counts.where(f"label = {label}"),
+            "predicted": counts.where(f"prediction = {label}"),
+            "hits": counts.where(f"label = {label} AND prediction = {label}"),
+        }
         for label in (0, 1)
-    ]
+    )
     return (
         predictions.groupBy(*by)
-        .agg(F.array(*classes).alias("classes"))
-        .select(*by, F.inline("classes"))
+        .agg(classes)
         .selectExpr(
             "*",
             "try_divide(hits, predicted) AS precision_score",

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import OUTCOME_CODES, spells
-from swabwise.functions.columns import named
+from swabwise.functions.columns import named, rows_of
 from swabwise.functions.csv_lines import field_count, line_field, parse_line
 from swabwise.schema import ANSWERS, CASE_FILE_FIELDS, OUTCOME
 
@@ -71,18 +71,16 @@ def line_accounts(lines: DataFrame) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The type that each answer column would be given in each file, and in all files together."""
-    found = {
-        answer: F.expr(f"struct(count({answer}) AS filled, bit_or({answer}) AS seen)")
+    found = rows_of(
+        {"column_name": answer, "filled": F.count(answer), "seen": F.bit_or(answer)}
         for answer in ANSWERS
-    }
+    )
     per_file = (
         lines.select("file_name", parse_line(F.col("line_text")).alias("record"))
         .select("file_name", "record.*")
         .withColumns({answer: _shape(answer) for answer in ANSWERS})
         .groupBy("file_name")
-        .agg(*named(found))
-        .unpivot("file_name", None, "column_name", "found")
-        .select("file_name", "column_name", "found.*")
+        .agg(found)
     )
     overall = per_file.groupBy("column_name").agg(_type_name(F.bit_or("seen")).alias("overall"))
     # `overall` has one row per answer column: nine.

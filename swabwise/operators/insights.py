@@ -18,7 +18,7 @@ from swabwise.functions.coding import (
     OUTCOME_CODES,
     outcome_name,
 )
-from swabwise.functions.columns import named
+from swabwise.functions.columns import named, rows_of
 from swabwise.functions.stats import chi_square, exact_product
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES, OUTCOME, SYMPTOMS
@@ -37,11 +37,14 @@ RISK_GROUPS = {
 NOTABLE_LIFT = Fraction(17, 10)
 
 
-def preview(
-    cases: DataFrame, order: Sequence[str] = ("case_id",), rows: int = PREVIEW_ROWS
-) -> DataFrame:
-    """The first few cases in the given order; each task keeps only its own first few."""
-    return cases.orderBy(*[F.asc_nulls_last(column) for column in order]).limit(rows)
+def preview(cases: DataFrame, key: str = "case_id", rows: int = PREVIEW_ROWS) -> DataFrame:
+    """The few cases with the lowest keys, in order.
+
+    The last key to show is found from the key alone. That bound reaches the scan of the other
+    columns, which can then skip all files that lie beyond it.
+    """
+    last_key = cases.select(key).orderBy(key).limit(rows).agg(F.max(key)).scalar()
+    return cases.filter(F.col(key) <= last_key).orderBy(key).limit(rows)
 
 
 def high_risk_cases(cases: DataFrame) -> DataFrame:
@@ -114,27 +117,25 @@ def insight_report(cases: DataFrame) -> DataFrame:
 
     The total and the five symptom rows are always there; other rows only if they have cases.
     """
-    counts = Counts(cases)
-    counted = {"total/all/all": counts.total()}
+    conditions = {("total", "all", "all"): "true"}
     for outcome, label in OUTCOME_CODES.items():
-        counted[f"outcome/all/{outcome}"] = counts.where(f"label = {label}")
+        conditions["outcome", "all", outcome] = f"label = {label}"
         for insight, feature in (("age", "age_60_above"), ("contact", "known_contact")):
             for code in range(LEVELS[feature]):
-                in_group = f"label = {label} AND {feature} = {code}"
-                counted[f"{insight}/{code}/{outcome}"] = counts.where(in_group)
+                conditions[insight, str(code), outcome] = f"label = {label} AND {feature} = {code}"
     for symptom in SYMPTOMS:
-        counted[f"symptom/{symptom}/positive"] = counts.positives(f"{symptom} = 1")
+        conditions["symptom", symptom, "positive"] = f"label = 1 AND {symptom} = 1"
 
+    counts = Counts(cases)
+    rows = rows_of(
+        {"insight": insight, "item": item, "outcome": outcome, "cases": counts.where(condition)}
+        for (insight, item, outcome), condition in conditions.items()
+    )
+    prevalence = F.when(F.col("insight") == "symptom", F.try_divide("cases", "positives"))
     return (
-        cases.agg(counts.positives().alias("positives"), *named(counted))
-        .unpivot("positives", None, "key", "cases")
-        .selectExpr(
-            "split_part(key, '/', 1) AS insight",
-            "split_part(key, '/', 2) AS item",
-            "split_part(key, '/', 3) AS outcome",
-            "cases",
-            "if(key LIKE 'symptom/%', try_divide(cases, positives), NULL) AS prevalence",
-        )
+        cases.agg(rows, counts.positives().alias("positives"))
+        .withColumn("prevalence", prevalence)
+        .drop("positives")
         .filter("cases > 0 OR insight IN ('total', 'symptom')")
     )
 
@@ -187,21 +188,21 @@ def indicator_strength(cases: DataFrame) -> DataFrame:
         "confirmed_contact": RISK_GROUPS["confirmed"],
     }
     counts = Counts(cases)
-
-    def by_label(condition: str) -> Column:
-        return F.array(counts.negatives(condition), counts.positives(condition))
-
-    present = {name: by_label(condition) for name, condition in indicators.items()}
-    table = (
-        cases.agg(by_label("true").alias("everyone"), *named(present))
-        .unpivot("everyone", None, "indicator", "present")
-        .selectExpr(
-            "indicator",
-            "present[1] AS with_positive",
-            "present[0] AS with_negative",
-            "everyone[1] - present[1] AS without_positive",
-            "everyone[0] - present[0] AS without_negative",
-        )
+    present = rows_of(
+        {
+            "indicator": name,
+            "with_positive": counts.positives(condition),
+            "with_negative": counts.negatives(condition),
+        }
+        for name, condition in indicators.items()
+    )
+    totals = named({"positives": counts.positives(), "negatives": counts.negatives()})
+    table = cases.agg(present, *totals).selectExpr(
+        "indicator",
+        "with_positive",
+        "with_negative",
+        "positives - with_positive AS without_positive",
+        "negatives - with_negative AS without_negative",
     )
     a, b, c, d = table.columns[1:]
     rate_with, rate_without = (F.expr(f"try_divide({x}, {x} + {y})") for x, y in ((a, b), (c, d)))

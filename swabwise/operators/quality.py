@@ -13,7 +13,7 @@ from swabwise.functions.coding import (
     is_recognised,
     outcome_code,
 )
-from swabwise.functions.columns import named
+from swabwise.functions.columns import rows_of
 from swabwise.schema import ANSWERS, FEATURES, FORM_BOXES, OUTCOME
 
 
@@ -33,25 +33,25 @@ def spellings(records: DataFrame) -> DataFrame:
 
 def unknown_rates(records: DataFrame, by: str = "site_id") -> DataFrame:
     """Per group and feature, the cases whose answer is `missing` or `unreadable`."""
-    answers = {
-        feature: F.struct(
-            F.expr(f"count_if({feature} != '')").alias("filled"),
-            F.count_if(is_recognised(feature)).alias("recognised"),
-        )
+    answers = rows_of(
+        {
+            "feature": feature,
+            "filled": F.count_if(F.col(feature) != ""),
+            "recognised": F.count_if(is_recognised(feature)),
+        }
         for feature in FEATURES
-    }
+    )
     return (
         records.filter(is_case())
         .groupBy(by)
-        .agg(F.count("*").alias("cases"), *named(answers))
-        .unpivot([by, "cases"], None, "feature", "answers")
+        .agg(F.count("*").alias("cases"), answers)
         .selectExpr(
             by,
             "feature",
             "cases",
-            "cases - answers.filled AS missing",
-            "answers.filled - answers.recognised AS unreadable",
-            "(cases - answers.recognised) / cases AS unknown_share",
+            "cases - filled AS missing",
+            "filled - recognised AS unreadable",
+            "(cases - recognised) / cases AS unknown_share",
         )
     )
 

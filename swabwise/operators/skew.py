@@ -26,6 +26,15 @@ def hot_keys(rows: DataFrame, key: str) -> list:
     return [value for value, count in commonest if count > max(pieces, total / pieces)]
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Mark a side that grows with the data, so that its join is a shuffle and never a broadcast.
+
+    Spark estimates a few narrow columns of a wide, well compressed table at a tenth of their true
+    size or less, and would otherwise broadcast millions of rows.
+    """
+    return rows.hint("merge")
+
+
 def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataFrame:
     """Inner join of `many`, where a key may repeat without limit, to `one`, where it is unique.
 
@@ -34,8 +43,8 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataF
     """
     hot = hot_keys(many, key)
     if not hot:
-        return many.join(one, key)
+        return many.join(shuffled(one), key)
     salts = F.when(F.col(key).isin(hot), piece_count(many.sparkSession)).otherwise(1)
     scattered = many.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return scattered.join(copied, [key, "_salt"]).drop("_salt")
+    return scattered.join(shuffled(copied), [key, "_salt"]).drop("_salt")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from swabwise.jobs.forest_training import train_forest
+from swabwise.parallel import map_concurrently
 from swabwise.sources.folders import staging_folder, work_folder
 from swabwise.sources.tables import read_table, table_path
 from swabwise.streaming import cases, live_accuracy, requests, retraining
@@ -25,6 +26,8 @@ _ARRIVAL = {
     "score_requests": "received_at",
     "triage_scores": "scored_at",
 }
+# The bulk of the register's bytes. No stream reads these columns, so a replay does not copy them.
+_UNREAD = ("person_id", "site_id", "test_date", "remark")
 _POLLING = "100 milliseconds"
 
 
@@ -115,12 +118,13 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replays(spark: SparkSession, data_dir: str, folder: str, *names: str) -> list[Replay]:
     """Hold tables back in `folder`, all on the timeline of the first."""
-    tables = {name: read_table(spark, data_dir, name) for name in names}
+    tables = {name: read_table(spark, data_dir, name).drop(*_UNREAD) for name in names}
     timeline = Timeline.spanning(tables[names[0]], _ARRIVAL[names[0]], WAVES)
-    return [
-        Replay.of_rows(rows, timeline.wave_of(_ARRIVAL[name]), f"{folder}/{name}")
-        for name, rows in tables.items()
-    ]
+
+    def hold(name: str) -> Replay:
+        return Replay.of_rows(tables[name], timeline.wave_of(_ARRIVAL[name]), f"{folder}/{name}")
+
+    return map_concurrently(spark, hold, names)
 
 
 def _run_per_wave(replays: Sequence[Replay], start: Callable[[], StreamingQuery]) -> None:

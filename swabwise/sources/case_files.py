@@ -28,6 +28,7 @@ _VERBATIM_OPTIONS = {
 # A restored file is a folder named `delivery=<file name>.parts`.
 _PARTS_COLUMN = "delivery"
 _PARTS_SUFFIX = ".parts"
+_LINES_PER_PIECE = 100_000
 
 
 def read_case_files(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
@@ -63,10 +64,12 @@ def export_lines(lines: DataFrame, folder: str) -> None:
 def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Write archived lines as CSV files that are read back under their original names.
 
-    Each file becomes a folder of parts, so that a huge one is written by many tasks.
+    Each file becomes a folder of parts. Its lines are gathered in pieces, so that a small file
+    has one part and a huge one is written by many tasks.
     """
     delivery = F.concat("file_name", F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN)
-    labelled = lines.select(*partition_by, delivery, "line_text").hint("rebalance", _PARTS_COLUMN)
+    pieces = lines.repartition("file_name", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
+    labelled = pieces.select(*partition_by, delivery, "line_text")
     _verbatim_writer(labelled).partitionBy(*partition_by, _PARTS_COLUMN).csv(folder)
 
 

@@ -17,7 +17,7 @@ from swabwise.sources.case_files import watch_case_files
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.tables import read_table_at, watch_table
 from swabwise.sources.versions import read_current
-from swabwise.streaming.runner import one_version_per_batch, start
+from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
 
 _LOADED_TEXTS = ("file_name", "record_ref")
 _LOADED_CODES = ("label", *FEATURES)
@@ -60,7 +60,8 @@ def start_insights(
     )
     sink = one_version_per_batch(output_dir, "insights", lambda batch: batch)
     writer = figures.writeStream.outputMode("complete").foreachBatch(sink)
-    return start(writer, output_dir, interval)
+    with query_settings(spark, BOUNDED_STATE):
+        return start(writer, output_dir, interval)
 
 
 def read_insights(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -83,10 +84,12 @@ def start_case_updates(
         quarantine(spark, output_dir).upsert(without_case(updates))
         changes = newer_changes(status_changes(updates), statuses.read()).persist()
         try:
-            # Counting also tells Spark their true size: for a few, the register is not shuffled.
-            if changes.count():
+            # This also tells Spark their true size: for a few, the register is not shuffled.
+            first, last = changes.agg(F.min("case_id"), F.max("case_id")).first()
+            if first is not None:
                 records = read_table_at(spark, register_dir, "case_records")
-                statuses.upsert(with_earlier_status(changes, records))
+                in_range = records.filter(F.col("case_id").between(first, last))
+                statuses.upsert(with_earlier_status(changes, in_range))
         finally:
             changes.unpersist()
 

@@ -10,7 +10,7 @@ from swabwise.operators.tally import tally
 from swabwise.sources.tables import watch_table
 from swabwise.sources.versions import find_current_version, read_current
 from swabwise.streaming.combine import fold_copies
-from swabwise.streaming.runner import one_version_per_batch, start, state_on_disk
+from swabwise.streaming.runner import GROWING_STATE, one_version_per_batch, query_settings, start
 
 _GROUP = ("model_name", "result_date")
 
@@ -43,7 +43,7 @@ def start_live_accuracy(
 
     sink = one_version_per_batch(output_dir, "tally", add_to_tally)
     writer = votes.join(results, "case_id").writeStream.foreachBatch(sink)
-    with state_on_disk(spark):
+    with query_settings(spark, GROWING_STATE):
         return start(writer, output_dir, interval)
 
 

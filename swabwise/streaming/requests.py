@@ -16,7 +16,7 @@ from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.tables import watch_table
 from swabwise.sources.versions import current_version, find_current_version, publish
 from swabwise.streaming.combine import fold_copies
-from swabwise.streaming.runner import start, state_on_disk
+from swabwise.streaming.runner import GROWING_STATE, query_settings, start
 
 ANSWER = "request_id bigint, p_positive double, prediction int, verdict string"
 
@@ -73,7 +73,7 @@ def start_hourly_counts(
     )
     table = _hour_table(spark, output_dir)
     writer = hours.writeStream.outputMode("update").foreachBatch(lambda rows, _: table.upsert(rows))
-    with state_on_disk(spark):
+    with query_settings(spark, GROWING_STATE):
         return start(writer, output_dir, interval)
 
 

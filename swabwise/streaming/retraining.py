@@ -24,7 +24,7 @@ from swabwise.sources.versions import (
     version_number,
 )
 from swabwise.streaming.requests import ANSWER
-from swabwise.streaming.runner import one_version_per_batch, start
+from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
 
 # A smaller gain in log loss is rounding noise, as when the same batch is run twice.
 _MIN_GAIN = 1e-9
@@ -47,7 +47,8 @@ def start_retraining(
         promote_if_better(pin(counts), model_dir, spec)
 
     writer = tally(cases, by=["split"]).writeStream.outputMode("complete").foreachBatch(retrain)
-    return start(writer, model_dir, interval)
+    with query_settings(spark, BOUNDED_STATE):
+        return start(writer, model_dir, interval)
 
 
 def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP_FOREST) -> bool:

@@ -1,6 +1,6 @@
 """Starting streaming queries, and applying each of their batches exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +9,21 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from swabwise.sources import folders
 from swabwise.sources.versions import find_current_version, new_version
 
-_STATE_ON_DISK = {
+# State that grows with the stream lives in RocksDB, where it can outgrow memory. In format 3 a
+# join opens one database per partition instead of four.
+GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# State with a fixed, small number of groups would leave most of a cluster's partitions empty, yet
+# each of them would write a file with every batch.
+BOUNDED_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in `output_dir`, on a timer or for what has arrived."""
@@ -25,10 +32,10 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state in RocksDB, where it can outgrow memory."""
-    earlier = {name: spark.conf.get(name, None) for name in _STATE_ON_DISK}
-    for name, value in _STATE_ON_DISK.items():
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Queries started in this block keep `settings`; the session gets its own back afterwards."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield

@@ -12,11 +12,15 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session whose time zone has a half-hour offset and summer time; no result may notice."""
+    """A session whose time zone has a half-hour offset and summer time; no result may notice.
+
+    Generated code that does not compile is an error here, where Spark would only run slower.
+    """
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.fallback", "false")
         .config("spark.sql.session.timeZone", "America/St_Johns")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
