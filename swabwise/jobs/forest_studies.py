@@ -13,7 +13,7 @@ from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, SHALLOW_FOREST,
 from swabwise.models.scoring import answer_requests, predict
 from swabwise.models.store import publish_model
 from swabwise.operators.correlation import ranked_label_correlations
-from swabwise.operators.draws import exact_split_tally, random_split_tally
+from swabwise.operators.draws import pinned_split, random_split_tally
 from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
 from swabwise.operators.insights import PREVIEW_ROWS, headline_columns, standard_insights
 from swabwise.operators.splits import IS_TEST, TEST, THREE_WAY, TRAIN, part
@@ -84,7 +84,7 @@ def balanced_forest_study(
     counts of each part as `evaluation`, and `answers`.
     """
     requests = read_table_at(spark, request_dir, "score_requests")
-    counts = pin(exact_split_tally(tally(delivered_cases(spark, case_dir, by_name)), THREE_WAY))
+    counts = pinned_split(delivered_cases(spark, case_dir, by_name), THREE_WAY)
     train = part(counts, TRAIN)
     forest = fit_forest(train, BALANCED_FOREST)
     risks = forest.risk_table(spark)

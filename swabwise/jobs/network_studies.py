@@ -5,7 +5,7 @@ The first stage turns delivered CSV files into a `train_val` and a `final_test`
 files, and opens the latter only once training has ended.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from swabwise.functions.verdicts import WITH_ADVICE
@@ -20,11 +20,10 @@ from swabwise.models.network import (
 )
 from swabwise.models.scoring import answer_requests, predict
 from swabwise.models.store import publish_model
-from swabwise.operators.draws import exact_split_tally
+from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import PLAIN_VALIDATION, TEST, TRAIN, part
 from swabwise.operators.tally import tally
-from swabwise.sources.small_frames import pin
 from swabwise.sources.split_files import FINAL_TEST, TRAIN_VAL, read_split_part
 from swabwise.sources.tables import read_table_at
 from swabwise.sources.versions import current_version
@@ -61,16 +60,14 @@ def train_from_splits(
     test as `test_scores` and, given requests, their `answers`.
     """
     splits = current_version(spark, split_dir)
-
-    def read_tally(folder: str) -> DataFrame:
-        return tally(read_split_part(spark, splits, folder, spec.features), spec.features)
-
-    counts = pin(exact_split_tally(read_tally(TRAIN_VAL), PLAIN_VALIDATION))
+    train_val = read_split_part(spark, splits, TRAIN_VAL, spec.features)
+    counts = pinned_split(train_val, PLAIN_VALIDATION, spec.features)
     networks = fit_network(part(counts, TRAIN), spec)
     risks = networks[-1].risk_table(spark)
 
     per_epoch = predict(counts, risk_tables(spark, networks))
-    test_scores = accuracy_and_loss(predict(read_tally(FINAL_TEST), risks))
+    final_test = read_split_part(spark, splits, FINAL_TEST, spec.features)
+    test_scores = accuracy_and_loss(predict(tally(final_test, spec.features), risks))
     tables = {
         "history": accuracy_and_loss(per_epoch, ["epoch", "split"]),
         "test_scores": test_scores.withColumns({"epoch": F.lit(spec.epochs), "split": F.lit(TEST)}),

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.jobs.inputs import delivered_cases, registered_cases
-from swabwise.operators.draws import exact_split_tally
+from swabwise.operators.draws import pinned_split
 from swabwise.operators.feature_selection import MIN_CORRELATION, screen_by_correlation
 from swabwise.operators.file_audit import dropped_lines, line_accounts
 from swabwise.operators.insights import high_risk_cases
 from swabwise.operators.quality import sort_requests
 from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, part
-from swabwise.operators.tally import expand, tally
+from swabwise.operators.tally import expand
 from swabwise.schema import FEATURES, OUTCOME
 from swabwise.sources.small_frames import pin
 from swabwise.sources.split_files import write_split_pair
@@ -71,5 +71,5 @@ def save_holdout(cases: DataFrame, split_dir: str, features: Sequence[str] = FEA
     one pass over the cases and works although delivered lines have no key. Equal rows end up next
     to each other.
     """
-    counts = pin(exact_split_tally(tally(cases, features), HOLDOUT))
+    counts = pinned_split(cases, HOLDOUT, features)
     write_split_pair(expand(part(counts, TRAIN)), expand(part(counts, TEST)), split_dir, features)

@@ -23,7 +23,7 @@ from swabwise.functions.coding import LEVELS, OUTCOME_CODES
 from swabwise.functions.verdicts import THRESHOLD
 from swabwise.models.inputs import all_profiles, with_class_weights
 from swabwise.operators.splits import SEED
-from swabwise.operators.tally import tally
+from swabwise.operators.tally import count_cases, tally
 from swabwise.schema import FEATURES
 from swabwise.sources.small_frames import from_rows, pin
 
@@ -36,6 +36,9 @@ _BUNDLE_BUDGET = 2_000
 # Fixed, because MLlib seeds its bootstrap per partition: any cluster grows the same trees.
 _TRAINING_PARTITIONS = 4
 
+# MLlib refuses fewer rows than a feature has codes.
+_MIN_ROWS = max(LEVELS.values())
+
 
 @dataclass(frozen=True)
 class ForestSpec:
@@ -91,18 +94,20 @@ class Forest:
 
 def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest:
     """Fit a forest on coded cases or a tally of them."""
-    counts = pin(tally(cases, spec.features))
-    has_cases = not counts.isEmpty()
-    if not has_cases:
+    counts = pin(tally(cases, spec.features).filter("cases > 0"))
+    total = count_cases(counts)
+    if total == 0:
         _log.warning("No training cases: the forest will give every profile a risk of 50%.")
         even_odds = [[0] * len(spec.features) + [label, 1] for label in OUTCOME_CODES.values()]
         counts = from_rows(cases.sparkSession, even_odds, counts.schema)
+    if total < _MIN_ROWS:
+        counts = counts.withColumn("cases", F.col("cases") * _MIN_ROWS)
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features")
     classifier = _Classifier(
         numTrees=spec.trees,
         maxDepth=spec.max_depth,
         weightCol="weight",
-        bootstrap=has_cases,
+        bootstrap=total > 0,
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=spec.seed,

@@ -19,10 +19,10 @@ from swabwise.models.forest import (
 )
 from swabwise.models.network import FULL_NETWORK, NETWORK_WITHOUT_SEX, NetworkSpec, fit_network
 from swabwise.models.scoring import predict
-from swabwise.operators.draws import exact_split_tally
+from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
 from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, assign_folds, part
-from swabwise.operators.tally import Counts, tally
+from swabwise.operators.tally import Counts, tally, with_empty_groups
 from swabwise.parallel import map_concurrently
 from swabwise.schema import FEATURES
 from swabwise.sources.small_frames import pin
@@ -51,7 +51,7 @@ def fit_and_predict(train: DataFrame, test: DataFrame, spec: Spec) -> DataFrame:
 
 def compare_models(cases: DataFrame, candidates: Mapping[str, Spec] = CANDIDATES) -> DataFrame:
     """The confusion counts of every candidate on one stratified fifth that none has seen."""
-    counts = pin(exact_split_tally(tally(cases), HOLDOUT))
+    counts = pinned_split(cases, HOLDOUT)
 
     def try_out(name: str) -> DataFrame:
         predicted = fit_and_predict(part(counts, TRAIN), part(counts, TEST), candidates[name])
@@ -71,7 +71,8 @@ def search_depth(
 
     Returns a row per depth, the shallowest of the best marked `chosen`, and the refitted forest.
     """
-    counts = pin(tally(assign_folds(cases, folds), spec.features, by=["fold"]))
+    by_fold = tally(assign_folds(cases, folds), spec.features, by=["fold"])
+    counts = pin(with_empty_groups(by_fold, "fold", range(folds)))
 
     def try_out(trial: tuple[int, int]) -> DataFrame:
         depth, fold = trial
@@ -82,8 +83,7 @@ def search_depth(
     trials = map_concurrently(cases.sparkSession, try_out, product(depths, range(folds)))
     is_best = F.row_number().over(Window.orderBy("loss", "max_depth")) == 1
     scores = pin(accuracy_and_loss(_union(trials), ["max_depth"]).withColumn("chosen", is_best))
-    best = scores.filter("chosen").first()
-    depth = best["max_depth"] if best else min(depths)
+    depth = scores.filter("chosen").first()["max_depth"]
     return scores, fit_forest(counts, replace(spec, max_depth=depth))
 
 

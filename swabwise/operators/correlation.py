@@ -11,20 +11,15 @@ from pyspark.sql import functions as F
 
 from swabwise.functions.columns import name_and_value, named, rows_of
 from swabwise.functions.stats import pearson
-from swabwise.operators.tally import Counts, tally
+from swabwise.operators.tally import Counts, tally, with_empty_groups
 from swabwise.schema import FEATURES
 
 
 def correlation_matrix(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """(column_a, column_b, correlation) for every ordered pair of the features and the label."""
     columns = [*features, "label"]
-    cells = tally(cases, features)
-    # A row that stands for no case keeps the whole matrix in the result when there are no cases.
-    blank = cases.sparkSession.range(1, numPartitions=1).selectExpr(
-        *[f"0 AS {column}" for column in cells.columns]
-    )
     paired = (
-        cells.unionByName(blank)
+        with_empty_groups(tally(cases, features), "label", [0])
         .select("*", name_and_value(columns).alias("column_a", "x"))
         .select("*", name_and_value(columns).alias("column_b", "y"))
     )

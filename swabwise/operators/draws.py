@@ -17,6 +17,9 @@ from pyspark.sql.types import DataType, IntegerType, StringType, StructField, St
 
 from swabwise.operators import splits
 from swabwise.operators.splits import HOLDOUT, SEED, TEST, TEST_SHARE, TRAIN, Cut, quotas
+from swabwise.operators.tally import tally, with_empty_groups
+from swabwise.schema import FEATURES
+from swabwise.sources.small_frames import pin
 
 # Tasks carry this code with them, so the library need not be installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -57,6 +60,14 @@ def exact_split_tally(
     return _draw_per_group(counts, by, seed, "split", StringType(), draw)
 
 
+def pinned_split(
+    cases: DataFrame, cuts: Sequence[Cut], features: Sequence[str] = FEATURES
+) -> DataFrame:
+    """Scan the cases now and split their tally exactly. Every part occurs, even without cases."""
+    split = exact_split_tally(tally(cases, features), cuts)
+    return pin(with_empty_groups(split, "split", [TRAIN, *(cut.name for cut in cuts)]))
+
+
 def resample_tally(
     counts: DataFrame, resamples: int, by: Sequence[str] = (), seed: int = SEED
 ) -> DataFrame:

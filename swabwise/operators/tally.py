@@ -8,13 +8,14 @@ half of all cases costs no more than a rare one.
 Operators that count take either coded cases or a tally, and give the same result for both.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.schema import FEATURES
+from swabwise.sources.small_frames import from_rows
 
 ROWS_PER_PARTITION = 10_000_000
 _ROWS_PER_CHUNK = 100_000
@@ -66,6 +67,17 @@ def tally(
     return cases.groupBy(*by, *features, "label").agg(Counts(cases).total().alias("cases"))
 
 
+def count_cases(cases: DataFrame) -> int:
+    """How many cases there are in coded cases or a tally."""
+    return cases.agg(Counts(cases).total()).first()[0]
+
+
+def with_empty_groups(counts: DataFrame, column: str, values: Iterable) -> DataFrame:
+    """Add a row of no cases for each value, so that a report by `column` leaves none out."""
+    blanks = [[value if name == column else 0 for name in counts.columns] for value in values]
+    return counts.unionByName(from_rows(counts.sparkSession, blanks, counts.schema))
+
+
 def expand(counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
     """Turn a pinned tally back into one row per case.
 
@@ -74,7 +86,7 @@ def expand(counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> D
     """
     keys = [column for column in counts.columns if column != "cases"]
     chunk = min(_ROWS_PER_CHUNK, rows_per_partition)
-    total = counts.agg(Counts(counts).total()).first()[0]
+    total = count_cases(counts)
     cores = counts.sparkSession.sparkContext.defaultParallelism
     partitions = max(1, ceil(total / rows_per_partition), min(cores, ceil(total / chunk)))
     return (

@@ -9,7 +9,7 @@ from swabwise.models import selection
 from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, fit_forest
 from swabwise.models.network import FULL_NETWORK, Network, risk_tables
 from swabwise.models.scoring import predict, with_evidence
-from swabwise.operators.draws import exact_split_tally
+from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import (
     HOLDOUT_THEN_PLAIN,
@@ -19,10 +19,9 @@ from swabwise.operators.splits import (
     part,
     random_split,
 )
-from swabwise.operators.tally import tally
 from swabwise.plans.inputs import coded_cases
 from swabwise.sources.folders import work_folder
-from swabwise.sources.small_frames import from_rows, pin
+from swabwise.sources.small_frames import from_rows
 from swabwise.sources.tables import table_path
 from swabwise.sources.versions import read_current
 
@@ -46,7 +45,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced forest's answer to every possible form, with the cases behind each answer."""
-    counts = pin(exact_split_tally(tally(coded_cases(spark, data_dir)), THREE_WAY))
+    counts = pinned_split(coded_cases(spark, data_dir), THREE_WAY)
     forest = fit_forest(part(counts, TRAIN), BALANCED_FOREST)
     return with_evidence(forest.risk_table(spark), counts)
 

@@ -1,4 +1,4 @@
-"""Small tables that are mostly odd rows. All content, garbled text too, is made up for the tests."""
+"""Small tables of mostly odd rows. All content, garbled text too, is made up for the tests."""
 
 import csv
 import io
@@ -17,7 +17,7 @@ _SPELLINGS = {
     "known_contact": ["Contact with confirmed", "ABROAD", "abroad", "Other", 'at "work", maybe'],
 }
 _REMARKS = [None, None, "a, b", 'says "no"', "rack A\\B\\", " padded ", '"', "38,4 °C " * 2000]
-_FILE_NAMES = ["a.csv", "007", "b 1+1=2 100%.csv", "in/box/Île.csv", "_first", ".hidden", "[x]*", ""]
+_FILES = ["a.csv", "007", "b 1+1=2 100%.csv", "in/box/Île.csv", "_first", ".hidden", "[x]*", ""]
 _TOOLS = ["gate", "Gate", "card", "Pilot β", "", None]
 _RISKS = [0.0, 0.07, 0.29, 0.4999, 0.5, 0.57, 0.0625, 0.1875, 1.0, -1.0, 35.0, float("nan"), None]
 
@@ -92,7 +92,7 @@ def _lines(rng):
     stray = ["", " ", ",", CASE_FILE_HEADER, "﻿" + CASE_FILE_HEADER, hot.replace(",", ";")]
     lines = [
         (name, number, rng.choice([text(), text(), text(), hot, hot, rng.choice(stray)]))
-        for name in _FILE_NAMES
+        for name in _FILES
         for number in range(1, 60)
     ]
     lines += [

@@ -71,7 +71,7 @@ def test_stream_scoring_answers_each_delivery(spark, sample_dir, sample_cases, s
     assert_sound_answers(answers, sample_requests, sample_cases, tolerance=0.04)
 
 
-def test_live_scoring_answers_each_delivery_and_never_swaps_back(spark, sample_dir, sample_requests):
+def test_live_scoring_misses_nothing_and_never_swaps_back(spark, sample_dir, sample_requests):
     answers = replays.stream_retrain_and_swap(spark, sample_dir).toArrow().to_pandas()
     assert sorted(answers["request_id"]) == sorted(sample_requests["request_id"])
     scored = answers.merge(sample_requests.drop_duplicates()).sort_values("received_at")

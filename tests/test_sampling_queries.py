@@ -93,8 +93,9 @@ def test_quantiles_are_near_their_ranks(spark, sample_dir):
     rows = by_key(
         triage.approx_score_quantiles(spark, sample_dir), "model_name", "label", "percent_point"
     )
-    sql = "SELECT model_name, label, list(risk ORDER BY risk) AS risks FROM predictions GROUP BY ALL"
-    groups = run_sql(sample_dir, f"WITH {PREDICTIONS} {sql}").to_pylist()
+    sql = f"""WITH {PREDICTIONS}
+        SELECT model_name, label, list(risk ORDER BY risk) AS risks FROM predictions GROUP BY ALL"""
+    groups = run_sql(sample_dir, sql).to_pylist()
     assert len(rows) == 5 * len(groups)
     for group in groups:
         risks = np.array(group["risks"])
