@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,19 +20,12 @@ from swabwise.jobs import (
 from swabwise.models.forest import ForestSpec
 from swabwise.models.network import NetworkSpec
 from swabwise.models.selection import CANDIDATES
-from swabwise.plans import analysis, features, loading, modelling, replays, studies, triage
+from swabwise.plans.catalog import QUERIES
 from swabwise.sources.versions import publish, read_current
 from swabwise.streaming import cases, live_accuracy, requests, retraining
 
 ROWS_SHOWN = 100
 
-QUERIES = {
-    name: function
-    for module in (loading, analysis, features, modelling, studies, triage, replays)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def query(
     spark: SparkSession, name: str, data_dir: str, output_dir: str | None = None
@@ -96,6 +90,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command: print what it returns, or wait for the stream that it starts."""
     arguments = vars(build_parser().parse_args(argv))
     command, settings = arguments.pop("command"), dict(arguments.pop("conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("swabwise").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"swabwise {command.__name__}")
     spark = builder.config(map={"spark.ui.enabled": "false", **settings}).getOrCreate()
 
@@ -148,12 +144,12 @@ def _reading(annotation: object) -> dict[str, object]:
         int | None: {"type": int},
         float: {"type": float},
         tuple[int, ...]: {"type": int, "nargs": "+"},
-        ForestSpec: {"type": _spec_by_name(ForestSpec)},
-        NetworkSpec: {"type": _spec_by_name(NetworkSpec)},
+        ForestSpec: _spec_reading(ForestSpec),
+        NetworkSpec: _spec_reading(NetworkSpec),
     }[annotation]
 
 
-def _spec_by_name(kind: type) -> Callable[[str], ForestSpec | NetworkSpec]:
+def _spec_reading(kind: type) -> dict[str, object]:
     specs = {name: spec for name, spec in CANDIDATES.items() if isinstance(spec, kind)}
 
     def look_up(name: str) -> ForestSpec | NetworkSpec:
@@ -161,7 +157,7 @@ def _spec_by_name(kind: type) -> Callable[[str], ForestSpec | NetworkSpec]:
             raise argparse.ArgumentTypeError(f"choose from {', '.join(specs)}")
         return specs[name]
 
-    return look_up
+    return {"type": look_up, "metavar": "|".join(specs)}
 
 
 def _setting(text: str) -> tuple[str, str]:

@@ -12,6 +12,7 @@ from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS
 # with more fields than `maxColumns`, which a long remark that lost its quotes could reach.
 CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "262144"}
 
+# A quote that opens a field, and all that follows up to the quote that closes it.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 

@@ -12,7 +12,7 @@ from swabwise.schema import FEATURES, TABLES, typed
 from swabwise.sources import folders
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.small_frames import pin
-from swabwise.sources.tables import read_table_at
+from swabwise.sources.tables import read_table_at, written_to
 from swabwise.sources.versions import (
     complete_versions,
     new_version,
@@ -78,8 +78,7 @@ def refresh_counts(
         history = history.unionByName(spark.read.schema(history.schema).parquet(*applied))
 
     with new_version(spark, counts_dir) as version:
-        changes.coded_changes(updates, COUNTED_FEATURES).write.parquet(f"{version}/applied")
-        winners = spark.read.schema(history.schema).parquet(f"{version}/applied")
+        winners = written_to(version, changes.coded_changes(updates, COUNTED_FEATURES), "applied")
         moves = changes.group_moves(winners, history, group)
         movement = pin(changes.apply_moves(counts, moves, group))
         after = movement.selectExpr(*group, "cases_after AS cases").filter("cases > 0")

@@ -34,7 +34,7 @@ _MIN_BUNDLES = 8
 _BUNDLE_BUDGET = 2_000
 
 # Fixed, because MLlib seeds its bootstrap per partition: any cluster grows the same trees.
-_TRAINING_PARTITIONS = 4
+_TRAINING_PARTITIONS = 2
 
 # MLlib refuses fewer rows than a feature has codes.
 _MIN_ROWS = max(LEVELS.values())
@@ -151,5 +151,7 @@ class _Model(RandomForestClassificationModel):
 
 
 class _Classifier(RandomForestClassifier):
+    """MLlib's classifier, returning a `_Model`."""
+
     def _create_model(self, java_model) -> _Model:
         return _Model(java_model)

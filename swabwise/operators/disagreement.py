@@ -62,12 +62,12 @@ def _latest_scores_per_case(scores: DataFrame) -> DataFrame:
 def _sum_by_line_up(scored: DataFrame) -> DataFrame:
     """Per line-up and seat in it, the number of cases and the sum of that seat's risks."""
 
-    def judged(score: Column) -> Column:
+    def with_outcome(score: Column) -> Column:
         right = decision(score["risk"]) == F.col("label")
         return F.struct(score["model"].alias("model"), right.alias("right"))
 
     return (
-        scored.withColumn("line_up", F.transform("scores", judged))
+        scored.withColumn("line_up", F.transform("scores", with_outcome))
         .select("line_up", F.posexplode("scores.risk").alias("seat", "risk"))
         .groupBy("line_up", "seat")
         .agg(F.count("*").alias("cases"), F.sum("risk").alias("risk_sum"))

@@ -31,7 +31,7 @@ def people_tested(cases: DataFrame) -> DataFrame:
     )
     overall = per_site.agg(
         F.coalesce(F.sum("cases"), F.lit(0)).alias("cases"),
-        *[F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in people],
+        *[F.hll_union_agg(name).alias(name) for name in people],
     )
     estimates = [F.hll_sketch_estimate(name).alias(name) for name in people]
     return (

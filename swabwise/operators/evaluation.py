@@ -46,6 +46,25 @@ def accuracy_and_loss(predictions: DataFrame, by: Sequence[str] = ()) -> DataFra
     )
 
 
+def tools_against_model(scores: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Each tool's accuracy and loss beside a model's, on the cases that the model has predicted.
+
+    The model's prediction counts once for every score of its case, so both face the same test.
+    """
+    own = predictions.selectExpr(
+        "case_id", "label", "p_positive AS own_risk", "prediction AS own_prediction"
+    )
+    both = match_scores(scores, own)
+    counts, label = Counts(both), F.col("label")
+    return both.groupBy("model_name").agg(
+        counts.total().alias("predictions"),
+        counts.share(IS_RIGHT).alias("tool_accuracy"),
+        counts.share("own_prediction = label").alias("own_accuracy"),
+        counts.mean(log_loss(label, F.col("p_positive"))).alias("tool_loss"),
+        counts.mean(log_loss(label, F.col("own_risk"))).alias("own_loss"),
+    )
+
+
 def confusion(predictions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """`cases`, `positives`, the four confusion counts and `accuracy` of each group."""
     counts = Counts(predictions)

@@ -14,6 +14,7 @@ from swabwise.functions.coding import (
     outcome_code,
 )
 from swabwise.functions.columns import rows_of
+from swabwise.operators.tally import Counts
 from swabwise.schema import ANSWERS, FEATURES, FORM_BOXES, OUTCOME
 
 
@@ -56,6 +57,27 @@ def unknown_rates(records: DataFrame, by: str = "site_id") -> DataFrame:
     )
 
 
+def unknown_outcomes(records: DataFrame) -> DataFrame:
+    """Per feature, the positive rate of unknown answers beside that of real answers coded 0.
+
+    Coding merges the two, so a `rate_ratio` far from 1 is a signal that the models never see.
+    """
+    known = {name: F.when(is_recognised(name), answer_code(name)) for name in FEATURES}
+    cases = records.filter(is_case()).withColumns({"label": outcome_code(), **known})
+    counts = Counts(cases)
+    rates = rows_of(
+        {
+            "feature": feature,
+            "unknown_cases": counts.where(f"{feature} IS NULL"),
+            "unknown_rate": counts.share("label = 1", among=f"{feature} IS NULL"),
+            "zero_cases": counts.where(f"{feature} = 0"),
+            "zero_rate": counts.share("label = 1", among=f"{feature} = 0"),
+        }
+        for feature in FEATURES
+    )
+    return cases.agg(rates).withColumn("rate_ratio", F.try_divide("unknown_rate", "zero_rate"))
+
+
 def sort_requests(requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide requests, once each, into those the form could have sent and those it could not.
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from math import inf
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,12 +11,20 @@ from pyspark.sql import functions as F
 from swabwise.operators.skew import piece_count
 from swabwise.operators.tally import Counts
 
+_MAX_QUANTILES = 1000
+
 
 def slice_edges(scores: DataFrame, slices: int | None = None) -> list[float]:
-    """Values that cut `p_positive` into slices of about equal size, a few per shuffle partition."""
+    """Values that cut `p_positive` into slices of about equal size, a few per shuffle partition.
+
+    Beyond a thousand they are interpolated, so that the sketch does not grow with the cluster.
+    """
     slices = slices or piece_count(scores.sparkSession)
-    points = [index / slices for index in range(1, slices + 1)]
-    return scores.approxQuantile("p_positive", points, 0.25 / slices)
+    measured = np.linspace(0, 1, min(slices, _MAX_QUANTILES) + 1)
+    quantiles = scores.approxQuantile("p_positive", measured.tolist(), 0.25 / len(measured))
+    if not quantiles:
+        return []
+    return np.interp(np.arange(1, slices + 1) / slices, measured, quantiles).tolist()
 
 
 def ranking_quality(

@@ -64,6 +64,11 @@ def site_unknown_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unknown_rates(read_table(spark, data_dir, "case_records"))
 
 
+def unknown_answer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether reading an unknown answer as no is harmless, or hides a different positive rate."""
+    return quality.unknown_outcomes(read_table(spark, data_dir, "case_records"))
+
+
 def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Form requests as the numeric features that models expect, redeliveries included."""
     coded = encode.encode_requests(read_table(spark, data_dir, "score_requests"))

@@ -108,6 +108,18 @@ FROM raw_answers WHERE corona IN ('positive', 'negative') AND column_name <> 'co
 GROUP BY site_id, column_name
 """
 
+UNKNOWN_OUTCOMES = f"""
+WITH {_RAW_ANSWERS}
+SELECT column_name AS feature,
+    count(*) FILTER (code IS NULL) AS unknown_cases,
+    avg((corona = 'positive')::INT) FILTER (code IS NULL) AS unknown_rate,
+    count(*) FILTER (code = 0) AS zero_cases,
+    avg((corona = 'positive')::INT) FILTER (code = 0) AS zero_rate,
+    unknown_rate / nullif(zero_rate, 0) AS rate_ratio
+FROM raw_answers WHERE corona IN ('positive', 'negative') AND column_name <> 'corona'
+GROUP BY column_name
+"""
+
 REQUEST_FEATURES = f"""
 WITH {CODED_REQUESTS}
 SELECT request_id, {each(FEATURES, "{0}::DOUBLE AS {0}")} FROM coded_requests

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.jobs import forest_training, resumable_training, serving
 from swabwise.models import selection
 from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, fit_forest
-from swabwise.models.network import FULL_NETWORK, Network, risk_tables
+from swabwise.models.importance import permutation_importance
+from swabwise.models.network import FULL_NETWORK, Network, fit_network, risk_tables
 from swabwise.models.scoring import predict, with_evidence
 from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import (
     HOLDOUT_THEN_PLAIN,
+    TEST,
     THREE_WAY,
     TRAIN,
     exact_split,
@@ -43,6 +45,13 @@ def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_forest(train, DEEP_FOREST).importances(spark)
 
 
+def net_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that the network relies on most, by what shuffling each costs on test cases."""
+    counts = pinned_split(coded_cases(spark, data_dir), HOLDOUT_THEN_PLAIN)
+    network = fit_network(part(counts, TRAIN), FULL_NETWORK)[-1]
+    return permutation_importance(part(counts, TEST), network.risk_table(spark))
+
+
 def balanced_risk_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balanced forest's answer to every possible form, with the cases behind each answer."""
     counts = pinned_split(coded_cases(spark, data_dir), THREE_WAY)

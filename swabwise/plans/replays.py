@@ -97,8 +97,8 @@ def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as results stream in, and answer requests with the best forest so far.
 
-    Both queries keep running throughout. The result has a row for every delivered request, with
-    the `model_version` that answered it.
+    Scoring begins with the first forest, and neither query stops after that. The result has a row
+    for every delivered request, with the `model_version` that answered it.
     """
     output_dir = work_folder(spark, "stream_retrain_and_swap")
     model_dir = f"{output_dir}/model"
@@ -106,13 +106,13 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
         records, forms = _replays(spark, data_dir, folder, "case_records", "score_requests")
         trainer = retraining.start_retraining(spark, records.inbox, model_dir, _POLLING)
         running.callback(trainer.stop)
+        _feed(trainer, records, wave=0)
         scorer = retraining.start_live_scoring(spark, forms.inbox, model_dir, output_dir, _POLLING)
         running.callback(scorer.stop)
-        for wave in range(WAVES):
-            records.deliver(wave)
-            trainer.processAllAvailable()
-            forms.deliver(wave)
-            scorer.processAllAvailable()
+        _feed(scorer, forms, wave=0)
+        for wave in range(1, WAVES):
+            _feed(trainer, records, wave)
+            _feed(scorer, forms, wave)
     return retraining.read_live_answers(spark, output_dir)
 
 
@@ -132,3 +132,8 @@ def _run_per_wave(replays: Sequence[Replay], start: Callable[[], StreamingQuery]
         for replay in replays:
             replay.deliver(wave)
         start().awaitTermination()
+
+
+def _feed(query: StreamingQuery, replay: Replay, wave: int) -> None:
+    replay.deliver(wave)
+    query.processAllAvailable()

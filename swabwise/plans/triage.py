@@ -5,8 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.models import scoring
+from swabwise.models.forest import DEEP_FOREST
+from swabwise.models.selection import fit_and_predict
 from swabwise.operators import disagreement, estimates, evaluation, ranking
 from swabwise.operators.insights import SEGMENT
+from swabwise.operators.splits import TEST, TRAIN, part, random_split
 from swabwise.plans.inputs import coded_cases
 from swabwise.sources.tables import read_table
 
@@ -57,6 +60,13 @@ def model_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return disagreement.model_disagreement(scores, coded_cases(spark, data_dir, features=()))
 
 
+def forest_versus_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the main forest beats each tool, on scored cases that it has not learnt from."""
+    split = random_split(coded_cases(spark, data_dir))
+    held_out = fit_and_predict(part(split, TRAIN), part(split, TEST), DEEP_FOREST)
+    return evaluation.tools_against_model(read_table(spark, data_dir, "triage_scores"), held_out)
+
+
 def render_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The decision, percentage and text that a person is shown for each logged risk."""
     rendered = scoring.render_verdicts(read_table(spark, data_dir, "triage_scores"))

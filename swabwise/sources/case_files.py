@@ -68,8 +68,11 @@ def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = (
     has one part and a huge one is written by many tasks.
     """
     delivery = F.concat("file_name", F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN)
-    pieces = lines.repartition("file_name", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
-    labelled = pieces.select(*partition_by, delivery, "line_text")
+    labelled = (
+        lines.withColumn("piece", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
+        .hint("rebalance", "file_name", "piece")
+        .select(*partition_by, delivery, "line_text")
+    )
     _verbatim_writer(labelled).partitionBy(*partition_by, _PARTS_COLUMN).csv(folder)
 
 
@@ -79,13 +82,12 @@ def _verbatim_writer(lines: DataFrame) -> DataFrameWriter:
 
 def _file_name() -> Column:
     """The name of the file a row comes from; for a restored file, the name in its folder."""
-    path = F.col("_metadata.file_path")
-    parent = F.substring_index(F.substring_index(path, "/", -2), "/", 1)
-    prefix = f"{_PARTS_COLUMN}="
-    value = F.substring(parent, len(prefix) + 1, F.length(parent) - len(prefix + _PARTS_SUFFIX))
-    is_restored = parent.startswith(prefix) & parent.endswith(_PARTS_SUFFIX)
+    tail = F.substring_index("_metadata.file_path", "/", -2)
+    prefix, suffix = f"{_PARTS_COLUMN}=", f"{_PARTS_SUFFIX}/"
+    value = F.substring_index(F.substring_index(tail, suffix, 1), "=", -1)
+    is_restored = tail.startswith(prefix) & tail.contains(suffix)
     # Paths are escaped as URIs, and a partition value once more by the writer.
-    name = F.when(is_restored, _unescape(value)).otherwise(F.substring_index(path, "/", -1))
+    name = F.when(is_restored, _unescape(value)).otherwise(F.substring_index(tail, "/", -1))
     return _unescape(name).alias("file_name")
 
 

@@ -14,12 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if the folder is missing."""
-    file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def names_descending(spark: SparkSession, folder: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, each fetched only when it is asked for."""
+    file_system, location = _resolve(spark, f"{folder}/{pattern}")
+    return (status.getPath().getName() for status in reversed(file_system.globStatus(location)))
 
 
 def make_folder(spark: SparkSession, folder: str) -> str:
@@ -48,7 +46,7 @@ def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     file_system, location = _resolve(spark, path)
     with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return getattr(spark._jvm, "org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:

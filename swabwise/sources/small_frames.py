@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from swabwise.sources.folders import work_folder
+from swabwise.sources.tables import written_to
 
 MAX_LOCAL_ROWS = 100_000
 
@@ -31,6 +32,4 @@ def pin(frame: DataFrame, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
     head = frame.limit(max_local_rows + 1).toArrow()
     if head.num_rows <= max_local_rows:
         return spark.createDataFrame(head.combine_chunks(), frame.schema).coalesce(1)
-    path = f"{work_folder(spark, 'pinned')}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return written_to(work_folder(spark, "pinned"), frame)

@@ -1,4 +1,4 @@
-"""The Parquet input tables, read with their declared schemas."""
+"""Parquet tables, always read with a declared schema."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,3 +31,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def watch_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below `inbox` as rows of the table `name`."""
     return spark.readStream.schema(TABLES[name]).options(**INBOX_OPTIONS).parquet(inbox)
+
+
+def written_to(folder: str, rows: DataFrame, name: str = "rows") -> DataFrame:
+    """Compute `rows` now into a new table of `folder`, and read on from there."""
+    rows.write.parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

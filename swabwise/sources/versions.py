@@ -7,11 +7,11 @@
 
 Every write goes to a new numbered folder and readers take the newest complete one. A rerun
 therefore doubles nothing, tables that belong together change together, and a failed run leaves
-the earlier output readable. Nothing is deleted; expiring old versions is up to the storage's
-retention rules. A folder takes one writer at a time.
+the earlier output readable. Nothing is deleted; expiring old versions is up to the folder's
+owner. A folder takes one writer at a time.
 """
 
-import re
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -20,25 +20,28 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.parallel import map_concurrently
 from swabwise.sources import folders
 
-_VERSION_NAME = re.compile(r"v\d{8}")
+_log = logging.getLogger(__name__)
+
+_VERSION_NAMES = "v" + "[0-9]" * 8
 _MARKER = "_COMPLETE"
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an empty folder that becomes the current version if the block ends without error."""
-    names = _version_names(spark, folder)
-    number = int(names[-1][1:]) + 1 if names else 1
+    newest = next(_versions(spark, folder), None)
+    number = version_number(newest) + 1 if newest else 1
     version = folders.make_folder(spark, f"{folder}/v{number:08d}")
     yield version
     folders.write_text(spark, f"{version}/{_MARKER}", "")
+    _log.info("Completed %s", version)
 
 
 def complete_versions(spark: SparkSession, folder: str) -> Iterator[str]:
     """The paths of all complete versions, newest first."""
-    for name in reversed(_version_names(spark, folder)):
-        if folders.exists(spark, f"{folder}/{name}/{_MARKER}"):
-            yield f"{folder}/{name}"
+    for version in _versions(spark, folder):
+        if folders.exists(spark, f"{version}/{_MARKER}"):
+            yield version
 
 
 def find_current_version(spark: SparkSession, folder: str) -> str | None:
@@ -75,5 +78,5 @@ def read_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{current_version(spark, folder)}/{table}")
 
 
-def _version_names(spark: SparkSession, folder: str) -> list[str]:
-    return [name for name in folders.list_names(spark, folder) if _VERSION_NAME.fullmatch(name)]
+def _versions(spark: SparkSession, folder: str) -> Iterator[str]:
+    return (f"{folder}/{name}" for name in folders.names_descending(spark, folder, _VERSION_NAMES))

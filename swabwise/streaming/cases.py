@@ -14,8 +14,9 @@ from swabwise.operators.updates import (
 )
 from swabwise.schema import FEATURES, OUTCOME, SYMPTOMS, typed
 from swabwise.sources.case_files import watch_case_files
+from swabwise.sources.folders import staging_folder
 from swabwise.sources.keyed_table import KeyedTable
-from swabwise.sources.tables import read_table_at, watch_table
+from swabwise.sources.tables import read_table_at, watch_table, written_to
 from swabwise.sources.versions import read_current
 from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
 
@@ -82,16 +83,14 @@ def start_case_updates(
 
     def merge(updates: DataFrame, _batch_id: int) -> None:
         quarantine(spark, output_dir).upsert(without_case(updates))
-        changes = newer_changes(status_changes(updates), statuses.read()).persist()
-        try:
-            # This also tells Spark their true size: for a few, the register is not shuffled.
+        with staging_folder(spark, "changes") as folder:
+            # Once written, their true size is known: for a few, the register is not shuffled.
+            changes = written_to(folder, newer_changes(status_changes(updates), statuses.read()))
             first, last = changes.agg(F.min("case_id"), F.max("case_id")).first()
             if first is not None:
                 records = read_table_at(spark, register_dir, "case_records")
                 in_range = records.filter(F.col("case_id").between(first, last))
                 statuses.upsert(with_earlier_status(changes, in_range))
-        finally:
-            changes.unpersist()
 
     writer = watch_table(spark, inbox, "case_updates").writeStream.foreachBatch(merge)
     return start(writer, output_dir, interval)

@@ -4,6 +4,8 @@ Two independent queries meet in a model folder. One promotes a new forest whenev
 current one; the other looks up the current one for each batch of requests.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +28,8 @@ from swabwise.sources.versions import (
 from swabwise.streaming.requests import ANSWER
 from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
 
+_log = logging.getLogger(__name__)
+
 # A smaller gain in log loss is rounding noise, as when the same batch is run twice.
 _MIN_GAIN = 1e-9
 
@@ -64,8 +68,10 @@ def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP
     challenger = fit_forest(part(counts, TRAIN), spec)
     scores = test(challenger.risk_table(spark))
     if champion := find_current_version(spark, model_dir):
+        loss = scores.first()["loss"]
         loss_to_beat = test(stored_risk_table(spark, champion)).first()["loss"]
-        if loss_to_beat is None or scores.first()["loss"] > loss_to_beat - _MIN_GAIN:
+        if loss is None or loss > loss_to_beat - _MIN_GAIN:
+            _log.info("Keeping %s: test loss %s against %s", champion, loss_to_beat, loss)
             return False
     publish_model(spark, challenger, model_dir, test_scores=scores)
     return True
@@ -74,10 +80,9 @@ def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP
 def start_live_scoring(
     spark: SparkSession, inbox: str, model_dir: str, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Answer every request with the model that is current when its batch starts.
-
-    A request that comes before the first promotion fails the query, and is answered on restart.
-    """
+    """Answer every request with the model that is current when its batch starts."""
+    if find_current_version(spark, model_dir) is None:
+        raise FileNotFoundError(f"{model_dir} holds no model to begin with")
 
     def answer(requests: DataFrame) -> DataFrame:
         version = current_version(spark, model_dir)

@@ -80,8 +80,8 @@ def _records(rng):
 
 def _lines(rng):
     def text():
-        reference = rng.choice(["T1", "#2", " T3", None])
-        fields = [reference, "01-02-2023", *_answers(rng).values(), rng.choice(_REMARKS), "", "x"]
+        record_ref = rng.choice(["T1", "#2", " T3", None])
+        fields = [record_ref, "01-02-2023", *_answers(rng).values(), rng.choice(_REMARKS), "", "x"]
         line = io.StringIO()
         quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
         length = rng.choice([12] * 8 + [2, 7, 8, 9, 11, 13, 14])

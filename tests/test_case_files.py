@@ -11,8 +11,8 @@ from swabwise.sources.versions import read_current
 from tests.support import frame, tuples, write_rows
 
 
-def line(reference, result="positive", remark=""):
-    return f"{reference},2023-02-01,TRUE,FALSE,FALSE,FALSE,FALSE,{result},Yes,male,Abroad,{remark}"
+def line(record_ref, result="positive", remark=""):
+    return f"{record_ref},2023-02-01,TRUE,FALSE,FALSE,FALSE,FALSE,{result},Yes,male,Abroad,{remark}"
 
 
 def file_content(*lines, ending="\n"):

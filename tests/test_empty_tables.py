@@ -2,7 +2,8 @@
 
 import pytest
 
-from swabwise.cli import QUERIES
+from swabwise.plans.catalog import QUERIES
+from tests.support import tuples
 
 FIXED_ROWS = {
     "approx_people_tested": 1,
@@ -15,6 +16,7 @@ FIXED_ROWS = {
     "forest_study_job": 1,
     "indicator_strength": 9,
     "insight_report": 6,
+    "net_feature_importance": 8,
     "net_holdout_job": 41,
     "net_training_resume": 20,
     "select_features": 8,
@@ -23,9 +25,14 @@ FIXED_ROWS = {
     "total_cases": 1,
     "train_correlation_matrix": 81,
     "train_label_correlation": 9,
+    "unknown_answer_outcomes": 8,
 }
 
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_runs_without_rows(spark, empty_dir, name):
     assert len(QUERIES[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
+
+
+def test_nobody_tested_is_estimated_as_zero(spark, empty_dir):
+    assert tuples(QUERIES["approx_people_tested"](spark, empty_dir)) == [("all", None, 0, 0, 0)]

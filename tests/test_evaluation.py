@@ -3,6 +3,8 @@
 import random
 from statistics import mean
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.sql import functions as F
@@ -38,9 +40,11 @@ def test_ranking_equals_comparing_all_pairs_wherever_the_slices_end(spark, rows,
     assert result == pytest.approx((len(positives), len(negatives), auc, precision))
 
 
-def test_risks_in_a_narrow_range_still_get_many_slices(spark):
-    scores = spark.range(10_000).select((0.3 + F.col("id") * 1e-12).alias("p_positive"))
-    assert len(set(slice_edges(scores, slices=20))) == 20
+@pytest.mark.parametrize("slices", [20, 5000])
+def test_risks_in_a_narrow_range_still_get_even_slices(spark, slices):
+    risks = 0.3 + np.linspace(0, 1e-3, 100_000) ** 2
+    edges = slice_edges(spark.createDataFrame(pa.table({"p_positive": risks})), slices)
+    assert np.bincount(np.searchsorted(edges, risks)).max() < 3 * len(risks) / slices
 
 
 def test_a_risk_on_a_threshold_reaches_it(spark):

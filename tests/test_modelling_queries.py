@@ -2,12 +2,14 @@
 
 from math import ceil, sqrt
 
+import numpy as np
 import pandas as pd
 import pytest
 
-from swabwise.plans import modelling, replays
+from swabwise.plans import modelling, replays, triage
+from swabwise.plans.inputs_sql import PREDICTIONS
 from swabwise.schema import FEATURES, FEATURES_WITHOUT_SEX
-from tests.support import by_key
+from tests.support import by_key, run_sql
 from tests.yardsticks import (
     assert_sound_answers,
     best_accuracy,
@@ -47,6 +49,28 @@ def test_importance_lies_between_a_features_worth_alone_and_on_top(spark, sample
     assert [row.place for row in ranked] == list(range(1, 9))
 
 
+def test_the_network_relies_on_fever_but_hardly_on_sex(spark, sample_dir):
+    rows = by_key(modelling.net_feature_importance(spark, sample_dir), "feature")
+    ranked = sorted(rows.values(), key=lambda row: -row.loss_rise)
+    assert [row.place for row in ranked] == list(range(1, 9))
+    assert abs(rows["sex"].loss_rise) < 0.01 < rows["fever"].loss_rise
+
+
+def test_tools_meet_the_forest_on_held_out_cases_only(spark, awkward_dir):
+    forest = modelling.forest_predictions(spark, awkward_dir).filter("split = 'test'")
+    scores = run_sql(awkward_dir, f"WITH {PREDICTIONS} FROM predictions").to_pandas()
+    tools = scores.merge(forest.toArrow().to_pandas()).groupby("model_name", dropna=False)
+    rows = by_key(triage.forest_versus_triage(spark, awkward_dir), "model_name")
+    assert len(rows) == tools.ngroups > 0
+    for name, both in tools:
+        row = rows[None if pd.isna(name) else name]
+        assert row.predictions == len(both)
+        for side, risk, says in (("tool", "risk", "says"), ("own", "p_positive", "prediction")):
+            chance = np.where(both["label"] == 1, both[risk], 1 - both[risk]).clip(1e-7, 1 - 1e-7)
+            assert row[f"{side}_accuracy"] == pytest.approx((both[says] == both["label"]).mean())
+            assert row[f"{side}_loss"] == pytest.approx(-np.log(chance).mean())
+
+
 def test_balanced_risks_follow_the_shares_within_each_label(spark, sample_dir, sample_cases):
     table = modelling.balanced_risk_table(spark, sample_dir).toArrow().to_pandas()
     assert len(table) == len(table.drop_duplicates(list(FEATURES))) == 384

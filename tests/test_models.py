@@ -1,5 +1,7 @@
 """Models fitted on a tally learn what they would learn from the rows."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.ml import Pipeline
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from swabwise.jobs import resumable_training
 from swabwise.jobs.serving import ask
 from swabwise.models.forest import Forest, ForestSpec, fit_forest, training_rows
+from swabwise.models.importance import permutation_importance
 from swabwise.models.inputs import all_profiles, profile_grid
 from swabwise.models.network import Network, NetworkSpec, fit_network, layer_views, loss_gradient
 from swabwise.models.scoring import predict
@@ -17,7 +20,7 @@ from swabwise.models.store import load_model, publish_model
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES
-from tests.support import tally_frame, tuples
+from tests.support import by_key, frame, tally_frame, tuples
 
 SMALL_FOREST = ForestSpec(trees=10, features=("known_contact", "fever"))
 
@@ -106,6 +109,30 @@ def test_a_network_learns_an_interaction_at_any_size(spark, either_but_not_both,
     assert scores.loss == pytest.approx(-0.9 * np.log(0.9) - 0.1 * np.log(0.1), abs=0.01)
 
 
+def test_permutation_importance_is_the_mean_over_all_shuffles(spark):
+    risk_of = {(0, 0): 0.1, (0, 1): 0.3, (0, 2): 0.6, (1, 0): 0.5, (1, 1): 0.2, (1, 2): 0.9}
+    fevers, contacts, labels = (1, 1, 0, 0, 0), (2, 0, 1, 0, 0), (1, 1, 1, 0, 0)
+
+    def loss(fevers, contacts):
+        risks = np.array([risk_of[profile] for profile in zip(fevers, contacts)])
+        return -np.log(np.where(labels, risks, 1 - risks)).mean()
+
+    cells = [
+        ({"fever": fever, "known_contact": contact}, label, 1)
+        for fever, contact, label in zip(fevers, contacts, labels)
+    ]
+    table = [(*profile, risk) for profile, risk in risk_of.items()]
+    risks = frame(spark, "fever int, known_contact int, p_positive double", table)
+    rows = by_key(permutation_importance(tally_frame(spark, cells), risks), "feature")
+    shuffled_losses = {
+        "fever": np.mean([loss(order, contacts) for order in permutations(fevers)]),
+        "known_contact": np.mean([loss(fevers, order) for order in permutations(contacts)]),
+        "sex": loss(fevers, contacts),
+    }
+    for feature, shuffled in shuffled_losses.items():
+        assert rows[feature].loss_rise == pytest.approx(shuffled - loss(fevers, contacts))
+
+
 @pytest.mark.parametrize(
     "fit",
     [lambda cases: fit_forest(cases, SMALL_FOREST), lambda cases: fit_network(cases)[-1]],

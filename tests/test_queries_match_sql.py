@@ -25,6 +25,7 @@ STATED_QUERIES = {
     loading.high_risk_segment: loading_sql.HIGH_RISK_CASES,
     loading.raw_value_audit: loading_sql.SPELLING_COUNTS,
     loading.site_unknown_rates: loading_sql.UNKNOWN_RATES,
+    loading.unknown_answer_outcomes: loading_sql.UNKNOWN_OUTCOMES,
     loading.encode_requests: loading_sql.REQUEST_FEATURES,
     loading.validate_requests: loading_sql.BAD_REQUESTS,
     loading.upsert_case_updates: loading_sql.UPDATED_CASES,

@@ -58,6 +58,13 @@ def test_parts_have_exact_sizes_however_many_cases_there_are(spark, rows, cuts,
     assert sizes.total() == rows
 
 
+def test_refining_the_histograms_more_often_gives_the_same_split(spark, monkeypatch):
+    cases = labelled(spark, 5000)
+    expected = tuples(exact_split(cases, THREE_WAY))
+    monkeypatch.setattr("swabwise.operators.splits._BIN_SHIFTS", (63, 60, 57, 54, 0))
+    assert tuples(exact_split(cases, THREE_WAY)) == expected
+
+
 def test_a_single_label_can_be_split(spark):
     split = exact_split(labelled(spark, 23).withColumn("label", F.lit(1)), HOLDOUT)
     assert tuples(split.groupBy("split").count()) == [("test", 5), ("train", 18)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swabwise.sources.folders import staging_folder, work_folder
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.small_frames import pin
-from swabwise.sources.versions import publish, read_current
+from swabwise.sources.versions import current_version, publish, read_current
 from tests.support import frame, tuples
 
 PAIR = "id bigint, value string"
@@ -31,6 +31,13 @@ def test_a_rerun_replaces_the_output_and_deletes_nothing(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_numbering_goes_on_after_old_versions_have_expired(spark, tmp_path):
+    for name in ("v00000099", "v00000007", "v00000100", "various"):
+        (tmp_path / name).mkdir()
+    publish(spark, str(tmp_path), numbers=spark.range(1))
+    assert current_version(spark, str(tmp_path)) == f"{tmp_path}/v00000101"
+
+
 def test_tables_of_a_failed_run_never_become_current(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_current(spark, str(tmp_path), "numbers")

@@ -145,6 +145,8 @@ def test_scoring_switches_to_a_better_model_and_only_then(spark, tmp_path, outpu
     model_dir = f"{tmp_path}/model"
     train = partial(retraining.start_retraining, spark, records.path, model_dir, spec=SMALL_FOREST)
     score = partial(retraining.start_live_scoring, spark, forms.path, model_dir, output_dir)
+    with pytest.raises(FileNotFoundError, match="no model"):
+        score()
     waves = [
         [record(number) for number in range(100)],
         [record(number, "positive", fever="true") for number in range(100, 200)],
