@@ -14,6 +14,7 @@ from swabwise.jobs import (
     network_studies,
     preparation,
     register_updates,
+    reports,
     resumable_training,
     serving,
 )
@@ -55,6 +56,8 @@ COMMANDS = (
     preparation.extract_high_risk,
     preparation.select_features,
     preparation.write_split_files,
+    reports.report_insights,
+    reports.report_triage,
     register_updates.store_cases,
     register_updates.merge_updates,
     register_updates.compact_cases,

@@ -1,5 +1,5 @@
 """Batch jobs. Each takes a session and paths, and writes its results to a versioned folder.
 
-`case_dir` holds delivered CSV files. `register_dir`, `update_dir`, `request_dir`, `line_dir` and
-`site_dir` hold Parquet data with the schemas in `swabwise.schema.TABLES`.
+`case_dir` holds delivered CSV files. `register_dir`, `update_dir`, `request_dir`, `score_dir`,
+`line_dir` and `site_dir` hold Parquet data with the schemas in `swabwise.schema.TABLES`.
 """

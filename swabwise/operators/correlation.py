@@ -16,7 +16,10 @@ from swabwise.schema import FEATURES
 
 
 def correlation_matrix(cases: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """(column_a, column_b, correlation) for every ordered pair of the features and the label."""
+    """(column_a, column_b, correlation) for every ordered pair of the features and the label.
+
+    Columns are paired on the tally, not on the cases. Without cases all correlations are null.
+    """
     columns = [*features, "label"]
     paired = (
         with_empty_groups(tally(cases, features), "label", [0])

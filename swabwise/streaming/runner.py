@@ -1,7 +1,8 @@
 """Starting streaming queries, and applying each of their batches exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,6 +25,8 @@ GROWING_STATE = {
 # each of them would write a file with every batch.
 BOUNDED_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_changing_settings = Lock()
+
 
 def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> StreamingQuery:
     """Start a query with its checkpoint in `output_dir`, on a timer or for what has arrived."""
@@ -34,17 +37,15 @@ def start(writer: DataStreamWriter, output_dir: str, interval: str | None) -> St
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Queries started in this block keep `settings`; the session gets its own back afterwards."""
-    earlier = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
+    with _changing_settings, ExitStack() as undo:
+        for name, value in settings.items():
+            earlier = spark.conf.get(name, None)
+            if earlier is None:
+                undo.callback(spark.conf.unset, name)
             else:
-                spark.conf.set(name, value)
+                undo.callback(spark.conf.set, name, earlier)
+            spark.conf.set(name, value)
+        yield
 
 
 def one_version_per_batch(

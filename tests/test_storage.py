@@ -2,6 +2,7 @@
 
 import random
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -85,6 +86,12 @@ def test_work_folders_are_new_and_inside_the_configured_folder(spark, tmp_path):
     assert sorted(map(str, Path(first).parent.iterdir())) == sorted([first, second])
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        work_folder(SimpleNamespace(sparkContext=context, conf={}), "job")
+
+
 @pytest.mark.parametrize(("max_local_rows", "is_stored"), [(50, False), (49, True)])
 def test_a_pinned_frame_is_whole_and_forgets_its_input(spark, tmp_path, max_local_rows, is_stored):
     spark.range(50).write.parquet(f"{tmp_path}/input")
