@@ -18,7 +18,9 @@ _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'
 
 def parse_line(line: Column) -> Column:
     """The twelve fields of a line as a struct, read just as the file reader reads them."""
-    return F.from_csv(line, CASE_FILE, CSV_DIALECT)
+    # Unlike the file reader, `from_csv` would take the character U+FFFF for the end of the line.
+    readable = F.replace(line, F.lit("\uffff"), F.lit("\N{REPLACEMENT CHARACTER}"))
+    return F.from_csv(readable, CASE_FILE, CSV_DIALECT)
 
 
 def line_field(line: Column, name: str) -> Column:

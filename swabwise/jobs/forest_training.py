@@ -92,6 +92,7 @@ def load_district_forest(spark: SparkSession, output_dir: str, district: str | N
 
 
 def _large_districts(counts: DataFrame) -> list[str | None]:
+    """The names of the districts that get a forest: at most one per listed site, and null."""
     sizes = positive_rates(counts, ["district"])
     large = sizes.filter(F.col("cases") >= MIN_CASES_FOR_A_MODEL).orderBy("district")
     return [row["district"] for row in large.collect()]

@@ -81,7 +81,7 @@ def test_loading_again_replaces_the_table(spark, tmp_path):
 
 
 def test_dropped_lines_are_quarantined_with_their_place(spark, tmp_path):
-    texts = [CASE_FILE_HEADER, line("A"), "", line("B", "Positive"), "cut,off"]
+    texts = [CASE_FILE_HEADER, line("A"), "", line("B", "Positive"), "cut,off", line('"C\uffff"')]
     rows = [(number, "a.csv", number, text) for number, text in enumerate(texts, start=1)]
     audit_lines(spark, write_rows(tmp_path / "lines", "case_file_lines", rows), f"{tmp_path}/out")
     quarantined = tuples(read_current(spark, f"{tmp_path}/out", "quarantine"))
