@@ -1,0 +1,52 @@
+"""Shuffling very many small records as a few compressed packets.
+
+A record for every word of a corpus costs several times the corpus as Spark rows. Here a task sends
+all its records for one bucket as a single value. Records are the columns of an int64 matrix.
+"""
+
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
+
+from swabwise.llm.words import run_heads
+
+PACKETS = "bucket long, fields int, records long, payload binary"
+_CODEC = "zstd"
+
+
+def pack(records: np.ndarray, keys: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """One packet for each bucket that the records' hashed `keys` lead to.
+
+    Bytes are stored plane by plane, so that the high bytes of small numbers compress to nothing.
+    """
+    order = np.sort(keys % buckets << 32 | np.arange(len(keys), dtype=np.uint64))
+    targets = (order >> 32).astype(np.int64)
+    firsts = np.flatnonzero(run_heads(targets))
+    bounds = np.append(firsts, len(keys))
+    ordered = records.take(order.astype(np.uint32), axis=1)
+    planes = ordered.view(np.uint8).reshape(*ordered.shape, 8).swapaxes(1, 2)
+    payloads = [
+        pa.compress(np.ascontiguousarray(planes[..., start:end]), _CODEC, asbytes=True)
+        for start, end in pairwise(bounds)
+    ]
+    return pa.record_batch(
+        {
+            "bucket": targets[firsts],
+            "fields": np.full(len(firsts), len(records), np.int32),
+            "records": np.diff(bounds),
+            "payload": pa.array(payloads, pa.binary()),
+        }
+    )
+
+
+def unpack(packets: pa.RecordBatch | pa.Table, fields: int) -> np.ndarray:
+    """The records of packets that all have this many fields."""
+    counts = packets["records"].to_pylist()
+    planes = np.empty((fields, 8, sum(counts)), np.uint8)
+    start = 0
+    for count, payload in zip(counts, packets["payload"]):
+        content = pa.decompress(payload.as_buffer(), fields * 8 * count, _CODEC)
+        planes[..., start : start + count] = np.frombuffer(content, np.uint8).reshape(fields, 8, -1)
+        start += count
+    return np.stack(list(planes.swapaxes(0, 1)), axis=2).view(np.int64)[..., 0]
