@@ -1,79 +1,39 @@
-"""The repeated part of a corpus's de Bruijn graph, and its compaction into nonbranching paths.
+"""Compacting the repeated part of a corpus's de Bruijn graph into nonbranching paths.
 
-Every run of k words is an edge, from the node of its first k - 1 words to that of its last k - 1.
-A document is a walk through this graph, and each step of it is a *visit*. An edge that is visited
-again is known by its source coordinates: the document and word at which an earlier visit starts.
-Edge i of a source then leads from its node i to its node i + 1, so a path is a range of numbers,
-and compacting the graph takes a fixed number of joins however long the paths are.
+Every run of k words is an edge, from the node of its first k - 1 words to that of its last k - 1,
+and a document is a walk through this graph. A repeated edge is known by its source coordinates: the
+document and word at which an earlier visit starts. Edge i of a source then leads from its node i to
+its node i + 1, so a path is a range of numbers, and compacting the graph takes a fixed number of
+joins however long the paths are.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swabwise.functions.columns import rows_of
-from swabwise.llm.packets import PACKETS, pack, unpack
+from swabwise.llm.edges import PAGE_EDGES
 from swabwise.llm.rows import IDENTITY
-from swabwise.llm.staging import shuffle_partitions
-from swabwise.llm.words import blocks, ngrams, run_heads, scramble, split_words
 
-# Paths and walks end at every so many edges of their source, which bounds each row and each group.
-PAGE_EDGES = 256
 PAGE = ["source_doc", "source_twin", "page"]
 
-_BLOCK_BYTES = 4 << 20
-_BUCKETS_PER_PARTITION = 4
-_STRETCH_EDGES = 1 << 14
-
-# A visit is (edge, doc, twin, start). A revisit is (doc, twin, start) and the same of its source.
-_VISIT_FIELDS, _REVISIT_FIELDS = 4, 6
-_NEXT_EDGE = np.array([[0], [0], [1], [0], [0], [1]])
-_WALK_COLUMNS = ("doc", "twin", "start", "source_doc", "source_twin", "entry", "exit", "page")
-
 
-def repeated_walks(texts: DataFrame, k: int) -> DataFrame:
-    """Where each document (IDENTITY, `text`) follows edges that were visited before.
+def glue_walks(pieces: DataFrame) -> DataFrame:
+    """Each document's longest walks along one PAGE of a source, from node `entry` to node `exit`.
 
-    From word `start` on, a walk follows one PAGE of its source from node `entry` to node `exit`.
-    Every visit but an edge's very first is in exactly one walk. Edges go by a 64-bit hash here.
-
-    Each block of texts settles its own repeats and sends on one visit for each distinct edge, so a
-    passage is not hot however many documents share it. The number of buckets grows with the text.
+    Pieces are joined where one stops at the node at which the next starts. The ends that find no
+    partner are those of the walks. A walk begins at word `start` of its own document.
     """
-    text_bytes = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
-    least = _BUCKETS_PER_PARTITION * shuffle_partitions(texts.sparkSession)
-    buckets = max(least, text_bytes // _BLOCK_BYTES)
-
-    def send_home(revisits: np.ndarray) -> pa.RecordBatch:
-        doc, twin, start = revisits[:3].view(np.uint64)
-        return pack(revisits, scramble(scramble(doc) + twin + start // _STRETCH_EDGES), buckets)
-
-    def visit_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in blocks(batch["text"], _BLOCK_BYTES):
-                firsts, revisits = _first_visits(_visits(batch[part], k))
-                yield pack(firsts, firsts[0].view(np.uint64), buckets)
-                yield send_home(revisits)
-
-    def settle_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        firsts = np.empty((_VISIT_FIELDS, 0), np.int64)
-        for batch in batches:
-            settled = pc.equal(batch["fields"], _REVISIT_FIELDS)
-            yield batch.filter(settled)
-            arrivals = unpack(batch.filter(pc.invert(settled)), _VISIT_FIELDS)
-            firsts, revisits = _first_visits(np.concatenate([firsts, arrivals], axis=1))
-            yield send_home(revisits)
-
+    course = [*IDENTITY, *PAGE, "shift"]
+    pieces = pieces.selectExpr("*", f"entry DIV {PAGE_EDGES} AS page", "start - entry AS shift")
+    starts, stops = (
+        pieces.select(*course, F.col(end).alias("node"), end) for end in ("entry", "exit")
+    )
     return (
-        texts.mapInArrow(visit_edges, PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(settle_edges, PACKETS)
-        .groupBy("bucket")
-        .applyInArrow(_walks, ", ".join(f"{name} long" for name in _WALK_COLUMNS))
+        starts.join(stops, [*course, "node"], "full")
+        .where(F.col("entry").isNull() | F.col("exit").isNull())
+        .withColumn("exit", F.lead("node").over(Window.partitionBy(*course).orderBy("node")))
+        .where(F.col("entry").isNotNull())
+        .selectExpr(*IDENTITY, "entry + shift AS start", *PAGE, "entry", "exit")
     )
 
 
@@ -117,50 +77,3 @@ def compact_paths(walks: DataFrame) -> DataFrame:
     heads = bounds.where(onward > 0).select(*PAGE, "number", F.col("node").alias("head"))
     tails = bounds.select(*PAGE, (F.col("number") - 1).alias("number"), F.col("node").alias("tail"))
     return heads.join(tails, [*PAGE, "number"]).drop("number")
-
-
-def _visits(batch: pa.RecordBatch, k: int) -> np.ndarray:
-    """The visits of a block of documents. Hashing is fastest in parts that fit the cache."""
-    parts = []
-    for part in blocks(batch["text"]):
-        edges = ngrams(split_words(batch["text"][part]), k)
-        doc, twin = (batch[name][part].to_numpy()[edges.owners] for name in IDENTITY)
-        parts.append(np.stack([edges.hashes.view(np.int64), doc, twin, edges.places]))
-    return np.concatenate(parts, axis=1)
-
-
-def _first_visits(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest of these visits to each edge, and all later ones as revisits of that one."""
-    order = np.argsort(visits[0])
-    heads = run_heads(visits[0][order])
-    shared = ~(heads & np.roll(heads, -1))
-    order, heads = order[shared], heads[shared]
-    group = np.cumsum(heads) - 1
-
-    places = visits[1:].take(order, axis=1)
-    sources = np.empty_like(places)
-    earliest = np.ones(len(order), bool)
-    for field, source in zip(places, sources):
-        contenders = np.where(earliest, field, np.iinfo(np.int64).max)
-        source[:] = np.minimum.reduceat(contenders, np.flatnonzero(heads))[group]
-        earliest &= field == source
-
-    # A document that is listed twice has the same earliest visit twice, of which one stays.
-    stays = np.ones(visits.shape[1], bool)
-    stays[order] = False
-    stays[order[earliest][run_heads(group[earliest])]] = True
-    revisits = np.concatenate([places, sources]).compress(~earliest, axis=1)
-    return visits.compress(stays, axis=1), revisits
-
-
-def _walks(packets: pa.Table) -> pa.Table:
-    """String together the revisits that advance in step with their source."""
-    revisits = unpack(packets, _REVISIT_FIELDS)
-    revisits = revisits.take(np.lexsort(revisits[2::-1]), axis=1)
-    revisits = revisits.compress(np.diff(revisits[:3], prepend=-1).any(axis=0), axis=1)
-    entries = revisits[-1]
-    strays = (np.diff(revisits, prepend=-2) != _NEXT_EDGE).any(axis=0)
-    firsts = np.flatnonzero(strays | (entries % PAGE_EDGES == 0))
-    exits = entries[firsts] + np.diff(firsts, append=len(entries))
-    columns = [*revisits.take(firsts, axis=1), exits, entries[firsts] // PAGE_EDGES]
-    return pa.table(columns, names=_WALK_COLUMNS)

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swabwise.llm.de_bruijn import PAGE, compact_paths, repeated_walks
+from swabwise.llm.de_bruijn import PAGE, compact_paths, glue_walks
+from swabwise.llm.edges import repeated_pieces
 from swabwise.llm.joins import salted_join
 from swabwise.llm.rows import IDENTITY, WORD, identified, released
 from swabwise.llm.staging import scratch_tables, staged
@@ -36,10 +37,9 @@ def dedup_substrings(docs: DataFrame, window_words: int = 20) -> DataFrame:
     """
     if window_words < 1:
         raise ValueError("a window must have at least one word")
-    rows = _with_small_twins(identified(docs))
-    texts = rows.select(*IDENTITY, "row.text")
+    rows, texts = _rows_and_distinct_texts(identified(docs))
     with scratch_tables(docs.sparkSession, "de-bruijn") as stage:
-        walks = stage(repeated_walks(texts, window_words))
+        walks = stage(glue_walks(stage(repeated_pieces(texts, window_words))))
         paths = stage(_spelled(compact_paths(walks), texts, window_words))
         claims = staged(_claims(walks, paths, window_words), "repeated-passages")
 
@@ -75,11 +75,16 @@ def _true_runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _with_small_twins(rows: DataFrame) -> DataFrame:
-    """Zero `twin` wherever the id suffices: it travels with every edge, and zeros cost nothing."""
+def _rows_and_distinct_texts(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All rows, and each document's text once. Only rows that share their id are shuffled for it.
+
+    The others get a `twin` of 0, since it travels with all their edges and zeros cost nothing.
+    """
     reused = staged(rows.groupBy("doc").count().where(F.col("count") > 1), "reused-ids")
-    twin = F.when(F.col("count").isNull(), 0).otherwise(F.col("twin"))
-    return rows.join(reused, "doc", "left").select("row", "doc", twin.alias("twin"))
+    alone = rows.join(reused, "doc", "left_anti").withColumn("twin", F.lit(0).cast("long"))
+    sharing = rows.join(reused, "doc", "left_semi")
+    text = [*IDENTITY, "row.text"]
+    return alone.unionByName(sharing), alone.select(text).union(sharing.select(text).distinct())
 
 
 def _spelled(paths: DataFrame, texts: DataFrame, window_words: int) -> DataFrame:
@@ -93,7 +98,6 @@ def _spelled(paths: DataFrame, texts: DataFrame, window_words: int) -> DataFrame
     return (
         texts.toDF(*source, "text")
         .join(by_source, source)
-        .dropDuplicates(source)
         .withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
         .select(*source, "words", F.inline("paths"))
         .withColumn("words", words)

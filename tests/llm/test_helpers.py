@@ -1,10 +1,9 @@
-"""Word hashing, packets, salted joins, sliced ranks, components and scratch tables."""
+"""Word hashing, salted joins, sliced ranks, components and scratch tables."""
 
 import random
 from pathlib import Path
 from urllib.parse import urlparse
 
-import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,7 +11,6 @@ from pyspark.sql import functions as F
 
 from swabwise.llm.components import component_roots
 from swabwise.llm.joins import salted_join
-from swabwise.llm.packets import pack, unpack
 from swabwise.llm.ranks import ranked, slice_table
 from swabwise.llm.staging import scratch_tables, staged
 from swabwise.llm.words import blocks, ngrams, split_words
@@ -46,16 +44,6 @@ def test_blocks_cover_a_batch_once_and_stay_small():
     assert max(part.stop - part.start for part in parts) <= 5
 
 
-def test_packets_return_every_record_in_the_bucket_of_its_key():
-    records = np.random.default_rng(0).integers(-(2**63), 2**63, (3, 500))
-    packets = pack(records, records[0].view(np.uint64), 7)
-    for row, bucket in enumerate(packets["bucket"].to_pylist()):
-        own = records[:, records[0].view(np.uint64) % 7 == bucket]
-        assert np.array_equal(unpack(packets.slice(row, 1), 3), own)
-    assert sum(packets["records"].to_pylist()) == 500
-    assert unpack(pack(records[:, :0], np.zeros(0, np.uint64), 7), 3).shape == (3, 0)
-
-
 def test_salted_join_equals_the_plain_one_and_spreads_a_hot_key(spark, shuffled_joins):
     key = F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id") % 400).alias("key")
     rows = spark.range(20_000).select("id", key)

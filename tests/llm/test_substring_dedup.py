@@ -5,7 +5,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from swabwise.llm.de_bruijn import PAGE_EDGES, compact_paths, repeated_walks
+from swabwise.llm import edges
+from swabwise.llm.de_bruijn import compact_paths, glue_walks
+from swabwise.llm.edges import PAGE_EDGES, repeated_pieces
 from swabwise.llm.substring_dedup import dedup_substrings, verified_spans
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import documents, mutated, prose, texts_frame
@@ -26,8 +28,8 @@ def assert_matches_brute_force(spark, texts, length):
 
 def paths_of(spark, texts, k):
     rows = texts_frame(spark, enumerate(texts)).toDF("doc", "text")
-    walks = repeated_walks(rows.select("doc", F.lit(0).cast("long").alias("twin"), "text"), k)
-    return tuples(compact_paths(walks), "source_doc", "head", "tail")
+    pieces = repeated_pieces(rows.select("doc", F.lit(0).cast("long").alias("twin"), "text"), k)
+    return tuples(compact_paths(glue_walks(pieces).checkpoint()), "source_doc", "head", "tail")
 
 
 def test_paths_run_past_unique_side_branches_and_end_at_repeated_ones(spark):
@@ -38,7 +40,8 @@ def test_paths_run_past_unique_side_branches_and_end_at_repeated_ones(spark):
 
 def test_a_long_repeat_compacts_to_one_path_for_each_page(spark):
     text = prose("long", 2 * PAGE_EDGES + 19)
-    assert paths_of(spark, [text, text], 20) == [(0, 0, PAGE_EDGES), (0, PAGE_EDGES, 2 * PAGE_EDGES)]
+    paths = paths_of(spark, [text, text], 20)
+    assert paths == [(0, 0, PAGE_EDGES), (0, PAGE_EDGES, 2 * PAGE_EDGES)]
 
 
 @pytest.mark.parametrize("length, vocabulary", [(1, 300), (4, 7), (9, 2)])
@@ -59,6 +62,13 @@ def test_copies_hot_passages_and_self_repeats_match_brute_force(spark):
     assert_matches_brute_force(spark, texts, 20)
 
 
+def test_hot_minimizers_and_overfull_buckets_change_nothing(spark, shuffled_joins, monkeypatch):
+    for name, value in {"_SAMPLE_SHARE": 1.0, "_BLOCK_BYTES": 500, "_BUCKET_EDGES": 8}.items():
+        monkeypatch.setattr(edges, name, value)
+    texts = [f"{prose(i % 25, 9)} {prose('line', 7)} {prose(-1 - i % 20, 9)}" for i in range(60)]
+    assert_matches_brute_force(spark, texts, 10)
+
+
 def test_white_space_outside_the_cuts_stays(spark):
     rows = [(1, "a b c"), (2, " x\n\na  b\tc \ny\t z\n"), (3, "k a b c\n")]
     found = dedup_substrings(texts_frame(spark, rows), 3)
