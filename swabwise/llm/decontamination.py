@@ -51,7 +51,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, spec: TilingSpec = TilingS
     either table count once, and if either table is empty nothing leaks.
     """
     leaks = _leaks(identified(docs), benchmark, spec)
-    return leaks.select(doc_id_of("doc").alias("doc_id"), "item_id", "coverage", "tiles")
+    return leaks.select(doc_id_of(F.col("doc")).alias("doc_id"), "item_id", "coverage", "tiles")
 
 
 def flag_contaminated(

@@ -2,7 +2,7 @@
 
 1. Rows with the same words become one *node*, so copies are never expanded into pairs.
 2. MinHash bands put the nodes into buckets. A node that shares no bucket is done.
-3. Every other node moves into one *block* of bounded size, beside others of its largest bucket.
+3. Every other node moves into one *block* of bounded size, beside those that it collides with most.
 4. Two blocks with a bucket in common are a *tile*, which one task compares: it prunes the colliding
    pairs by their posterior and verifies the rest exactly. A pair lies in exactly one tile, and a
    huge group of near copies becomes many tiles.
@@ -27,6 +27,7 @@ from swabwise.llm.minhash import JoinSpec
 from swabwise.llm.rows import IDENTITY, doc_id_of, enclosed, identified, released
 from swabwise.llm.staging import Stage, scratch_tables, staged
 from swabwise.llm.words import as_lists, by_block, offsets_of
+from swabwise.operators.skew import shuffled
 
 
 class _Links(NamedTuple):
@@ -43,7 +44,7 @@ def similarity_classes(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFram
     `class_id` is the smallest doc_id of the class, where null is largest, and `class_size` its
     number of rows. `kept` marks exactly one row of each class, one with that id. Words are split at
     white space and lower-cased; a text shorter than a shingle is one shingle. A text without words,
-    null included, is similar to nothing and is kept. Other repeated rows are linked like all copies,
+    null included, is similar to nothing and is kept. Other repeated rows are linked like any copy,
     and different texts under one id are judged apart. An empty table stays empty.
     """
     rows = identified(docs)
@@ -134,7 +135,7 @@ def _tiles(rows: DataFrame, nodes: DataFrame, spec: JoinSpec, stage: Stage) -> D
     entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
     entries = stage(salted_join(entries, shared, ["bucket"], ["node"], counts=shared))
-    placed = stage(_placed_in_blocks(entries, spec))
+    placed = stage(_placed_in_blocks(stage(_homes(entries, shared, stage)), spec))
 
     reach = stage(placed.select("block", F.explode("buckets").alias("bucket")).distinct())
     low, high = (reach.withColumnRenamed("block", name) for name in ("low", "high"))
@@ -146,16 +147,33 @@ def _tiles(rows: DataFrame, nodes: DataFrame, spec: JoinSpec, stage: Stage) -> D
         .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
     )
     wanted = placed.join(nodes.select("node", "first.*", "copies"), "node").drop("buckets")
-    contents = _with_shingles(rows.join(wanted, IDENTITY), spec)
+    contents = _with_shingles(rows.join(shuffled(wanted), IDENTITY), spec)
     return salted_join(stage(tiles), stage(contents), ["block"], ["low", "high"])
 
 
-def _placed_in_blocks(entries: DataFrame, spec: JoinSpec) -> DataFrame:
-    """Each node's shared `buckets` and its `block`, a hashed part of those at home in one bucket."""
-    homes = entries.groupBy("node", "size").agg(
-        F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
-        F.collect_list("bucket").alias("buckets"),
+def _homes(entries: DataFrame, shared: DataFrame, stage: Stage) -> DataFrame:
+    """Each node's shared `buckets`, and a `home` that it probably has in common with its likes.
+
+    A node favours its largest bucket, and is at home in the largest that any node of that one
+    favours. After this second step a group of near copies has one home and not one for each band.
+    """
+    favourites = stage(
+        entries.groupBy("node", "size").agg(
+            F.max(F.struct("count", "bucket")).alias("favourite"),
+            F.collect_list("bucket").alias("buckets"),
+        )
     )
+    homes = (
+        favourites.select(F.explode("buckets").alias("bucket"), "favourite")
+        .groupBy("bucket")
+        .agg(F.max("favourite")["bucket"].alias("home"))
+    )
+    nodes = favourites.select("node", "size", "buckets", "favourite.bucket")
+    return salted_join(nodes, homes, ["bucket"], ["node"], counts=shared).drop("bucket")
+
+
+def _placed_in_blocks(homes: DataFrame, spec: JoinSpec) -> DataFrame:
+    """Each node's `buckets` and its `block`, a hashed part of the nodes that share its home."""
     load = F.greatest(F.count("*") / spec.block_texts, F.sum("size") / spec.block_shingles)
     parts = homes.groupBy("home").agg(F.count("*").alias("count"), F.ceil(load).alias("parts"))
     block = F.xxhash64("home", F.pmod(F.xxhash64(F.lit(spec.seed), "node"), "parts"))

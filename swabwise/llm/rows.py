@@ -29,9 +29,10 @@ def identified(docs: DataFrame) -> DataFrame:
     )
 
 
-def doc_id_of(doc: Column | str) -> Column:
+def doc_id_of(doc: Column) -> Column:
     """The doc_id that a `doc` of the identity stands for."""
-    return F.nullif(doc, F.lit(NULL_ID))
+    # `nullif` would say the same, but keeps Spark from pruning the fields of `row` below it.
+    return F.when(doc != NULL_ID, doc)
 
 
 def released(rows: DataFrame, **results: Column) -> DataFrame:

@@ -20,7 +20,7 @@ TINY_BLOCKS = replace(JoinSpec(), block_texts=8)
 
 
 def related_texts():
-    """A crowd of near copies, a drifting chain, exact copies, and strangers with a common passage."""
+    """Many near copies, a drifting chain, exact copies, and strangers with a common passage."""
     base, passage = prose("base", 150), prose("passage", 60)
     texts = [mutated(base, seed, 1 + seed % 3) for seed in range(70)]
     texts.append(prose("chain", 200))
@@ -87,8 +87,14 @@ def test_odd_rows_and_clashing_columns(spark):
 
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns
-    assert bag(kept.collect(), "doc_id", "text") == bag([r for r in found if r.kept], "doc_id", "text")
+    keepers = [row for row in found if row.kept]
+    assert bag(kept.collect(), "doc_id", "text") == bag(keepers, "doc_id", "text")
 
 
 def test_empty_table(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
+
+
+def test_texts_are_not_shuffled_again_if_only_ids_are_wanted(spark, tmp_path):
+    docs = spark.read.parquet(f"{corpora.write_corpus(tmp_path)}/documents.parquet")
+    assert " AS row#" not in corpora.plan_of(similarity_classes(docs).select("doc_id", *RESULTS))
