@@ -41,9 +41,9 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
 def _removals(rows: DataFrame, window_lines: int) -> DataFrame:
     """The `spans` of lines to remove, for each document that has any."""
-    windows = _windows(rows, window_lines)
     place = F.struct(*IDENTITY, "start")
     with scratch_tables(rows.sparkSession, "line-windows") as stage:
+        windows = stage(_windows(rows, window_lines))
         repeated = stage(
             windows.groupBy("digest")
             .agg(F.min(place).alias("first"), F.count("*").alias("count"))
@@ -82,7 +82,8 @@ def _merged(starts: Column, length: int) -> Column:
 
     firsts = F.filter(starts, lambda start, i: apart(F.get(starts, i - 1), start))
     lasts = F.filter(starts, lambda start, i: apart(start, F.get(starts, i + 1)))
-    return F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + length)).cast(_SPANS)
+    spans = F.zip_with(firsts, lasts, lambda first, last: F.struct(first, last + length))
+    return spans.cast(_SPANS)
 
 
 def _outside(lines: Column, spans: Column) -> Column:

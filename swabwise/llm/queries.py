@@ -27,7 +27,7 @@ def held_out() -> Column:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> BoostedTrees:
-    """The classifier that the folder's labels teach for these documents, the held-out ones aside."""
+    """The classifier that the folder's labels teach for these documents, if not held out."""
     return fit_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out()))
 
 
@@ -73,9 +73,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many lines each document loses to repeated three-line windows, and the rest's digest."""
-    cut = dedup_lines(_documents(spark, data_dir))
-    return cut.select("doc_id", "n_lines", "n_removed", _digest(F.col("text")))
+    """Each document's text without the lines of repeated three-line windows, and how many went."""
+    return dedup_lines(_documents(spark, data_dir)).select("doc_id", "n_lines", "n_removed", "text")
 
 
 def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +87,8 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to repeated 20-word windows, and the others' digest."""
     cut = dedup_substrings(_documents(spark, data_dir))
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", _digest(single_spaced))
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +123,3 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
-
-
-def _digest(text: Column) -> Column:
-    return F.sha2(F.coalesce(text, F.lit("")), 256).alias("kept_sha256")

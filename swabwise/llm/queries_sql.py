@@ -66,7 +66,7 @@ WITH split AS (
     FROM lines ANTI JOIN covered USING (doc_id, place) GROUP BY doc_id
 )
 SELECT doc_id, coalesce(len(lines), 0) AS n_lines, n_lines - coalesce(n_kept, 0) AS n_removed,
-       sha256(coalesce(kept_text, '')) AS kept_sha256
+       if(n_lines = 0, text, coalesce(kept_text, '')) AS text
 FROM documents LEFT JOIN split USING (doc_id) LEFT JOIN kept USING (doc_id)
 """
 
