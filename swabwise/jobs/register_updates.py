@@ -14,7 +14,7 @@ from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.small_frames import pin
 from swabwise.sources.tables import read_table_at, written_to
 from swabwise.sources.versions import (
-    complete_versions,
+    current_version,
     new_version,
     publish,
     read_current,
@@ -34,7 +34,7 @@ def store_cases(spark: SparkSession, register_dir: str, table_dir: str) -> None:
 def merge_updates(spark: SparkSession, update_dir: str, table_dir: str) -> None:
     """Merge updates into the stored table; only the tests that change are written."""
     updates = read_table_at(spark, update_dir, "case_updates")
-    quarantine(spark, table_dir).upsert(changes.without_case(updates))
+    set_aside_updates(changes.without_case(updates), table_dir)
     table = _case_table(spark, table_dir)
     table.upsert(changes.newer_changes(changes.coded_changes(updates), table.read()))
 
@@ -55,6 +55,12 @@ def quarantine(spark: SparkSession, table_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{table_dir}/quarantine", "update_id", TABLES["case_updates"])
 
 
+def set_aside_updates(updates: DataFrame, table_dir: str) -> None:
+    """Add distinct updates to the quarantine. If there are none, nothing is written."""
+    if not updates.isEmpty():
+        quarantine(updates.sparkSession, table_dir).upsert(updates)
+
+
 def store_counts(spark: SparkSession, register_dir: str, counts_dir: str) -> None:
     """Store the register's `counts` by age, exposure and label."""
     cases = registered_cases(spark, register_dir, COUNTED_FEATURES)
@@ -67,22 +73,24 @@ def refresh_counts(
     """Move the updated tests between the stored counts, without counting the others again.
 
     The register is the one that the counts were stored from. The new `counts`, the `movement`
-    that led to them and the changes now `applied` are stored as one version, so no stop can make
-    a change count twice.
+    that led to them, the changes now `applied` and those applied `earlier` are stored as one
+    version, so no stop can make a change count twice and no older version is needed again.
     """
     group = [*COUNTED_FEATURES, "label"]
     counts = read_current(spark, counts_dir, "counts")
     updates = read_table_at(spark, update_dir, "case_updates")
     history = changes.unchanged(registered_cases(spark, register_dir), COUNTED_FEATURES)
+    tables = {}
     if applied := _applied_since_counting(spark, counts_dir):
-        history = history.unionByName(spark.read.schema(history.schema).parquet(*applied))
+        earlier = spark.read.schema(history.schema).parquet(*applied)
+        history, tables["earlier"] = history.unionByName(earlier), changes.latest_per_case(earlier)
 
     with new_version(spark, counts_dir) as version:
         winners = written_to(version, changes.coded_changes(updates, COUNTED_FEATURES), "applied")
         moves = changes.group_moves(winners, history, group)
         movement = pin(changes.apply_moves(counts, moves, group))
         after = movement.selectExpr(*group, "cases_after AS cases").filter("cases > 0")
-        write_tables(spark, version, {"movement": movement, "counts": after})
+        write_tables(spark, version, {"movement": movement, "counts": after, **tables})
 
 
 def _case_table(spark: SparkSession, table_dir: str) -> KeyedTable:
@@ -91,9 +99,5 @@ def _case_table(spark: SparkSession, table_dir: str) -> KeyedTable:
 
 
 def _applied_since_counting(spark: SparkSession, counts_dir: str) -> list[str]:
-    paths = []
-    for version in complete_versions(spark, counts_dir):
-        if not folders.exists(spark, f"{version}/applied"):
-            return paths
-        paths.append(f"{version}/applied")
-    raise FileNotFoundError(f"{counts_dir} has lost the counts that its changes apply to")
+    paths = [f"{current_version(spark, counts_dir)}/{table}" for table in ("applied", "earlier")]
+    return [path for path in paths if folders.exists(spark, path)]

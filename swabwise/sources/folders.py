@@ -35,10 +35,10 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot move {source} to {target}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file; an existing file is an error."""
+def write_text(spark: SparkSession, path: str, text: str, overwrite: bool = False) -> None:
+    """Write a small text file; unless asked to `overwrite`, an existing file is an error."""
     file_system, location = _resolve(spark, path)
-    with closing(file_system.create(location, False)) as stream:
+    with closing(file_system.create(location, overwrite)) as stream:
         stream.write(text.encode())
 
 
@@ -61,8 +61,13 @@ def staging_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
     try:
         yield folder
     finally:
-        file_system, location = _resolve(spark, folder)
-        file_system.delete(location, True)
+        remove_own_folder(spark, folder)
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all its content. Only for one that the caller has itself just made."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -19,25 +19,37 @@ class KeyedTable:
 
     A version holds only the rows that it changed, and a file `layers` that names the versions
     which together make up the table: a base, then its change sets. An upsert therefore never
-    rewrites the base. Once `max_change_sets` have piled up, the next upsert folds them into one.
+    rewrites the base. Change sets are folded like the digits of a counter: every `max_change_sets`
+    of one age become one of the next. So after n upserts there are on the order of log n layers,
+    and no row has been rewritten more often than that.
     """
 
     spark: SparkSession
     folder: str
     key: str
     schema: str
-    max_change_sets: int = 16
+    max_change_sets: int = 8
+
+    def __post_init__(self) -> None:
+        if self.max_change_sets < 2:
+            raise ValueError("it takes at least two change sets to fold them")
 
     def replace(self, rows: DataFrame) -> None:
         """Make `rows` the whole table."""
-        self._write(rows, on_top_of=[])
+        self._write(rows, on_top_of=[], upserts=0)
 
     def upsert(self, rows: DataFrame) -> None:
         """Add `rows`, at most one per key, in place of any stored rows with the same keys."""
         layers = self.layers()
-        if len(layers) > self.max_change_sets:
-            rows, layers = self._overlay(self._newest(layers[1:]), rows), layers[:1]
-        self._write(rows, on_top_of=layers)
+        if not layers:
+            return self.replace(rows)
+        upserts = int(folders.read_text(self.spark, f"{self.folder}/{layers[-1]}/upserts")) + 1
+        kept, counter = len(layers), upserts
+        while counter % self.max_change_sets == 0:
+            kept, counter = kept - self.max_change_sets + 1, counter // self.max_change_sets
+        if layers[kept:]:
+            rows = self._overlay(self._newest(layers[kept:]), rows)
+        return self._write(rows, layers[:kept], upserts)
 
     def read(self) -> DataFrame:
         """The table as of now; empty before the first write. Later writes do not affect it."""
@@ -67,8 +79,9 @@ class KeyedTable:
     def _read(self, layer: str) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{self.folder}/{layer}/rows")
 
-    def _write(self, rows: DataFrame, on_top_of: Sequence[str]) -> None:
+    def _write(self, rows: DataFrame, on_top_of: Sequence[str], upserts: int) -> None:
         with new_version(self.spark, self.folder) as version:
             rows.write.parquet(f"{version}/rows")
             layers = "\n".join([*on_top_of, basename(version)])
             folders.write_text(self.spark, f"{version}/layers", layers)
+            folders.write_text(self.spark, f"{version}/upserts", str(upserts))

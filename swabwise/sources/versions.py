@@ -4,6 +4,7 @@
       v00000001/   cases/  model/  _COMPLETE
       v00000002/   cases/  model/  _COMPLETE     <- current
       v00000003/   cases/                        <- still running, or stopped midway
+      _NEWEST                                    <- "v00000003", which spares readers a listing
 
 Every write goes to a new numbered folder and readers take the newest complete one. A rerun
 therefore doubles nothing, tables that belong together change together, and a failed run leaves
@@ -14,7 +15,9 @@ owner. A folder takes one writer at a time.
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from fnmatch import fnmatchcase
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.parallel import map_concurrently
@@ -24,6 +27,7 @@ _log = logging.getLogger(__name__)
 
 _VERSION_NAMES = "v" + "[0-9]" * 8
 _MARKER = "_COMPLETE"
+_POINTER = "_NEWEST"
 
 
 @contextmanager
@@ -31,7 +35,9 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an empty folder that becomes the current version if the block ends without error."""
     newest = next(_versions(spark, folder), None)
     number = version_number(newest) + 1 if newest else 1
-    version = folders.make_folder(spark, f"{folder}/v{number:08d}")
+    # The pointer comes first, so that no version is ever newer than it says.
+    folders.write_text(spark, f"{folder}/{_POINTER}", _name(number), overwrite=True)
+    version = folders.make_folder(spark, f"{folder}/{_name(number)}")
     yield version
     folders.write_text(spark, f"{version}/{_MARKER}", "")
     _log.info("Completed %s", version)
@@ -78,5 +84,27 @@ def read_current(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{current_version(spark, folder)}/{table}")
 
 
+def _name(number: int) -> str:
+    return f"v{number:08d}"
+
+
 def _versions(spark: SparkSession, folder: str) -> Iterator[str]:
-    return (f"{folder}/{name}" for name in folders.names_descending(spark, folder, _VERSION_NAMES))
+    """All versions, newest first. The folder is listed only where counting down meets a gap."""
+    number = _pointer(spark, folder)
+    while number and folders.exists(spark, f"{folder}/{_name(number)}"):
+        yield f"{folder}/{_name(number)}"
+        number -= 1
+    if number != 0:
+        names = folders.names_descending(spark, folder, _VERSION_NAMES)
+        yield from (f"{folder}/{name}" for name in names if number is None or name < _name(number))
+
+
+def _pointer(spark: SparkSession, folder: str) -> int | None:
+    """The newest version's number; None if the pointer is missing or just being rewritten."""
+    if not folders.exists(spark, f"{folder}/{_POINTER}"):
+        return None
+    try:
+        name = folders.read_text(spark, f"{folder}/{_POINTER}")
+    except Py4JJavaError:
+        return None
+    return int(name[1:]) if fnmatchcase(name, _VERSION_NAMES) else None

@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from swabwise.sources.folders import staging_folder, work_folder
+from swabwise.sources.folders import staging_folder, work_folder, write_text
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.small_frames import pin
-from swabwise.sources.versions import current_version, publish, read_current
+from swabwise.sources.versions import current_version, new_version, publish, read_current
 from tests.support import frame, tuples
 
 PAIR = "id bigint, value string"
@@ -39,6 +39,15 @@ def test_numbering_goes_on_after_old_versions_have_expired(spark, tmp_path):
     assert current_version(spark, str(tmp_path)) == f"{tmp_path}/v00000101"
 
 
+@pytest.mark.parametrize("pointer", ["", "v0000", "v00000003"])
+def test_a_torn_or_premature_pointer_still_leads_to_the_current_version(spark, tmp_path, pointer):
+    for _ in range(2):
+        with new_version(spark, str(tmp_path)) as version:
+            pass
+    write_text(spark, f"{tmp_path}/_NEWEST", pointer, overwrite=True)
+    assert current_version(spark, str(tmp_path)) == version
+
+
 def test_tables_of_a_failed_run_never_become_current(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_current(spark, str(tmp_path), "numbers")
@@ -63,6 +72,14 @@ def test_upserts_behave_like_a_dictionary_and_never_rewrite_the_base(spark, tmp_
         assert len(table.layers()) <= 3
 
 
+def test_a_row_is_rewritten_only_logarithmically_often(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id", PAIR, max_change_sets=3)
+    for key in range(28):
+        table.upsert(frame(spark, PAIR, [(key, "new")]))
+    assert table.read().count() == 28 and len(table.layers()) == 2
+    assert spark.read.parquet(*map(str, tmp_path.glob("v*/rows"))).count() == 1 + 27 * 3
+
+
 def test_a_failed_upsert_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "id", PAIR)
     table.replace(frame(spark, PAIR, [(1, "old")]))
