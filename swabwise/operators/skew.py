@@ -1,13 +1,21 @@
 """Joins in which a few keys may hold much of one side."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-MAX_HOT_KEYS = 100
+from swabwise.sources.small_frames import from_rows
 
-# The frequent-items sketch stays at a few kilobytes per task, and miscounts by under 0.5% of rows.
-_KEYS_TRACKED = 512
 _PIECES_PER_PARTITION = 4
+_MIN_PIECE_ROWS = 32
+_SALTS_PER_PIECE = 2
+
+# With this many keys tracked for each piece, the frequent-items sketch miscounts by at most a third
+# of a piece's rows, so no key that fills a piece escapes it. Spark allows a million in all.
+_KEYS_TRACKED_PER_PIECE = 8
+_MAX_KEYS_TRACKED = 1_000_000
 
 
 def piece_count(spark: SparkSession) -> int:
@@ -15,15 +23,18 @@ def piece_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest values of `key`, at most 100, that would crowd a shuffle partition.
+def hot_keys(rows: DataFrame, key: str) -> dict[object, int]:
+    """The values of `key` that fill more than a piece of all rows, and how many pieces each fills.
 
-    This scans the one column. The list only steers how work is spread; no result depends on it.
+    There are at most `piece_count` of them. This scans the one column. It only steers how work is
+    spread; no result depends on it.
     """
     pieces = piece_count(rows.sparkSession)
-    top = f"approx_top_k({key}, {MAX_HOT_KEYS}, {_KEYS_TRACKED})"
+    tracked = min(_KEYS_TRACKED_PER_PIECE * pieces, _MAX_KEYS_TRACKED)
+    top = f"approx_top_k({key}, {min(pieces, tracked)}, {tracked})"
     total, commonest = rows.filter(f"{key} IS NOT NULL").selectExpr("count(*)", top).first()
-    return [value for value, count in commonest if count > max(pieces, total / pieces)]
+    piece_rows = max(_MIN_PIECE_ROWS, total / pieces)
+    return {value: ceil(count / piece_rows) for value, count in commonest if count > piece_rows}
 
 
 def shuffled(rows: DataFrame) -> DataFrame:
@@ -44,7 +55,10 @@ def salted_join(many: DataFrame, one: DataFrame, key: str, row_id: str) -> DataF
     hot = hot_keys(many, key)
     if not hot:
         return many.join(shuffled(one), key)
-    salts = F.when(F.col(key).isin(hot), piece_count(many.sparkSession)).otherwise(1)
-    scattered = many.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    schema = StructType([many.schema[key]]).add("_pieces", "integer")
+    pieces = F.broadcast(from_rows(many.sparkSession, hot.items(), schema))
+    salts = F.coalesce(F.col("_pieces") * _SALTS_PER_PIECE, F.lit(1))
+    many, one = (side.join(pieces, key, "left") for side in (many, one))
+    scattered = many.withColumn("_salt", F.pmod(F.hash(row_id), salts)).drop("_pieces")
+    copied = one.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_pieces")
     return scattered.join(shuffled(copied), [key, "_salt"]).drop("_salt")

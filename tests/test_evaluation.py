@@ -59,9 +59,16 @@ def test_a_hot_key_is_joined_whole_and_by_many_tasks(spark):
     hot_own_or_null = F.expr("CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN id END")
     many = session.range(9000).withColumn("key", hot_own_or_null)
     one = session.range(5000).selectExpr("id AS key", "-id AS partner")
-    assert hot_keys(many, "key") == [1]
+    assert list(hot_keys(many, "key")) == [1]
 
     joined = salted_join(many, one, "key", row_id="id")
     assert tuples(joined) == tuples(many.join(one, "key"))
     per_task = joined.groupBy(F.spark_partition_id()).agg(F.expr("count_if(key = 1) AS hot"))
     assert max(tuples(per_task, "hot")) < (1000,)
+
+
+def test_the_search_for_hot_keys_grows_with_the_number_of_partitions(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    rows = session.range(1_000_000).selectExpr("if(id % 1000 < 150, id % 1000, -id) AS key")
+    assert set(hot_keys(rows, "key")) == set(range(150))
