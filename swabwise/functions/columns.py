@@ -1,6 +1,6 @@
 """Naming and unfolding columns."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +22,15 @@ def rows_of(rows: Iterable[Mapping[str, Column | str | int]]) -> Column:
 def name_and_value(columns: Iterable[str]) -> Column:
     """A generator for `select` that emits one (name, value) row for each of the columns."""
     return rows_of({"name": column, "value": F.col(column)} for column in columns)
+
+
+def set_aside(columns: Collection[str], reserved: Collection[str]) -> dict[str, str]:
+    """An unused name that starts with `own_` for each column that has a reserved name."""
+    taken = {column.lower() for column in columns}
+    renamed = {}
+    for column in columns:
+        if column.lower() in reserved:
+            renamed[column] = f"own_{column}"
+            while renamed[column].lower() in taken:
+                renamed[column] = f"own_{renamed[column]}"
+    return renamed

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import is_case, record_codes, request_codes
+from swabwise.functions.columns import set_aside
 from swabwise.schema import FEATURES, OUTCOME
 
 
 def encode_cases(records: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Keep the tests with a definite result, label them, and replace answers by their codes.
 
-    Features that are not asked for are left out. All other columns pass through.
+    Features that are not asked for are left out. All other columns pass through, but `label` and
+    `cases` as `own_label` and `own_cases`: operators would take them for the result and its count.
     """
     label = F.expr(f"if({OUTCOME} = 'positive', 1, 0)")
     unused = [feature for feature in FEATURES if feature not in features]
     cases = records.filter(is_case()).drop(*unused)
+    cases = cases.withColumnsRenamed(set_aside(cases.columns, ["label", "cases"]))
     return cases.withColumns({"label": label, **record_codes(features)})
 
 

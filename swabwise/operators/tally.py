@@ -18,7 +18,7 @@ from swabwise.schema import FEATURES
 from swabwise.sources.small_frames import from_rows
 
 ROWS_PER_PARTITION = 10_000_000
-_ROWS_PER_CHUNK = 100_000
+_MIN_ROWS_PER_CORE = 100_000
 
 
 class Counts:
@@ -78,21 +78,24 @@ def with_empty_groups(counts: DataFrame, column: str, values: Iterable) -> DataF
     return counts.unionByName(from_rows(counts.sparkSession, blanks, counts.schema))
 
 
-def expand(counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """Turn a pinned tally back into one row per case.
+def expand(
+    counts: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION, seed: int = 42
+) -> DataFrame:
+    """Turn a pinned tally back into one row per case, in a seeded random order.
 
-    Counts are cut into chunks, and the chunks spread over the cluster before they unfold, so the
-    commonest profile is produced by many tasks and no case is shuffled.
+    Each count is dealt evenly over all partitions before it unfolds, so every partition has the
+    whole mix, the commonest profile is produced by all tasks, and no case crosses the network.
     """
     keys = [column for column in counts.columns if column != "cases"]
-    chunk = min(_ROWS_PER_CHUNK, rows_per_partition)
     total = count_cases(counts)
     cores = counts.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, ceil(total / rows_per_partition), min(cores, ceil(total / chunk)))
+    pieces = max(ceil(total / rows_per_partition), min(cores, total // _MIN_ROWS_PER_CORE + 1))
+    # Each count's remainder starts at another piece, so that none gets all the rare profiles.
+    share = f"int((cases + pmod(bigint(piece) + hash({', '.join(keys)}), {pieces})) DIV {pieces})"
     return (
-        counts.filter("cases > 0")
-        .selectExpr("*", f"explode(sequence(0L, cases - 1, {chunk})) AS start")
-        .repartition(partitions, *keys, "start")
-        .selectExpr(*keys, f"explode(sequence(1, int(least(cases - start, {chunk})))) AS copy")
-        .drop("copy")
+        counts.selectExpr("*", f"explode(sequence(0, {pieces - 1})) AS piece")
+        .repartitionById(pieces, "piece")
+        .selectExpr(*keys, "piece", f"posexplode(array_repeat(0, {share}))")
+        .sortWithinPartitions(F.xxhash64(F.lit(seed), *keys, "piece", "pos"))
+        .select(*keys)
     )

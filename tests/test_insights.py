@@ -41,6 +41,13 @@ def test_a_common_profile_is_expanded_by_many_tasks(spark):
     assert max(tuples(cases.groupBy(F.spark_partition_id()).count(), "count")) < (1000,)
 
 
+def test_expanded_cases_are_mixed_from_the_head_of_every_partition(spark):
+    cases = expand(tally_frame(spark, [({}, 0, 30_000), (FEVER, 1, 10_000)]), 10_000)
+    for _, part in cases.withColumn("part", F.spark_partition_id()).toPandas().groupby("part"):
+        assert part["label"].sum() == 2_500
+        assert part["label"].head(400).mean() == pytest.approx(0.25, abs=0.08)
+
+
 def test_statistics_stay_exact_for_trillions_of_cases(spark):
     a, b, c, d = 10**12 + 1, 10**12, 3 * 10**12, 3 * 10**12
     counts = tally_frame(spark, [(FEVER, 1, a), (FEVER, 0, b), ({}, 1, c), ({}, 0, d)])
