@@ -22,6 +22,7 @@ from swabwise.models.forest import ForestSpec
 from swabwise.models.network import NetworkSpec
 from swabwise.models.selection import CANDIDATES
 from swabwise.plans.catalog import QUERIES
+from swabwise.sources.case_files import Layout
 from swabwise.sources.versions import publish, read_current
 from swabwise.streaming import cases, live_accuracy, requests, retraining
 
@@ -147,6 +148,7 @@ def _reading(annotation: object) -> dict[str, object]:
         int | None: {"type": int},
         float: {"type": float},
         tuple[int, ...]: {"type": int, "nargs": "+"},
+        Layout: {"type": Layout, "metavar": "|".join(layout.value for layout in Layout)},
         ForestSpec: _spec_reading(ForestSpec),
         NetworkSpec: _spec_reading(NetworkSpec),
     }[annotation]

@@ -33,3 +33,8 @@ def field_count(line: Column) -> Column:
     """How many fields a line has, empty ones included."""
     bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
     return F.size(F.split(bare, ","))
+
+
+def file_name_in(path: Column | str) -> Column:
+    """The plain name of a file whose path Spark reports as a URI."""
+    return F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))

@@ -20,6 +20,12 @@ WITH_ADVICE = Wording(
     "High Likelihood (%s%%). Stay at home, get tested and seek medical advice.",
     "Low Likelihood (%s%%). Keep watching for symptoms.",
 )
+_CAUTION = "The model has seen no cases, so this says nothing."
+
+
+def advice_wording(training_cases: int) -> Wording:
+    """Verdicts with advice, or with a caution in its place if the model learnt from no case."""
+    return WITH_ADVICE if training_cases else Wording(*[f"{text}. {_CAUTION}" for text in SHORT])
 
 
 def decision(probability: Column, threshold: float = THRESHOLD) -> Column:

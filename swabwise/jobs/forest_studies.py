@@ -7,7 +7,7 @@ from that one scan. All tables of a run and its forest appear together as one ve
 
 from pyspark.sql import SparkSession
 
-from swabwise.functions.verdicts import SHORT, WITH_ADVICE
+from swabwise.functions.verdicts import SHORT, advice_wording
 from swabwise.jobs.inputs import delivered_cases
 from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, SHALLOW_FOREST, fit_forest
 from swabwise.models.scoring import answer_requests, predict
@@ -18,12 +18,17 @@ from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
 from swabwise.operators.insights import PREVIEW_ROWS, headline_columns, standard_insights
 from swabwise.operators.splits import IS_TEST, TEST, THREE_WAY, TRAIN, part
 from swabwise.operators.tally import Counts, tally
+from swabwise.sources.case_files import Layout
 from swabwise.sources.small_frames import from_rows, pin
 from swabwise.sources.tables import read_table_at
 
 
 def forest_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession,
+    case_dir: str,
+    request_dir: str,
+    output_dir: str,
+    layout: Layout = Layout.LINES,
 ) -> None:
     """Report the insights, test a depth-10 forest on a random fifth, and answer the requests.
 
@@ -31,7 +36,7 @@ def forest_study(
     `answers`, and a one-row `summary` of the insights and the test.
     """
     requests = read_table_at(spark, request_dir, "score_requests")
-    counts = pin(random_split_tally(tally(delivered_cases(spark, case_dir, by_name))))
+    counts = pin(random_split_tally(tally(delivered_cases(spark, case_dir, layout))))
     forest = fit_forest(part(counts, TRAIN), DEEP_FOREST)
     risks = forest.risk_table(spark)
 
@@ -45,21 +50,26 @@ def forest_study(
         spark,
         forest,
         output_dir,
-        answers=answer_requests(requests, risks, WITH_ADVICE),
+        risk_table=risks,
+        answers=answer_requests(requests, risks, advice_wording(forest.training_cases)),
         summary=summary,
         **standard_insights(counts),
     )
 
 
 def shallow_forest_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession,
+    case_dir: str,
+    request_dir: str,
+    output_dir: str,
+    layout: Layout = Layout.LINES,
 ) -> None:
     """Take a quick look: preview the cases, test a depth-5 forest, and give short verdicts.
 
     Writes `preview`, the insight tables of `forest_study`, `test_scores` and `answers`.
     """
     requests = read_table_at(spark, request_dir, "score_requests")
-    cases = delivered_cases(spark, case_dir, by_name)
+    cases = delivered_cases(spark, case_dir, layout)
     counts = pin(random_split_tally(tally(cases)))
     forest = fit_forest(part(counts, TRAIN), SHALLOW_FOREST)
     risks = forest.risk_table(spark)
@@ -67,6 +77,7 @@ def shallow_forest_study(
         spark,
         forest,
         output_dir,
+        risk_table=risks,
         answers=answer_requests(requests, risks, SHORT),
         # `take` stops at the first file that has enough cases; `limit` would open every file.
         preview=from_rows(spark, cases.take(PREVIEW_ROWS), cases.schema),
@@ -76,7 +87,11 @@ def shallow_forest_study(
 
 
 def balanced_forest_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession,
+    case_dir: str,
+    request_dir: str,
+    output_dir: str,
+    layout: Layout = Layout.LINES,
 ) -> None:
     """Split 60/20/20 by label, fit a forest that weighs both labels alike, and answer the requests.
 
@@ -84,7 +99,7 @@ def balanced_forest_study(
     counts of each part as `evaluation`, and `answers`.
     """
     requests = read_table_at(spark, request_dir, "score_requests")
-    counts = pinned_split(delivered_cases(spark, case_dir, by_name), THREE_WAY)
+    counts = pinned_split(delivered_cases(spark, case_dir, layout), THREE_WAY)
     train = part(counts, TRAIN)
     forest = fit_forest(train, BALANCED_FOREST)
     risks = forest.risk_table(spark)
@@ -92,7 +107,8 @@ def balanced_forest_study(
         spark,
         forest,
         output_dir,
-        answers=answer_requests(requests, risks, WITH_ADVICE),
+        risk_table=risks,
+        answers=answer_requests(requests, risks, advice_wording(forest.training_cases)),
         correlations=ranked_label_correlations(train).orderBy("place"),
         evaluation=confusion(predict(counts, risks), ["split"]),
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.operators.encode import encode_cases
 from swabwise.schema import FEATURES
-from swabwise.sources.case_files import read_case_files
+from swabwise.sources.case_files import Layout, read_case_files
 from swabwise.sources.tables import read_table_at
 
 
@@ -17,6 +17,6 @@ def registered_cases(
     return encode_cases(read_table_at(spark, register_dir, "case_records"), features)
 
 
-def delivered_cases(spark: SparkSession, case_dir: str, by_name: bool = False) -> DataFrame:
-    """The coded cases of delivered CSV files, their fields taken by position or `by_name`."""
-    return encode_cases(read_case_files(spark, case_dir, by_name))
+def delivered_cases(spark: SparkSession, case_dir: str, layout: Layout = Layout.LINES) -> DataFrame:
+    """The coded cases of delivered CSV files."""
+    return encode_cases(read_case_files(spark, case_dir, layout))

@@ -8,7 +8,7 @@ files, and opens the latter only once training has ended.
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from swabwise.functions.verdicts import WITH_ADVICE
+from swabwise.functions.verdicts import advice_wording
 from swabwise.jobs.inputs import delivered_cases
 from swabwise.jobs.preparation import save_holdout
 from swabwise.models.network import (
@@ -24,26 +24,31 @@ from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import PLAIN_VALIDATION, TEST, TRAIN, part
 from swabwise.operators.tally import tally
+from swabwise.sources.case_files import Layout
 from swabwise.sources.split_files import FINAL_TEST, TRAIN_VAL, read_split_part
 from swabwise.sources.tables import read_table_at
 from swabwise.sources.versions import current_version
 
 
 def network_study(
-    spark: SparkSession, case_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession, case_dir: str, output_dir: str, layout: Layout = Layout.LINES
 ) -> None:
     """Save the split folders, train a network on all eight features, and test it once."""
     split_dir = f"{output_dir}/splits"
-    save_holdout(delivered_cases(spark, case_dir, by_name), split_dir, FULL_NETWORK.features)
+    save_holdout(delivered_cases(spark, case_dir, layout), split_dir, FULL_NETWORK.features)
     train_from_splits(spark, split_dir, output_dir, spec=FULL_NETWORK)
 
 
 def reduced_network_study(
-    spark: SparkSession, case_dir: str, request_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession,
+    case_dir: str,
+    request_dir: str,
+    output_dir: str,
+    layout: Layout = Layout.LINES,
 ) -> None:
     """Run the network study without the feature `sex`, and answer the requests."""
     split_dir = f"{output_dir}/splits"
-    save_holdout(delivered_cases(spark, case_dir, by_name), split_dir, NETWORK_WITHOUT_SEX.features)
+    save_holdout(delivered_cases(spark, case_dir, layout), split_dir, NETWORK_WITHOUT_SEX.features)
     train_from_splits(spark, split_dir, output_dir, request_dir, NETWORK_WITHOUT_SEX)
 
 
@@ -74,5 +79,6 @@ def train_from_splits(
     }
     if request_dir is not None:
         requests = read_table_at(spark, request_dir, "score_requests")
-        tables["answers"] = answer_requests(requests, risks, WITH_ADVICE)
-    publish_model(spark, networks[-1], output_dir, **tables)
+        wording = advice_wording(networks[-1].training_cases)
+        tables["answers"] = answer_requests(requests, risks, wording)
+    publish_model(spark, networks[-1], output_dir, risk_table=risks, **tables)

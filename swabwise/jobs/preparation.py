@@ -7,32 +7,37 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.jobs.inputs import delivered_cases, registered_cases
 from swabwise.operators.draws import pinned_split
 from swabwise.operators.feature_selection import MIN_CORRELATION, screen_by_correlation
-from swabwise.operators.file_audit import dropped_lines, line_accounts
+from swabwise.operators.file_audit import classify_lines, dropped_lines, line_accounts
 from swabwise.operators.insights import high_risk_cases
 from swabwise.operators.quality import sort_requests
 from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, part
 from swabwise.operators.tally import expand
-from swabwise.schema import FEATURES, OUTCOME
+from swabwise.schema import FEATURES
+from swabwise.sources.case_files import Layout
+from swabwise.sources.folders import staging_folder
 from swabwise.sources.small_frames import pin
 from swabwise.sources.split_files import write_split_pair
-from swabwise.sources.tables import read_table_at
+from swabwise.sources.tables import read_table_at, written_to
 from swabwise.sources.versions import publish
 
 
 def load_case_files(
-    spark: SparkSession, case_dir: str, output_dir: str, by_name: bool = False
+    spark: SparkSession, case_dir: str, output_dir: str, layout: Layout = Layout.LINES
 ) -> None:
-    """Code the CSV files below `case_dir` and replace the table `cases` with the result."""
-    cases = delivered_cases(spark, case_dir, by_name).select(
-        "file_name", "record_ref", "test_date", OUTCOME, "label", *FEATURES, "remark"
-    )
-    publish(spark, output_dir, cases=cases)
+    """Code the CSV files below `case_dir` and replace the table `cases` with the result.
+
+    Columns other than the answers pass through as text; with the layout `header`, these are all
+    that any file has.
+    """
+    publish(spark, output_dir, cases=delivered_cases(spark, case_dir, layout))
 
 
 def audit_lines(spark: SparkSession, line_dir: str, output_dir: str) -> None:
     """Write the `accounts` of each delivered file, and the lines a load drops to `quarantine`."""
-    lines = read_table_at(spark, line_dir, "case_file_lines")
-    publish(spark, output_dir, accounts=line_accounts(lines), quarantine=dropped_lines(lines))
+    archive = read_table_at(spark, line_dir, "case_file_lines")
+    with staging_folder(spark, "line-audit") as folder:
+        lines = written_to(folder, classify_lines(archive))
+        publish(spark, output_dir, accounts=line_accounts(lines), quarantine=dropped_lines(lines))
 
 
 def validate_requests(spark: SparkSession, request_dir: str, output_dir: str) -> None:
@@ -68,8 +73,8 @@ def save_holdout(cases: DataFrame, split_dir: str, features: Sequence[str] = FEA
     """Hold out a stratified fifth of the cases and save both parts as CSV folders.
 
     The folders hold only codes and labels, so they are written from the split tally. That takes
-    one pass over the cases and works although delivered lines have no key. Equal rows end up next
-    to each other.
+    one pass over the cases and works although delivered lines have no key. Every file has the same
+    mix of cases, in a seeded random order.
     """
     counts = pinned_split(cases, HOLDOUT, features)
     write_split_pair(expand(part(counts, TRAIN)), expand(part(counts, TEST)), split_dir, features)

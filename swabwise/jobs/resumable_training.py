@@ -20,7 +20,7 @@ from swabwise.sources.versions import complete_versions, current_version, new_ve
 
 
 class StoredEpoch(NamedTuple):
-    """A stored network, and which call of `continue_training` produced it; 0 if it is untrained."""
+    """A stored network, and which call of `continue_training` produced it; 0 at the start."""
 
     attempt: int
     network: Network
@@ -29,9 +29,9 @@ class StoredEpoch(NamedTuple):
 def begin_training(
     spark: SparkSession, register_dir: str, state_dir: str, spec: NetworkSpec = FULL_NETWORK
 ) -> None:
-    """Start a new run: store an untrained network with a random 64% of the cases to learn from."""
+    """Start a new run: store an initial network with a random 64% of the cases to learn from."""
     counts = exact_split_tally(tally(registered_cases(spark, register_dir)), HOLDOUT_THEN_PLAIN)
-    _store(spark, state_dir, StoredEpoch(0, Network.untrained(part(counts, TRAIN), spec)))
+    _store(spark, state_dir, StoredEpoch(0, Network.initial(part(counts, TRAIN), spec)))
 
 
 def continue_training(
@@ -51,7 +51,7 @@ def continue_training(
 
 
 def stored_epochs(spark: SparkSession, state_dir: str) -> list[StoredEpoch]:
-    """The latest run in order: the untrained network, then every finished epoch."""
+    """The latest run in order: the initial network, then every finished epoch."""
     epochs = []
     for version in complete_versions(spark, state_dir):
         epochs.append(_load(spark, version))

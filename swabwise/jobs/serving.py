@@ -5,7 +5,12 @@ from pyspark.sql import SparkSession
 from swabwise.functions.coding import FORM_CHOICES
 from swabwise.functions.verdicts import WITH_ADVICE
 from swabwise.models.scoring import answer_requests
-from swabwise.models.store import load_model, stored_risk_table
+from swabwise.models.store import (
+    UntrainedModelError,
+    load_model,
+    stored_risk_table,
+    stored_training_cases,
+)
 from swabwise.schema import FORM_BOXES, typed
 from swabwise.sources.small_frames import from_rows
 from swabwise.sources.tables import read_table_at
@@ -34,10 +39,13 @@ def ask(
     sex: str = "Other",
     contact: str = "Other",
 ) -> str:
-    """Give the stored model's verdict on one filled-in form."""
+    """Give the stored model's verdict on one filled-in form. An untrained model gives none."""
     for field, choice in (("sex", sex), ("contact", contact)):
         if choice not in FORM_CHOICES[field]:
             raise ValueError(f"{field} must be one of {list(FORM_CHOICES[field])}, not {choice!r}")
     form = (0, cough, fever, sore_throat, shortness_of_breath, headache, age_60, sex, contact)
-    risks = stored_risk_table(spark, current_version(spark, model_dir))
+    version = current_version(spark, model_dir)
+    if not stored_training_cases(spark, version):
+        raise UntrainedModelError(f"the model in {version} learnt from no case")
+    risks = stored_risk_table(spark, version)
     return answer_requests(from_rows(spark, [form], _FORM), risks, WITH_ADVICE).first()["verdict"]

@@ -1,54 +1,53 @@
 """MLlib random forests, fitted on a tally.
 
 Fitting on raw rows costs a pass over all cases for each level of the trees, and a hundred bootstrap
-counts per row in memory. Here the cases are scanned once, and MLlib gets fewer than 9,000 weighted
-rows however many cases there are.
+counts per row in memory. Here the cases are scanned once, and MLlib gets a bounded number of
+weighted rows, by default fewer than 9,000, however many cases there are.
 
 One row per combination of codes would not do: a tree's bootstrap would take or leave all of its
 cases together. Each combination is therefore divided into bundles of equal weight, the more the
 commoner it is. A rare one gets a bundle per case, and so is resampled exactly as raw rows would be.
 """
 
-import logging
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swabwise.functions.coding import LEVELS, OUTCOME_CODES
+from swabwise.functions.coding import OUTCOME_CODES
 from swabwise.functions.verdicts import THRESHOLD
 from swabwise.models.inputs import all_profiles, with_class_weights
+from swabwise.models.untrained import Untrained, warn_untrained
 from swabwise.operators.splits import SEED
 from swabwise.operators.tally import count_cases, tally
 from swabwise.schema import FEATURES
+from swabwise.sources import folders
 from swabwise.sources.small_frames import from_rows, pin
 
-_log = logging.getLogger(__name__)
-
-# A combination gets its share of the budget but no fewer than the minimum, cases permitting.
-_MIN_BUNDLES = 8
-_BUNDLE_BUDGET = 2_000
-
-# Fixed, because MLlib seeds its bootstrap per partition: any cluster grows the same trees.
-_TRAINING_PARTITIONS = 2
-
-# MLlib refuses fewer rows than a feature has codes.
-_MIN_ROWS = max(LEVELS.values())
-
 
 @dataclass(frozen=True)
 class ForestSpec:
-    """The settings of a forest. If `balanced`, both labels get the same total weight."""
+    """The settings of a forest. If `balanced`, both labels get the same total weight.
+
+    Each combination of codes and label is cut into its share of `bundle_budget` bundles, but into
+    no fewer than `min_bundles` and no more than it has cases. MLlib thus gets at most
+    `bundle_budget + 768 * min_bundles` rows, which carry the weight of every case; a larger budget
+    makes the bootstrap finer. MLlib seeds its bootstrap per partition, so `training_partitions` is
+    a setting and not the cluster's size: any cluster grows the same trees.
+    """
 
     max_depth: int = 10
     trees: int = 100
     balanced: bool = False
     features: tuple[str, ...] = FEATURES
     seed: int = SEED
+    bundle_budget: int = 2_000
+    min_bundles: int = 8
+    training_partitions: int = 2
 
 
 DEEP_FOREST = ForestSpec()
@@ -59,18 +58,21 @@ BALANCED_FOREST = ForestSpec(max_depth=30, balanced=True)
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest together with the order of its features."""
+    """A fitted forest together with the order of its features and the number of its cases."""
 
     pipeline: PipelineModel
+    training_cases: int
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Forest":
         """Read a forest that `save` stored."""
-        return cls(PipelineModel.read().session(spark).load(path))
+        training_cases = int(folders.read_text(spark, f"{path}/training_cases"))
+        return cls(PipelineModel.read().session(spark).load(path), training_cases)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the forest as an ordinary MLlib pipeline model."""
         self.pipeline.write().session(spark).save(path)
+        folders.write_text(spark, f"{path}/training_cases", str(self.training_cases))
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -92,27 +94,23 @@ class Forest:
         return table.withColumn("place", F.row_number().over(most_first))
 
 
-def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest:
-    """Fit a forest on coded cases or a tally of them."""
+def fit_forest(cases: DataFrame, spec: ForestSpec = DEEP_FOREST) -> Forest | Untrained:
+    """Fit a forest on coded cases or a tally of them. Without any, the result is `Untrained`."""
     counts = pin(tally(cases, spec.features).filter("cases > 0"))
     total = count_cases(counts)
     if total == 0:
-        _log.warning("No training cases: the forest will give every profile a risk of 50%.")
-        even_odds = [[0] * len(spec.features) + [label, 1] for label in OUTCOME_CODES.values()]
-        counts = from_rows(cases.sparkSession, even_odds, counts.schema)
-    if total < _MIN_ROWS:
-        counts = counts.withColumn("cases", F.col("cases") * _MIN_ROWS)
+        warn_untrained("forest")
+        return Untrained(spec.features)
     assembler = VectorAssembler(inputCols=list(spec.features), outputCol="features")
-    classifier = _Classifier(
+    classifier = RandomForestClassifier(
         numTrees=spec.trees,
         maxDepth=spec.max_depth,
         weightCol="weight",
-        bootstrap=total > 0,
         cacheNodeIds=True,
         checkpointInterval=-1,
         seed=spec.seed,
     )
-    return Forest(Pipeline(stages=[assembler, classifier]).fit(training_rows(counts, spec)))
+    return Forest(Pipeline(stages=[assembler, classifier]).fit(training_rows(counts, spec)), total)
 
 
 def training_rows(counts: DataFrame, spec: ForestSpec) -> DataFrame:
@@ -121,37 +119,16 @@ def training_rows(counts: DataFrame, spec: ForestSpec) -> DataFrame:
     if spec.balanced:
         counts, weight = with_class_weights(counts), weight * F.col("weight")
     share = weight / F.sum("cases").over(Window.partitionBy())
-    bundles = F.least("cases", F.greatest(F.lit(_MIN_BUNDLES), F.ceil(share * _BUNDLE_BUDGET)))
+    allowed = F.greatest(F.lit(spec.min_bundles), F.ceil(share * spec.bundle_budget))
+    bundles = F.least("cases", allowed)
     order = [*spec.features, "label", "bundle"]
+    # With both labels declared, a forest that saw only one still gives a probability for each.
+    both_labels = {"ml_attr": {"type": "nominal", "num_vals": len(OUTCOME_CODES)}}
+    label = F.col("label").cast("double").alias("label", metadata=both_labels)
     return (
         pin(counts.withColumns({"bundles": bundles, "weight": weight / bundles}))
         .selectExpr("*", "explode(sequence(1, bundles)) AS bundle")
-        .repartition(_TRAINING_PARTITIONS, *order)
+        .repartition(spec.training_partitions, *order)
         .sortWithinPartitions(*order)
-        .select(
-            *[_categorical(feature, LEVELS[feature]) for feature in spec.features],
-            _categorical("label", len(OUTCOME_CODES)),
-            "weight",
-        )
+        .select(*spec.features, label, "weight")
     )
-
-
-def _categorical(name: str, levels: int) -> Column:
-    """Declare a column's levels, so that MLlib need not look for them and none can be missing."""
-    attribute = {"type": "nominal", "num_vals": levels}
-    return F.expr(f"double({name})").alias(name, metadata={"ml_attr": attribute})
-
-
-class _Model(RandomForestClassificationModel):
-    """MLlib's model, with its trees fetched into Python on demand and not after every fit."""
-
-    @property
-    def trees(self):
-        return super().trees
-
-
-class _Classifier(RandomForestClassifier):
-    """MLlib's classifier, returning a `_Model`."""
-
-    def _create_model(self, java_model) -> _Model:
-        return _Model(java_model)

@@ -1,10 +1,12 @@
-"""How much a model of any kind relies on each feature."""
+"""How much a model of any kind relies on each feature, overall and for each person."""
 
-from pyspark.sql import DataFrame, Window
+from math import comb
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swabwise.functions.coding import LEVELS
-from swabwise.functions.columns import rows_of
+from swabwise.functions.columns import named, rows_of
 from swabwise.functions.stats import log_loss
 from swabwise.models.scoring import predict
 from swabwise.operators.drift import code_shares
@@ -38,3 +40,37 @@ def permutation_importance(counts: DataFrame, risks: DataFrame) -> DataFrame:
         .agg(rise.alias("loss_rise"))
         .withColumn("place", F.row_number().over(Window.orderBy(F.desc("loss_rise"), "feature")))
     )
+
+
+def shapley_effects(risks: DataFrame) -> DataFrame:
+    """For each profile of a risk table: `p_positive`, `p_blank` and an `effect_` of each feature.
+
+    `p_blank` is the risk of the untouched form, on which all codes are 0. An effect is the exact
+    Shapley value: what the answer adds, averaged over all orders of filling in the form. So effects
+    sum to the difference of the two risks, and a code of 0 has none.
+    """
+    features = [column for column in risks.columns if column in FEATURES]
+    count, given, worth = len(features), F.col("given"), F.col("p_positive")
+    is_given = {name: F.bit_get(given, F.lit(bit)) == 1 for bit, name in enumerate(features)}
+    partial_forms = risks.select(
+        F.struct(*features).alias("form"),
+        F.explode(F.sequence(F.lit(0), F.lit(2**count - 1))).alias("given"),
+    ).withColumns({name: F.col("form")[name] * is_given[name].cast("int") for name in features})
+    weights = F.lit([1 / (count * comb(count - 1, others)) for others in range(count)])
+
+    def effect(name: str) -> Column:
+        size = F.bit_count(given)
+        weight = F.when(is_given[name], weights[size - 1]).otherwise(-weights[size])
+        return F.sum(F.when(F.col("form")[name] != 0, weight * worth).otherwise(0.0))
+
+    return (
+        predict(partial_forms, risks)
+        .groupBy("form")
+        .agg(
+            F.max_by(worth, given).alias("p_positive"),
+            F.min_by(worth, given).alias("p_blank"),
+            *named({f"effect_{name}": effect(name) for name in features}),
+        )
+        .select("form.*", "*")
+        .drop("form")
+    )

@@ -4,16 +4,14 @@ MLlib's perceptron has neither ReLU units, case weights nor epochs. Log loss and
 on the cases only through the count of each profile and label, so Spark reduces any number of cases
 to those 768 counts in one scan, and Adam works from the counts.
 
-An epoch deals every training case into exactly one random batch. Batches hold 32 cases on average
-until an epoch has `max_batches` of them; beyond that they grow with the data, so the cost of an
-epoch does not.
+An epoch is a fixed number of Adam steps, each on the exact gradient of all training cases. So
+training depends on the cases only through their shares, and is the same at every size.
 """
 
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 from swabwise.functions.coding import LEVELS
 from swabwise.functions.verdicts import decision
 from swabwise.models.inputs import profile_grid
+from swabwise.models.untrained import EVEN_ODDS, warn_untrained
 from swabwise.operators.splits import SEED
 from swabwise.operators.tally import tally
 from swabwise.schema import FEATURES, FEATURES_WITHOUT_SEX, typed
@@ -42,8 +41,7 @@ class NetworkSpec:
     features: tuple[str, ...] = FEATURES
     hidden_units: tuple[int, ...] = (16, 8)
     epochs: int = 20
-    batch_size: int = 32
-    max_batches: int = 256
+    steps_per_epoch: int = 256
     learning_rate: float = 0.001
     seed: int = SEED
 
@@ -72,12 +70,14 @@ class Network:
     moments: np.ndarray
 
     @classmethod
-    def untrained(cls, cases: DataFrame, spec: NetworkSpec = FULL_NETWORK) -> "Network":
+    def initial(cls, cases: DataFrame, spec: NetworkSpec = FULL_NETWORK) -> "Network":
         """Count the training cases, coded or tallied, and draw Glorot-uniform weights."""
         cells = tally(cases, spec.features).toArrow()
         counts = np.zeros((2, *(LEVELS[feature] for feature in spec.features)), dtype=np.int64)
         position = tuple(cells[column].to_numpy() for column in ("label", *spec.features))
         counts[position] = cells["cases"].to_numpy()
+        if not counts.any():
+            warn_untrained("network")
 
         rng = np.random.default_rng([spec.seed, 0])
         parameters = np.zeros(sum((inputs + 1) * outputs for inputs, outputs in spec.layer_shapes))
@@ -102,6 +102,11 @@ class Network:
         """Store the network and its training state as one JSON file, without losing a bit."""
         folders.write_text(spark, path, json.dumps(asdict(self), default=np.ndarray.tolist))
 
+    @property
+    def training_cases(self) -> int:
+        """How many cases the network learns from."""
+        return int(self.counts.sum())
+
     def remaining_epochs(self) -> Iterator["Network"]:
         """Train on, yielding the network after each epoch that the spec still asks for."""
         network = self
@@ -121,27 +126,27 @@ class Network:
         return from_rows(spark, rows, f"{codes}, cases bigint")
 
     def risks(self) -> np.ndarray:
-        """The chance of a positive result for each row of `profile_grid`."""
-        layers = layer_views(self.parameters, self.spec)
-        return _activations(layers, profile_grid(self.spec.features))[-1][:, 0]
+        """The chance of a positive result for each row of `profile_grid`.
+
+        Without training cases the weights are mere noise, and every profile gets even odds.
+        """
+        grid = profile_grid(self.spec.features)
+        if not self.training_cases:
+            return np.full(len(grid), EVEN_ODDS)
+        return _activations(layer_views(self.parameters, self.spec), grid)[-1][:, 0]
 
     def risk_table(self, spark: SparkSession) -> DataFrame:
         """`p_positive` and `prediction` for every profile; 0.5 itself says positive."""
         return risk_tables(spark, [self]).drop("epoch")
 
     def _next_epoch(self) -> "Network":
-        spec, total = self.spec, int(self.counts.sum())
-        batches = max(1, min(spec.max_batches, ceil(total / spec.batch_size)))
-        # Each epoch has a seed of its own, so a resumed run deals the same batches.
-        rng = np.random.default_rng([spec.seed, self.epoch + 1])
-        dealt = rng.multinomial(self.counts, np.full(batches, 1 / batches))
-
-        grid = profile_grid(spec.features).astype(float)
+        spec, seen = self.spec, self.counts.any(axis=0)
+        profiles, counts = profile_grid(spec.features)[seen].astype(float), self.counts[:, seen]
         parameters, (mean, square) = self.parameters.copy(), self.moments
         layers = layer_views(parameters, spec)
-        for step, batch in enumerate(np.moveaxis(dealt, -1, 0), start=self.epoch * batches + 1):
-            present = batch.any(axis=0)
-            slope = loss_gradient(layers, grid[present], batch[:, present])
+        first_step = self.epoch * spec.steps_per_epoch + 1
+        for step in range(first_step, first_step + spec.steps_per_epoch):
+            slope = loss_gradient(layers, profiles, counts)
             mean = _MEAN_DECAY * mean + (1 - _MEAN_DECAY) * slope
             square = _SQUARE_DECAY * square + (1 - _SQUARE_DECAY) * slope**2
             rate = spec.learning_rate * (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
@@ -152,7 +157,7 @@ class Network:
 
 def fit_network(cases: DataFrame, spec: NetworkSpec = FULL_NETWORK) -> list[Network]:
     """Train on coded cases or a tally of them; the network after each epoch, the last one last."""
-    return list(Network.untrained(cases, spec).remaining_epochs())
+    return list(Network.initial(cases, spec).remaining_epochs())
 
 
 def risk_tables(spark: SparkSession, networks: Iterable[Network]) -> DataFrame:
@@ -181,7 +186,8 @@ def layer_views(parameters: np.ndarray, spec: NetworkSpec) -> list[Layer]:
 def loss_gradient(layers: Sequence[Layer], profiles: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The gradient of the mean log loss over `counts[label, i]` cases of each `profiles[i]`."""
     *inputs, risks = _activations(layers, profiles)
-    error = (risks * counts.sum(axis=0)[:, None] - counts[1][:, None]) / max(counts.sum(), 1)
+    negatives, positives = counts[:, :, None] / counts.sum()
+    error = risks * (negatives + positives) - positives
     slopes = []
     for (weights, _), layer_input in zip(layers[::-1], inputs[::-1]):
         slopes = [(layer_input.T @ error).ravel(), error.sum(axis=0), *slopes]

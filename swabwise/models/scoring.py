@@ -25,11 +25,15 @@ def answer_requests(
     requests: DataFrame, risks: DataFrame, wording: Wording = SHORT, distinct: bool = True
 ) -> DataFrame:
     """(request_id, p_positive, prediction, verdict), once per request or for every delivery."""
+    text = verdict(F.col("prediction"), F.col("p_positive"), wording)
+    return look_up_requests(requests, risks.withColumn("verdict", text), distinct)
+
+
+def look_up_requests(requests: DataFrame, answers: DataFrame, distinct: bool = True) -> DataFrame:
+    """Each `request_id` with what a table of one row per profile holds for its codes."""
     numbered = encode_requests(requests).select(
-        "request_id", profile_number(_features(risks)).alias("profile")
+        "request_id", profile_number(_features(answers)).alias("profile")
     )
-    text = verdict(F.col("prediction"), F.col("p_positive"), wording)
-    answers = risks.withColumn("verdict", text)
     return _look_up(numbered.distinct() if distinct else numbered, answers)
 
 

@@ -19,6 +19,7 @@ from swabwise.models.forest import (
 )
 from swabwise.models.network import FULL_NETWORK, NETWORK_WITHOUT_SEX, NetworkSpec, fit_network
 from swabwise.models.scoring import predict
+from swabwise.models.untrained import Untrained
 from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import IS_RIGHT, accuracy_and_loss, confusion
 from swabwise.operators.splits import HOLDOUT, TEST, TRAIN, assign_folds, part
@@ -66,7 +67,7 @@ def search_depth(
     depths: Sequence[int] = DEPTHS,
     folds: int = FOLDS,
     spec: ForestSpec = DEEP_FOREST,
-) -> tuple[DataFrame, Forest]:
+) -> tuple[DataFrame, Forest | Untrained]:
     """Cross-validate the depths on shared folds, and refit the one with the lowest log loss.
 
     Returns a row per depth, the shallowest of the best marked `chosen`, and the refitted forest.

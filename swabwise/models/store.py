@@ -1,28 +1,49 @@
 """Model folders: versioned folders whose versions each hold a forest or a network.
 
-Beside the model lies its risk table, which is all that a stream or a web form needs to answer.
+Beside the model lie its risk table, which is all that a stream or a web form needs to answer, and
+the number of cases that it learnt from.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.models.forest import Forest
 from swabwise.models.network import Network
+from swabwise.models.untrained import Untrained
 from swabwise.parallel import run_concurrently
 from swabwise.sources import folders
-from swabwise.sources.versions import current_version, new_version, write_tables
+from swabwise.sources.versions import (
+    current_version,
+    find_current_version,
+    new_version,
+    write_tables,
+)
 
-Model = Forest | Network
+Model = Forest | Network | Untrained
 
-_STORED_AS = {Forest: "forest", Network: "network.json"}
+_STORED_AS = {Forest: "forest", Network: "network.json", Untrained: "untrained.json"}
+
+
+class UntrainedModelError(ValueError):
+    """A model that learnt from no case was about to do what only a trained one may."""
 
 
 def publish_model(spark: SparkSession, model: Model, model_dir: str, **tables: DataFrame) -> None:
-    """Make a model the current one of `model_dir`, along with any tables that came from it."""
+    """Make a model the current one of `model_dir`, along with any tables that came from it.
+
+    The table `risk_table` is computed unless it is given. An untrained model never replaces a
+    trained one: that is an error, and leaves the folder as it was.
+    """
+    if not model.training_cases:
+        current = find_current_version(spark, model_dir)
+        if current and stored_training_cases(spark, current):
+            raise UntrainedModelError(f"there were no training cases, so {current} stays current")
+    if "risk_table" not in tables:
+        tables["risk_table"] = model.risk_table(spark)
     with new_version(spark, model_dir) as version:
+        folders.write_text(spark, f"{version}/training_cases", str(model.training_cases))
         run_concurrently(
             spark,
             lambda: model.save(spark, f"{version}/{_STORED_AS[type(model)]}"),
-            lambda: write_tables(spark, version, {"risk_table": model.risk_table(spark)}),
             lambda: write_tables(spark, version, tables),
         )
 
@@ -39,3 +60,8 @@ def load_model(spark: SparkSession, model_dir: str) -> Model:
 def stored_risk_table(spark: SparkSession, version: str) -> DataFrame:
     """The risk table in one version of a model folder."""
     return spark.read.parquet(f"{version}/risk_table")
+
+
+def stored_training_cases(spark: SparkSession, version: str) -> int:
+    """How many cases the model in one version of a model folder learnt from."""
+    return int(folders.read_text(spark, f"{version}/training_cases"))

@@ -25,39 +25,46 @@ _BOOLEAN, _INTEGER, _TEXT = 1, 2, 4
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add `kind`: 'blank', 'header', 'positive', 'negative' or, for all else, 'dropped'."""
-    text = F.col("line_text")
+    """All that an audit needs of each line, so that no line is parsed or read a second time.
+
+    `kind` is 'blank', 'header', 'positive', 'negative' or, for all else, 'dropped'. A line is
+    `ragged` if it has text but not twelve fields. Only dropped lines keep their `line_text`; a
+    case has its SHA-256 as `digest`.
+    """
+    text, kind = F.col("line_text"), F.col("kind")
     kinds = {_HEADER_MARK: "header", **{outcome: outcome for outcome in OUTCOME_CODES}}
     # A lookup names the field once, so a line is parsed once even where Spark inlines `kind`.
     by_result = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    kind = F.coalesce(F.try_element_at(by_result, line_field(text, OUTCOME)), F.lit("dropped"))
-    return lines.withColumn("kind", F.when(text == "", "blank").otherwise(kind))
+    found = F.coalesce(F.try_element_at(by_result, line_field(text, OUTCOME)), F.lit("dropped"))
+    return lines.withColumn("kind", F.when(text == "", "blank").otherwise(found)).withColumns(
+        {
+            "ragged": (text != "") & (field_count(text) != len(CASE_FILE_FIELDS)),
+            "digest": F.when(kind.isin(*OUTCOME_CODES), F.unhex(F.sha2(text, 256))),
+            "line_text": F.when(kind == "dropped", text),
+        }
+    )
 
 
-def dropped_lines(lines: DataFrame) -> DataFrame:
-    """The lines that hold something but give no case."""
-    dropped = classify_lines(lines).filter("kind = 'dropped'")
-    return dropped.select("file_name", "line_no", "line_text")
+def dropped_lines(classified: DataFrame) -> DataFrame:
+    """The classified lines that hold something but give no case."""
+    return classified.filter("kind = 'dropped'").select("file_name", "line_no", "line_text")
 
 
-def line_accounts(lines: DataFrame) -> DataFrame:
-    """Per file, its lines by kind, those without twelve fields, and the cases seen before.
+def line_accounts(classified: DataFrame) -> DataFrame:
+    """Per file, its classified lines by kind, the ragged ones, and the cases seen before.
 
     A file's `repeats` are its cases less the texts that it was first to deliver. Finding each
     text's first file is an aggregation, so copies shrink to one row per task before the shuffle.
     """
-    classified = classify_lines(lines)
-    kind, text = F.col("kind"), F.col("line_text")
-    is_ragged = (kind != "blank") & (field_count(text) != len(CASE_FILE_FIELDS))
+    kind = F.col("kind")
     accounts = classified.groupBy("file_name").agg(
         F.count("*").alias("total_lines"),
         *named({column: F.count_if(kind == name) for name, column in _KIND_COLUMNS.items()}),
-        F.count_if(is_ragged).alias("ragged"),
+        F.count_if("ragged").alias("ragged"),
     )
-    # The hash only speeds up sorting, as lines tend to start alike; the whole text is compared.
     originals = (
-        classified.filter(kind.isin(*OUTCOME_CODES))
-        .groupBy(F.xxhash64(text), text)
+        classified.filter(F.col("digest").isNotNull())
+        .groupBy("digest")
         .agg(F.min_by("file_name", "line_id").alias("file_name"))
         .groupBy("file_name")
         .agg(F.count("*").alias("originals"))

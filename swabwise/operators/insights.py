@@ -33,6 +33,13 @@ RISK_GROUPS = {
     "confirmed": f"known_contact = {CONFIRMED_CONTACT}",
 }
 
+# The nine yes/no indicators, likewise.
+INDICATORS = {
+    **{feature: f"{feature} = 1" for feature in FEATURES if LEVELS[feature] == 2},
+    "abroad": RISK_GROUPS["abroad"],
+    "confirmed_contact": RISK_GROUPS["confirmed"],
+}
+
 # An exposure is flagged if it raises the positive rate by more than 70%.
 NOTABLE_LIFT = Fraction(17, 10)
 
@@ -182,11 +189,6 @@ def contact_lift(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def indicator_strength(cases: DataFrame) -> DataFrame:
     """Each yes/no indicator against the result: 2x2 counts, risk and odds ratio, chi-square."""
-    indicators = {
-        **{feature: f"{feature} = 1" for feature in FEATURES if LEVELS[feature] == 2},
-        "abroad": RISK_GROUPS["abroad"],
-        "confirmed_contact": RISK_GROUPS["confirmed"],
-    }
     counts = Counts(cases)
     present = rows_of(
         {
@@ -194,7 +196,7 @@ def indicator_strength(cases: DataFrame) -> DataFrame:
             "with_positive": counts.positives(condition),
             "with_negative": counts.negatives(condition),
         }
-        for name, condition in indicators.items()
+        for name, condition in INDICATORS.items()
     )
     totals = named({"positives": counts.positives(), "negatives": counts.negatives()})
     table = cases.agg(present, *totals).selectExpr(

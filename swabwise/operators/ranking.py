@@ -27,6 +27,12 @@ def slice_edges(scores: DataFrame, slices: int | None = None) -> list[float]:
     return np.interp(np.arange(1, slices + 1) / slices, measured, quantiles).tolist()
 
 
+def slicer(edges: Sequence[float]) -> Bucketizer:
+    """A transformer that adds the number of the `slice` in which `p_positive` lies."""
+    splits = sorted({-inf, 0.0, *edges, inf})
+    return Bucketizer(splits=splits, inputCol="p_positive", outputCol="slice")
+
+
 def ranking_quality(
     predictions: DataFrame, by: Sequence[str] = (), edges: Sequence[float] | None = None
 ) -> DataFrame:
@@ -65,12 +71,10 @@ def _counts_per_risk(
     steps = predictions.groupBy(*by, "p_positive").agg(
         counts.positives().alias("positives"), counts.negatives().alias("negatives")
     )
-    slicer = Bucketizer(
-        splits=sorted({-inf, 0.0, *edges, inf}), inputCol="p_positive", outputCol="slice"
-    )
+    sliced = slicer(edges).transform(steps)
     # A struct is never null, so groups with a null in `by` join like any other.
     group = F.struct(F.lit(True).alias("_any"), *by).alias("group")
-    return slicer.transform(steps).select(group, "slice", "p_positive", "positives", "negatives")
+    return sliced.select(group, "slice", "p_positive", "positives", "negatives")
 
 
 def _with_counts_above(steps: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from swabwise.functions.columns import named
 from swabwise.operators.insights import RISK_GROUPS, prevalence_columns, symptom_ranking
 from swabwise.operators.tally import Counts, tally
 from swabwise.schema import FEATURES, SYMPTOMS
+from swabwise.sources.small_frames import pin
 
 
 def district_tally(
@@ -32,10 +33,10 @@ def site_insights(cases: DataFrame, sites: DataFrame) -> DataFrame:
     for group in ("age60", "confirmed"):
         counted[f"{group}_cases"] = counts.where(RISK_GROUPS[group])
         counted[f"{group}_positives"] = counts.positives(RISK_GROUPS[group])
-    per_site = cases.groupBy("site_id").agg(*named(counted), *prevalence_columns(counts))
+    per_site = pin(cases.groupBy("site_id").agg(*named(counted), *prevalence_columns(counts)))
 
     rate = F.try_divide("positives", "cases")
-    overall_rate = cases.agg(counts.share("label = 1")).scalar()
+    overall_rate = per_site.agg(F.try_divide(F.sum("positives"), F.sum("cases"))).scalar()
     return per_site.join(sites, "site_id", "full").select(
         "site_id",
         "site_name",

@@ -41,16 +41,19 @@ def coded_changes(updates: DataFrame, features: Sequence[str] = FEATURES) -> Dat
     return latest_per_case(coded.select("case_id", *_STAMP, "label", *features))
 
 
-def status_changes(updates: DataFrame) -> DataFrame:
-    """The winning change of each test as a `status`: its result, 'undecided' or 'withdrawn'."""
+def status_change() -> Column:
+    """An update as a struct that sorts above all it beats.
+
+    Beside `changed_at` and `update_id` it has the `status`: a result, 'undecided' or 'withdrawn'.
+    """
     status = F.when(_is_withdrawn(), "withdrawn").otherwise(_result_status())
-    return latest_per_case(updates.select("case_id", *_STAMP, status.alias("status")))
+    return F.struct(*_STAMP, status.alias("status"))
 
 
-def with_earlier_status(changes: DataFrame, records: DataFrame) -> DataFrame:
-    """Add each changed test's status in the register, or 'new' if it is not there."""
-    earlier = _touched(records, changes).select("case_id", _result_status().alias("earlier_status"))
-    return changes.join(earlier, "case_id", "left").fillna({"earlier_status": "new"})
+def earlier_statuses(tests: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each `case_id` its `earlier_status` in the register, or 'new' if it is not there."""
+    earlier = _touched(records, tests).select("case_id", _result_status().alias("earlier_status"))
+    return tests.join(earlier, "case_id", "left").fillna({"earlier_status": "new"})
 
 
 def latest_per_case(changes: DataFrame) -> DataFrame:

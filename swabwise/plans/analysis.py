@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swabwise.models.logistic import adjusted_odds_ratios
 from swabwise.operators import drift, estimates, insights, regions
 from swabwise.operators.tally import tally
 from swabwise.plans.inputs import coded_cases
@@ -66,6 +67,11 @@ def indicator_strength(spark: SparkSession, data_dir: str) -> DataFrame:
     return insights.indicator_strength(coded_cases(spark, data_dir))
 
 
+def adjusted_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which indicators still point to infection when all the others are held equal."""
+    return adjusted_odds_ratios(coded_cases(spark, data_dir))
+
+
 def symptom_combination_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which whole sets of symptoms point to infection, and which account for most positives."""
     return insights.symptom_combination_rates(coded_cases(spark, data_dir, SYMPTOMS))

@@ -8,7 +8,7 @@ from swabwise.jobs import preparation, register_updates
 from swabwise.operators import encode, file_audit, insights, quality
 from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES, OUTCOME
-from swabwise.sources.case_files import restore_files
+from swabwise.sources.case_files import Layout, restore_files
 from swabwise.sources.folders import staging_folder, work_folder
 from swabwise.sources.tables import read_table, table_path
 from swabwise.sources.versions import read_current
@@ -19,8 +19,10 @@ def load_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = work_folder(spark, "load_case_files")
     with staging_folder(spark, "delivered") as folder:
         restore_files(read_table(spark, data_dir, "case_file_lines"), f"{folder}/files")
-        preparation.load_case_files(spark, f"{folder}/files", output_dir)
-    return read_current(spark, output_dir, "cases")
+        preparation.load_case_files(spark, f"{folder}/files", output_dir, Layout.UNIX_LINES)
+    return read_current(spark, output_dir, "cases").select(
+        "file_name", "record_ref", "test_date", OUTCOME, "label", *FEATURES, "remark"
+    )
 
 
 def infer_file_types(spark: SparkSession, data_dir: str) -> DataFrame:

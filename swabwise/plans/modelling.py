@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.jobs import forest_training, resumable_training, serving
 from swabwise.models import selection
 from swabwise.models.forest import BALANCED_FOREST, DEEP_FOREST, fit_forest
-from swabwise.models.importance import permutation_importance
+from swabwise.models.importance import permutation_importance, shapley_effects
 from swabwise.models.network import FULL_NETWORK, Network, fit_network, risk_tables
-from swabwise.models.scoring import predict, with_evidence
+from swabwise.models.scoring import look_up_requests, predict, with_evidence
 from swabwise.operators.draws import pinned_split
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import (
@@ -23,8 +23,8 @@ from swabwise.operators.splits import (
 )
 from swabwise.plans.inputs import coded_cases
 from swabwise.sources.folders import work_folder
-from swabwise.sources.small_frames import from_rows
-from swabwise.sources.tables import table_path
+from swabwise.sources.small_frames import from_rows, pin
+from swabwise.sources.tables import read_table, table_path
 from swabwise.sources.versions import read_current
 
 
@@ -68,6 +68,13 @@ def batch_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, output_dir, "answers")
 
 
+def explain_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each request, how much each answer moved the main forest's risk from the blank form's."""
+    train = part(random_split(coded_cases(spark, data_dir)), TRAIN)
+    effects = pin(shapley_effects(fit_forest(train, DEEP_FOREST).risk_table(spark)))
+    return look_up_requests(read_table(spark, data_dir, "score_requests"), effects)
+
+
 def forest_depth_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate forests of depth 5 and 10, and store the better one refitted on all cases."""
     model_dir = work_folder(spark, "forest_depth_search")

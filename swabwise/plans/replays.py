@@ -13,8 +13,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swabwise.jobs.forest_training import train_forest
 from swabwise.parallel import map_concurrently
+from swabwise.sources.case_files import Layout
 from swabwise.sources.folders import staging_folder, work_folder
 from swabwise.sources.tables import read_table, table_path
+from swabwise.sources.versions import find_current_version
 from swabwise.streaming import cases, live_accuracy, requests, retraining
 from swabwise.streaming.replay import Replay, Timeline
 
@@ -36,7 +38,8 @@ def stream_load_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = work_folder(spark, "stream_load_case_files")
     with staging_folder(spark, "replay") as folder:
         files = Replay.of_case_files(read_table(spark, data_dir, "case_file_lines"), WAVES, folder)
-        _run_per_wave([files], partial(cases.start_loading_files, spark, files.inbox, output_dir))
+        start = partial(cases.start_loading_files, spark, files.inbox, output_dir)
+        _run_per_wave([files], partial(start, layout=Layout.UNIX_LINES))
     return cases.read_loaded_cases(spark, output_dir)
 
 
@@ -97,8 +100,9 @@ def stream_live_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain as results stream in, and answer requests with the best forest so far.
 
-    Scoring begins with the first forest, and neither query stops after that. The result has a row
-    for every delivered request, with the `model_version` that answered it.
+    Requests wait for the first trained forest, and neither query stops after that. The result has a
+    row for every delivered request, with the `model_version` that answered it; if no case ever
+    arrives to learn from, nobody is answered.
     """
     output_dir = work_folder(spark, "stream_retrain_and_swap")
     model_dir = f"{output_dir}/model"
@@ -106,13 +110,17 @@ def stream_retrain_and_swap(spark: SparkSession, data_dir: str) -> DataFrame:
         records, forms = _replays(spark, data_dir, folder, "case_records", "score_requests")
         trainer = retraining.start_retraining(spark, records.inbox, model_dir, _POLLING)
         running.callback(trainer.stop)
-        _feed(trainer, records, wave=0)
-        scorer = retraining.start_live_scoring(spark, forms.inbox, model_dir, output_dir, _POLLING)
-        running.callback(scorer.stop)
-        _feed(scorer, forms, wave=0)
-        for wave in range(1, WAVES):
-            _feed(trainer, records, wave)
-            _feed(scorer, forms, wave)
+        start_scorer = partial(retraining.start_live_scoring, spark, forms.inbox, model_dir)
+        scorer = None
+        for wave in range(WAVES):
+            records.deliver(wave)
+            trainer.processAllAvailable()
+            forms.deliver(wave)
+            if scorer is None and find_current_version(spark, model_dir):
+                scorer = start_scorer(output_dir, _POLLING)
+                running.callback(scorer.stop)
+            if scorer is not None:
+                scorer.processAllAvailable()
     return retraining.read_live_answers(spark, output_dir)
 
 
@@ -132,8 +140,3 @@ def _run_per_wave(replays: Sequence[Replay], start: Callable[[], StreamingQuery]
         for replay in replays:
             replay.deliver(wave)
         start().awaitTermination()
-
-
-def _feed(query: StreamingQuery, replay: Replay, wave: int) -> None:
-    replay.deliver(wave)
-    query.processAllAvailable()

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swabwise.jobs import forest_studies, network_studies
 from swabwise.plans.inputs import delivered_files
+from swabwise.sources.case_files import Layout
 from swabwise.sources.folders import work_folder
 from swabwise.sources.tables import table_path
 from swabwise.sources.versions import read_current
@@ -35,7 +36,7 @@ def net_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network study: accuracy and loss after every epoch, and on the final test."""
     output_dir = work_folder(spark, "network_study")
     with delivered_files(spark, data_dir) as case_dir:
-        network_studies.network_study(spark, case_dir, output_dir)
+        network_studies.network_study(spark, case_dir, output_dir, Layout.UNIX_LINES)
     history = read_current(spark, output_dir, "history")
     return history.unionByName(read_current(spark, output_dir, "test_scores")).drop("correct")
 
@@ -46,10 +47,9 @@ def reduced_net_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, output_dir, "answers")
 
 
-def _run_with_requests(
-    spark: SparkSession, data_dir: str, study: Callable[[SparkSession, str, str, str], None]
-) -> str:
+def _run_with_requests(spark: SparkSession, data_dir: str, study: Callable[..., None]) -> str:
     output_dir = work_folder(spark, study.__name__)
+    request_dir = table_path(data_dir, "score_requests")
     with delivered_files(spark, data_dir) as case_dir:
-        study(spark, case_dir, table_path(data_dir, "score_requests"), output_dir)
+        study(spark, case_dir, request_dir, output_dir, Layout.UNIX_LINES)
     return output_dir

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swabwise.models import scoring
 from swabwise.models.forest import DEEP_FOREST
 from swabwise.models.selection import fit_and_predict
-from swabwise.operators import disagreement, estimates, evaluation, ranking
+from swabwise.operators import disagreement, estimates, evaluation, ranking, recalibration
 from swabwise.operators.insights import SEGMENT
 from swabwise.operators.splits import TEST, TRAIN, part, random_split
 from swabwise.plans.inputs import coded_cases
@@ -44,6 +44,14 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(_predictions(spark, data_dir), _BY_TOOL)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged risk, corrected to how often its tool's people with that risk test positive."""
+    scores = read_table(spark, data_dir, "triage_scores")
+    edges = ranking.slice_edges(evaluation.usable_scores(scores))
+    corrected = recalibration.recalibrate(scores, _predictions(spark, data_dir), edges)
+    return corrected.select("score_id", "model_name", "calibrated_risk")
+
+
 def segment_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups by age, sex and exposure in which a tool misses infections or cries wolf."""
     return evaluation.error_rates(_predictions(spark, data_dir, SEGMENT), [*_BY_TOOL, *SEGMENT])

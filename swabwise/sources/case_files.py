@@ -5,91 +5,101 @@ turn a boolean column into a string column from one delivery to the next.
 """
 
 from collections.abc import Sequence
+from enum import Enum
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from swabwise.functions.csv_lines import CSV_DIALECT
-from swabwise.schema import ANSWERS, CASE_FILE, CASE_FILE_FIELDS, CASE_FILE_HEADER
+from swabwise.functions.csv_lines import CSV_DIALECT, file_name_in
+from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS, CASE_FILE_HEADER
+from swabwise.sources import folders
+from swabwise.sources.exports import read_exports, watch_exports
 from swabwise.sources.tables import INBOX_OPTIONS
 
-_READ_OPTIONS = {**CSV_DIALECT, "header": "true", "recursiveFileLookup": "true"}
+# Where a folder of restored files keeps their names. Readers of the files skip it, by its name.
+NAME_INDEX = "_index"
 
-# Every character that the CSV writer would quote or escape is set to the line break, which no
+_PARTS_COLUMN = "delivery"
+
+# Every character that the CSV writer would quote or escape is set to the line feed, which no
 # line contains. It then copies lines verbatim, yet starts each part file with the header.
 _VERBATIM_OPTIONS = {
-    **dict.fromkeys(("sep", "quote", "escape", "comment"), "\n"),
+    **dict.fromkeys(("sep", "quote", "escape", "comment", "lineSep"), "\n"),
     "header": "true",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# A restored file is a folder named `delivery=<file name>.parts`.
-_PARTS_COLUMN = "delivery"
-_PARTS_SUFFIX = ".parts"
-_LINES_PER_PIECE = 100_000
+
+class Layout(Enum):
+    """How records and their fields are found in CSV files.
+
+    LINES: one record to a line, whatever ends it, with twelve fields by position.
+    UNIX_LINES: the same, but only a line feed ends a line, and a carriage return is text.
+    HEADER: fields by the names in each file's own header; quoted ones may span lines.
+    """
+
+    LINES = "lines"
+    UNIX_LINES = "unix-lines"
+    HEADER = "header"
 
 
-def read_case_files(spark: SparkSession, path: str, by_name: bool = False) -> DataFrame:
-    """Read a CSV file, or all files below a folder: `file_name` and the twelve fields.
+def read_case_files(spark: SparkSession, path: str, layout: Layout = Layout.LINES) -> DataFrame:
+    """Read a CSV file, or all files below a folder: `file_name` and the fields.
 
-    Fields are taken by position under a declared schema. With `by_name` they are taken by the
-    names in the header instead, in any order and letter case; all files must then have the same
-    header, and it must name at least the nine answers.
+    These are the twelve of the declared schema or, by header, all that any file names.
     """
-    reader = spark.read.options(**_READ_OPTIONS)
-    records = reader.csv(path, enforceSchema=False) if by_name else reader.csv(path, CASE_FILE)
-    present = {column.lower() for column in records.columns}
-    if lacking := [answer for answer in ANSWERS if answer not in present]:
-        raise ValueError(f"the header of {path} lacks {', '.join(lacking)}")
-    fields = [
-        field if field in present else F.lit(None).cast("string").alias(field)
-        for field in CASE_FILE_FIELDS
-    ]
-    return records.select(_file_name(), *fields)
+    if layout is Layout.HEADER:
+        return read_exports(spark, path)
+    return _with_file_names(spark.read.options(**_options(layout)).csv(path, CASE_FILE), path)
 
 
-def watch_case_files(spark: SparkSession, inbox: str) -> DataFrame:
-    """Stream the CSV files that arrive below `inbox`, with the columns of `read_case_files`."""
-    reader = spark.readStream.options(**_READ_OPTIONS).options(**INBOX_OPTIONS)
-    return reader.csv(inbox, CASE_FILE).select(_file_name(), *CASE_FILE_FIELDS)
+def watch_case_files(spark: SparkSession, inbox: str, layout: Layout = Layout.LINES) -> DataFrame:
+    """Stream the CSV files that arrive below `inbox`: `file_name` and the twelve fields."""
+    if layout is Layout.HEADER:
+        return watch_exports(spark, inbox, CASE_FILE_FIELDS)
+    reader = spark.readStream.options(**_options(layout) | INBOX_OPTIONS)
+    return _with_file_names(reader.csv(inbox, CASE_FILE), inbox)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as CSV files with header, without a shuffle and without their names."""
+    """Write archived lines as UNIX_LINES files, without a shuffle and without their names."""
     _verbatim_writer(lines.select("line_text")).csv(folder)
 
 
 def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write archived lines as CSV files that are read back under their original names.
+    """Write archived lines as UNIX_LINES files that are read back under their original names.
 
-    Each file becomes a folder of parts. Its lines are gathered in pieces, so that a small file
-    has one part and a huge one is written by many tasks.
+    Each file becomes a folder of parts, one from every task that has lines of it, so no line is
+    shuffled. A name may be unfit or too long for a folder, so folders go by its digest, and
+    NAME_INDEX translates back.
     """
-    delivery = F.concat("file_name", F.lit(_PARTS_SUFFIX)).alias(_PARTS_COLUMN)
-    labelled = (
-        lines.withColumn("piece", F.expr(f"line_no DIV {_LINES_PER_PIECE}"))
-        .hint("rebalance", "file_name", "piece")
-        .select(*partition_by, delivery, "line_text")
-    )
+    digest = F.sha2("file_name", 256).alias(_PARTS_COLUMN)
+    labelled = lines.select(*partition_by, digest, "line_text")
     _verbatim_writer(labelled).partitionBy(*partition_by, _PARTS_COLUMN).csv(folder)
+    names = lines.select("file_name").distinct().select(digest, "file_name")
+    names.write.parquet(f"{folder}/{NAME_INDEX}/names")
 
 
-def _verbatim_writer(lines: DataFrame) -> DataFrameWriter:
-    return lines.withColumnRenamed("line_text", CASE_FILE_HEADER).write.options(**_VERBATIM_OPTIONS)
+def _options(layout: Layout) -> dict[str, str]:
+    line_end = {"lineSep": "\n"} if layout is Layout.UNIX_LINES else {}
+    return {**CSV_DIALECT, **line_end, "header": "true", "recursiveFileLookup": "true"}
 
 
-def _file_name() -> Column:
-    """The name of the file a row comes from; for a restored file, the name in its folder."""
-    tail = F.substring_index("_metadata.file_path", "/", -2)
-    prefix, suffix = f"{_PARTS_COLUMN}=", f"{_PARTS_SUFFIX}/"
-    value = F.substring_index(F.substring_index(tail, suffix, 1), "=", -1)
-    is_restored = tail.startswith(prefix) & tail.contains(suffix)
-    # Paths are escaped as URIs, and a partition value once more by the writer.
-    name = F.when(is_restored, _unescape(value)).otherwise(F.substring_index(tail, "/", -1))
-    return _unescape(name).alias("file_name")
+def _verbatim_writer(lines: DataFrame) -> DataFrameWriter:
+    return lines.withColumnRenamed("line_text", CASE_FILE_HEADER).write.options(**_VERBATIM_OPTIONS)
 
 
-def _unescape(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _with_file_names(records: DataFrame, folder: str) -> DataFrame:
+    """Put the name of each record's file first; for a restored file, its original name."""
+    spark, path = records.sparkSession, F.col("_metadata.file_path")
+    if not folders.exists(spark, f"{folder}/{NAME_INDEX}"):
+        return records.select(file_name_in(path).alias("file_name"), *CASE_FILE_FIELDS)
+    names = spark.read.schema(f"{_PARTS_COLUMN} string, file_name string")
+    digest = F.substring_index(F.substring_index(path, f"/{_PARTS_COLUMN}=", -1), "/", 1)
+    return (
+        records.withColumns({"path": path, _PARTS_COLUMN: digest})
+        .join(names.parquet(f"{folder}/{NAME_INDEX}/names"), _PARTS_COLUMN, "left")
+        .select(F.coalesce("file_name", file_name_in("path")).alias("file_name"), *CASE_FILE_FIELDS)
+    )

@@ -4,35 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swabwise.jobs.register_updates import quarantine
+from swabwise.jobs.register_updates import set_aside_updates
 from swabwise.operators.encode import encode_cases
-from swabwise.operators.updates import (
-    newer_changes,
-    status_changes,
-    with_earlier_status,
-    without_case,
-)
+from swabwise.operators.updates import earlier_statuses, status_change
 from swabwise.schema import FEATURES, OUTCOME, SYMPTOMS, typed
-from swabwise.sources.case_files import watch_case_files
+from swabwise.sources.case_files import Layout, watch_case_files
 from swabwise.sources.folders import staging_folder
 from swabwise.sources.keyed_table import KeyedTable
 from swabwise.sources.tables import read_table_at, watch_table, written_to
 from swabwise.sources.versions import read_current
-from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
+from swabwise.streaming.runner import (
+    BOUNDED_STATE,
+    GROWING_STATE,
+    one_version_per_batch,
+    query_settings,
+    start,
+)
 
 _LOADED_TEXTS = ("file_name", "record_ref")
 _LOADED_CODES = ("label", *FEATURES)
-_STATUS = (
-    "case_id bigint, changed_at timestamp_ntz, update_id bigint, "
-    "earlier_status string, status string"
-)
 
 
 def start_loading_files(
-    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    layout: Layout = Layout.LINES,
 ) -> StreamingQuery:
     """Append the coded cases of each CSV file that arrives, every file exactly once."""
-    cases = encode_cases(watch_case_files(spark, inbox)).select(*_LOADED_TEXTS, *_LOADED_CODES)
+    records = watch_case_files(spark, inbox, layout)
+    cases = encode_cases(records).select(*_LOADED_TEXTS, *_LOADED_CODES)
     writer = cases.writeStream.format("parquet").option("path", f"{output_dir}/cases")
     return start(writer, output_dir, interval)
 
@@ -44,11 +46,16 @@ def read_loaded_cases(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def start_insights(
-    spark: SparkSession, inbox: str, output_dir: str, interval: str | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str,
+    interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Keep counts and symptom prevalence by age, exposure and result current.
 
-    There are twelve groups, so no watermark is needed and no record is too late to count.
+    There are twelve groups, so no watermark is needed and no record is too late to count. With
+    `keep_versions`, the query removes all but that many of the versions that it wrote.
     """
     figures = (
         encode_cases(watch_table(spark, inbox, "case_records"))
@@ -59,7 +66,9 @@ def start_insights(
             F.max("reported_at").alias("last_reported_at"),
         )
     )
-    sink = one_version_per_batch(output_dir, "insights", lambda batch: batch)
+    sink = one_version_per_batch(
+        output_dir, lambda batch, version: batch.write.parquet(f"{version}/insights"), keep_versions
+    )
     writer = figures.writeStream.outputMode("complete").foreachBatch(sink)
     with query_settings(spark, BOUNDED_STATE):
         return start(writer, output_dir, interval)
@@ -75,31 +84,51 @@ def start_case_updates(
 ) -> StreamingQuery:
     """Keep each changed test's current status beside its status in the register.
 
-    The table itself is the state: a change is upserted only if it beats the stored one, so late
-    changes, redeliveries and batches that run twice all leave it right. Updates that name no test
-    go to the quarantine of `output_dir`.
+    The stream's state holds each test's winning change, so a batch reads nothing that earlier ones
+    stored: it upserts the winners of the tests that it touched, and looks up in the register only
+    those that it is the first to touch. Late changes, redeliveries and batches that run twice all
+    leave the table right. Updates that name no test go to the quarantine of `output_dir`.
     """
-    statuses = _status_table(spark, output_dir)
+    updates = watch_table(spark, inbox, "case_updates")
+    has_case, batch_time = F.col("case_id").isNotNull(), F.col("batch_time")
+    winners = (
+        updates.filter(has_case)
+        .select("case_id", status_change().alias("change"), F.now().alias("batch_time"))
+        .groupBy("case_id")
+        .agg(F.max("change").alias("winner"), (F.min(batch_time) == F.max(batch_time)).alias("new"))
+    )
+    nameless = updates.filter(~has_case).select(F.struct("*").alias("nameless"))
+    current, earlier = _status_tables(spark, output_dir)
 
-    def merge(updates: DataFrame, _batch_id: int) -> None:
-        quarantine(spark, output_dir).upsert(without_case(updates))
+    def merge(batch: DataFrame, _batch_id: int) -> None:
         with staging_folder(spark, "changes") as folder:
             # Once written, their true size is known: for a few, the register is not shuffled.
-            changes = written_to(folder, newer_changes(status_changes(updates), statuses.read()))
-            first, last = changes.agg(F.min("case_id"), F.max("case_id")).first()
+            events = written_to(folder, batch)
+            set_aside_updates(events.filter(~has_case).select("nameless.*").distinct(), output_dir)
+            new_cases = events.filter("new").select("case_id")
+            first, last = new_cases.agg(F.min("case_id"), F.max("case_id")).first()
             if first is not None:
                 records = read_table_at(spark, register_dir, "case_records")
                 in_range = records.filter(F.col("case_id").between(first, last))
-                statuses.upsert(with_earlier_status(changes, in_range))
+                earlier.upsert(earlier_statuses(new_cases, in_range))
+            current.upsert(events.filter(has_case).select("case_id", "winner.*").drop("changed_at"))
 
-    writer = watch_table(spark, inbox, "case_updates").writeStream.foreachBatch(merge)
-    return start(writer, output_dir, interval)
+    writer = winners.unionByName(nameless, allowMissingColumns=True).writeStream
+    with query_settings(spark, GROWING_STATE):
+        return start(writer.outputMode("update").foreachBatch(merge), output_dir, interval)
 
 
 def read_case_statuses(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row for each test that `start_case_updates` has seen a change to."""
-    return _status_table(spark, output_dir).read().drop("changed_at")
-
-
-def _status_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output_dir}/statuses", "case_id", _STATUS)
+    current, earlier = (table.read() for table in _status_tables(spark, output_dir))
+    statuses = current.join(earlier, "case_id")
+    return statuses.select("case_id", "update_id", "earlier_status", "status")
+
+
+def _status_tables(spark: SparkSession, output_dir: str) -> list[KeyedTable]:
+    """What changes with every winning update, and what is looked up once for each test."""
+    columns = {"statuses": "update_id bigint, status string", "earlier": "earlier_status string"}
+    return [
+        KeyedTable(spark, f"{output_dir}/{name}", "case_id", f"case_id bigint, {schema}")
+        for name, schema in columns.items()
+    ]

@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swabwise.operators.encode import encode_cases
+from swabwise.functions.coding import outcome_code
 from swabwise.operators.evaluation import confusion, usable_scores
 from swabwise.operators.tally import tally
-from swabwise.sources.tables import watch_table
-from swabwise.sources.versions import find_current_version, read_current
-from swabwise.streaming.combine import fold_copies
+from swabwise.sources.folders import staging_folder
+from swabwise.sources.tables import watch_table, written_to
+from swabwise.sources.versions import find_current_version, read_current, write_tables
 from swabwise.streaming.runner import GROWING_STATE, one_version_per_batch, query_settings, start
 
 _GROUP = ("model_name", "result_date")
+_VOTE = ("case_id", "model_name", "prediction")
+
+# The label of a test without a definite result. Its scores stop waiting, and count nowhere.
+_UNDECIDED = -1
 
 
 def start_live_accuracy(
@@ -21,28 +25,36 @@ def start_live_accuracy(
     record_inbox: str,
     output_dir: str,
     interval: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Match scores with results as either arrives, and keep a tally per tool and result date.
 
-    The two may come in either order and any time apart, so the join has no watermark and keeps
-    its narrow rows on disk. Equal scores are folded before the join, so that a case scored a huge
-    number of times does not swamp the partition that holds its state.
+    The two may come in either order and any time apart, so there is no watermark. The stream's
+    state holds each test's result and no score, and emits a result whenever a batch mentions its
+    test. Scores without a result stay in the table `waiting`; matched ones are counted and gone.
+    With `keep_versions`, the query removes all but that many of the versions that it wrote.
     """
-    scores = usable_scores(watch_table(spark, score_inbox, "triage_scores"))
-    results = encode_cases(watch_table(spark, record_inbox, "case_records"), features=()).select(
-        "case_id", "label", F.col("reported_at").cast("date").alias("result_date")
+    votes = usable_scores(watch_table(spark, score_inbox, "triage_scores")).select(*_VOTE)
+    reported = watch_table(spark, record_inbox, "case_records").select(
+        "case_id",
+        F.coalesce(outcome_code(), F.lit(_UNDECIDED)).alias("label"),
+        F.col("reported_at").cast("date").alias("result_date"),
+    )
+    known_results = (
+        reported.unionByName(votes.select("case_id"), allowMissingColumns=True)
+        .groupBy("case_id")
+        .agg(F.max("label").alias("label"), F.max("result_date").alias("result_date"))
+        .filter(F.col("label").isNotNull())
     )
-    votes = fold_copies(scores.select("case_id", "model_name", "prediction"), count_as="cases")
 
-    def add_to_tally(matches: DataFrame) -> DataFrame:
-        matches = matches.drop("case_id")
-        if last := find_current_version(spark, output_dir):
-            so_far = spark.read.schema(matches.schema).parquet(f"{last}/tally")
-            matches = matches.unionByName(so_far)
-        return tally(matches, ["prediction"], by=_GROUP)
+    def settle(batch: DataFrame, version: str) -> None:
+        with staging_folder(spark, "live-accuracy") as folder:
+            tables = _settled(written_to(folder, batch), find_current_version(spark, output_dir))
+            write_tables(spark, version, tables)
 
-    sink = one_version_per_batch(output_dir, "tally", add_to_tally)
-    writer = votes.join(results, "case_id").writeStream.foreachBatch(sink)
+    events = known_results.unionByName(votes, allowMissingColumns=True)
+    sink = one_version_per_batch(output_dir, settle, keep_versions)
+    writer = events.writeStream.outputMode("update").foreachBatch(sink)
     with query_settings(spark, GROWING_STATE):
         return start(writer, output_dir, interval)
 
@@ -56,3 +68,23 @@ def read_live_accuracy(spark: SparkSession, output_dir: str) -> DataFrame:
         F.col("false_negatives").alias("missed"),
         "accuracy",
     )
+
+
+def _settled(events: DataFrame, last_version: str | None) -> dict[str, DataFrame]:
+    """The `tally` and the scores still `waiting`, after one batch of results and scores."""
+
+    def with_stored(rows: DataFrame, table: str) -> DataFrame:
+        if last_version is None:
+            return rows
+        stored = rows.sparkSession.read.schema(rows.schema).parquet(f"{last_version}/{table}")
+        return rows.unionByName(stored)
+
+    is_result = F.col("label").isNotNull()
+    results = events.filter(is_result).select("case_id", "label", "result_date")
+    votes = with_stored(events.filter(~is_result).selectExpr(*_VOTE, "1L AS cases"), "waiting")
+    votes = votes.groupBy(*_VOTE).agg(F.sum("cases").alias("cases"))
+    matches = votes.join(results.filter(F.col("label") != _UNDECIDED), "case_id").drop("case_id")
+    return {
+        "tally": tally(with_stored(matches, "tally"), ["prediction"], by=_GROUP),
+        "waiting": votes.join(results, "case_id", "left_anti"),
+    }

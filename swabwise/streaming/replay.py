@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swabwise.sources import folders
-from swabwise.sources.case_files import restore_files
+from swabwise.sources.case_files import NAME_INDEX, restore_files
 
 
 @dataclass(frozen=True)
@@ -32,6 +32,7 @@ class Replay:
         replay = cls(lines.sparkSession, folder)
         wave = F.pmod(F.xxhash64("file_name"), F.lit(waves))
         restore_files(lines.withColumn("wave", wave), replay._held, partition_by=["wave"])
+        folders.move(replay.spark, f"{replay._held}/{NAME_INDEX}", f"{replay.inbox}/{NAME_INDEX}")
         return replay
 
     def __post_init__(self) -> None:

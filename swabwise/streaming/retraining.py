@@ -12,21 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swabwise.models.forest import DEEP_FOREST, ForestSpec, fit_forest
 from swabwise.models.scoring import answer_requests, predict
-from swabwise.models.store import publish_model, stored_risk_table
+from swabwise.models.store import publish_model, stored_risk_table, stored_training_cases
 from swabwise.operators.encode import encode_cases
 from swabwise.operators.evaluation import accuracy_and_loss
 from swabwise.operators.splits import TEST, TRAIN, part, random_split
 from swabwise.operators.tally import tally
-from swabwise.sources.small_frames import pin
+from swabwise.sources import folders
+from swabwise.sources.small_frames import from_rows, pin
 from swabwise.sources.tables import watch_table
-from swabwise.sources.versions import (
-    complete_versions,
-    current_version,
-    find_current_version,
-    version_number,
-)
+from swabwise.sources.versions import current_version, find_current_version, version_number
 from swabwise.streaming.requests import ANSWER
-from swabwise.streaming.runner import BOUNDED_STATE, one_version_per_batch, query_settings, start
+from swabwise.streaming.runner import BOUNDED_STATE, one_partition_per_batch, query_settings, start
 
 _log = logging.getLogger(__name__)
 
@@ -58,7 +54,8 @@ def start_retraining(
 def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP_FOREST) -> bool:
     """Fit a forest on a split tally; store it if it is the first, or has the lower test loss.
 
-    A case's part depends on its id alone, so no forest has ever learnt from a test case.
+    A case's part depends on its id alone, so no forest has ever learnt from a test case. Without
+    training cases nothing is stored.
     """
     spark = counts.sparkSession
 
@@ -66,14 +63,18 @@ def promote_if_better(counts: DataFrame, model_dir: str, spec: ForestSpec = DEEP
         return pin(accuracy_and_loss(predict(part(counts, TEST), risks)))
 
     challenger = fit_forest(part(counts, TRAIN), spec)
-    scores = test(challenger.risk_table(spark))
-    if champion := find_current_version(spark, model_dir):
+    if not challenger.training_cases:
+        return False
+    risks = challenger.risk_table(spark)
+    scores = test(risks)
+    champion = find_current_version(spark, model_dir)
+    if champion and stored_training_cases(spark, champion):
         loss = scores.first()["loss"]
         loss_to_beat = test(stored_risk_table(spark, champion)).first()["loss"]
         if loss is None or loss > loss_to_beat - _MIN_GAIN:
             _log.info("Keeping %s: test loss %s against %s", champion, loss_to_beat, loss)
             return False
-    publish_model(spark, challenger, model_dir, test_scores=scores)
+    publish_model(spark, challenger, model_dir, risk_table=risks, test_scores=scores)
     return True
 
 
@@ -89,12 +90,14 @@ def start_live_scoring(
         answers = answer_requests(requests, stored_risk_table(spark, version), distinct=False)
         return answers.withColumn("model_version", F.lit(version_number(version)))
 
-    sink = one_version_per_batch(output_dir, "answers", answer)
+    sink = one_partition_per_batch(f"{output_dir}/answers", answer)
     writer = watch_table(spark, inbox, "score_requests").writeStream.foreachBatch(sink)
     return start(writer, output_dir, interval)
 
 
 def read_live_answers(spark: SparkSession, output_dir: str) -> DataFrame:
     """The answers of all batches of `start_live_scoring`, each with its `model_version`."""
-    batches = [f"{version}/answers" for version in complete_versions(spark, output_dir)]
-    return spark.read.schema(f"{ANSWER}, model_version int").parquet(*batches)
+    schema, table_dir = f"{ANSWER}, model_version int", f"{output_dir}/answers"
+    if not folders.exists(spark, table_dir):
+        return from_rows(spark, [], schema)
+    return spark.read.schema(schema).parquet(table_dir, recursiveFileLookup=True)

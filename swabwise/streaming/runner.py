@@ -1,5 +1,7 @@
 """Starting streaming queries, and applying each of their batches exactly once."""
 
+import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from threading import Lock
@@ -10,15 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from swabwise.sources import folders
 from swabwise.sources.versions import find_current_version, new_version
 
-# State that grows with the stream lives in RocksDB, where it can outgrow memory. In format 3 a
-# join opens one database per partition instead of four.
+# State that grows with the stream lives in RocksDB, where it can outgrow memory.
 GROWING_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 # State with a fixed, small number of groups would leave most of a cluster's partitions empty, yet
@@ -49,13 +49,17 @@ def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
 
 
 def one_version_per_batch(
-    folder: str, table: str, build: Callable[[DataFrame], DataFrame]
+    folder: str, write: Callable[[DataFrame, str], None], keep_versions: int | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A `foreachBatch` sink that stores `build(batch)` as a new version, once for each batch.
+    """A `foreachBatch` sink that has `write(batch, version)` fill a new version, once per batch.
 
     After a crash Spark runs the last batch again. Its number is stored with the version, so a
-    batch that had already been stored is recognised.
+    batch that had already been stored is recognised. With `keep_versions`, the sink removes all
+    but that many of the versions that it made itself; those of earlier runs are never touched.
     """
+    if keep_versions is not None and keep_versions < 1:
+        raise ValueError("the current version must be kept")
+    made = deque()
 
     def store(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -64,9 +68,31 @@ def one_version_per_batch(
             # Stateful operators commit their state only when their output has been read.
             batch.write.format("noop").mode("append").save()
             return
-        rows = build(batch)
         with new_version(spark, folder) as version:
-            rows.write.parquet(f"{version}/{table}")
+            write(batch, version)
             folders.write_text(spark, f"{version}/batch_id", str(batch_id))
+        if keep_versions:
+            made.append(version)
+            if len(made) > keep_versions:
+                folders.remove_own_folder(spark, made.popleft())
 
     return store
+
+
+def one_partition_per_batch(
+    table_dir: str, build: Callable[[DataFrame], DataFrame]
+) -> Callable[[DataFrame, int], None]:
+    """A `foreachBatch` sink for stateless queries that appends `build(batch)` to one table.
+
+    A batch is written out of readers' sight and then moved in as the partition `batch=<number>`.
+    If that exists, the batch is being run again after a crash, and is skipped.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        spark, partition = batch.sparkSession, f"{table_dir}/batch={batch_id}"
+        if not folders.exists(spark, partition):
+            pending = f"{table_dir}/_pending-{uuid.uuid4().hex}"
+            build(batch).write.parquet(pending)
+            folders.move(spark, pending, partition)
+
+    return append

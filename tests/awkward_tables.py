@@ -21,6 +21,15 @@ _FILES = ["a.csv", "007", "b 1+1=2 100%.csv", "in/box/Île.csv", "_first", ".hid
 _TOOLS = ["gate", "Gate", "card", "Pilot β", "", None]
 _RISKS = [0.0, 0.07, 0.29, 0.4999, 0.5, 0.57, 0.0625, 0.1875, 1.0, -1.0, 35.0, float("nan"), None]
 
+# The longest name that most file systems allow, and lines in which a carriage return is text.
+LONG_NAME = "é" * 125 + ".csv"
+_CARRIAGE_RETURNS = [
+    "R1,,,TRUE,,,,positive,,,,a\rb",
+    'R2,,,TRUE,,,,negative,,,,"a\r,b\r"',
+    "R3,,,TRUE\r,,,,positive,,,,end\r",
+    "R4,,,TRUE,,,,other,,,,x\rR5,,,TRUE,,,,positive",
+]
+
 _FIRST_ID = 2**40
 _HOT_CASE = _FIRST_ID
 
@@ -101,6 +110,7 @@ def _lines(rng):
         ("no_header.csv", 2, "T8,,true,,+1,1.5,,negative,,,"),
         ("numbers.csv", 1, "T7,,1,-0,+12,٣,1 ,1,0,0,2,"),
     ]
+    lines += [(LONG_NAME, number, text) for number, text in enumerate(_CARRIAGE_RETURNS, start=1)]
     ids = rng.sample(range(10_000), len(lines))
     return [(line_id, *line) for line_id, line in zip(ids, lines)]
 

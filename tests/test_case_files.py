@@ -3,11 +3,14 @@
 import gzip
 
 import pytest
+from pyspark.sql import functions as F
 
 from swabwise.jobs.preparation import audit_lines, load_case_files
+from swabwise.plans import loading, replays
 from swabwise.schema import CASE_FILE_HEADER
-from swabwise.sources.case_files import export_lines, read_case_files, restore_files
+from swabwise.sources.case_files import Layout, export_lines, read_case_files, restore_files
 from swabwise.sources.versions import read_current
+from tests.awkward_tables import LONG_NAME
 from tests.support import frame, tuples, write_rows
 
 
@@ -44,15 +47,27 @@ def test_fields_can_be_taken_by_name(spark, tmp_path):
     header = "ID,Corona,Sex,Known_contact,Age_60_above"
     symptoms = "Cough_symptoms,Fever,Sore_throat,Shortness_of_breath,Headache"
     (tmp_path / "a.csv").write_text(f"{header},{symptoms}\n7,negative,male,Other,No,,TRUE,,,\n")
-    records = read_case_files(spark, str(tmp_path), by_name=True)
-    fields = tuples(records, "corona", "sex", "fever", "remark")
-    assert fields == [("negative", "male", "TRUE", None)]
+    records = read_case_files(spark, str(tmp_path), Layout.HEADER)
+    assert tuples(records, "corona", "sex", "fever", "id") == [("negative", "male", "TRUE", "7")]
+
+
+def test_an_archived_line_is_one_record_whatever_it_holds_or_its_file_is_called(spark, awkward_dir):
+    loaded = loading.load_case_files(spark, awkward_dir)
+    streamed = replays.stream_load_case_files(spark, awkward_dir)
+    audit = loading.file_load_audit(spark, awkward_dir)
+    expected = [("R1", 1, 1, "a\rb"), ("R2", 0, 1, "a\r,b\r"), ("R3", 1, 0, "end\r")]
+    columns, in_long_file = ("record_ref", "label", "fever"), F.col("file_name") == LONG_NAME
+    assert len(LONG_NAME.encode()) == 254
+    assert tuples(loaded.filter(in_long_file), *columns, "remark") == expected
+    assert tuples(streamed.filter(in_long_file), *columns) == [row[:3] for row in expected]
+    [(audited,)] = tuples(audit.selectExpr("sum(positives + negatives)"))
+    assert loaded.count() == streamed.count() == audited
 
 
 def test_a_header_without_all_answers_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(CASE_FILE_HEADER.replace("Fever", "Heat") + "\n")
     with pytest.raises(ValueError, match="lacks fever"):
-        read_case_files(spark, str(tmp_path), by_name=True)
+        read_case_files(spark, str(tmp_path), Layout.HEADER)
 
 
 def test_exported_lines_are_copied_verbatim(spark, tmp_path):

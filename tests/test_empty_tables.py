@@ -6,6 +6,7 @@ from swabwise.plans.catalog import QUERIES
 from tests.support import tuples
 
 FIXED_ROWS = {
+    "adjusted_risk_factors": 9,
     "approx_people_tested": 1,
     "balanced_forest_job": 3,
     "balanced_risk_table": 384,

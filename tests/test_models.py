@@ -18,6 +18,7 @@ from swabwise.models.network import Network, NetworkSpec, fit_network, layer_vie
 from swabwise.models.scoring import predict
 from swabwise.models.store import load_model, publish_model
 from swabwise.operators.evaluation import accuracy_and_loss
+from swabwise.operators.tally import tally
 from swabwise.plans.inputs import coded_cases
 from swabwise.schema import FEATURES
 from tests.support import by_key, frame, tally_frame, tuples
@@ -41,7 +42,7 @@ def test_a_forest_on_the_tally_matches_one_on_the_rows(spark, sample_dir):
     cases = coded_cases(spark, sample_dir)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
     classifier = RandomForestClassifier(numTrees=100, maxDepth=10, seed=1)
-    on_rows = Forest(Pipeline(stages=[assembler, classifier]).fit(cases))
+    on_rows = Forest(Pipeline(stages=[assembler, classifier]).fit(cases), cases.count())
     expected = predict(cases, on_rows.risk_table(spark)).withColumnRenamed("p_positive", "expected")
     both = predict(expected.drop("prediction"), fit_forest(cases).risk_table(spark))
     assert both.agg(F.expr("avg(abs(p_positive - expected))")).first()[0] < 0.01
@@ -60,6 +61,7 @@ def test_training_rows_are_few_and_carry_all_the_weight(spark, balanced):
         for table, column in ((counts, "cases"), (rows, "weight"))
     )
     assert rows.count() < 9000
+    assert training_rows(counts, ForestSpec(bundle_budget=500, min_bundles=1)).count() <= 500 + 768
     assert weights == pytest.approx([sum(cases) / 2] * 2 if balanced else cases)
 
 
@@ -71,6 +73,15 @@ def test_a_forest_that_saw_one_label_predicts_it(spark, label, cases):
     assert tuples(forest.importances(spark)) == [("fever", 0, 1), ("known_contact", 0, 2)]
 
 
+@pytest.mark.parametrize("cases", [1, 2, 3])
+def test_a_forest_on_very_few_cases_learns_from_just_those(spark, cases):
+    counts = tally_frame(spark, [({"known_contact": code}, code % 2, 1) for code in range(cases)])
+    assert tuples(training_rows(counts, SMALL_FOREST), "weight") == [(1.0,)] * cases
+    forest = fit_forest(counts, SMALL_FOREST)
+    assert forest.training_cases == cases
+    assert all(0 <= risk <= 1 for [risk] in tuples(forest.risk_table(spark), "p_positive"))
+
+
 def test_a_forest_does_not_depend_on_partitioning(spark, either_but_not_both):
     first, second = (
         fit_forest(either_but_not_both.repartition(parts), SMALL_FOREST) for parts in (1, 7)
@@ -109,6 +120,13 @@ def test_a_network_learns_an_interaction_at_any_size(spark, either_but_not_both,
     assert scores.loss == pytest.approx(-0.9 * np.log(0.9) - 0.1 * np.log(0.1), abs=0.01)
 
 
+def test_a_million_times_the_cases_train_the_same_network(spark, awkward_dir):
+    counts = tally(coded_cases(spark, awkward_dir))
+    scaled = counts.withColumn("cases", F.col("cases") * 10**6)
+    few, many = (fit_network(cases)[-1].risks() for cases in (counts, scaled))
+    assert many == pytest.approx(few, abs=1e-9)
+
+
 def test_permutation_importance_is_the_mean_over_all_shuffles(spark):
     risk_of = {(0, 0): 0.1, (0, 1): 0.3, (0, 2): 0.6, (1, 0): 0.5, (1, 1): 0.2, (1, 2): 0.9}
     fevers, contacts, labels = (1, 1, 0, 0, 0), (2, 0, 1, 0, 0), (1, 1, 1, 0, 0)

@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from swabwise.jobs import inputs, preparation
 from swabwise.plans import analysis, features, loading, triage
+from swabwise.sources.tables import read_table, read_table_at
 
 
 @pytest.fixture
@@ -73,3 +75,29 @@ def test_reports_take_one_scan_and_shuffle_only_partial_sums(plan_of, query):
 @pytest.mark.parametrize("query", [triage.class_report, triage.model_disagreement])
 def test_scores_and_cases_are_never_broadcast(plan_of, query):
     assert not re.search("Broadcast|Cartesian", plan_of(query))
+
+
+@pytest.mark.parametrize(
+    ("query", "reading_module", "table"),
+    [
+        (analysis.site_insights, inputs, "case_records"),
+        (loading.file_load_audit, preparation, "case_file_lines"),
+    ],
+)
+def test_all_jobs_of_a_query_together_scan_its_table_once(
+    spark, sample_dir, monkeypatch, query, reading_module, table
+):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read_counting(*arguments):
+        rows = read_table_at(*arguments)
+        return rows.mapInArrow(count_rows, rows.schema)
+
+    monkeypatch.setattr(reading_module, "read_table_at", read_counting)
+    query(spark, sample_dir).collect()
+    assert rows_read.value == read_table(spark, sample_dir, table).count()

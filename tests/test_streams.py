@@ -13,6 +13,10 @@ from swabwise.models.forest import ForestSpec, fit_forest
 from swabwise.models.scoring import answer_requests
 from swabwise.models.store import publish_model
 from swabwise.schema import CASE_FILE_HEADER
+from swabwise.sources import folders
+from swabwise.sources.keyed_table import KeyedTable
+from swabwise.sources.tables import INBOX_OPTIONS
+from swabwise.sources.versions import read_current
 from swabwise.streaming import cases, live_accuracy, requests, retraining
 from swabwise.streaming.combine import fold_copies
 from tests.support import NOON, form, frame, record, tally_frame, tuples, update, write_rows
@@ -77,6 +81,40 @@ def test_insights_are_readable_after_every_batch(spark, tmp_path, output_dir):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def test_forty_batches_list_no_history_and_may_expire_their_own(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    records = Inbox(tmp_path, "case_records")
+    start = partial(cases.start_insights, spark, records.path, output_dir, keep_versions=2)
+    records.receive(record(0))
+    run(start)
+    for number in range(1, 41):
+        records.receive(record(number))
+    monkeypatch.delitem(INBOX_OPTIONS, "maxBytesPerTrigger")
+    monkeypatch.setitem(INBOX_OPTIONS, "maxFilesPerTrigger", "1")
+    monkeypatch.delattr(folders, "names_descending")
+    run(start)
+    assert tuples(cases.read_insights(spark, output_dir), "cases") == [(41,)]
+    assert sorted(int(path.name[1:]) for path in Path(output_dir).glob("v*")) == [1, 40, 41]
+
+
+def test_changes_to_known_tests_read_nothing_and_quarantine_nothing(
+    spark, tmp_path, output_dir, monkeypatch
+):
+    register = write_rows(tmp_path / "register", "case_records", [record(1)])
+    updates = Inbox(tmp_path, "case_updates")
+    start = partial(cases.start_case_updates, spark, updates.path, register, output_dir)
+    updates.receive(update(1, 1, NOON))
+    run(start)
+    updates.receive(update(2, 1, NOON, "positive"))
+    with monkeypatch.context() as patched:
+        patched.delattr(cases, "read_table_at")
+        patched.delattr(KeyedTable, "read")
+        run(start)
+    assert tuples(cases.read_case_statuses(spark, output_dir)) == [(1, 2, "negative", "positive")]
+    assert not Path(output_dir, "quarantine").exists()
+
+
 def test_a_late_change_never_overrides_a_newer_one(spark, tmp_path, output_dir):
     register = write_rows(tmp_path / "register", "case_records", [record(1), record(2, None)])
     updates = Inbox(tmp_path, "case_updates")
@@ -133,12 +171,17 @@ def test_scores_and_results_wait_for_each_other_across_restarts(spark, tmp_path,
     scores.receive((1, 1, None, NOON, 0.1), (2, 1, None, NOON, 0.1), (3, 3, None, NOON, 0.9))
     records.receive(record(2), record(3, "positive"))
     run_and_crash(start, output_dir)
+    assert tuples(read_current(spark, output_dir, "waiting"), "case_id", "cases") == [(1, 2)]
     scores.receive((4, 2, None, A_YEAR_LATER, 0.2), (5, 7, None, NOON, 0.2))
-    records.receive(record(1, "positive"))
+    scores.receive((6, 8, None, NOON, 0.2))
+    records.receive(record(1, "positive"), record(8, "other"))
     run(start)
     figures = tuples(live_accuracy.read_live_accuracy(spark, output_dir))
     assert figures == [(None, NOON.date(), 4, 2, 2, 0.5)]
 
+    assert tuples(read_current(spark, output_dir, "waiting"), "case_id", "cases") == [(7, 1)]
+    assert spark.read.format("statestore").load(f"{output_dir}/checkpoint").count() == 5
+
 
 def test_scoring_switches_to_a_better_model_and_only_then(spark, tmp_path, output_dir):
     records, forms = Inbox(tmp_path, "case_records"), Inbox(tmp_path, "score_requests")
