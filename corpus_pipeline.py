@@ -5,6 +5,9 @@ unchanged, other columns included; the last stage adds `shard` and `slot`. Every
 empty table into an empty table and reads texts whole, however long they are.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from swabwise.llm.decontamination import drop_contaminated
@@ -12,7 +15,7 @@ from swabwise.llm.jaccard_join import drop_near_copies
 from swabwise.llm.mixing import mix_sources
 from swabwise.llm.quality import drop_low_quality
 from swabwise.llm.queries import SHARDS, mixing_rates, quality_model
-from swabwise.llm.sharding import assign_shards
+from swabwise.llm.sharding import assign_shards, write_shards
 from swabwise.llm.staging import staged
 from swabwise.llm.tables import read_corpus_table
 
@@ -69,3 +72,17 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a data folder and write its shards."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="holds documents, labels and benchmark as Parquet tables")
+    parser.add_argument("shard_dir", help="a folder that does not exist yet")
+    arguments = parser.parse_args(argv)
+    builder = SparkSession.builder.appName("corpus pipeline").config("spark.ui.enabled", "false")
+    write_shards(run(builder.getOrCreate(), arguments.data_dir), arguments.shard_dir)
+
+
+if __name__ == "__main__":
+    main()

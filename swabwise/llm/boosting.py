@@ -45,7 +45,7 @@ class BoostedTrees(NamedTuple):
 def fit_trees(
     rows: np.ndarray, labels: np.ndarray, spec: BoostingSpec = BoostingSpec()
 ) -> BoostedTrees:
-    """Minimise log loss by Newton steps. Labels lie from 0 to 1; without any, all chances are ½."""
+    """Minimise log loss by Newton steps. Labels lie from 0 to 1; without any, chances are even."""
     random = np.random.default_rng(spec.seed)
     edges = np.array([_bin_edges(column, spec.bins) for column in rows.T])
     binned = np.array([np.searchsorted(cuts, column) for cuts, column in zip(edges, rows.T)])
@@ -57,7 +57,8 @@ def fit_trees(
         slopes, curvatures = chances - labels, chances * (1 - chances)
         offered = random.permutation(len(edges))[: max(1, round(spec.feature_share * len(edges)))]
         picks, cuts, leaf_of_row = _grow(binned[offered], slopes, curvatures, spec)
-        slope, curvature = (np.bincount(leaf_of_row, x, 2**spec.depth) for x in (slopes, curvatures))
+        slope = np.bincount(leaf_of_row, slopes, 2**spec.depth)
+        curvature = np.bincount(leaf_of_row, curvatures, 2**spec.depth)
         leaves = -spec.learning_rate * slope / (curvature + spec.l2)
         margins += leaves[leaf_of_row]
         grown.append((offered[picks], edges[offered[picks], cuts], leaves))

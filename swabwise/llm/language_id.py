@@ -148,7 +148,7 @@ def _batches(
     chances = 1 / np.bincount(labels)[labels]
     while True:
         picks = random.choice(len(labels), spec.batch_windows, p=chances / chances.sum())
-        widths = np.minimum(random.integers(1, 4 * spec.window_bytes, len(picks)), spec.window_bytes)
+        widths = random.integers(1, 4 * spec.window_bytes, len(picks)).clip(max=spec.window_bytes)
         firsts, ends = offsets[picks], offsets[picks + 1]
         starts = random.integers(firsts, np.maximum(ends - widths, firsts), endpoint=True)
         ends = np.minimum(ends, starts + widths)

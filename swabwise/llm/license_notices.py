@@ -62,7 +62,8 @@ def common_notices() -> list[Notice]:
         for version in versions:
             name = f"{code}-{float(version)}"
             header = f"{title} as published by the Free Software Foundation, either version"
-            notices += [Notice(name, f"{words} {version}") for words in (f"{title}, version", header)]
+            notices.append(Notice(name, f"{title}, version {version}"))
+            notices.append(Notice(name, f"{header} {version}"))
     for code, title in _CREATIVE_COMMONS:
         wordings = (f"CC {code} 4.0", f"Creative Commons {title} 4.0")
         notices += [Notice(f"CC-{code}-4.0", wording) for wording in wordings]

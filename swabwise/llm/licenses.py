@@ -116,7 +116,7 @@ def _shingles(words: Column, length: int) -> Column:
 
 
 def _catalogue(spark: SparkSession, notices: Sequence[Notice], spec: ScanSpec) -> DataFrame:
-    listed = rows_of({"notice": number, **notice._asdict()} for number, notice in enumerate(notices))
+    listed = rows_of({"notice": place, **notice._asdict()} for place, notice in enumerate(notices))
     return (
         spark.range(1, numPartitions=1)
         .select(listed)

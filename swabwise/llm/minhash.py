@@ -20,7 +20,7 @@ _SHINGLES_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class JoinSpec:
-    """Texts are linked if their sets of `shingle_words` words have a Jaccard of `threshold` or more.
+    """Texts are linked if their runs of `shingle_words` words reach a Jaccard of `threshold`.
 
     Candidates agree in one of `bands` bands of `band_values` MinHash values. Their values are then
     compared `step` at a time, and a pair is dropped once its posterior probability of reaching the
@@ -87,7 +87,7 @@ def shingle_hashes(texts: pa.Array, spec: JoinSpec) -> tuple[np.ndarray, np.ndar
 
 def signatures(shingles: np.ndarray, counts: np.ndarray, spec: JoinSpec) -> np.ndarray:
     """MinHash values by (text, permutation). Each permutation multiplies by a random odd number."""
-    multipliers = np.random.default_rng(spec.seed).integers(2**32, size=spec.values, dtype=np.uint32)
+    multipliers = np.random.default_rng(spec.seed).integers(0, 2**32, spec.values, np.uint32)
     codes = shingles.astype(np.uint32) | 1
     filled = np.flatnonzero(counts)
     firsts = offsets_of(counts)[filled]

@@ -66,7 +66,7 @@ def repetition_rates(weighted: DataFrame, volume: float, max_rate: float) -> Dat
     while True:
         full = ceiling <= weight * words_per_weight
         to_share = F.sum(size) * float(volume) - F.sum(F.when(full, ceiling).otherwise(0))
-        shared_out = weighted.select(F.try_divide(to_share, F.sum(F.when(~full, weight)))).first()[0]
+        [shared_out] = weighted.select(F.try_divide(to_share, F.sum(F.when(~full, weight)))).first()
         if shared_out is None or shared_out <= words_per_weight:
             break
         words_per_weight = shared_out
@@ -76,7 +76,10 @@ def repetition_rates(weighted: DataFrame, volume: float, max_rate: float) -> Dat
 
 
 def count_copies(
-    docs: DataFrame, rates: DataFrame, seed: int = 42, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    docs: DataFrame,
+    rates: DataFrame,
+    seed: int = 42,
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Add the `copies` that the mix takes of each row, and its `source_size`, `target` and `rate`.
 

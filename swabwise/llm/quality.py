@@ -65,9 +65,12 @@ def score_quality(docs: DataFrame, model: BoostedTrees, pass_mark: float = PASS_
     stays empty.
     """
 
+    def score_block(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(statistics_matrix(texts)))
+
     @F.arrow_udf("double")
     def chance(texts: pa.Array) -> pa.Array:
-        return by_block(lambda block: pa.array(model.probabilities(statistics_matrix(block))), texts)
+        return by_block(score_block, texts)
 
     score = F.col("score")
     rows = enclosed(docs, score=chance("text"))

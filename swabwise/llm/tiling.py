@@ -38,7 +38,8 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     search = min(len(pattern), len(text))
     while search >= min_match and pattern_free.sum() >= min_match:
         queue = []
-        for shift in _diagonals(pattern, pattern_free, text, text_free, search):
+        wanted = _free_windows(pattern, pattern_free, search)
+        for shift in _diagonals(wanted, _free_windows(text, text_free, search)):
             p, t = max(-shift, 0), max(shift, 0)
             queue += free_runs(p, t, min(len(pattern) - p, len(text) - t))
         heapq.heapify(queue)
@@ -55,14 +56,12 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
     return tiles
 
 
-def _diagonals(
-    pattern: np.ndarray, pattern_free: np.ndarray, text: np.ndarray, text_free: np.ndarray, length: int
-) -> set[int]:
-    """The shifts of text against pattern under which `length` unmarked tokens hash alike."""
+def _diagonals(pattern: Iterator[tuple[int, int]], text: Iterator[tuple[int, int]]) -> set[int]:
+    """The shifts of text against pattern under which two windows, as (start, hash), agree."""
     places = defaultdict(list)
-    for p, code in _free_windows(pattern, pattern_free, length):
+    for p, code in pattern:
         places[code].append(p)
-    return {t - p for t, code in _free_windows(text, text_free, length) for p in places.get(code, ())}
+    return {t - p for t, code in text for p in places.get(code, ())}
 
 
 def _free_windows(tokens: np.ndarray, free: np.ndarray, length: int) -> Iterator[tuple[int, int]]:

@@ -65,7 +65,7 @@ def odd_rows():
 
 
 def with_clashing_columns(docs, *results):
-    """Add columns named like the operators' working columns and, in capitals, like their results."""
+    """Add columns named like the operators' working columns and, in capitals, their results."""
     names = [*_WORKING_NAMES, *(name.upper() for name in results)]
     tags = F.create_map(F.lit("k"), F.lit(1)).alias("tags")
     return docs.select("*", tags, *[F.lit("mine").alias(name) for name in names])

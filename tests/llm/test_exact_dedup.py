@@ -28,14 +28,15 @@ def test_summary_is_small_and_undercounts_within_its_bound():
     stream = [b"hot"] * 700 + [b"warm"] * 260 + [b"%d" % i for i in range(1040)]
     random.Random(0).shuffle(stream)
     batches = pa.table({"digest": stream}).to_batches(max_chunksize=13)
-    summary = {row["digest"]: row["count"] for b in misra_gries(batches, 9) for row in b.to_pylist()}
+    summary = dict(zip(*pa.Table.from_batches(misra_gries(batches, 9)).to_pydict().values()))
     assert len(summary) <= 9
     for digest, count in Counter(stream).items():
         assert count - len(stream) / 10 <= summary.get(digest, 0) <= count
 
 
 def test_a_hot_digest_is_verified_with_its_exact_count_and_winner(spark):
-    digests = spark.range(3000).selectExpr("id doc_id", "binary(string(if(id % 3 = 0, 0, id))) digest")
+    a_third_alike = "binary(string(if(id % 3 = 0, 0, id))) AS digest"
+    digests = spark.range(3000).selectExpr("id AS doc_id", a_third_alike)
     winners = by_key(frequent_winners(digests, counters=4), "digest")
     assert [(row.keep_id, row.group_size) for row in winners.values()] == [(2997, 1000)]
 
@@ -59,8 +60,9 @@ def test_odd_rows_and_clashing_columns(spark):
     kept = drop_copies(docs)
     assert kept.columns == docs.columns
     corpora.assert_columns_survive(kept.collect())
-    assert bag(kept.collect(), "doc_id") == Counter(row[:1] for row in expected.elements() if row[3])
+    assert bag(kept.collect(), "doc_id") == bag(report.where("kept").collect(), "doc_id")
 
 
 def test_empty_table(spark):
-    assert find_copies(documents(spark, [])).count() == drop_copies(documents(spark, [])).count() == 0
+    nothing = documents(spark, [])
+    assert find_copies(nothing).count() == drop_copies(nothing).count() == 0

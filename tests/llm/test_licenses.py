@@ -65,7 +65,7 @@ def test_containment_of_damaged_notices_is_exact_across_blocks(spark, shuffled_j
 
 
 def test_odd_rows_and_clashing_columns(spark):
-    reserved = [(None, "All rights reserved."), (6, "All rights reserved."), (6, "All rights reserved.")]
+    reserved = [(doc_id, "All rights reserved.") for doc_id in (None, 6, 6)]
     docs = corpora.with_clashing_columns(documents(spark, corpora.odd_rows() + reserved), *RESULTS)
     rows = scan_licenses(docs).collect()
     corpora.assert_columns_survive(rows, *RESULTS)
@@ -77,7 +77,8 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_empty_table_and_unusable_notices(spark):
     nothing = documents(spark, [])
     assert scan_licenses(nothing).collect() == []
-    assert scan_licenses(documents(spark, [(1, "a b")]), [Notice("x", "a b")]).first().licenses == []
+    too_short = scan_licenses(documents(spark, [(1, "a b")]), [Notice("x", "a b")])
+    assert too_short.first().licenses == []
     with pytest.raises(ValueError):
         scan_licenses(nothing, [])
     with pytest.raises(ValueError):

@@ -31,7 +31,8 @@ def test_later_windows_go_and_overlaps_merge(spark):
 def test_random_texts_with_a_hot_window_match_brute_force(spark, shuffled_joins, length):
     pick = random.Random(length)
     choices = ["", " ", "a", "a ", *"bcdefghijklmné"]
-    texts = [pick.choices(choices, k=pick.randint(2, 25)) + list("xyz") * (i % 2) for i in range(400)]
+    footers = [[], ["x", "y", "z"]] * 200
+    texts = [pick.choices(choices, k=pick.randint(2, 25)) + footer for footer in footers]
     rows = [(i, "\n".join(lines)) for i, lines in enumerate(texts)]
     found = by_key(dedup_lines(texts_frame(spark, rows), length), "doc_id")
     trimmed = [[line.strip() for line in lines] for lines in texts]

@@ -37,7 +37,8 @@ def test_excess_is_shared_again_until_no_target_is_above_its_ceiling(spark, volu
 
 
 def test_mix_reaches_its_targets_by_either_join(spark, shuffled_joins):
-    rows = [(i, "w " * (1 + i % 7), "aa", ["hot", "hot", "b", "c", None][i % 5]) for i in range(6000)]
+    sources = ["hot", "hot", "b", "c", None] * 1200
+    rows = [(i, "w " * (1 + i % 7), "aa", source) for i, source in enumerate(sources)]
     docs = documents(spark, rows)
     rates = queries.mixing_rates(docs)
     counted = mixing.count_copies(docs, rates).collect()

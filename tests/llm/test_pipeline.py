@@ -38,7 +38,7 @@ def stage_results(spark, docs, data_dir):
         yield docs
 
 
-def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data_dir):
+def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data_dir, tmp_path):
     docs = documents(spark, planted_rows())
     *before_last, sharded = results = list(stage_results(spark, docs, data_dir))
     good, unique, clean, mixed, placed = (
@@ -52,7 +52,8 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, data
     assert all(result.dtypes == docs.dtypes for result in before_last)
     assert sharded.columns == [*docs.columns, "shard", "slot"]
 
-    rerun = corpus_pipeline.run(spark, data_dir)
+    corpus_pipeline.main([data_dir, f"{tmp_path}/shards"])
+    rerun = spark.read.parquet(f"{tmp_path}/shards").select(sharded.columns)
     assert Counter(rerun.collect()) == Counter(sharded.collect())
 
 

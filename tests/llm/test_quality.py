@@ -100,7 +100,8 @@ def test_without_labels_scores_are_even_and_nothing_is_dropped(spark):
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     found = by_key(queries.quality_scores(spark, sample_dir), "doc_id")
-    labels = [row for row in corpora.read_rows(sample_dir, "labels") if found[row["doc_id"]].held_out]
+    labels = corpora.read_rows(sample_dir, "labels")
+    labels = [row for row in labels if found[row["doc_id"]].held_out]
     assert len(found) == len(corpora.read_rows(sample_dir, "documents"))
     assert np.mean([found[row["doc_id"]].predicted == row["quality"] for row in labels]) >= 0.98
 

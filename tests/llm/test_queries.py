@@ -65,10 +65,12 @@ def test_exactly_the_notices_that_a_document_quotes_are_found(spark, sample_dir)
 
 
 @pytest.mark.parametrize(
-    "query", [queries.source_mix, queries.line_dedup, queries.license_scan, queries.shard_assignment]
+    "query",
+    [queries.source_mix, queries.line_dedup, queries.license_scan, queries.shard_assignment],
 )
 def test_query_runs_no_python_on_the_executors(spark, sample_dir, query):
-    assert not re.search("Python|Pandas|Arrow|ExistingRDD", corpora.plan_of(query(spark, sample_dir)))
+    plan = corpora.plan_of(query(spark, sample_dir))
+    assert not re.search("Python|Pandas|Arrow|ExistingRDD", plan)
 
 
 def test_scoring_shuffles_nothing_and_reads_two_columns(spark, sample_dir):
