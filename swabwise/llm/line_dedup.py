@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from swabwise.llm.joins import salted_join
 from swabwise.llm.rows import IDENTITY, identified, released
 from swabwise.llm.staging import scratch_tables, staged
+from swabwise.operators.skew import shuffled
 
 _PADDING = " \t\r\x0b\x0c"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -27,7 +28,7 @@ def dedup_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
         raise ValueError("a window must have at least one line")
     rows = identified(docs)
     text, spans, lines = F.col("row.text"), F.col("spans"), F.col("lines")
-    removals = _removals(rows, window_lines)
+    removals = shuffled(_removals(rows, window_lines))
     marked = rows.join(removals, IDENTITY, "left").withColumn("lines", F.split(text, "\n"))
     removed = F.coalesce(spans, F.array().cast(_SPANS))
     return released(
