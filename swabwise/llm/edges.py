@@ -156,19 +156,27 @@ def _piece_rows(pieces: np.ndarray) -> pa.RecordBatch:
 
 
 def _settle(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest of these visits to each edge, and the later ones as pieces with that source."""
+    """The earliest of these visits to each edge, and the later ones as pieces with that source.
+
+    A text that repeats itself has its own previous visit as the source instead. A word said a
+    thousand times is then one piece, and not a thousand that all start at the same place.
+    """
     order = np.argsort(visits[_EDGE])
     heads = run_heads(visits[_EDGE][order])
     shared = ~(heads & np.roll(heads, -1))
     order, heads = order[shared], heads[shared]
     group, group_starts = np.cumsum(heads) - 1, np.flatnonzero(heads)
+    order = np.sort(group << 32 | order) & 0xFFFFFFFF
+    places = visits[_PLACE].take(order, axis=1)
 
     earliest = np.ones(len(order), bool)
-    for field in visits[_PLACE].take(order, axis=1):
+    for field in places:
         contenders = np.where(earliest, field, np.iinfo(np.int64).max)
         earliest &= field == np.minimum.reduceat(contenders, group_starts)[group]
     source = np.arange(visits.shape[1])
     source[order] = order[earliest][group]
+    echoes = np.flatnonzero(~(heads | run_heads(places[0]) | run_heads(places[1])))
+    source[order[echoes]] = order[echoes - 1]
 
     is_first = source == np.arange(len(source))
     later = np.flatnonzero(~is_first)

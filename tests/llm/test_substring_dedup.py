@@ -44,6 +44,11 @@ def test_a_long_repeat_compacts_to_one_path_for_each_page(spark):
     assert paths == [(0, 0, PAGE_EDGES), (0, PAGE_EDGES, 2 * PAGE_EDGES)]
 
 
+def test_a_word_said_over_and_over_is_one_piece(spark):
+    texts = texts_frame(spark, [(1, "la " * 100)]).selectExpr("doc_id AS doc", "0L AS twin", "text")
+    assert tuples(repeated_pieces(texts, 20), "start", "entry", "exit") == [(1, 0, 80)]
+
+
 @pytest.mark.parametrize("length, vocabulary", [(1, 300), (4, 7), (9, 2)])
 def test_a_dense_tangle_of_repeats_matches_brute_force(spark, shuffled_joins, length, vocabulary):
     pick = random.Random(length)
