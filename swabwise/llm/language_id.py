@@ -17,7 +17,7 @@ from swabwise.llm.words import by_block, enumerate_runs, utf8
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 _LETTER = r"\p{L}"
-_WINDOWS_AT_ONCE = 1024
+_VALUES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -53,8 +53,9 @@ class LanguageModel(NamedTuple):
         owners, places = enumerate_runs(-(-sizes // self.window_bytes))
         starts, ends = offsets[owners] + places * self.window_bytes, offsets[owners + 1]
         pooled, labelled = np.zeros((2, len(texts), len(self.languages)))
-        for first in range(0, len(owners), _WINDOWS_AT_ONCE):
-            part = slice(first, first + _WINDOWS_AT_ONCE)
+        at_once = max(1, _VALUES_AT_ONCE // (self.window_bytes * max(self.weights.outputs.shape)))
+        for first in range(0, len(owners), at_once):
+            part = slice(first, first + at_once)
             windows = _windows(data, starts[part], ends[part], self.window_bytes)
             real = (windows != gru.PADDING)[:, None]
             chances = gru.probabilities(self.weights, windows)
