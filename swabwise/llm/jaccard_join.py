@@ -2,11 +2,9 @@
 
 1. Rows with the same words become one *node*, so copies are never expanded into pairs.
 2. MinHash bands put the nodes into buckets. A node that shares no bucket is done.
-3. Every other node moves into one *block* of bounded size, beside those that it collides with most.
-4. Two blocks with a bucket in common are a *tile*, which one task compares: it prunes the colliding
-   pairs by their posterior and verifies the rest exactly. A pair lies in exactly one tile, and a
-   huge group of near copies becomes many tiles.
-5. A tile reports one row for each linked node, from which the connected components follow.
+3. The others are compared tile by tile (see `jaccard_blocks`): a task prunes the colliding pairs of
+   two bounded blocks by their posterior, and verifies the rest exactly.
+4. A tile reports one row for each linked node, from which the connected components follow.
 """
 
 import hashlib
@@ -20,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from swabwise.llm import jaccard_blocks as blocks
 from swabwise.llm import minhash
 from swabwise.llm.components import component_roots
 from swabwise.llm.joins import salted_join
@@ -29,6 +28,9 @@ from swabwise.llm.staging import Stage, scratch_tables, staged
 from swabwise.llm.words import as_lists, by_block, offsets_of
 from swabwise.operators.skew import shuffled
 
+_NODE_REPORT = "node long, root long, links long"
+_PAIR_REPORT = "a long, b long, jaccard double"
+
 
 class _Links(NamedTuple):
     """Verified pairs, as row numbers of their tile."""
@@ -38,7 +40,9 @@ class _Links(NamedTuple):
     jaccard: np.ndarray
 
 
-def similarity_classes(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, spec: JoinSpec = JoinSpec(), count_links: bool = True
+) -> DataFrame:
     """Add each row's number of `links` to other rows, and the class that chains of links form.
 
     `class_id` is the smallest doc_id of the class, where null is largest, and `class_size` its
@@ -46,14 +50,17 @@ def similarity_classes(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFram
     white space and lower-cased; a text shorter than a shingle is one shingle. A text without words,
     null included, is similar to nothing and is kept. Other repeated rows are linked like any copy,
     and different texts under one id are judged apart. An empty table stays empty.
+
+    Counting takes a comparison for every link. Without `count_links` there is no column `links`
+    and the classes are the same, but a large group is compared no further once it is connected.
     """
     rows = identified(docs)
     with scratch_tables(docs.sparkSession, "jaccard-join") as stage:
         sketches = stage(_sketches(rows, spec))
         nodes = stage(_nodes(sketches))
-        tiles = _tiles(rows, nodes, spec, stage)
-        reports = stage(_compare(tiles, spec, _node_report, "node long, root long, links long"))
-        classes = _classes(nodes, reports, stage)
+        homes, contents = _candidates(rows, nodes, spec, stage)
+        find_links = _all_links if count_links else _connecting_links
+        classes = _classes(nodes, find_links(homes, contents, spec, stage), stage)
         counts = classes.select("digest", F.col("copies").alias("count"))
         members = sketches.select(*IDENTITY, "digest")
         verdicts = salted_join(members, classes, ["digest"], IDENTITY, counts)
@@ -61,10 +68,11 @@ def similarity_classes(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFram
 
     keeper = F.coalesce("keeper", F.struct(*IDENTITY))
     first_listing = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(*IDENTITY)) == 1
+    links = {"links": F.coalesce("links", F.lit(0))} if count_links else {}
     return released(
         rows.join(verdicts, IDENTITY, "left"),
         class_id=doc_id_of(keeper["doc"]),
-        links=F.coalesce("links", F.lit(0)),
+        **links,
         class_size=F.coalesce("class_size", F.lit(1)),
         kept=F.col("keeper").isNull() | ((keeper == F.struct(*IDENTITY)) & first_listing),
     )
@@ -73,7 +81,7 @@ def similarity_classes(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFram
 def drop_near_copies(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
     """The one row of each class that `similarity_classes` keeps, unchanged."""
     rows = enclosed(docs, doc_id=F.col("doc_id"), text=F.col("text"))
-    return released(similarity_classes(rows, spec).where("kept"))
+    return released(similarity_classes(rows, spec, count_links=False).where("kept"))
 
 
 def similar_pairs(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
@@ -84,8 +92,9 @@ def similar_pairs(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
     """
     rows = identified(docs)
     with scratch_tables(docs.sparkSession, "jaccard-join") as stage:
-        tiles = _tiles(rows, stage(_nodes(stage(_sketches(rows, spec)))), spec, stage)
-        pairs = _compare(tiles, spec, _pair_report, "a long, b long, jaccard double")
+        nodes = stage(_nodes(stage(_sketches(rows, spec))))
+        tiles = _all_filled_tiles(*_candidates(rows, nodes, spec, stage), spec, stage)
+        pairs = _compare(tiles, spec, _pair_report, _PAIR_REPORT)
         return staged(pairs, "similar-pairs").select(
             doc_id_of(F.least("a", "b")).alias("doc_id"),
             doc_id_of(F.greatest("a", "b")).alias("other_id"),
@@ -130,58 +139,48 @@ def _nodes(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _tiles(rows: DataFrame, nodes: DataFrame, spec: JoinSpec, stage: Stage) -> DataFrame:
-    """The nodes of both blocks of each tile (`low`, `high`), with their shingles and signatures."""
-    entries = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
-    shared = stage(entries.groupBy("bucket").count().where(F.col("count") > 1))
-    entries = stage(salted_join(entries, shared, ["bucket"], ["node"], counts=shared))
-    placed = stage(_placed_in_blocks(stage(_homes(entries, shared, stage)), spec))
-
-    reach = stage(placed.select("block", F.explode("buckets").alias("bucket")).distinct())
-    low, high = (reach.withColumnRenamed("block", name) for name in ("low", "high"))
-    tiles = (
-        salted_join(low, high, ["bucket"], ["low"])
-        .where(F.col("low") <= F.col("high"))
-        .select("low", "high")
-        .distinct()
-        .withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
-    )
-    wanted = placed.join(nodes.select("node", "first.*", "copies"), "node").drop("buckets")
-    contents = _with_shingles(rows.join(shuffled(wanted), IDENTITY), spec)
-    return salted_join(stage(tiles), stage(contents), ["block"], ["low", "high"])
+def _candidates(
+    rows: DataFrame, nodes: DataFrame, spec: JoinSpec, stage: Stage
+) -> tuple[DataFrame, DataFrame]:
+    """The homes of the nodes that collide at all, and their shingles and signatures."""
+    homes = blocks.find_homes(nodes, stage)
+    wanted = nodes.join(homes, "node", "left_semi").select("node", "first.*", "copies")
+    texts = rows.select(*IDENTITY, "row.text").join(shuffled(wanted), IDENTITY)
+    return homes, stage(_with_shingles(texts.dropDuplicates(IDENTITY), spec))
 
 
-def _homes(entries: DataFrame, shared: DataFrame, stage: Stage) -> DataFrame:
-    """Each node's shared `buckets`, and a `home` that it probably has in common with its likes.
+def _all_links(homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage) -> DataFrame:
+    """The reports of all tiles."""
+    tiles = _all_filled_tiles(homes, contents, spec, stage)
+    return stage(_compare(tiles, spec, _node_report, _NODE_REPORT))
 
-    A node favours its largest bucket, and is at home in the largest that any node of that one
-    favours. After this second step a group of near copies has one home and not one for each band.
-    """
-    favourites = stage(
-        entries.groupBy("node", "size").agg(
-            F.max(F.struct("count", "bucket")).alias("favourite"),
-            F.collect_list("bucket").alias("buckets"),
-        )
-    )
-    homes = (
-        favourites.select(F.explode("buckets").alias("bucket"), "favourite")
-        .groupBy("bucket")
-        .agg(F.max("favourite")["bucket"].alias("home"))
-    )
-    nodes = favourites.select("node", "size", "buckets", "favourite.bucket")
-    return salted_join(nodes, homes, ["bucket"], ["node"], counts=shared).drop("bucket")
+
+def _connecting_links(
+    homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
+) -> DataFrame:
+    """Reports with the same components, which omit links within what scouting has connected."""
+    placed = stage(blocks.place_in_blocks(homes, spec))
+    scouts = _filled(stage(blocks.scouting_tiles(placed)), placed, contents)
+    scouted = stage(_compare(scouts, spec, _node_report, _NODE_REPORT))
+    gathered = stage(blocks.gather_components(homes, component_roots(scouted, stage), spec))
+    return scouted.union(_all_links(gathered, contents, spec, stage))
+
+
+def _all_filled_tiles(
+    homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
+) -> DataFrame:
+    placed = stage(blocks.place_in_blocks(homes, spec))
+    return _filled(stage(blocks.all_tiles(placed, stage)), placed, contents)
 
 
-def _placed_in_blocks(homes: DataFrame, spec: JoinSpec) -> DataFrame:
-    """Each node's `buckets` and its `block`, a hashed part of the nodes that share its home."""
-    load = F.greatest(F.count("*") / spec.block_texts, F.sum("size") / spec.block_shingles)
-    parts = homes.groupBy("home").agg(F.count("*").alias("count"), F.ceil(load).alias("parts"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64(F.lit(spec.seed), "node"), "parts"))
-    placed = salted_join(homes, parts, ["home"], ["node"], counts=parts)
-    return placed.select("node", "buckets", block.alias("block"))
+def _filled(tiles: DataFrame, placed: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each tile with the contents of both its blocks."""
+    sides = tiles.withColumn("block", F.explode(F.array_distinct(F.array("low", "high"))))
+    members = contents.join(placed.select("node", "block"), "node")
+    return salted_join(sides, members, ["block"], ["low", "high"])
 
 
-def _with_shingles(rows: DataFrame, spec: JoinSpec) -> DataFrame:
+def _with_shingles(nodes: DataFrame, spec: JoinSpec) -> DataFrame:
     def shingle_block(texts: pa.Array) -> pa.Array:
         shingles, counts = minhash.shingle_hashes(texts, spec)
         sets = [np.unique(shingles[start:end]) for start, end in pairwise(offsets_of(counts))]
@@ -195,8 +194,8 @@ def _with_shingles(rows: DataFrame, spec: JoinSpec) -> DataFrame:
     def content(texts: pa.Array) -> pa.Array:
         return by_block(shingle_block, texts)
 
-    filled = rows.withColumn("content", content(F.make_valid_utf8("row.text")))
-    return filled.select("block", "node", "doc", "copies", "content.*")
+    filled = nodes.withColumn("content", content(F.make_valid_utf8("text")))
+    return filled.select("node", "doc", "copies", "content.*")
 
 
 def _compare(
@@ -206,7 +205,7 @@ def _compare(
     plan = spec.pruning_plan()
 
     def compare_tile(tile: pa.Table) -> pa.Table:
-        tile = tile.take(np.unique(tile["node"].to_numpy(), return_index=True)[1])
+        tile = tile.sort_by("node")
         block = minhash.Block(
             _numbers(tile["signature"], np.uint32).reshape(len(tile), -1),
             _numbers(tile["shingles"], np.uint64),

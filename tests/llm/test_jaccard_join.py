@@ -8,12 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from swabwise.llm import minhash
+from swabwise.llm import jaccard_blocks, minhash
 from swabwise.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from swabwise.llm.minhash import JoinSpec
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import bag, documents, mutated, prose, texts_frame
-from tests.support import by_key
+from tests.support import by_key, tuples
 
 RESULTS = ("class_id", "links", "class_size", "kept")
 TINY_BLOCKS = replace(JoinSpec(), block_texts=8)
@@ -40,6 +40,17 @@ def test_posterior_equals_the_integral_of_the_beta_density():
         assert chance == pytest.approx(density[similarity >= 0.8].sum() / density.sum(), rel=1e-4)
 
 
+def test_under_one_in_a_million_links_at_the_threshold_is_missed():
+    spec = JoinSpec()
+    surviving, pruned = np.ones(1), 0
+    for values, needed in spec.pruning_plan():
+        for _ in range(values.start, values.stop):
+            surviving = np.convolve(surviving, [1 - spec.threshold, spec.threshold])
+        pruned += surviving[:needed].sum()
+        surviving[:needed] = 0
+    assert 0 < pruned < 1e-6 - (1 - spec.threshold**spec.band_values) ** spec.bands
+
+
 @pytest.mark.parametrize("shared_words, survivors", [(84, 500), (34, 0)])
 def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared_words, survivors):
     spec = JoinSpec()
@@ -65,6 +76,31 @@ def test_classes_and_link_counts_match_brute_force(spark, shuffled_joins, spec):
     }
 
 
+def test_skipping_connected_groups_leaves_the_classes_as_they_are(spark):
+    texts = related_texts()
+    groups = brute_force.components(range(len(texts)), brute_force.jaccard_links(texts))
+    found = similarity_classes(texts_frame(spark, enumerate(texts)), TINY_BLOCKS, count_links=False)
+    assert "links" not in found.columns
+    expected = [(i, min(group), len(group)) for i, group in sorted(groups.items())]
+    assert tuples(found, "doc_id", "class_id", "class_size") == expected
+
+
+def test_dropping_a_large_tight_group_takes_no_quadratic_number_of_tiles(spark, monkeypatch):
+    all_tiles, counts = jaccard_blocks.all_tiles, []
+
+    def count_tiles(*arguments):
+        tiles = all_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_blocks, "all_tiles", count_tiles)
+    page = prose("page", 150)
+    rows = [(i, f"{page} visitor{i}") for i in range(800)] + [(900, mutated(page, 1, 5))]
+    kept = drop_near_copies(texts_frame(spark, rows), TINY_BLOCKS)
+    assert tuples(kept, "doc_id") == [(0,), (900,)]
+    assert counts[0] < 2 * len(rows) / TINY_BLOCKS.block_texts
+
+
 def test_pairs_between_different_texts_carry_their_exact_similarity(spark):
     texts = list({" ".join(text.lower().split()): None for text in related_texts()})
     pairs = similar_pairs(texts_frame(spark, [*enumerate(texts), (999, texts[0])]), TINY_BLOCKS)
