@@ -1,9 +1,12 @@
 """Folders on whichever file system Spark can reach: local, HDFS or an object store."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -77,8 +80,15 @@ def _shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="swabwise-"))
-    return context.getCheckpointDir()
+    return _local_root()
+
+
+@cache
+def _local_root() -> str:
+    """What stands in for the shared folder on a single machine, until the process ends."""
+    folder = tempfile.mkdtemp(prefix="swabwise-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
 
 
 def _resolve(spark: SparkSession, path: str):

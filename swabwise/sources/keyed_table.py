@@ -42,14 +42,16 @@ class KeyedTable:
         """Add `rows`, at most one per key, in place of any stored rows with the same keys."""
         layers = self.layers()
         if not layers:
-            return self.replace(rows)
+            self.replace(rows)
+            return
         upserts = int(folders.read_text(self.spark, f"{self.folder}/{layers[-1]}/upserts")) + 1
         kept, counter = len(layers), upserts
         while counter % self.max_change_sets == 0:
-            kept, counter = kept - self.max_change_sets + 1, counter // self.max_change_sets
+            kept = max(1, kept - self.max_change_sets + 1)
+            counter //= self.max_change_sets
         if layers[kept:]:
             rows = self._overlay(self._newest(layers[kept:]), rows)
-        return self._write(rows, layers[:kept], upserts)
+        self._write(rows, layers[:kept], upserts)
 
     def read(self) -> DataFrame:
         """The table as of now; empty before the first write. Later writes do not affect it."""

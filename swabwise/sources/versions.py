@@ -8,7 +8,7 @@
 
 Every write goes to a new numbered folder and readers take the newest complete one. A rerun
 therefore doubles nothing, tables that belong together change together, and a failed run leaves
-the earlier output readable. Nothing is deleted; expiring old versions is up to the folder's
+the earlier output readable. Nothing is deleted here; expiring old versions is up to the folder's
 owner. A folder takes one writer at a time.
 """
 

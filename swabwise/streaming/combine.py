@@ -1,7 +1,7 @@
 """A map-side combine for the streaming operators that lack one.
 
-Streaming joins and `dropDuplicates` shuffle every input row to the partition of its key, and
-adaptive execution cannot split a partition that holds state.
+A streaming `dropDuplicates` shuffles every input row to the partition of its key, and adaptive
+execution cannot split a partition that holds state.
 """
 
 from collections.abc import Iterator
