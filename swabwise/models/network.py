@@ -36,12 +36,15 @@ Layer = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class NetworkSpec:
-    """The settings of a network and of its training."""
+    """The settings of a network and of its training.
+
+    More `steps_per_epoch` gain next to nothing on many cases, and overfit a few thousand.
+    """
 
     features: tuple[str, ...] = FEATURES
     hidden_units: tuple[int, ...] = (16, 8)
     epochs: int = 20
-    steps_per_epoch: int = 256
+    steps_per_epoch: int = 64
     learning_rate: float = 0.001
     seed: int = SEED
 
