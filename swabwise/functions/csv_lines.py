@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 
 from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS
 
-# Quotes are doubled inside a field, so a backslash is plain text. The parser gives up on a line
-# with more fields than `maxColumns`, which a long remark that lost its quotes could reach.
-CSV_DIALECT = {"escape": '"', "mode": "PERMISSIVE", "maxColumns": "262144"}
+# Quotes are doubled inside a field, so the default escapes, backslash and NUL, are plain text. The
+# parser gives up on more fields than `maxColumns`, which a remark that lost its quotes could reach.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "mode": "PERMISSIVE",
+    "maxColumns": "262144",
+}
 
 # A quote that opens a field, and all that follows up to the quote that closes it.
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"]++|"")*+"?'

@@ -35,6 +35,12 @@ def test_byte_order_marks_windows_endings_and_compression_are_understood(spark,
     ]
 
 
+def test_nul_characters_are_plain_text(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(file_content(line("A\0", remark='"\0\0""\0"')))
+    records = read_case_files(spark, str(tmp_path))
+    assert tuples(records, "record_ref", "remark") == [("A\0", '\0\0"\0')]
+
+
 def test_broken_quoting_affects_its_own_line_only(spark, tmp_path):
     lines = [line("A", remark='"never closed'), line('"B" 2'), line("C", remark="," * 30_000)]
     (tmp_path / "a.csv").write_bytes(file_content(*lines, line("D")))

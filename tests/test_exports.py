@@ -47,7 +47,8 @@ def test_each_file_is_read_by_its_own_header_and_keeps_its_other_columns(spark,
 
 def test_any_text_survives_in_files_of_many_batches(spark, tmp_path):
     pick = random.Random(0)
-    remarks = ["".join(pick.choices('a é,"\\\n\r\t#', k=pick.randrange(6))) for _ in range(25_000)]
+    characters = 'a é,"\\\n\r\t#\0'
+    remarks = ["".join(pick.choices(characters, k=pick.randrange(6))) for _ in range(25_000)]
     rows = [{"id": str(number), "remark": remark} for number, remark in enumerate(remarks)]
     (tmp_path / "a.csv").write_bytes(export(["remark", *ANSWERS, "id"], rows[:12_000]))
     (tmp_path / "b.csv").write_bytes(export(["id", *ANSWERS, "remark"], rows[12_000:]))
