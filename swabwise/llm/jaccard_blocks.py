@@ -13,7 +13,7 @@ from swabwise.llm.joins import salted_join
 from swabwise.llm.minhash import JoinSpec
 from swabwise.llm.staging import Stage
 
-# A home of fewer blocks has too few tiles for a scouting pass to save any.
+# A home of fewer blocks has too few tiles for another pass over it to save any.
 _CROWDED_BLOCKS = 4
 
 
@@ -60,10 +60,19 @@ def place_in_blocks(homes: DataFrame, spec: JoinSpec) -> DataFrame:
     return placed.withColumn("block", _block(part))
 
 
-def scouting_tiles(placed: DataFrame) -> DataFrame:
-    """In each crowded home, every block against the first: enough to connect most near copies."""
-    crowded = placed.where(F.col("blocks") >= _CROWDED_BLOCKS)
-    return _tiles(crowded, F.col("block"), _block(F.lit(0)))
+def in_crowded_homes(placed: DataFrame) -> DataFrame:
+    """The nodes of the homes that are worth a shortcut."""
+    return placed.where(F.col("blocks") >= _CROWDED_BLOCKS)
+
+
+def first_block() -> Column:
+    """The first block of a node's home, which is a random sample of that home."""
+    return _block(F.lit(0))
+
+
+def scouting_tiles(crowded: DataFrame) -> DataFrame:
+    """In each home, every block against the first: enough to connect most near copies."""
+    return _tiles(crowded, F.col("block"), first_block())
 
 
 def all_tiles(placed: DataFrame, stage: Stage) -> DataFrame:

@@ -21,16 +21,20 @@ from pyspark.sql import functions as F
 from swabwise.llm import jaccard_blocks as blocks
 from swabwise.llm import minhash
 from swabwise.llm.components import component_roots
+from swabwise.llm.jaccard_cliques import clique_reports
 from swabwise.llm.joins import salted_join
 from swabwise.llm.minhash import JoinSpec
 from swabwise.llm.rows import IDENTITY, doc_id_of, enclosed, identified, released
 from swabwise.llm.staging import Stage, scratch_tables, staged
-from swabwise.llm.words import as_lists, by_block, offsets_of
+from swabwise.llm.words import as_lists, by_block, offsets_of, unpacked
 from swabwise.operators.skew import shuffled
 
 _NODE_REPORT = "node long, root long, links long"
 _PAIR_REPORT = "a long, b long, jaccard double"
 
+# From the nodes of crowded homes and all contents, node reports on groups that need no tiles.
+_Shortcut = Callable[[DataFrame, DataFrame, JoinSpec, Stage], DataFrame]
+
 
 class _Links(NamedTuple):
     """Verified pairs, as row numbers of their tile."""
@@ -51,16 +55,17 @@ def similarity_classes(
     null included, is similar to nothing and is kept. Other repeated rows are linked like any copy,
     and different texts under one id are judged apart. An empty table stays empty.
 
-    Counting takes a comparison for every link. Without `count_links` there is no column `links`
-    and the classes are the same, but a large group is compared no further once it is connected.
+    Counting takes a comparison for every link outside a clique (see `jaccard_cliques`). Without
+    `count_links` there is no column `links` and the classes are the same, but a large group is
+    compared no further once it is connected.
     """
     rows = identified(docs)
     with scratch_tables(docs.sparkSession, "jaccard-join") as stage:
         sketches = stage(_sketches(rows, spec))
         nodes = stage(_nodes(sketches))
         homes, contents = _candidates(rows, nodes, spec, stage)
-        find_links = _all_links if count_links else _connecting_links
-        classes = _classes(nodes, find_links(homes, contents, spec, stage), stage)
+        shortcut = clique_reports if count_links else _scouting_reports
+        classes = _classes(nodes, _link_reports(homes, contents, shortcut, spec, stage), stage)
         counts = classes.select("digest", F.col("copies").alias("count"))
         members = sketches.select(*IDENTITY, "digest")
         verdicts = salted_join(members, classes, ["digest"], IDENTITY, counts)
@@ -93,7 +98,8 @@ def similar_pairs(docs: DataFrame, spec: JoinSpec = JoinSpec()) -> DataFrame:
     rows = identified(docs)
     with scratch_tables(docs.sparkSession, "jaccard-join") as stage:
         nodes = stage(_nodes(stage(_sketches(rows, spec))))
-        tiles = _all_filled_tiles(*_candidates(rows, nodes, spec, stage), spec, stage)
+        homes, contents = _candidates(rows, nodes, spec, stage)
+        tiles = _all_filled_tiles(stage(blocks.place_in_blocks(homes, spec)), contents, stage)
         pairs = _compare(tiles, spec, _pair_report, _PAIR_REPORT)
         return staged(pairs, "similar-pairs").select(
             doc_id_of(F.least("a", "b")).alias("doc_id"),
@@ -149,27 +155,39 @@ def _candidates(
     return homes, stage(_with_shingles(texts.dropDuplicates(IDENTITY), spec))
 
 
-def _all_links(homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage) -> DataFrame:
-    """The reports of all tiles."""
-    tiles = _all_filled_tiles(homes, contents, spec, stage)
-    return stage(_compare(tiles, spec, _node_report, _NODE_REPORT))
-
-
-def _connecting_links(
-    homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
+def _link_reports(
+    homes: DataFrame, contents: DataFrame, shortcut: _Shortcut, spec: JoinSpec, stage: Stage
 ) -> DataFrame:
-    """Reports with the same components, which omit links within what scouting has connected."""
+    """The reports of a `shortcut` on the large groups that it settles, and of tiles on the rest."""
     placed = stage(blocks.place_in_blocks(homes, spec))
-    scouts = _filled(stage(blocks.scouting_tiles(placed)), placed, contents)
-    scouted = stage(_compare(scouts, spec, _node_report, _NODE_REPORT))
-    gathered = stage(blocks.gather_components(homes, component_roots(scouted, stage), spec))
-    return scouted.union(_all_links(gathered, contents, spec, stage))
+    crowded = blocks.in_crowded_homes(placed)
+    if crowded.isEmpty():
+        return _tile_reports(placed, contents, spec, stage)
+    found = shortcut(crowded, contents, spec, stage)
+    gathered = stage(blocks.gather_components(homes, found.select("node", "root"), spec))
+    placed = stage(blocks.place_in_blocks(gathered, spec))
+    settled = found.join(placed.where("connected"), "node", "left_semi")
+    return settled.unionByName(_tile_reports(placed, contents, spec, stage))
+
+
+def _scouting_reports(
+    crowded: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
+) -> DataFrame:
+    """The components that scouting tiles connect, whose `links` only say that there are some."""
+    scouts = _filled(stage(blocks.scouting_tiles(crowded)), crowded, contents)
+    roots = component_roots(stage(_compare(scouts, spec, _node_report, _NODE_REPORT)), stage)
+    members = roots.unionByName(roots.selectExpr("root AS node", "root").distinct())
+    return members.withColumn("links", F.lit(1))
 
 
-def _all_filled_tiles(
-    homes: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
+def _tile_reports(
+    placed: DataFrame, contents: DataFrame, spec: JoinSpec, stage: Stage
 ) -> DataFrame:
-    placed = stage(blocks.place_in_blocks(homes, spec))
+    tiles = _all_filled_tiles(placed, contents, stage)
+    return stage(_compare(tiles, spec, _node_report, _NODE_REPORT))
+
+
+def _all_filled_tiles(placed: DataFrame, contents: DataFrame, stage: Stage) -> DataFrame:
     return _filled(stage(blocks.all_tiles(placed, stage)), placed, contents)
 
 
@@ -207,8 +225,8 @@ def _compare(
     def compare_tile(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("node")
         block = minhash.Block(
-            _numbers(tile["signature"], np.uint32).reshape(len(tile), -1),
-            _numbers(tile["shingles"], np.uint64),
+            unpacked(tile["signature"], np.uint32).reshape(len(tile), -1),
+            unpacked(tile["shingles"], np.uint64),
             offsets_of(pc.binary_length(tile["shingles"]).to_numpy() // 8),
         )
         is_low, is_high = (pc.equal(tile["block"], tile[x]).to_numpy() for x in ("low", "high"))
@@ -222,10 +240,6 @@ def _compare(
     return tiles.groupBy("low", "high").applyInArrow(compare_tile, schema)
 
 
-def _numbers(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
 def _pair_report(tile: pa.Table, links: _Links) -> pa.Table:
     docs = tile["doc"].to_numpy()
     return pa.table({"a": docs[links.a], "b": docs[links.b], "jaccard": links.jaccard})

@@ -126,6 +126,11 @@ def as_lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), signed)
 
 
+def unpacked(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """The numbers that the values of a binary column hold, in one sequence."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
 

@@ -3,12 +3,14 @@
 import random
 from collections import Counter
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from swabwise.llm import jaccard_blocks, minhash
+from swabwise.llm.jaccard_cliques import is_central
 from swabwise.llm.jaccard_join import drop_near_copies, similar_pairs, similarity_classes
 from swabwise.llm.minhash import JoinSpec
 from tests.llm import brute_force, corpora
@@ -33,6 +35,30 @@ def related_texts():
     return texts
 
 
+def assert_matches_brute_force(spark, texts, spec):
+    links = brute_force.jaccard_links(texts)
+    groups = brute_force.components(range(len(texts)), links)
+    degrees = Counter(end for link in links for end in link)
+    found = by_key(similarity_classes(texts_frame(spark, enumerate(texts)), spec), "doc_id")
+    assert {i: tuple(row[name] for name in RESULTS) for i, row in found.items()} == {
+        i: (min(group), degrees[i], len(group), i == min(group)) for i, group in groups.items()
+    }
+
+
+@pytest.fixture
+def tile_counts(monkeypatch):
+    """How many tiles each join of the test has compared."""
+    all_tiles, counts = jaccard_blocks.all_tiles, []
+
+    def count_tiles(*arguments):
+        tiles = all_tiles(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(jaccard_blocks, "all_tiles", count_tiles)
+    return counts
+
+
 def test_posterior_equals_the_integral_of_the_beta_density():
     similarity = (np.arange(200_000) + 0.5) / 200_000
     for agreed, chance in enumerate(minhash.posteriors(16, 0.8)):
@@ -66,14 +92,7 @@ def test_pruning_keeps_pairs_at_the_threshold_and_drops_distant_ones(shared_word
 
 @pytest.mark.parametrize("spec", [JoinSpec(), TINY_BLOCKS], ids=["one tile", "many tiles"])
 def test_classes_and_link_counts_match_brute_force(spark, shuffled_joins, spec):
-    texts = related_texts()
-    links = brute_force.jaccard_links(texts)
-    groups = brute_force.components(range(len(texts)), links)
-    degrees = Counter(end for link in links for end in link)
-    found = by_key(similarity_classes(texts_frame(spark, enumerate(texts)), spec), "doc_id")
-    assert {i: tuple(row[name] for name in RESULTS) for i, row in found.items()} == {
-        i: (min(group), degrees[i], len(group), i == min(group)) for i, group in groups.items()
-    }
+    assert_matches_brute_force(spark, related_texts(), spec)
 
 
 def test_skipping_connected_groups_leaves_the_classes_as_they_are(spark):
@@ -85,20 +104,29 @@ def test_skipping_connected_groups_leaves_the_classes_as_they_are(spark):
     assert tuples(found, "doc_id", "class_id", "class_size") == expected
 
 
-def test_dropping_a_large_tight_group_takes_no_quadratic_number_of_tiles(spark, monkeypatch):
-    all_tiles, counts = jaccard_blocks.all_tiles, []
-
-    def count_tiles(*arguments):
-        tiles = all_tiles(*arguments)
-        counts.append(tiles.count())
-        return tiles
-
-    monkeypatch.setattr(jaccard_blocks, "all_tiles", count_tiles)
+def test_dropping_a_large_tight_group_takes_no_quadratic_number_of_tiles(spark, tile_counts):
     page = prose("page", 150)
     rows = [(i, f"{page} visitor{i}") for i in range(800)] + [(900, mutated(page, 1, 5))]
     kept = drop_near_copies(texts_frame(spark, rows), TINY_BLOCKS)
     assert tuples(kept, "doc_id") == [(0,), (900,)]
-    assert counts[0] < 2 * len(rows) / TINY_BLOCKS.block_texts
+    assert tile_counts[0] < 2 * len(rows) / TINY_BLOCKS.block_texts
+
+
+def test_counting_in_a_large_tight_group_takes_no_quadratic_number_of_tiles(spark, tile_counts):
+    page = prose("page", 150)
+    texts = [mutated(page, seed, 1) for seed in range(400)]
+    texts += [texts[0], texts[0], mutated(page, 900, 2), mutated(page, 901, 3)]
+    assert_matches_brute_force(spark, texts, TINY_BLOCKS)
+    assert tile_counts[0] < 2 * len(texts) / TINY_BLOCKS.block_texts
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_central_sets_reach_the_threshold_even_if_their_edits_are_disjoint(threshold):
+    centre, edits = np.arange(36), list(product(range(12), range(20)))
+    lows = [np.r_[centre[lost:], 100 : 100 + added] for lost, added in edits]
+    highs = [np.r_[centre[: 36 - lost], 200 : 200 + added] for lost, added in edits]
+    central = ([set(x) for x in sets if is_central(x, centre, threshold)] for sets in (lows, highs))
+    assert min(len(a & b) / len(a | b) for a, b in product(*central)) == threshold
 
 
 def test_pairs_between_different_texts_carry_their_exact_similarity(spark):
