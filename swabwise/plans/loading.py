@@ -19,7 +19,7 @@ def load_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     output_dir = work_folder(spark, "load_case_files")
     with staging_folder(spark, "delivered") as folder:
         restore_files(read_table(spark, data_dir, "case_file_lines"), f"{folder}/files")
-        preparation.load_case_files(spark, f"{folder}/files", output_dir, Layout.UNIX_LINES)
+        preparation.load_case_files(spark, f"{folder}/files", output_dir, Layout.RESTORED)
     return read_current(spark, output_dir, "cases").select(
         "file_name", "record_ref", "test_date", OUTCOME, "label", *FEATURES, "remark"
     )

@@ -39,7 +39,7 @@ def stream_load_case_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with staging_folder(spark, "replay") as folder:
         files = Replay.of_case_files(read_table(spark, data_dir, "case_file_lines"), WAVES, folder)
         start = partial(cases.start_loading_files, spark, files.inbox, output_dir)
-        _run_per_wave([files], partial(start, layout=Layout.UNIX_LINES))
+        _run_per_wave([files], partial(start, layout=Layout.RESTORED))
     return cases.read_loaded_cases(spark, output_dir)
 
 

@@ -36,7 +36,7 @@ def net_holdout_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The network study: accuracy and loss after every epoch, and on the final test."""
     output_dir = work_folder(spark, "network_study")
     with delivered_files(spark, data_dir) as case_dir:
-        network_studies.network_study(spark, case_dir, output_dir, Layout.UNIX_LINES)
+        network_studies.network_study(spark, case_dir, output_dir, Layout.RESTORED)
     history = read_current(spark, output_dir, "history")
     return history.unionByName(read_current(spark, output_dir, "test_scores")).drop("correct")
 
@@ -51,5 +51,5 @@ def _run_with_requests(spark: SparkSession, data_dir: str, study: Callable[...,
     output_dir = work_folder(spark, study.__name__)
     request_dir = table_path(data_dir, "score_requests")
     with delivered_files(spark, data_dir) as case_dir:
-        study(spark, case_dir, request_dir, output_dir, Layout.UNIX_LINES)
+        study(spark, case_dir, request_dir, output_dir, Layout.RESTORED)
     return output_dir

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from swabwise.functions.csv_lines import CSV_DIALECT, file_name_in
-from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS, CASE_FILE_HEADER
+from swabwise.schema import CASE_FILE, CASE_FILE_FIELDS, CASE_FILE_HEADER, OUTCOME
 from swabwise.sources import folders
 from swabwise.sources.exports import read_exports, watch_exports
 from swabwise.sources.tables import INBOX_OPTIONS
@@ -21,8 +21,12 @@ NAME_INDEX = "_index"
 
 _PARTS_COLUMN = "delivery"
 
+# An archived line is one record even if it holds a line feed, so restored files spell that with the
+# control character "data link escape". These are applied in order, and undone in reverse.
+_ESCAPES = (("\x10", "\x10e"), ("\n", "\x10n"))
+
 # Every character that the CSV writer would quote or escape is set to the line feed, which no
-# line contains. It then copies lines verbatim, yet starts each part file with the header.
+# escaped line contains. It then copies lines verbatim, yet starts each part file with the header.
 _VERBATIM_OPTIONS = {
     **dict.fromkeys(("sep", "quote", "escape", "comment", "lineSep"), "\n"),
     "header": "true",
@@ -37,11 +41,13 @@ class Layout(Enum):
 
     LINES: one record to a line, whatever ends it, with twelve fields by position.
     UNIX_LINES: the same, but only a line feed ends a line, and a carriage return is text.
+    RESTORED: UNIX_LINES written from an archive, with the line feeds within a line escaped.
     HEADER: fields by the names in each file's own header; quoted ones may span lines.
     """
 
     LINES = "lines"
     UNIX_LINES = "unix-lines"
+    RESTORED = "restored"
     HEADER = "header"
 
 
@@ -52,7 +58,8 @@ def read_case_files(spark: SparkSession, path: str, layout: Layout = Layout.LINE
     """
     if layout is Layout.HEADER:
         return read_exports(spark, path)
-    return _with_file_names(spark.read.options(**_options(layout)).csv(path, CASE_FILE), path)
+    reader = spark.read.options(**_options(layout))
+    return _unescaped(_with_file_names(reader.csv(path, CASE_FILE), path), layout)
 
 
 def watch_case_files(spark: SparkSession, inbox: str, layout: Layout = Layout.LINES) -> DataFrame:
@@ -60,16 +67,16 @@ def watch_case_files(spark: SparkSession, inbox: str, layout: Layout = Layout.LI
     if layout is Layout.HEADER:
         return watch_exports(spark, inbox, CASE_FILE_FIELDS)
     reader = spark.readStream.options(**_options(layout) | INBOX_OPTIONS)
-    return _with_file_names(reader.csv(inbox, CASE_FILE), inbox)
+    return _unescaped(_with_file_names(reader.csv(inbox, CASE_FILE), inbox), layout)
 
 
 def export_lines(lines: DataFrame, folder: str) -> None:
-    """Write archived lines as UNIX_LINES files, without a shuffle and without their names."""
+    """Write archived lines as RESTORED files, without a shuffle and without their names."""
     _verbatim_writer(lines.select("line_text")).csv(folder)
 
 
 def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write archived lines as UNIX_LINES files that are read back under their original names.
+    """Write archived lines as RESTORED files that are read back under their original names.
 
     Each file becomes a folder of parts, one from every task that has lines of it, so no line is
     shuffled. A name may be unfit or too long for a folder, so folders go by its digest, and
@@ -83,12 +90,29 @@ def restore_files(lines: DataFrame, folder: str, partition_by: Sequence[str] = (
 
 
 def _options(layout: Layout) -> dict[str, str]:
-    line_end = {"lineSep": "\n"} if layout is Layout.UNIX_LINES else {}
+    line_end = {"lineSep": "\n"} if layout in (Layout.UNIX_LINES, Layout.RESTORED) else {}
     return {**CSV_DIALECT, **line_end, "header": "true", "recursiveFileLookup": "true"}
 
 
 def _verbatim_writer(lines: DataFrame) -> DataFrameWriter:
-    return lines.withColumnRenamed("line_text", CASE_FILE_HEADER).write.options(**_VERBATIM_OPTIONS)
+    text = F.col("line_text")
+    for plain, spelt in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(spelt))
+    escaped = lines.withColumn(CASE_FILE_HEADER, text).drop("line_text")
+    return escaped.write.options(**_VERBATIM_OPTIONS)
+
+
+def _unescaped(records: DataFrame, layout: Layout) -> DataFrame:
+    """Undo the escapes of restored files, except in the result.
+
+    A result with an escape is no definite one either way, and its filter must reach the parser.
+    """
+    if layout is not Layout.RESTORED:
+        return records
+    fields = {name: F.col(name) for name in CASE_FILE_FIELDS if name != OUTCOME}
+    for plain, spelt in reversed(_ESCAPES):
+        fields = {name: F.replace(x, F.lit(spelt), F.lit(plain)) for name, x in fields.items()}
+    return records.withColumns(fields)
 
 
 def _with_file_names(records: DataFrame, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ from swabwise.schema import CASE_FILE_HEADER
 from swabwise.sources.case_files import Layout, export_lines, read_case_files, restore_files
 from swabwise.sources.versions import read_current
 from tests.awkward_tables import LONG_NAME
-from tests.support import frame, tuples, write_rows
+from tests.support import frame, tuples, write_rows, write_tables
 
 
 def line(record_ref, result="positive", remark=""):
@@ -70,6 +70,19 @@ def test_an_archived_line_is_one_record_whatever_it_holds_or_its_file_is_called(
     assert loaded.count() == streamed.count() == audited
 
 
+def test_a_line_feed_in_an_archived_line_neither_loses_nor_invents_a_case(spark, tmp_path):
+    remarks = ["a\nb", "\n" + line("X").replace(",", ";"), "\x10n \x10e \x10\n\x10", "end\r\n"]
+    texts = [line(f"R{number}", remark=remark) for number, remark in enumerate(remarks)]
+    texts += [line("R4\n", remark=f'"\n{line("Y")}"'), line("R5", "positive\n" + line("Z"))]
+    rows = [(number, "a.csv", number, text) for number, text in enumerate(texts, start=1)]
+    data_dir = write_tables(tmp_path, case_file_lines=rows)
+    expected = [*zip(("R0", "R1", "R2", "R3"), remarks), ("R4\n", "\n" + line("Y"))]
+    assert tuples(loading.load_case_files(spark, data_dir), "record_ref", "remark") == expected
+    streamed = replays.stream_load_case_files(spark, data_dir)
+    assert tuples(streamed, "record_ref") == [row[:1] for row in expected]
+    assert tuples(loading.file_load_audit(spark, data_dir), "positives", "dropped") == [(5, 1)]
+
+
 def test_a_header_without_all_answers_is_refused(spark, tmp_path):
     (tmp_path / "a.csv").write_text(CASE_FILE_HEADER.replace("Fever", "Heat") + "\n")
     with pytest.raises(ValueError, match="lacks fever"):
