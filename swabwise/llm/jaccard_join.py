@@ -5,6 +5,9 @@
 3. The others are compared tile by tile (see `jaccard_blocks`): a task prunes the colliding pairs of
    two bounded blocks by their posterior, and verifies the rest exactly.
 4. A tile reports one row for each linked node, from which the connected components follow.
+
+Thousands of texts in one bucket would make a quadratic number of tiles. Two exact bounds spare most
+of these: `jaccard_prefixes` where they only share a passage, `jaccard_cliques` for near copies.
 """
 
 import hashlib
@@ -22,6 +25,7 @@ from swabwise.llm import jaccard_blocks as blocks
 from swabwise.llm import minhash
 from swabwise.llm.components import component_roots
 from swabwise.llm.jaccard_cliques import clique_reports
+from swabwise.llm.jaccard_prefixes import disperse_crowds
 from swabwise.llm.joins import salted_join
 from swabwise.llm.minhash import JoinSpec
 from swabwise.llm.rows import IDENTITY, doc_id_of, enclosed, identified, released
@@ -152,7 +156,8 @@ def _candidates(
     homes = blocks.find_homes(nodes, stage)
     wanted = nodes.join(homes, "node", "left_semi").select("node", "first.*", "copies")
     texts = rows.select(*IDENTITY, "row.text").join(shuffled(wanted), IDENTITY)
-    return homes, stage(_with_shingles(texts.dropDuplicates(IDENTITY), spec))
+    contents = stage(_with_shingles(texts.dropDuplicates(IDENTITY), spec))
+    return disperse_crowds(homes, contents, spec, stage), contents
 
 
 def _link_reports(

@@ -120,6 +120,22 @@ def test_counting_in_a_large_tight_group_takes_no_quadratic_number_of_tiles(spar
     assert tile_counts[0] < 2 * len(texts) / TINY_BLOCKS.block_texts
 
 
+def test_a_common_footer_takes_no_quadratic_number_of_tiles(spark, tile_counts):
+    footer = prose("footer", 100)
+    texts = [f"{prose(seed, 40)} {footer}" for seed in range(400)]
+    texts += [mutated(text, 0, 2) for text in texts[:20]]
+    assert_matches_brute_force(spark, texts, TINY_BLOCKS)
+    assert tile_counts[0] < 2 * len(texts) / TINY_BLOCKS.block_texts
+
+
+def test_links_that_rest_on_a_common_footer_survive_its_crowd(spark, shuffled_joins):
+    footer = prose("footer", 104)
+    strangers = [f"{footer} {prose(seed, seed % 40)}" for seed in range(120)]
+    openings = [f"{footer} a{pair} b{pair} c{pair} d{pair}" for pair in range(40)]
+    at_threshold = [f"{opening} {prose(opening, 26)}" for opening in openings]
+    assert_matches_brute_force(spark, strangers + openings + at_threshold, TINY_BLOCKS)
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_central_sets_reach_the_threshold_even_if_their_edits_are_disjoint(threshold):
     centre, edits = np.arange(36), list(product(range(12), range(20)))
